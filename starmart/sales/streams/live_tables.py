@@ -1,0 +1,155 @@
+"""Tables that stay current while sales and dealer changes land.
+
+Each job replays its input into a watched folder in waves. The stream stops after every wave and
+is resumed from its checkpoint, as it would be by a scheduler that starts it every few minutes.
+"""
+
+from collections.abc import Iterator
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starmart.functions.numbers import row_count, sums
+from starmart.operators.quality import violation_counts
+from starmart.plans.star import Star
+from starmart.sales.data import raw_sales, read_table
+from starmart.sales.ingestion.csv_extracts import write_extracts
+from starmart.sales.loads.runs import WIDE_COLUMNS
+from starmart.sales.model import (
+    DEALER_FEED,
+    MEASURES,
+    SALES_STAR,
+    SOURCE_COLUMNS,
+    SOURCE_SCHEMA,
+    sale_date,
+    sales_rules,
+)
+from starmart.sources.store import Store
+from starmart.streaming.ingest import RAW, SOURCE_FILE, ingest_csv
+from starmart.streaming.replay import CSV_LINE_END, archived_file_id, land_in_waves
+from starmart.streaming.runner import watch_parquet
+from starmart.streaming.tables import (
+    follow_days,
+    follow_deliveries,
+    follow_history,
+    follow_loads,
+    follow_totals,
+)
+
+WAVES = 3
+ADDED_UP = {"sale_rows": F.sum, "revenue": F.sum, "units_sold": F.sum}
+
+
+def _streams(rows: DataFrame, store: Store, order: Column) -> Iterator[DataFrame]:
+    """The stream of ``rows``, once after each wave of them has landed in ``order``."""
+    landing = f"{store.location}/landing"
+    for _ in land_in_waves(rows, landing, order, WAVES):
+        yield watch_parquet(store.spark, landing, rows.schema)
+
+
+def _day_received() -> Column:
+    return F.unix_date(F.to_date("received_at"))
+
+
+def stream_csv_ingest(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Append each newly landed CSV extract to the raw layer once; returns that layer by file."""
+    store = Store(spark, location)
+    landing = f"{store.location}/landing"
+    lines = read_table(spark, data_dir, "extract_lines")
+    for _ in land_in_waves(lines, landing, F.col("file_id"), WAVES, write_extracts):
+        ingest_csv(store, landing, SOURCE_SCHEMA, line_end=CSV_LINE_END)
+    return store.read(RAW).select(archived_file_id(SOURCE_FILE).alias("file_id"), *SOURCE_COLUMNS)
+
+
+def stream_star_load(
+    spark: SparkSession, data_dir: str, location: str | None = None, prefix: str | None = None
+) -> DataFrame:
+    """Keep the star current as whole loads of raw files land; returns its joined facts."""
+    star = Star(spark, SALES_STAR, location, prefix)
+    for stream in _streams(raw_sales(spark, data_dir), star.store, F.col("load_no")):
+        follow_loads(stream, star)
+    return star.current().widen().select(*WIDE_COLUMNS)
+
+
+def stream_conform_once(
+    spark: SparkSession, data_dir: str, location: str | None = None, drop_copies: bool = True
+) -> DataFrame:
+    """Conform sales as they are received, keeping one of the rows that are equal in all columns."""
+    store, derived = Store(spark, location), SALES_STAR.conformed_columns
+    for stream in _streams(raw_sales(spark, data_dir), store, _day_received()):
+        follow_deliveries(stream, store, "conformed.sales", "received_at", derived, drop_copies)
+    return store.read("conformed.sales")
+
+
+def stream_daily_sales(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Keep the totals for each day of sale and make; a late row still corrects its own day."""
+
+    def summarise(sales: DataFrame) -> DataFrame:
+        return sales.groupBy(sale_date().alias("sale_date"), "product_name").agg(
+            row_count("sale_rows"), *sums(*MEASURES), F.max("received_at").alias("last_received_at")
+        )
+
+    store, combine = Store(spark, location), {**ADDED_UP, "last_received_at": F.max}
+    for stream in _streams(raw_sales(spark, data_dir), store, _day_received()):
+        follow_totals(stream, store, "daily_sales", summarise, combine)
+    return store.read("daily_sales")
+
+
+def stream_regional_windows(
+    spark: SparkSession, data_dir: str, location: str | None = None, days: int = 7
+) -> DataFrame:
+    """Keep each region's sales received in windows of ``days`` days, one from every midnight."""
+
+    def summarise(sales: DataFrame) -> DataFrame:
+        # Summing by day first leaves a branch one row a day for the join, and copies only the
+        # regions' daily totals into the overlapping windows.
+        return (
+            sales.groupBy("branch_id", F.to_date("received_at").cast("timestamp_ntz").alias("day"))
+            .agg(row_count("sale_rows"), *sums(*MEASURES))
+            .join(read_table(sales.sparkSession, data_dir, "branch_regions"), "branch_id", "left")
+            .groupBy("region_id", "day")
+            .agg(*sums(*ADDED_UP))
+            .withColumn("span", F.window("day", f"{days} days", "1 day"))
+            .selectExpr("span.start AS window_start", "span.end AS window_end", "region_id", *ADDED_UP)
+        )
+
+    store = Store(spark, location)
+    for stream in _streams(raw_sales(spark, data_dir), store, _day_received()):
+        follow_totals(stream, store, "regional_windows", summarise, ADDED_UP)
+    return store.read("regional_windows")
+
+
+def stream_quality_monitor(
+    spark: SparkSession, data_dir: str, location: str | None = None, alert_percent: int = 5
+) -> DataFrame:
+    """Count the faulty sales received each day, with an alert above ``alert_percent`` of them."""
+    rules = sales_rules()
+    faults = {
+        "missing_ids": rules["missing_id"],
+        "bad_measures": rules["missing_measure"] | rules["bad_units"] | rules["bad_revenue"],
+        "bad_dates": rules["bad_date"],
+    }
+    is_bad = reduce(or_, faults.values())
+    figures = [
+        row_count("sale_rows"),
+        *violation_counts({**faults, "bad_rows": is_bad}),
+        (F.count_if(is_bad) * 100 > F.count("*") * alert_percent).alias("alert"),
+    ]
+    store = Store(spark, location)
+    for stream in _streams(raw_sales(spark, data_dir), store, _day_received()):
+        follow_days(stream, store, "daily_quality", "received_at", figures)
+    return store.read("daily_quality").withColumnRenamed("day", "received_date")
+
+
+def stream_dealer_history(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Keep the Type 2 dealer history current from the feed, fitting late changes into place."""
+    store = Store(spark, location)
+    for stream in _streams(read_table(spark, data_dir, "dealer_changes"), store, F.col("load_no")):
+        follow_history(stream, store, "dealer_history", DEALER_FEED)
+    return store.read("dealer_history")
