@@ -57,6 +57,7 @@ def cube_with_distinct_counts(
     A plain cube copies every input row for each subset and again for each distinct count before
     it shuffles. Here sums are rolled up from the finest cells, and members are copied into the
     subsets only after they are spread by member, where their copies collapse without a shuffle.
+    ``rows`` is read once for the sums and once for each distinct count.
     """
     attributes, cell = list(flags), [*flags.values(), *flags]
 

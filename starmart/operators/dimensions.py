@@ -1,5 +1,7 @@
 """Slowly changing dimensions: finding the members of a batch and merging them in."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from starmart.operators.keys import fill_keys, highest_key
 from starmart.operators.merge import latest_rows
 from starmart.operators.schema import derive_columns
 from starmart.operators.skew import lookup
-from starmart.specs import Dimension
+from starmart.specs import LOAD_NO, Batch, Dimension
 
 CHANGE_TYPE = "change_type"
 INSERT, UPDATE, UNCHANGED = "insert", "update", "unchanged"
@@ -79,19 +81,19 @@ def detect_changes(members: DataFrame, stored: DataFrame, dimension: Dimension)
     return members.join(known, dimension.natural_key, "left").withColumn(CHANGE_TYPE, change_type)
 
 
-def merge_dimension(
-    stored: DataFrame | None, batch: DataFrame, dimension: Dimension, load_no: int
-) -> DataFrame:
+def merge_dimension(stored: DataFrame | None, batch: Batch, dimension: Dimension) -> DataFrame:
     """The dimension after a batch; ``stored`` is None before the first one.
 
     No row is deleted and no key changes. New members, and new versions of a Type 2 dimension,
     get the next keys in the order of their natural keys. Merging a batch twice changes nothing.
     """
-    members = batch_members(batch, dimension)
+    if batch.several_loads:
+        dimension = replace(dimension, recency=(LOAD_NO, *dimension.recency))
+    members = batch_members(batch.rows, dimension)
     if stored is not None:
         stored = stored.drop(*dimension.derived)
     if dimension.keep_history:
-        merged = _add_versions(stored, members, dimension, load_no)
+        merged = _add_versions(stored, members, dimension, batch.load_no)
     else:
         merged = _overwrite_members(stored, members, dimension)
     return derive_columns(merged, dimension.derived)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import sums, sums_or_zero
 from starmart.operators.dimensions import key_map
+from starmart.operators.merge import latest_rows
 from starmart.operators.schema import derive_columns
 from starmart.operators.skew import lookup
-from starmart.specs import LOAD_NO, Dimension, Fact, StarSchema, Summary
+from starmart.specs import LOAD_NO, Batch, Dimension, Fact, StarSchema, Summary
 from starmart.workspace import reusable
 
 FACT_ROWS, LAST_LOAD = "fact_rows", "last_load"
@@ -87,11 +88,15 @@ def wide_view_sql(schema: StarSchema, catalog_schema: str) -> str:
     return f"SELECT {', '.join(columns)} FROM {source} {' '.join(joins)}"
 
 
-def batch_facts(batch: DataFrame, star: StarTables, load_no: int) -> DataFrame:
+def batch_facts(batch: Batch, star: StarTables) -> DataFrame:
     """Sum a batch to one fact for each combination of members, which must be loaded already."""
-    fact, keys = star.schema.fact, star.schema.surrogate_keys
-    summed = star.resolve_keys(batch).groupBy(*keys).agg(*sums(*fact.measures))
-    return fact_layout(summed.withColumn(LOAD_NO, F.lit(load_no)), star.schema)
+    keys, measures = star.schema.surrogate_keys, sums(*star.schema.fact.measures)
+    resolved = star.resolve_keys(batch.rows)
+    if batch.several_loads:
+        facts = latest_rows(resolved.groupBy(*keys, LOAD_NO).agg(*measures), keys, [LOAD_NO])
+    else:
+        facts = resolved.groupBy(*keys).agg(*measures).withColumn(LOAD_NO, F.lit(batch.load_no))
+    return fact_layout(facts, star.schema)
 
 
 def fact_layout(facts: DataFrame, schema: StarSchema) -> DataFrame:

@@ -51,11 +51,16 @@ def segment(
     return rows.withColumn("segment", _nearest(scaled, centres))
 
 
+def _kmeans(count: int, **settings: object) -> KMeans:
+    # The block solver fails when there are fewer distinct points than centres.
+    return KMeans(k=count, weightCol="weight", solver="row", **settings)
+
+
 def _best_start(points: DataFrame, count: int, target_cost: float) -> KMeansModel:
     vectors = points.withColumn("features", array_to_vector("point"))
     starts = []
     for seed in range(MOST_STARTS):
-        model = KMeans(k=count, weightCol="weight", seed=seed, tol=0.02).fit(vectors)
+        model = _kmeans(count, seed=seed, tol=0.02).fit(vectors)
         unused = count - sum(size > 0 for size in model.summary.clusterSizes)
         starts.append((unused, model.summary.trainingCost, seed, model))
         if not unused and model.summary.trainingCost <= target_cost:
@@ -93,9 +98,9 @@ def taste_groups(usage: DataFrame, groups: int) -> DataFrame:
     ).select("user", "uses", array_to_vector(F.expr(shares)).alias("features"))
     if tastes.isEmpty():
         return tastes.select("user", F.lit(0).alias("peers"))
-    weighted = tastes.withColumn("evidence", F.log1p("uses"))
-    kmeans = KMeans(k=groups, weightCol="evidence", predictionCol="peers", seed=0, maxIter=8)
-    return kmeans.fit(weighted).transform(tastes).select("user", "peers")
+    kmeans = _kmeans(groups, predictionCol="peers", seed=0, maxIter=8)
+    model = kmeans.fit(tastes.withColumn("weight", F.log1p("uses")))
+    return model.transform(tastes).select("user", "peers")
 
 
 def suggest_items(usage: DataFrame, count: int, groups: int = 12) -> DataFrame:

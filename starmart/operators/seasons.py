@@ -13,15 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_number
-from starmart.functions.numbers import clip, sum_or_zero
 from starmart.operators.ranking import top_rows
 from starmart.operators.skew import join_on, lookup
 from starmart.workspace import materialize
 
 # A period with less than this part of the typical period's amount was not fully reported.
 LEAST_COVERAGE = 0.25
-# Single rows above this quantile, such as fleet orders, say little about level and season.
-ORDINARY_QUANTILE = 0.99
 # Ridge penalty on the market's trend and season; it only matters where history is short.
 MARKET_PENALTY = 0.05
 
@@ -66,26 +63,15 @@ def market_curve(
     return lambda periods: np.exp(design(periods) @ effects)
 
 
-def with_ordinary(rows: DataFrame, amount: str) -> DataFrame:
-    """Add ``ordinary``: the amount, cut back to the size of an ordinary row."""
-    sizes = rows.select(F.abs(amount).alias("size"))
-    bound = max(sizes.approxQuantile("size", [ORDINARY_QUANTILE], 0.001), default=0.0)
-    return rows.withColumn("ordinary", clip(F.zeroifnull(amount), bound or float("inf")))
-
-
-def forecast_months(
-    rows: DataFrame, key: str, date: str, amount: str, start: dt.date, months: int
-) -> DataFrame:
+def forecast_months(monthly: DataFrame, key: str, start: dt.date, months: int) -> DataFrame:
     """A ``forecast`` of each key's amount for every ``month_start`` from ``start`` on.
 
-    It is learned from the rows before ``start`` alone, and is never negative.
+    ``monthly`` is a stored table with a row for each key and ``month_start``: the ``amount``, and
+    its ``ordinary`` part without what exceptionally large rows add. The forecast is learned from
+    the months before ``start`` alone, and is never negative.
     """
     first = start.year * 12 + start.month - 1
-    monthly = materialize(
-        with_ordinary(rows.where(F.col(date) < start), amount)
-        .groupBy(key, month_number(date).alias("month"))
-        .agg(F.sum("ordinary").alias("ordinary"), sum_or_zero(amount).alias("amount"))
-    )
+    monthly = monthly.withColumn("month", month_number("month_start")).where(f"month < {first}")
     past = list(range(first - HISTORY_MONTHS, first))
     recent = monthly.where(F.col("month") >= past[0])
     market = recent.groupBy("month").agg(F.sum("ordinary"), F.sum("amount")).collect()

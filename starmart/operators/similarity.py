@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import row_count
-from starmart.operators.merge import union_all
-from starmart.operators.skew import lookup, task_count
+from starmart.operators.graphs import connected_components
+from starmart.operators.skew import lookup, task_count, with_group_values
 from starmart.workspace import reusable
 
 HOLDERS_PER_TILE = 1000
@@ -29,21 +29,30 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     return inserted.unionByName(replaced.where("a < b").select("a", "b"))
 
 
+def similar_groups(holders: DataFrame) -> DataFrame:
+    """Add to each unique ``id`` the smallest id, ``group``, that a chain of similar texts reaches.
+
+    Unlike the list of pairs, this has one row for each holder however many share a ``text``.
+    """
+    holders = reusable(with_group_values(reusable(holders), ["text"], first=F.min("id")))
+    components = connected_components(one_edit_pairs(holders.where("id = first")))
+    grouped = lookup(holders, components.toDF("first", "group"), ["first"])
+    return grouped.withColumn("group", F.coalesce("group", "first")).drop("first")
+
+
 def similar_pairs(holders: DataFrame) -> DataFrame:
     """Pairs ``a`` < ``b`` of unique ``id``s whose ``text``s are at ``distance`` 0 or 1.
 
     The search runs on distinct texts. Only the answer itself is spelled out for their holders,
-    in tiles of bounded size, so that a text with very many holders is shared by many tasks.
+    in tiles of bounded size, so that a text with very many holders is shared by many tasks. That
+    answer still grows with the square of their number; ``similar_groups`` does not.
     """
     holders = reusable(holders)
     sizes = holders.groupBy("text").agg(F.min("id").alias("first"), row_count("size"))
     texts = reusable(sizes.select(F.struct("first", "size").alias("id"), "text"))
-    matches = union_all(
-        [
-            one_edit_pairs(texts).withColumn("distance", F.lit(1)),
-            texts.where("id.size > 1").selectExpr("id AS a", "id AS b", "0 AS distance"),
-        ]
-    )
+    one_apart = one_edit_pairs(texts).withColumn("distance", F.lit(1))
+    shared = texts.where("id.size > 1").selectExpr("id AS a", "id AS b", "0 AS distance")
+    matches = reusable(one_apart.unionByName(shared))
 
     def tiles(text: str) -> str:
         return f"ceil({text}.size / {HOLDERS_PER_TILE})"

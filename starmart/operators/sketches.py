@@ -6,11 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import row_count
+from starmart.operators.skew import task_count
 
 # 2^14 registers: at most 16 KB for a sketch, and a standard error of 0.8 percent.
 SKETCH_PRECISION = 14
 
 
+def one_task_per_core(rows: DataFrame) -> DataFrame:
+    """Let each task read many splits, without a shuffle, ahead of a sketching aggregate.
+
+    Every task sends a partial sketch for each group to the one task that merges them. This way
+    their number follows the size of the cluster and not that of the data.
+    """
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, task_count(rows)))
+
+
 def distinct_sketch(column: str) -> Column:
     """Aggregate: a HyperLogLog sketch of a column without nulls.
 
@@ -32,10 +42,10 @@ def frequent_values(rows: DataFrame, columns: Mapping[str, str], share: float) -
     second counts only those, as ``value_rows`` out of ``total_rows``, so that the long tail of
     values is never shuffled.
     """
-    found = rows.stat.freqItems(list(columns.values()), share / 2).first()
+    found = one_task_per_core(rows).freqItems(list(columns.values()), share / 2).first()
     candidates = rows.select(
         *(
-            F.when(F.col(column).isin([v for v in values if v is not None]), F.col(column)).alias(label)
+            F.when(F.col(column).isin(values), F.col(column)).alias(label)
             for (label, column), values in zip(columns.items(), found)
         )
     )

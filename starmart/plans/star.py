@@ -27,7 +27,7 @@ from starmart.operators.schema import derive_columns
 from starmart.plans.fact_table import merge_facts, write_facts
 from starmart.sources.catalog import CONFORMED, Layers, curated
 from starmart.sources.store import Snapshot, Store, Table
-from starmart.specs import LOAD_NO, Dimension, StarSchema
+from starmart.specs import LOAD_NO, Batch, Dimension, StarSchema
 from starmart.workspace import in_parallel
 
 
@@ -52,12 +52,17 @@ class Star:
         self._fact_names = [curated(table.table) for table in (schema.fact, *schema.summaries)]
         self.layers.register(*self.store.current.tables)
 
-    def load(self, raw: DataFrame, *, replay: bool = False) -> list[int]:
+    def load(self, raw: DataFrame, *, together: bool = False, replay: bool = False) -> list[int]:
         """Run the loads in ``raw`` that are not finished, ascending, and return their numbers.
 
         ``raw`` may hold all history or only new rows: its ``load_no`` column tells which load
         brought each row, and each load must be there in full. Without that column it is one load
-        under the next number. ``replay`` also runs the last finished load again.
+        under the next number.
+
+        Args:
+            together: Catch up in a single merge, with the same facts and current members. It is
+                logged as one load under the greatest number, and states in between are not kept.
+            replay: Also run the last finished load again.
         """
         self._apply_waiting()
         if LOAD_NO not in raw.columns:
@@ -72,11 +77,15 @@ class Star:
         staged = self.store.write_partitions(
             self.conformed_name, self._conform(raw), F.col(LOAD_NO), cluster=False
         )
-        for load_no in sorted(staged.folders):
-            self._run(load_no, Table(staged.schema, {0: staged.folders[load_no]}))
+        pending = sorted(staged.folders)
+        if together and len(pending) > 1:
+            self._run(pending[-1], staged)
+        else:
+            for load_no in pending:
+                self._run(load_no, Table(staged.schema, {0: staged.folders[load_no]}))
         if self._fact_names[0] not in self.store.current.tables:
             self._replace_star(Table(staged.schema, {}), load_no=None)
-        return sorted(staged.folders)
+        return pending
 
     def load_as_one(self, raw: DataFrame) -> int:
         """Run all of ``raw`` as a single load, in which rows with the same members add up."""
@@ -100,12 +109,11 @@ class Star:
 
     def load_fact(self) -> None:
         """Last step: merge the conformed batch into the fact, which finishes the load."""
-        opened = self._note("open_load")
         members = {d.table: self.layers.table(curated(d.table)) for d in self.schema.dimensions}
         star = StarTables(self.schema, members)
-        facts = batch_facts(self.store.read(self.conformed_name), star, opened["load_no"])
-        tables = merge_facts(self.store, star, facts)
-        self.store.publish(tables, **self._log_with(opened))
+        batch = self._numbered(self.store.current.tables[self.conformed_name], self.open_load)
+        tables = merge_facts(self.store, star, batch_facts(batch, star))
+        self.store.publish(tables, **self._log_with(self._note("open_load")))
         self.layers.register(*tables)
 
     def adopt(self, tables: Mapping[str, DataFrame]) -> None:
@@ -180,6 +188,11 @@ class Star:
         """The curated tables as they are now. Later loads do not change what is returned."""
         return self._read(self.store.current)
 
+    def registered(self) -> StarTables:
+        """The curated tables as other jobs find them, under their names in the catalog."""
+        names = self.current().tables
+        return StarTables(self.schema, {name: self.layers.table(curated(name)) for name in names})
+
     def as_of(self, load_no: int) -> StarTables:
         """The curated tables as the last load numbered ``load_no`` or lower left them."""
         after = [load["after"] for load in self._note("loads", []) if load["load_no"] <= load_no]
@@ -198,6 +211,10 @@ class Star:
     def _conform(self, raw: DataFrame) -> DataFrame:
         return derive_columns(raw, self.schema.conformed_columns)
 
+    def _numbered(self, conformed: Table, load_no: int) -> Batch:
+        # Loads that run together keep one conformed partition each.
+        return Batch(self.store.scan(conformed), load_no, several_loads=conformed.partitioned)
+
     def _write_as_one(self, raw: DataFrame) -> tuple[Table, int]:
         """Write a conformed batch. It takes its greatest load number, or else the next one."""
         mark = self._note("mark") or 0
@@ -222,12 +239,12 @@ class Star:
     def _merged_dimensions(
         self, dimensions: Sequence[Dimension], tables: Mapping[str, Table], load_no: int
     ) -> dict[str, Table]:
-        batch = self.store.scan(tables[self.conformed_name])
+        batch = self._numbered(tables[self.conformed_name], load_no)
 
         def merge(dimension: Dimension) -> Table:
             name = curated(dimension.table)
             stored = self.store.scan(tables[name]) if name in tables else None
-            return self.store.write(name, merge_dimension(stored, batch, dimension, load_no))
+            return self.store.write(name, merge_dimension(stored, batch, dimension))
 
         return in_parallel(self.spark, {curated(d.table): partial(merge, d) for d in dimensions})
 
@@ -249,7 +266,7 @@ class Star:
         conformed = {self.conformed_name: batch}
         dimensions = self._merged_dimensions(self.schema.dimensions, conformed, load_no or 0)
         star = self._scan(dimensions)
-        facts = batch_facts(self.store.scan(batch), star, load_no or 0)
+        facts = batch_facts(self._numbered(batch, load_no or 0), star)
         load = {"load_no": load_no, "before": 0, "after": self.store.current.number + 1}
         self._switch_to(
             {**conformed, **dimensions, **write_facts(self.store, star, facts)},

@@ -54,11 +54,16 @@ from starmart.sales.loads.steps import (
     dim_date_load,
     dim_dealer_load,
     dim_model_load,
+    dimension_load_preview,
     fact_sales_load,
     resolve_fact_keys,
 )
 from starmart.sales.networks.hierarchies import dealer_succession, region_tree_rollup
-from starmart.sales.networks.identities import branch_identity_clusters, similar_dealer_names
+from starmart.sales.networks.identities import (
+    branch_identity_clusters,
+    similar_dealer_groups,
+    similar_dealer_names,
+)
 from starmart.sales.quality.integrity import duplicate_member_repair, star_integrity_audit
 from starmart.sales.quality.profiles import column_profile, late_arrival_report, price_outliers
 from starmart.sales.quality.rules import member_conflicts, quality_rule_report, quarantine_bad_sales
@@ -122,6 +127,7 @@ __all__ = [
     "dim_dealer_load",
     "dim_model_load",
     "dimension_load_audit",
+    "dimension_load_preview",
     "drill_down_subtotals",
     "drill_through_details",
     "drop_resent_sales",
@@ -149,6 +155,7 @@ __all__ = [
     "sales_performance",
     "sales_trend",
     "same_branch_growth",
+    "similar_dealer_groups",
     "similar_dealer_names",
     "star_as_of_load",
     "star_full_refresh",

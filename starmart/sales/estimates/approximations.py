@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import row_count, sums
 from starmart.operators.sampling import stratified_sample
-from starmart.operators.sketches import distinct_estimate, distinct_sketch, frequent_values
+from starmart.operators.sketches import (
+    distinct_estimate,
+    distinct_sketch,
+    frequent_values,
+    one_task_per_core,
+)
 from starmart.sales.data import dated_sales, priced_sales, raw_sales
 from starmart.sales.model import SALES_STAR
 from starmart.sources.store import Store
@@ -22,7 +27,7 @@ def approx_active_branches(
     """
     month = ["product_name", "sale_year", "sale_month"]
     sketches = (
-        dated_sales(spark, data_dir)
+        one_task_per_core(dated_sales(spark, data_dir))
         .where("branch_id IS NOT NULL")
         .groupBy(*month)
         .agg(row_count("sale_rows"), distinct_sketch("branch_id").alias("branches"))
@@ -46,7 +51,7 @@ def approx_price_quantiles(
     """Quantiles of the revenue per unit for each make and for all sales, within ``rank_error``."""
     prices = F.percentile_approx("revperunit", list(PRICE_QUANTILES.values()), int(1 / rank_error))
     return (
-        priced_sales(spark, data_dir)
+        one_task_per_core(priced_sales(spark, data_dir))
         .rollup("product_name")
         .agg(
             (F.grouping("product_name") == 1).alias("is_total"),

@@ -6,17 +6,25 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import sum_or_zero, sums
+from starmart.functions.numbers import clip, sums, sums_or_zero
 from starmart.operators.seasons import (
     forecast_months,
     main_contributors,
     week_number,
     week_start,
     weekly_departures,
-    with_ordinary,
 )
 from starmart.sales.data import dated_sales, with_region
-from starmart.workspace import in_parallel, materialize
+from starmart.workspace import in_parallel, materialize, reusable
+
+# Larger orders are fleet deals, which say little about the level and season of sales.
+LARGEST_ORDINARY_ORDER = 10
+MEMBERS = ("branch_id", "model_id")
+
+
+def _with_amounts(sales: DataFrame) -> DataFrame:
+    units = F.col("units_sold")
+    return sales.withColumns({"amount": units, "ordinary": clip(units, LARGEST_ORDINARY_ORDER)})
 
 
 def monthly_units_forecast(
@@ -26,25 +34,28 @@ def monthly_units_forecast(
 
     Beside it stand what was really sold and a baseline, the mean of the last twelve months.
     """
-    sales = dated_sales(spark, data_dir).where("product_name IS NOT NULL")
-    forecasts = forecast_months(sales, "product_name", "sale_date", "units_sold", start, months)
-
-    day, first = F.col("sale_date"), F.lit(start)
-    actual = (
-        sales.where((day >= first) & (day < F.add_months(first, months)))
-        .groupBy("product_name", F.trunc(day, "month").alias("month_start"))
-        .agg(sum_or_zero("units_sold").alias("actual_units"))
+    monthly = materialize(
+        _with_amounts(dated_sales(spark, data_dir).where("product_name IS NOT NULL"))
+        .groupBy("product_name", F.trunc("sale_date", "month").alias("month_start"))
+        .agg(*sums_or_zero("amount", "ordinary"))
     )
-    baseline = (
-        sales.where((day >= F.add_months(first, -12)) & (day < first))
+    months_ago = F.months_between(F.lit(start), "month_start")
+    last_year = (
+        monthly.where(months_ago.between(1, 12))
         .groupBy("product_name")
-        .agg((sum_or_zero("units_sold") / 12).alias("baseline_units"))
+        .agg(F.sum("amount").alias("last_year"))
     )
     return (
-        forecasts.join(actual, ["product_name", "month_start"], "left")
-        .join(baseline, "product_name", "left")
-        .fillna(0, ["actual_units", "baseline_units"])
-        .selectExpr("* EXCEPT (forecast)", "forecast AS forecast_units")
+        forecast_months(monthly, "product_name", start, months)
+        .join(monthly, ["product_name", "month_start"], "left")
+        .join(last_year, "product_name", "left")
+        .selectExpr(
+            "product_name",
+            "month_start",
+            "zeroifnull(amount) AS actual_units",
+            "zeroifnull(last_year) / 12 AS baseline_units",
+            "forecast AS forecast_units",
+        )
     )
 
 
@@ -57,14 +68,12 @@ def unusual_sales_periods(
     ``branch_ids`` and ``model_ids`` hold up to ``named`` members that explain most of the
     departure, the strongest first. Returns are left out, since they date from earlier weeks.
     """
-    sales = with_ordinary(dated_sales(spark, data_dir).where("units_sold > 0"), "units_sold")
+    sold = _with_amounts(dated_sales(spark, data_dir).where("units_sold > 0")).select(
+        week_number("sale_date").alias("week"), *MEMBERS, "dealer_id", "amount", "ordinary"
+    )
     series = ["scope", "subject_id"]
     subjects = "stack(2, 'region', string(region_id), 'dealer', dealer_id) AS (scope, subject_id)"
-    rows = (
-        with_region(sales.withColumn("week", week_number("sale_date")), data_dir)
-        .selectExpr(subjects, "week", "branch_id", "model_id", "units_sold AS amount", "ordinary")
-        .where("subject_id IS NOT NULL")
-    )
+    rows = reusable(with_region(sold, data_dir)).selectExpr("*", subjects).dropna(subset=series)
     weekly = materialize(
         rows.groupBy(*series, "week").agg(
             *sums("amount", "ordinary"), F.expr("sum(ordinary * ordinary) AS squares")
@@ -74,7 +83,7 @@ def unusual_sales_periods(
 
     explanations = {
         member: partial(main_contributors, rows, flagged, series, member, named)
-        for member in ("branch_id", "model_id")
+        for member in MEMBERS
     }
     explained = flagged
     for contributors in in_parallel(spark, explanations).values():

@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import clip
-from starmart.functions.text import fold_name
+from starmart.functions.numbers import clip, row_count, sums
+from starmart.operators.quantiles import weighted_percentiles
 from starmart.operators.skew import lookup
 from starmart.sales.data import dated_sales
 from starmart.sales.model import IDS
@@ -24,7 +24,9 @@ LARGEST_ERROR = 0.3
 LARGEST_ADJUSTMENT = 2.0
 # A branch's price level is drawn towards zero as if by this many ordinary sales.
 BRANCH_PRIOR_SALES = 3
-MEDIAN_ACCURACY = 500
+# List prices are found to within this step on the log scale, half a percent.
+PRICE_STEP = 0.005
+FEATURES = ("years", "size")
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class PriceModel:
             the ``grain`` of model, of make, and of everything. Coarser ones serve unseen IDs.
         yearly_rise: Change of the log price in a year.
         size_effect: Change of the log price with the log of the units ordered.
-        branch_levels: Each branch's ``branch_level`` above or below all that.
+        branch_levels: Each branch's ``level`` above or below all that.
     """
 
     list_prices: DataFrame
@@ -48,34 +50,32 @@ class PriceModel:
     def fit(cls, sales: DataFrame) -> "PriceModel":
         """Learn from dated sales with positive revenue and units."""
         known = _with_features(sales).withColumn("log_price", F.expr("ln(revenue / units_sold)"))
-        typical = F.struct(
-            F.percentile_approx("log_price", 0.5, MEDIAN_ACCURACY).alias("log_price"),
-            F.avg("years").alias("years"),
-            F.avg("size").alias("size"),
-        )
-        grain = "CASE 0 WHEN grouping(model) THEN 'model' WHEN grouping(make) THEN 'make' END"
-        list_prices = materialize(
-            known.groupingSets([["model"], ["make"], []], "model", "make").agg(
-                F.expr(grain).alias("grain"), typical.alias("typical")
+        list_prices = _list_prices(known)
+
+        # One pass gathers, for each branch, all the sums that the remaining parts need.
+        error = clip(F.expr("log_price - list_price"), LARGEST_ERROR)
+        branches = materialize(
+            _against_list(known, list_prices)
+            .withColumn("error", error)
+            .groupBy("branch_id")
+            .agg(
+                row_count("sales"),
+                *sums("error", *FEATURES),
+                *(F.expr(f"sum(error * {name}) AS error_by_{name}") for name in FEATURES),
+                *(F.expr(f"sum({name} * {name}) AS squared_{name}") for name in FEATURES),
             )
         )
-
-        compared = _against_list(known, list_prices).withColumn(
-            "error", clip(F.expr("log_price - list_price"), LARGEST_ERROR)
-        )
-        rise, size_effect = compared.agg(
-            F.zeroifnull(F.regr_slope("error", "years")), F.zeroifnull(F.regr_slope("error", "size"))
-        ).first()
+        slopes = [f"zeroifnull(sum(error_by_{name}) / (sum(squared_{name}) + 1))" for name in FEATURES]
+        rise, size_effect = branches.selectExpr(*slopes).first()
         unexplained = F.col("error") - _adjustment(rise, size_effect)
-        level = F.sum(unexplained) / (F.count("*") + BRANCH_PRIOR_SALES)
-        branch_levels = materialize(compared.groupBy("branch_id").agg(level.alias("branch_level")))
-        return cls(list_prices, rise, size_effect, branch_levels)
+        level = unexplained / (F.col("sales") + BRANCH_PRIOR_SALES)
+        return cls(list_prices, rise, size_effect, branches.select("branch_id", level.alias("level")))
 
     def estimate(self, sales: DataFrame) -> DataFrame:
         """Add the ``estimated_revenue`` to dated sales with positive units."""
         compared = _against_list(_with_features(sales), self.list_prices)
         placed = lookup(compared, self.branch_levels, ["branch_id"], sample_from=sales)
-        shift = _adjustment(self.yearly_rise, self.size_effect) + F.zeroifnull("branch_level")
+        shift = _adjustment(self.yearly_rise, self.size_effect) + F.zeroifnull("level")
         price = F.exp(F.col("list_price") + clip(shift, LARGEST_ADJUSTMENT))
         return placed.select(*sales.columns, (price * F.col("units_sold")).alias("estimated_revenue"))
 
@@ -83,22 +83,36 @@ class PriceModel:
 def _with_features(sales: DataFrame) -> DataFrame:
     return sales.withColumns(
         {
-            "model": fold_name("model_id", " \t"),
-            "make": fold_name("product_name", " \t"),
+            "model": F.lower(F.trim("model_id")),
+            "make": F.lower(F.trim("product_name")),
             "years": F.unix_date("sale_date") / 365.25,
             "size": F.log("units_sold"),
         }
     )
 
 
+def _list_prices(known: DataFrame) -> DataFrame:
+    """The ``typical`` sale for each ``grain`` and ``name``, from a histogram of log prices."""
+    step = F.expr(f"rint(log_price / {PRICE_STEP}D) * {PRICE_STEP}D").alias("log_price")
+    histogram = materialize(
+        known.groupBy("model", "make", step).agg(row_count("sales"), *sums(*FEATURES))
+    ).selectExpr("*", "stack(3, 'model', model, 'make', make, 'all', '') AS (grain, name)")
+    group = ["grain", "name"]
+    medians = weighted_percentiles(histogram, group, "log_price", "sales", {"median": 50})
+    means = histogram.groupBy(*group).agg(
+        *(F.expr(f"sum({name}) / sum(sales) AS {name}") for name in FEATURES)
+    )
+    typical = F.struct(F.col("median").alias("log_price"), *FEATURES).alias("typical")
+    return materialize(medians.join(means, group).select(*group, typical))
+
+
 def _against_list(sales: DataFrame, list_prices: DataFrame) -> DataFrame:
     """Add the closest ``list_price``, and make time and size relative to the sales behind it."""
     matched = sales
     for grain in ("model", "make"):
-        prices = list_prices.where(F.col("grain") == grain)
-        renamed = prices.select(grain, F.col("typical").alias(f"of_{grain}"))
-        matched = lookup(matched, renamed, [grain], sample_from=sales)
-    overall = list_prices.where("grain IS NULL").select("typical").scalar()
+        prices = list_prices.where(F.col("grain") == grain).select("name", "typical")
+        matched = lookup(matched, prices.toDF(grain, f"of_{grain}"), [grain], sample_from=sales)
+    overall = list_prices.where("grain = 'all'").select("typical").scalar()
     return matched.withColumn("typical", F.coalesce("of_model", "of_make", overall)).withColumns(
         {
             "list_price": F.expr("zeroifnull(typical.log_price)"),

@@ -112,13 +112,14 @@ def summary_table_refresh(
 def partitioned_fact_merge(
     spark: SparkSession, data_dir: str, location: str | None = None, prefix: str | None = None
 ) -> DataFrame:
-    """Run all loads, and report for each date code what the merge of the last one did.
+    """Store the earlier loads, merge the last one, and report what that did to each date code.
 
     The fact is stored by ranges of dates, and a merge rewrites only the ranges that it touches.
     """
-    star = Star(spark, SALES_STAR, location, prefix)
-    star.load(raw_sales(spark, data_dir))
-    last_load = max(star.finished_loads, default=0)
+    sales, star = raw_sales(spark, data_dir), Star(spark, SALES_STAR, location, prefix)
+    last_load = sales.agg(F.max("load_no")).first()[0] or 0
+    star.load(sales.where(F.col("load_no") < last_load), together=True)
+    star.load(sales)
 
     def by_date(tables: StarTables, *aggregates: Column) -> DataFrame:
         return tables.widen(DATE).groupBy("date_id").agg(*aggregates)

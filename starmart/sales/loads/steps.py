@@ -5,7 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.dimensions import CHANGE_TYPE, batch_members, detect_changes, new_members
+from starmart.functions.numbers import row_count
+from starmart.operators.dimensions import (
+    CHANGE_TYPE,
+    INSERT,
+    UPDATE,
+    batch_members,
+    detect_changes,
+    new_members,
+)
 from starmart.operators.keys import fill_keys, highest_key
 from starmart.operators.merge import union_all
 from starmart.operators.schema import derive_columns
@@ -99,7 +107,8 @@ def fact_sales_load(
     star = Star(spark, SALES_STAR, location, prefix)
     star.adopt_missing(stored_star(spark, data_dir).tables)
     star.load_as_one(raw_sales(spark, data_dir))
-    return star.current().widen().select(*MEASURES, *UNIT_PRICE, *SALES_STAR.surrogate_keys, *IDS)
+    facts = star.registered().widen()
+    return facts.select(*MEASURES, *UNIT_PRICE, *SALES_STAR.surrogate_keys, *IDS)
 
 
 def detect_branch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +124,29 @@ def detect_branch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dimension_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the dimension loads, to catch a broken feed before its IDs get keys for good.
+
+    For each dimension: the batch's distinct members, how many of them are known, renamed and
+    new, and the key that the first new one would get. Nothing is written.
+    """
+    sales, star = raw_sales(spark, data_dir), stored_star(spark, data_dir)
+
+    def preview(dimension: Dimension) -> DataFrame:
+        stored, change = star.members(dimension), F.col(CHANGE_TYPE)
+        next_key = stored.selectExpr(f"greatest(max({dimension.surrogate_key}), 0) + 1")
+        counts = detect_changes(batch_members(sales, dimension), stored, dimension).agg(
+            F.lit(dimension.name).alias("dimension"),
+            row_count("batch_members"),
+            F.count_if(change != INSERT).alias("known_members"),
+            F.count_if(change == UPDATE).alias("renamed_members"),
+            F.count_if(change == INSERT).alias("new_members"),
+        )
+        return counts.withColumn("next_key", next_key.scalar())
+
+    return union_all(map(preview, SALES_STAR.dimensions))
+
+
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dense keys that each dimension's new members get, in order of ID after the stored."""
     sales, star = raw_sales(spark, data_dir), stored_star(spark, data_dir)

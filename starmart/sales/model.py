@@ -26,6 +26,15 @@ SOURCE_SCHEMA = (
 )
 SOURCE_COLUMNS = tuple(SOURCE_SCHEMA.names)
 
+# Headers under which the source system exports columns, where more than their case differs.
+SOURCE_HEADERS = {
+    "Day": "sale_day",
+    "Month": "sale_month",
+    "Year": "sale_year",
+    "BranchName": "branch_name",
+    "DealerName": "dealer_name",
+}
+
 # A sale has no ID of its own; these four identify the fact that it belongs to.
 IDS = ("branch_id", "dealer_id", "model_id", "date_id")
 MEASURES = ("revenue", "units_sold")
@@ -58,6 +67,11 @@ DEALER_FEED = ChangeFeed(
 )
 
 
+def standard_names(raw: DataFrame) -> DataFrame:
+    """Raw sales under the column names used here, whether or not they have them already."""
+    return raw.toDF(*(SOURCE_HEADERS.get(name, name.lower()) for name in raw.columns))
+
+
 def sale_date() -> Column:
     """The day of a sale, or null if its year, month and day do not form a real date."""
     return real_date("sale_year", "sale_month", "sale_day")

@@ -7,7 +7,7 @@ from starmart.functions.numbers import sum_or_zero, sums
 from starmart.functions.text import fold_name
 from starmart.operators.dimensions import first_members
 from starmart.operators.graphs import connected_components
-from starmart.operators.similarity import similar_pairs
+from starmart.operators.similarity import similar_groups, similar_pairs
 from starmart.operators.skew import with_group_values
 from starmart.sales.data import raw_sales, read_table
 from starmart.sales.model import DEALER
@@ -16,14 +16,32 @@ from starmart.workspace import materialize, reusable
 BLANKS = " \t\N{NO-BREAK SPACE}"
 
 
+def _dealer_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored dealer's ``id`` and the ``text`` of its name without ASCII case and spaces."""
+    dealers = first_members(read_table(spark, data_dir, "stored_dealers"), DEALER)
+    names = dealers.select(F.col("dealer_id").alias("id"), fold_name("dealer_name").alias("text"))
+    return names.dropna()
+
+
 def similar_dealer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of stored dealers whose names are equal or one keystroke apart.
 
-    ASCII case and spaces are ignored, and a dealer that is stored twice counts under its first key.
+    ASCII case and spaces are ignored, and a dealer stored twice counts under its first key.
     """
-    dealers = first_members(read_table(spark, data_dir, "stored_dealers"), DEALER)
-    names = dealers.select(F.col("dealer_id").alias("id"), fold_name("dealer_name").alias("text"))
-    return similar_pairs(names.dropna()).toDF("dealer_id_a", "dealer_id_b", "distance")
+    pairs = similar_pairs(_dealer_names(spark, data_dir))
+    return pairs.toDF("dealer_id_a", "dealer_id_b", "distance")
+
+
+def similar_dealer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same dealers as groups to review, each named after its smallest dealer ID.
+
+    A dealer is listed once, so this stays small where thousands share a placeholder name.
+    """
+    dealers = reusable(similar_groups(_dealer_names(spark, data_dir)))
+    sized = with_group_values(dealers, ["group"], group_size=F.count("*"))
+    return sized.where("group_size > 1").selectExpr(
+        "id AS dealer_id", "`group` AS group_id", "group_size"
+    )
 
 
 def branch_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

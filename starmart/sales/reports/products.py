@@ -9,13 +9,14 @@ from starmart.operators.quantiles import TOTAL, weighted_percentiles
 from starmart.operators.skew import lookup
 from starmart.sales.data import priced_sales, raw_sales, with_region
 from starmart.sales.model import MEASURES
-from starmart.workspace import materialize
+from starmart.workspace import materialize, reusable
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals and active branches and dealers under every mix of the year, make and region filters."""
+    columns = ["sale_year", "product_name", "branch_id", "dealer_id", *MEASURES]
     cube = cube_with_distinct_counts(
-        with_region(raw_sales(spark, data_dir), data_dir),
+        reusable(with_region(raw_sales(spark, data_dir).select(*columns), data_dir)),
         flags={"sale_year": "by_year", "product_name": "by_product", "region_id": "by_region"},
         measures=MEASURES,
         distinct={"branches": "branch_id", "dealers": "dealer_id"},

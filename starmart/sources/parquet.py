@@ -13,7 +13,7 @@ def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) ->
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A typed table that the optimizer knows to be empty, so that joins with it disappear."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).limit(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")
+    return spark.range(1).limit(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")
 
 
 def sql_on_path(spark: SparkSession, path: str, query: str = "SELECT * FROM {files}") -> DataFrame:

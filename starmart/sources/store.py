@@ -125,10 +125,10 @@ class Store:
 
     def append(self, name: str, rows: DataFrame) -> Table:
         """Write a version with ``rows`` added; the files of the current one are shared."""
-        added = self.write(name, rows)
         older = self.current.tables.get(name)
-        if older and older.schema != added.schema:
-            raise ValueError(f"cannot append ({added.schema}) to {name} ({older.schema})")
+        if older and older.schema != _columns(rows):
+            raise ValueError(f"cannot append ({_columns(rows)}) to {name} ({older.schema})")
+        added = self.write(name, rows)
         return Table(added.schema, {self.current.number + 1: added.folder}, True).over(older)
 
     def publish(self, tables: Mapping[str, Table], **notes: Any) -> None:
@@ -144,6 +144,26 @@ class Store:
         """Replace tables: write them all, then publish them together."""
         self.publish(self.write_all(tables), **notes)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have built as one folder of well-sized files."""
+        self.save({name: self.read(name).hint("rebalance")})
+
+    def unused_folders(self, oldest_kept: int) -> list[str]:
+        """The table versions that no snapshot from the number ``oldest_kept`` on needs.
+
+        A store removes nothing itself; hand these to the storage's retention tools while no job
+        is writing. They include what failed jobs left behind.
+        """
+        needed = {
+            folder.rpartition(f"/{PARTITION}=")[0] or folder
+            for number in range(min(oldest_kept, self.current.number), self.current.number + 1)
+            for table in self.snapshot(number).tables.values()
+            for folder in table.folders.values()
+        }
+        homes = map(self.table_folder, self.current.tables)
+        versions = (f"{home}/{child}" for home in homes for child in self.files.names(home))
+        return sorted(set(versions) - needed)
+
     def table_folder(self, name: str) -> str:
         """Where all versions of a table lie; a dot in the name starts a subfolder."""
         return f"{self.location}/{name.replace('.', '/')}"

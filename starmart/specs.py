@@ -1,4 +1,4 @@
-"""Declarations of a star schema and of a change feed. They hold names and SQL, never data."""
+"""The terms that the library works in: a star schema, a batch for it, and a change feed."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
@@ -106,6 +106,20 @@ class StarSchema:
         return replace(self, dimensions=dimensions)
 
 
+@dataclass(frozen=True)
+class Batch:
+    """Conformed rows on their way into a star, as the load ``load_no``.
+
+    Attributes:
+        several_loads: The rows came in several loads, as their own ``load_no`` column tells. A
+            later one then replaces the facts and attributes of an earlier one.
+    """
+
+    rows: DataFrame
+    load_no: int
+    several_loads: bool = False
+
+
 @dataclass(frozen=True)
 class ChangeFeed:
     """The columns of a change feed, whose rows may be repeated, late and out of order.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.history import build_versions, feed_events
-from starmart.operators.merge import upsert
+from starmart.operators.merge import latest_rows, union_all
 from starmart.operators.schema import derive_columns
 from starmart.operators.skew import join_on, lookup
 from starmart.plans.star import Star
@@ -14,7 +14,6 @@ from starmart.sources.parquet import empty_table
 from starmart.sources.store import Store, Table
 from starmart.specs import LOAD_NO, ChangeFeed
 from starmart.streaming.runner import for_each_batch, run_into
-from starmart.workspace import materialize
 
 # Spark's watermark starts at 1970 and drops what lies before, and it needs zoned timestamps.
 # Counting days from before the year 1 keeps every date, in any session time zone.
@@ -29,12 +28,14 @@ def follow_loads(stream: DataFrame, star: Star) -> None:
     so a repeated batch changes nothing. Rows without a ``load_no`` make one load for each batch.
     """
 
-    def numbered(batch: DataFrame, batch_no: int) -> DataFrame:
-        return batch if LOAD_NO in batch.columns else batch.withColumn(LOAD_NO, F.lit(batch_no + 1))
+    def load(batch: DataFrame, batch_no: int) -> None:
+        if LOAD_NO not in batch.columns:
+            batch = batch.withColumn(LOAD_NO, F.lit(batch_no + 1))
+        star.load(batch, together=True)
 
-    for_each_batch(stream, star.store, lambda batch, number: star.load(numbered(batch, number)))
+    for_each_batch(stream, star.store, load)
     if not star.store.current.tables:
-        star.load(numbered(empty_table(star.spark, stream.schema), 0))
+        load(empty_table(star.spark, stream.schema), 0)
 
 
 def follow_totals(
@@ -89,11 +90,10 @@ def follow_days(
     )
 
     def step(updates: DataFrame) -> dict[str, Table]:
-        changed = materialize(updates)
-        if name in store.current.tables and changed.isEmpty():
-            return {}
-        stored = store.read_or_empty(name, changed.schema)
-        return {name: store.write(name, upsert(stored, changed, ["day"]))}
+        # An upsert would read the updates twice, and with them Spark's state.
+        stored = store.read_or_empty(name, updates.schema)
+        both = union_all([updates.withColumn("_updated", F.lit(True)), stored])
+        return {name: store.write(name, latest_rows(both, ["day"], ["_updated"]).drop("_updated"))}
 
     run_into(days, store, step, output_mode="update")
 

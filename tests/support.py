@@ -1,5 +1,6 @@
-"""Comparing results, with each other and with the SQL that defines them."""
+"""Building small tables, and comparing results with each other and with their SQL."""
 
+import datetime as dt
 import math
 from collections import Counter
 from collections.abc import Iterable, Sequence
@@ -7,7 +8,45 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from starmart.sales.data import SCHEMAS
+
+ORDINARY_SALE = {
+    "branch_id": "B1",
+    "dealer_id": "D1",
+    "model_id": "Avr-M1",
+    "revenue": 100,
+    "units_sold": 1,
+    "date_id": "DT01",
+    "sale_day": 1,
+    "sale_month": 5,
+    "sale_year": 2023,
+    "branch_name": "North",
+    "dealer_name": "Alpha",
+    "product_name": "Avrenna",
+    "load_no": 1,
+    "received_at": dt.datetime(2023, 5, 2, 8),
+}
+
+
+def table(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A small table; it goes through Arrow, so that no Python worker has to start."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def sale(**differences: object) -> tuple:
+    """A row of the raw layer that differs from an ordinary sale in the given columns."""
+    return tuple({**ORDINARY_SALE, **differences}.values())
+
+
+def raw(spark: SparkSession, *sales: tuple) -> DataFrame:
+    """A raw layer of the given sales."""
+    return table(spark, SCHEMAS["raw_sales"], sales)
 
 
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
@@ -35,9 +74,11 @@ def assert_matches_sql(found: pa.Table, sql: str, data_dir: str | Path) -> None:
         expected = connection.sql(sql).to_arrow_table()
     assert _layout(found) == _layout(expected), (_layout(found), _layout(expected))
     assert found.num_rows == expected.num_rows, (found.num_rows, expected.num_rows)
-    for found_row, expected_row in zip(_sorted_rows(found), _sorted_rows(expected)):
-        if found_row != expected_row:
-            assert all(map(_close, found_row, expected_row)), (found_row, expected_row)
+    found, expected = _sorted(found), _sorted(expected)
+    for name in found.column_names:
+        if not found[name].equals(expected[name]):
+            for row, values in enumerate(zip(found[name].to_pylist(), expected[name].to_pylist())):
+                assert _close(*values), (name, found[row : row + 1].to_pylist(), values[1])
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
@@ -47,14 +88,11 @@ def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(column.name, shown(column.type)) for column in table.schema]
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    is_float = [pa.types.is_floating(column.type) for column in table.schema]
-
-    def order(row: tuple) -> tuple:
-        exact = repr([value for value, inexact in zip(row, is_float) if not inexact])
-        return exact, [(value is None, value or 0) for value, inexact in zip(row, is_float) if inexact]
-
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=order)
+def _sorted(table: pa.Table) -> pa.Table:
+    exact_first = sorted(table.schema, key=lambda column: pa.types.is_floating(column.type))
+    order = ", ".join(f'"{column.name}"' for column in exact_first)
+    with duckdb.connect() as connection:
+        return connection.from_arrow(table).order(order).to_arrow_table()
 
 
 def _close(found: object, expected: object) -> bool:
