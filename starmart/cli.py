@@ -89,7 +89,9 @@ def _raw(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _job_list() -> str:
-    purposes = {name: inspect.getdoc(getattr(sales, name)).splitlines()[0] for name in sales.__all__}
+    purposes = {
+        name: inspect.getdoc(getattr(sales, name)).splitlines()[0] for name in sales.__all__
+    }
     return "jobs:\n" + "\n".join(f"  {name:28}{purpose}" for name, purpose in purposes.items())
 
 

@@ -79,4 +79,5 @@ def cube_with_distinct_counts(
         into_subsets(totals, "row_count", *measures),
         *(count_members(name, member) for name, member in distinct.items()),
     ]
-    return union_all(parts).groupBy(*cell).agg(*sums("row_count", *measures), *sums_or_zero(*distinct))
+    cells = union_all(parts).groupBy(*cell)
+    return cells.agg(*sums("row_count", *measures), *sums_or_zero(*distinct))

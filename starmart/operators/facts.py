@@ -10,12 +10,13 @@ from starmart.functions.numbers import sums, sums_or_zero
 from starmart.operators.dimensions import key_map
 from starmart.operators.merge import latest_rows
 from starmart.operators.schema import derive_columns
-from starmart.operators.skew import lookup
+from starmart.operators.skew import lookup, lookup_each
 from starmart.specs import LOAD_NO, Batch, Dimension, Fact, StarSchema, Summary
 from starmart.workspace import reusable
 
 FACT_ROWS, LAST_LOAD = "fact_rows", "last_load"
-MOST_FACT_PARTITIONS = 4096
+# A prime, so that keys which were handed out in strides do not wrap around to one partition.
+MOST_FACT_PARTITIONS = 4093
 
 
 @dataclass(frozen=True)
@@ -34,23 +35,21 @@ class StarTables:
 
     def resolve_keys(self, rows: DataFrame) -> DataFrame:
         """Add each dimension's surrogate key to flat rows; null for a null or unknown member."""
-        resolved = rows
-        for dimension in self.schema.dimensions:
-            keys = key_map(self.members(dimension), dimension)
-            resolved = lookup(resolved, keys, [dimension.natural_key], sample_from=rows)
-        return resolved
+        keys = {d.natural_key: key_map(self.members(d), d) for d in self.schema.dimensions}
+        return lookup_each(rows, keys)
 
     def widen(self, *dimensions: Dimension, facts: DataFrame | None = None) -> DataFrame:
         """The facts with the columns of the given dimensions, or of all of them.
 
         A null or unknown key keeps the fact, with nulls for that dimension.
         """
-        wide = facts = self.fact if facts is None else facts
-        for dimension in dimensions or self.schema.dimensions:
-            members = derive_columns(self.members(dimension), dimension.derived)
-            described = members.select(dimension.surrogate_key, *dimension.columns)
-            wide = lookup(wide, described, [dimension.surrogate_key], sample_from=facts)
-        return wide
+        described = {
+            d.surrogate_key: derive_columns(self.members(d), d.derived).select(
+                d.surrogate_key, *d.columns
+            )
+            for d in dimensions or self.schema.dimensions
+        }
+        return lookup_each(self.fact if facts is None else facts, described)
 
     def with_grain(self, facts: DataFrame) -> DataFrame:
         """Facts with all the columns that identify them."""
@@ -73,21 +72,6 @@ class StarTables:
         return lookup(facts, cells, list(columns), "inner")
 
 
-def wide_view_sql(schema: StarSchema, catalog_schema: str) -> str:
-    """The query that joins a registered fact to its dimensions, for use in a catalog view."""
-    columns, joins = [], []
-    for dimension in schema.dimensions:
-        columns += [dimension.natural_key, *dimension.attributes]
-        columns += [f"{sql} AS {name}" for name, sql in dimension.derived.items()]
-        joins.append(
-            f"LEFT JOIN {catalog_schema}.{dimension.table} USING ({dimension.surrogate_key})"
-        )
-    columns += schema.fact.measures
-    columns += [f"{sql} AS {name}" for name, sql in schema.fact.derived.items()]
-    source = f"{catalog_schema}.{schema.fact.table}"
-    return f"SELECT {', '.join(columns)} FROM {source} {' '.join(joins)}"
-
-
 def batch_facts(batch: Batch, star: StarTables) -> DataFrame:
     """Sum a batch to one fact for each combination of members, which must be loaded already."""
     keys, measures = star.schema.surrogate_keys, sums(*star.schema.fact.measures)

@@ -8,7 +8,7 @@ outlive its executors. A node that many others point to is a hot key like any ot
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import lookup
+from starmart.operators.skew import lookup, lookup_each
 from starmart.workspace import materialize
 
 
@@ -74,11 +74,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize(ordered.distinct())
 
     def to_roots(rows: DataFrame, roots: DataFrame, *ends: str) -> DataFrame:
-        moved = rows
-        for end in ends:
-            found = lookup(moved, roots.toDF(end, "_root"), [end], sample_from=rows)
-            moved = found.withColumn(end, F.coalesce("_root", end)).drop("_root")
-        return moved
+        found = lookup_each(rows, {end: roots.toDF(end, f"_root_{end}") for end in ends})
+        moved = found.withColumns({end: F.coalesce(f"_root_{end}", end) for end in ends})
+        return moved.select(*rows.columns)
 
     edges = between_different(edges)
     passes = []

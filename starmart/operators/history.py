@@ -14,9 +14,9 @@ from starmart.functions.dates import first_midnight_from
 from starmart.operators.keys import fill_keys, highest_key
 from starmart.operators.merge import latest_rows
 from starmart.operators.ordering import ordered_groups
-from starmart.operators.skew import SALT, hot_key_hashes, lookup, salt_hot_keys
+from starmart.operators.skew import SALT, find_salt, lookup
 from starmart.specs import ChangeFeed
-from starmart.workspace import is_small
+from starmart.workspace import is_tiny
 
 VALID_FROM, VALID_TO, IS_CURRENT, DELETED = "valid_from", "valid_to", "is_current", "deleted"
 
@@ -66,15 +66,12 @@ def build_versions(events: DataFrame, key: str, attributes: Sequence[str]) -> Da
 
 def empty_history(events: DataFrame, surrogate_key: str) -> DataFrame:
     """The history that comes before the first of such events: no rows, and all columns."""
-    return (
-        events.limit(0)
-        .selectExpr(
-            f"* EXCEPT ({VALID_FROM}, {DELETED})",
-            f"bigint(NULL) AS `{surrogate_key}`",
-            VALID_FROM,
-            f"{VALID_FROM} AS {VALID_TO}",
-            f"false AS {IS_CURRENT}",
-        )
+    return events.limit(0).selectExpr(
+        f"* EXCEPT ({VALID_FROM}, {DELETED})",
+        f"bigint(NULL) AS `{surrogate_key}`",
+        VALID_FROM,
+        f"{VALID_FROM} AS {VALID_TO}",
+        f"false AS {IS_CURRENT}",
     )
 
 
@@ -101,7 +98,8 @@ def extend_history(
     Each open version goes in again as the event that opened it, with its key, so that the same
     rule decides whether it goes on or ends. New versions get keys above all others.
     """
-    reopened = history.where(IS_CURRENT).drop(VALID_TO, IS_CURRENT).withColumn(DELETED, F.lit(False))
+    still_open = history.where(IS_CURRENT).drop(VALID_TO, IS_CURRENT)
+    reopened = still_open.withColumn(DELETED, F.lit(False))
     timeline = reopened.unionByName(events, allowMissingColumns=True)
     versions = fill_keys(
         build_versions(timeline, key, attributes),
@@ -134,9 +132,8 @@ def as_of_day(rows: DataFrame, changes: DataFrame, feed: ChangeFeed, day: str) -
     )
 
     columns, group = rows.columns, [feed.key]
-    hot = [] if is_small(rows) else hot_key_hashes(rows, group)
-    if hot:
-        rows, states = salt_hot_keys(rows, states, group, hot)
+    if not is_tiny(rows) and (salt := find_salt(rows, group)):
+        rows, states = salt.add(rows, states)
         group = [feed.key, SALT]
     so_far = (
         Window.partitionBy(*group)

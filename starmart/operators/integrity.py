@@ -8,7 +8,7 @@ from starmart.operators.dimensions import first_members, key_map
 from starmart.operators.facts import StarTables
 from starmart.operators.merge import union_all
 from starmart.operators.schema import derive_columns
-from starmart.operators.skew import lookup
+from starmart.operators.skew import lookup, lookup_each
 from starmart.specs import Dimension
 from starmart.workspace import reusable
 
@@ -40,10 +40,11 @@ def _link_checks(star: StarTables, dimension: Dimension) -> DataFrame:
     key = F.col(dimension.surrogate_key)
     used = star.fact.groupBy(key.alias("used")).agg(row_count("facts"))
     held = star.members(dimension).select(key.alias("held"))
+    orphans = F.expr("if(used IS NOT NULL AND held IS NULL, facts, 0)")
     return used.join(held, F.expr("used = held"), "full").agg(
         F.expr("count_if(facts IS NULL)").alias("unused_members"),
         sum_or_zero(F.expr("if(used IS NULL, facts, 0)")).alias("null_keys"),
-        sum_or_zero(F.expr("if(used IS NOT NULL AND held IS NULL, facts, 0)")).alias("orphan_facts"),
+        sum_or_zero(orphans).alias("orphan_facts"),
     )
 
 
@@ -53,14 +54,15 @@ def _findings(subject: str, counts: DataFrame) -> DataFrame:
 
 def flag_broken_links(star: StarTables) -> DataFrame:
     """The facts with ``broken_link``, which is true if a non-null key belongs to no member."""
-    facts = star.fact.withColumn("broken_link", F.lit(False))
-    for dimension in star.schema.dimensions:
-        key = dimension.surrogate_key
-        held = star.members(dimension).select(key, F.lit(True).alias("_held"))
-        broken = F.expr(f"broken_link OR (`{key}` IS NOT NULL AND _held IS NULL)")
-        checked = lookup(facts, held, [key], sample_from=star.fact)
-        facts = checked.withColumn("broken_link", broken).drop("_held")
-    return facts
+    held = {
+        d.surrogate_key: star.members(d).selectExpr(d.surrogate_key, f"true AS _held_{d.name}")
+        for d in star.schema.dimensions
+    }
+    broken = " OR ".join(
+        f"({d.surrogate_key} IS NOT NULL AND _held_{d.name} IS NULL)"
+        for d in star.schema.dimensions
+    )
+    return lookup_each(star.fact, held).selectExpr(*star.fact.columns, f"{broken} AS broken_link")
 
 
 def repair_star(star: StarTables) -> dict[str, DataFrame]:
@@ -70,28 +72,27 @@ def repair_star(star: StarTables) -> dict[str, DataFrame]:
     members without one are dropped. Facts follow their members, lose keys that lead nowhere, and
     are summed to one row for each key combination, with the number of ``merged_rows``.
     """
-    tables, mappings, facts = {}, [], star.fact
-    for dimension in star.schema.dimensions:
-        key, members = dimension.surrogate_key, star.members(dimension)
-        survivors = key_map(members, dimension).withColumnRenamed(key, "surviving_key")
-        moves = reusable(
-            lookup(members, survivors, [dimension.natural_key]).select(key, "surviving_key")
-        )
-        moved = lookup(facts, moves, [key], sample_from=star.fact)
-        facts = moved.drop(key).withColumnRenamed("surviving_key", key)
-        tables[dimension.table] = first_members(members, dimension)
-        mappings.append(
-            moves.where(f"NOT `{key}` <=> surviving_key").select(
-                F.lit(dimension.name).alias("dimension"),
-                F.col(key).alias("dropped_key"),
-                "surviving_key",
-            )
-        )
-    fact = star.schema.fact
-    merged = facts.groupBy(*star.schema.surrogate_keys).agg(
-        *sums(*fact.measures), row_count("merged_rows")
+    dimensions, fact, keys = star.schema.dimensions, star.schema.fact, star.schema.surrogate_keys
+    moves = {d.surrogate_key: _key_moves(star.members(d), d) for d in dimensions}
+    merged = (
+        lookup_each(star.fact, {key: moves[key].toDF(key, f"_new_{key}") for key in keys})
+        .groupBy(*(F.col(f"_new_{key}").alias(key) for key in keys))
+        .agg(*sums(*fact.measures), row_count("merged_rows"))
     )
-    tables[fact.table] = derive_columns(merged, fact.derived).select(
-        *star.schema.surrogate_keys, *fact.measures, *fact.derived, "merged_rows"
+    facts = derive_columns(merged, fact.derived)
+    mapping = union_all(
+        moves[d.surrogate_key].select(F.lit(d.name).alias("dimension"), "*") for d in dimensions
     )
-    return {**tables, KEY_MAPPING: union_all(mappings)}
+    return {
+        **{d.table: first_members(star.members(d), d) for d in dimensions},
+        fact.table: facts.select(*keys, *fact.measures, *fact.derived, "merged_rows"),
+        KEY_MAPPING: mapping.where("NOT old_key <=> surviving_key"),
+    }
+
+
+def _key_moves(members: DataFrame, dimension: Dimension) -> DataFrame:
+    """Each member's ``old_key`` with its ``surviving_key``, which is null if it has no ID."""
+    key = dimension.surrogate_key
+    survivors = key_map(members, dimension).withColumnRenamed(key, "surviving_key")
+    moves = lookup(members, survivors, [dimension.natural_key])
+    return reusable(moves.select(F.col(key).alias("old_key"), "surviving_key"))

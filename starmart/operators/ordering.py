@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.operators.skew import join_on
-from starmart.workspace import is_small, materialize
+from starmart.workspace import is_tiny, materialize
 
 _SLICE, _WHOLE_TABLE = "_slice", "_whole_table"
 
@@ -24,7 +24,7 @@ def ordered_groups(
 
     ``order`` must tell the rows of a group apart, because ties cannot be cut into slices.
     """
-    if by and is_small(rows):
+    if by and is_tiny(rows):
         return OrderedGroups(rows, tuple(by), tuple(order), sliced=False)
     sliced = rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id())
     if not by:
@@ -68,10 +68,10 @@ class OrderedGroups:
             return replace(self, frame=self.frame.withColumns(within))
 
         def other_slices(name: str) -> Column:
-            before = F.sum(name).over(self._across.rowsBetween(start, -1))
             if name not in whole:
-                return before
-            return F.nullifzero(F.sum(name).over(self._across.rowsBetween(start, end)) - F.col(name))
+                return F.sum(name).over(self._across.rowsBetween(start, -1))
+            everywhere = F.sum(name).over(self._across.rowsBetween(start, end))
+            return F.nullifzero(everywhere - F.col(name))
 
         joined = self._with_carried(
             {name: F.sum(value) for name, value in {**running, **whole}.items()},

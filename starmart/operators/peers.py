@@ -132,4 +132,5 @@ def suggest_items(usage: DataFrame, count: int, groups: int = 12) -> DataFrame:
     places = repeat_rows(users, F.col("held") + count, "place")
     offers = lookup(places, materialize(charts.rows), ["peers", "place"], "inner")
     new = offers.join(usage, ["user", "item"], "anti")
-    return top_rows(new, ["user"], "score", "item", count, rank="rank").select("user", "rank", "item")
+    best = top_rows(new, ["user"], "score", "item", count, rank="rank")
+    return best.select("user", "rank", "item")

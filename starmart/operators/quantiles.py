@@ -2,48 +2,66 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.ordering import ordered_groups
+from starmart.operators.skew import lookup
+from starmart.workspace import materialize
 
 TOTAL = "total_weight"
+# Buckets on the log scale are half a percent wide; all finite doubles fit into 300,000 of them.
+BUCKETS_PER_LOG = 200
 
 
-def first_values_where(
-    rows: DataFrame,
-    by: Sequence[str],
-    value: str,
-    weight: Column | str,
-    conditions: Mapping[str, str],
+def values_at_weights(
+    rows: DataFrame, by: Sequence[str], value: str, weight: Column, targets: Mapping[str, str]
 ) -> DataFrame:
-    """For each group and condition, the smallest value at which the condition holds.
+    """For each group and target, the smallest value at or below which lies that much weight.
 
-    A condition is SQL over ``reached``, the weight of the rows with that value or a smaller one,
-    and the group's ``total_weight``, which is returned as well. Spark's own exact percentile
-    would hold all distinct values of a group in the memory of one task.
+    A target is SQL over the group's ``total_weight``, which is returned as well. Values must be
+    finite, and weights and targets positive.
+
+    Spark's own exact percentile holds all values of a group in one task. Here a histogram first
+    shows in which bucket each answer lies, and only the values in those buckets are sorted.
     """
-    weights = rows.groupBy(*by, value).agg(F.sum(weight).alias("_weight"))
-    cumulative = ordered_groups(weights, by, [value]).with_sums(
-        running={"reached": "_weight"}, whole={TOTAL: "_weight"}
+    bucket = F.expr(f"floor(sign(`{value}`) * log1p(abs(`{value}`)) * {BUCKETS_PER_LOG})")
+    bucketed = rows.withColumns({"_bucket": bucket, "_weight": weight})
+    cell = [*by, "_bucket"]
+
+    group = Window.partitionBy(*by)
+    holds_answer = [f"(_below < {sql} AND {sql} <= _below + _size)" for sql in targets.values()]
+    chosen = materialize(
+        bucketed.groupBy(*cell)
+        .agg(F.sum("_weight").alias("_size"))
+        .withColumn(TOTAL, F.sum("_size").over(group))
+        .withColumn("_below", F.sum("_size").over(group.orderBy("_bucket")) - F.col("_size"))
+        .where(" OR ".join(holds_answer))
     )
-    return cumulative.rows.groupBy(*by).agg(
-        F.max(TOTAL).alias(TOTAL),
-        *(F.min(F.when(F.expr(sql), F.col(value))).alias(name) for name, sql in conditions.items()),
+    candidates = materialize(
+        lookup(bucketed, chosen, cell, "inner", nulls_match=True)
+        .groupBy(*cell, TOTAL, "_below", value)
+        .agg(F.sum("_weight").alias("_weight"))
     )
+    in_order = ordered_groups(candidates, cell, [value]).with_sums(running={"_within": "_weight"})
+    answers = [
+        F.expr(f"min(`{value}`) FILTER (WHERE _below + _within >= {sql})").alias(name)
+        for name, sql in targets.items()
+    ]
+    return in_order.rows.groupBy(*by, TOTAL).agg(*answers)
 
 
 def weighted_percentiles(
     rows: DataFrame, by: Sequence[str], value: str, weight: str, percents: Mapping[str, int]
 ) -> DataFrame:
     """The smallest values that cover at least the given percentages of each group's weight."""
-    conditions = {name: f"reached * 100 >= {TOTAL} * {p}" for name, p in percents.items()}
-    return first_values_where(rows, by, value, weight, conditions)
+    targets = {name: f"{TOTAL} * 0.01BD * {percent}" for name, percent in percents.items()}
+    return values_at_weights(rows, by, value, F.col(weight), targets)
 
 
 def medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Each group's ``row_count`` and ``median``: the middle value, or the mean of the two."""
-    middle = {"_lower": f"reached * 2 >= {TOTAL}", "_upper": f"reached * 2 > {TOTAL}"}
-    return first_values_where(rows, by, value, F.lit(1), middle).selectExpr(
+    middle = {"_lower": f"({TOTAL} + 1) div 2", "_upper": f"{TOTAL} div 2 + 1"}
+    return values_at_weights(rows, by, value, F.lit(1), middle).selectExpr(
         *by, f"{TOTAL} AS row_count", "(_lower + _upper) / 2 AS median"
     )

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import row_count
 from starmart.operators.graphs import connected_components
-from starmart.operators.skew import lookup, task_count, with_group_values
+from starmart.operators.skew import lookup, lookup_each, task_count, with_group_values
 from starmart.workspace import reusable
 
-HOLDERS_PER_TILE = 1000
+HOLDERS_PER_TILE = 250
 
 
 def one_edit_pairs(texts: DataFrame) -> DataFrame:
@@ -57,18 +57,28 @@ def similar_pairs(holders: DataFrame) -> DataFrame:
     def tiles(text: str) -> str:
         return f"ceil({text}.size / {HOLDERS_PER_TILE})"
 
+    tasks = task_count(holders)
     tile_pairs = (
         matches.selectExpr("*", f"explode(sequence(0, {tiles('a')} - 1)) AS tile_a")
-        .repartition(task_count(holders), "a", "b", "tile_a")
+        .repartition(tasks, "a", "b", "tile_a")
         .selectExpr("*", f"explode(sequence(0, {tiles('b')} - 1)) AS tile_b")
+        .selectExpr(
+            "struct(a.first, tile_a AS tile) AS a",
+            "struct(b.first, tile_b AS tile) AS b",
+            "distance",
+        )
     )
-    tiled = lookup(holders, texts.withColumnRenamed("id", "held"), ["text"]).selectExpr(
-        "held", f"pmod(xxhash64(id), {tiles('held')}) AS tile", "id"
+    tile = F.expr(f"struct(held.first, pmod(xxhash64(id), {tiles('held')}) AS tile)")
+    tiled = reusable(
+        lookup(holders, texts.withColumnRenamed("id", "held"), ["text"])
+        .groupBy(tile.alias("tile"))
+        .agg(F.collect_list("id").alias("ids"))
     )
-    with_a = lookup(tile_pairs, tiled.toDF("a", "tile_a", "id_a"), ["a", "tile_a"], "inner")
-    with_b = lookup(
-        with_a, tiled.toDF("b", "tile_b", "id_b"), ["b", "tile_b"], "inner", sample_from=tile_pairs
-    )
-    return with_b.where("distance = 1 OR id_a < id_b").selectExpr(
-        "least(id_a, id_b) AS a", "greatest(id_a, id_b) AS b", "distance"
+    return (
+        lookup_each(tile_pairs, {side: tiled.toDF(side, f"ids_{side}") for side in "ab"})
+        .repartition(tasks, "a", "b")
+        .selectExpr("explode(ids_a) AS id_a", "ids_b", "distance")
+        .selectExpr("id_a", "explode(ids_b) AS id_b", "distance")
+        .where("distance = 1 OR id_a < id_b")
+        .selectExpr("least(id_a, id_b) AS a", "greatest(id_a, id_b) AS b", "distance")
     )

@@ -1,11 +1,13 @@
 """Joins and row expansion that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.workspace import input_bytes, is_small
+from starmart.workspace import has_fixed_order, input_bytes, is_small
 
 SALT = "_salt"
 MOST_HOT_KEYS = 1000
@@ -19,35 +21,84 @@ def task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys, null included, that would fill more than half a task on their own.
+@dataclass(frozen=True)
+class Salt:
+    """SQL for one more join key that spreads hot keys over all tasks, and is 0 for other keys.
 
-    They are found in a sample. That only steers where rows are processed, never the result.
+    Attributes:
+        for_rows: Deals each hot row out to one task.
+        for_table: Copies the row that it is to meet to every task.
     """
-    fraction = min(1.0, max(SAMPLE_BYTES / max(input_bytes(rows), 1), SMALLEST_SAMPLE_FRACTION))
-    sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("hash"))
-    largest = sample.rollup("hash").count().orderBy(F.desc("count")).limit(MOST_HOT_KEYS + 1)
-    counts = dict(largest.collect())
-    fair_share = counts.pop(None, 0) / task_count(rows)
-    return [key_hash for key_hash, count in counts.items() if count > max(fair_share / 2, 1)]
 
+    for_rows: str
+    for_table: str
+
+    def add(self, rows: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Both sides with the column ``_salt``."""
+        salted_rows = rows.withColumn(SALT, F.expr(self.for_rows))
+        return salted_rows, table.withColumn(SALT, F.expr(self.for_table))
 
-def salt_hot_keys(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Sequence[int]
-) -> tuple[DataFrame, DataFrame]:
-    """Add a ``_salt`` that deals hot rows out to all tasks and copies their table rows to each.
 
-    A row's salt is the number of the partition it comes from. Unlike a random number, that is
-    the same when a lost task is repeated; unlike a hash, it also separates identical rows.
+def find_salts(
+    rows: DataFrame, keys: Mapping[str, Sequence[str]], sample_from: DataFrame | None = None
+) -> dict[str, Salt]:
+    """A salt for each of the named keys that has hot values in ``rows``.
+
+    A value, null included, is hot if it would fill half a task on its own. All keys are examined
+    in one sample, which only steers where rows are processed and never the result.
     """
-    salts = task_count(rows)
-    types = dict(rows.dtypes)
-    key_hash = f"xxhash64({', '.join(f'try_cast(`{key}` AS {types[key]})' for key in keys)})"
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
-    return (
-        rows.withColumn(SALT, F.expr(f"if({is_hot}, spark_partition_id() % {salts}, 0)")),
-        table.withColumn(SALT, F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")),
+    types, tasks = dict(rows.dtypes), task_count(rows)
+    hashes = {
+        name: f"xxhash64({', '.join(f'try_cast(`{c}` AS {types[c]})' for c in columns)})"
+        for name, columns in keys.items()
+    }
+    hot = _hot_hashes(rows if sample_from is None else sample_from, hashes, tasks) if keys else {}
+    # A row's salt comes from where it lies. Unlike a hash, that separates identical rows; unlike
+    # a random number, it is the same when a lost task is repeated. After a shuffle only the
+    # partition is sure to be the same, and not the position in it.
+    place = "monotonically_increasing_id" if hot and has_fixed_order(rows) else "spark_partition_id"
+    salts = {}
+    for name, values in hot.items():
+        is_hot = f"{hashes[name]} IN ({', '.join(f'{value}L' for value in values)})"
+        salts[name] = Salt(
+            for_rows=f"if({is_hot}, pmod(hash({place}()), {tasks}), 0)",
+            for_table=f"explode(sequence(0, if({is_hot}, {tasks - 1}, 0)))",
+        )
+    return salts
+
+
+def find_salt(
+    rows: DataFrame, keys: Sequence[str], sample_from: DataFrame | None = None
+) -> Salt | None:
+    """The salt for one key, if it has hot values."""
+    return find_salts(rows, {"key": keys}, sample_from).get("key")
+
+
+def _hot_hashes(rows: DataFrame, hashes: Mapping[str, str], tasks: int) -> dict[str, list[int]]:
+    fraction = min(1.0, max(SAMPLE_BYTES / max(input_bytes(rows), 1), SMALLEST_SAMPLE_FRACTION))
+    entries = ", ".join(f"'{name}', {sql}" for name, sql in hashes.items())
+    counts = (
+        rows.sample(fraction, seed=0)
+        .selectExpr(f"stack({len(hashes)}, {entries}) AS (name, hash)")
+        .groupBy("name", "hash")
+        .agg(F.count("*").alias("size"))
+        .groupingSets([["name", "hash"], ["name"]], "name", "hash")
+        .agg(F.sum("size").alias("size"))
+        .orderBy(F.desc("size"))
+        .limit(MOST_HOT_KEYS * len(hashes))
+        .collect()
     )
+    hot = defaultdict(list)
+    for name, value, size in counts:
+        # The largest count is that of the whole sample.
+        if value is not None and size > max(counts[0]["size"] / tasks / 2, 1):
+            hot[name].append(value)
+    return hot
+
+
+def needs_shuffle(rows: DataFrame, table: DataFrame) -> bool:
+    """Whether both sides of a join are large, so that a hot key could overload a task."""
+    return not is_small(table) and not is_small(rows)
 
 
 def join_on(
@@ -83,14 +134,32 @@ def lookup(
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         sample_from: A table with the same keys as ``rows`` that is cheaper to scan.
     """
-    if not is_small(table) and not is_small(rows):
-        hot = hot_key_hashes(rows if sample_from is None else sample_from, keys)
-        if hot:
-            rows, table = salt_hot_keys(rows, table, keys, hot)
-            return join_on(rows, table, [*keys, SALT], how, nulls_match=nulls_match).drop(SALT)
+    if needs_shuffle(rows, table) and (salt := find_salt(rows, keys, sample_from)):
+        salted = join_on(*salt.add(rows, table), [*keys, SALT], how, nulls_match=nulls_match)
+        return salted.drop(SALT)
     return join_on(rows, table, keys, how, nulls_match=nulls_match)
 
 
+def salts_for_lookups(rows: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, Salt]:
+    """The salts that ``rows`` needs for joins to several tables, each under its key column."""
+    shuffled = {key: [key] for key, table in tables.items() if needs_shuffle(rows, table)}
+    return find_salts(rows, shuffled)
+
+
+def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """A left ``lookup`` in each of several tables, given under the column that is its key."""
+    salts = salts_for_lookups(rows, tables)
+    joined = rows.withColumns({f"{SALT}_{key}": F.expr(s.for_rows) for key, s in salts.items()})
+    for key, table in tables.items():
+        if key in salts:
+            salt = f"{SALT}_{key}"
+            salted = table.withColumn(salt, F.expr(salts[key].for_table))
+            joined = join_on(joined, salted, [key, salt]).drop(salt)
+        else:
+            joined = join_on(joined, table, [key])
+    return joined
+
+
 def with_group_values(rows: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
     """Give each row aggregates over its group, in which null equals null.
 

@@ -131,7 +131,9 @@ class Star:
         writes = {"dimensions": partial(self.store.write_all, dimensions)}
         if fact in tables:
             facts = fact_layout(tables[fact], self.schema)
-            writes["fact"] = partial(write_facts, self.store, StarTables(self.schema, tables), facts)
+            writes["fact"] = partial(
+                write_facts, self.store, StarTables(self.schema, tables), facts
+            )
         written = in_parallel(self.spark, writes)
         self._switch_to({**written["dimensions"], **written.get("fact", {})})
 

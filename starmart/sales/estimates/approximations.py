@@ -78,4 +78,5 @@ def dashboard_sample(
     spark: SparkSession, data_dir: str, one_in: int = 100, seed: int = 0
 ) -> DataFrame:
     """A weighted, repeatable sample of the sales that covers every make and year."""
-    return stratified_sample(raw_sales(spark, data_dir), ["product_name", "sale_year"], one_in, seed)
+    strata = ["product_name", "sale_year"]
+    return stratified_sample(raw_sales(spark, data_dir), strata, one_in, seed)

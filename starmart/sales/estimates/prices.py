@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import clip, row_count, sums
-from starmart.operators.quantiles import weighted_percentiles
-from starmart.operators.skew import lookup
+from starmart.operators.skew import lookup_each
 from starmart.sales.data import dated_sales
 from starmart.sales.model import IDS
 from starmart.workspace import materialize
@@ -65,19 +64,19 @@ class PriceModel:
                 *(F.expr(f"sum({name} * {name}) AS squared_{name}") for name in FEATURES),
             )
         )
-        slopes = [f"zeroifnull(sum(error_by_{name}) / (sum(squared_{name}) + 1))" for name in FEATURES]
-        rise, size_effect = branches.selectExpr(*slopes).first()
+        slope = "zeroifnull(sum(error_by_{0}) / (sum(squared_{0}) + 1))"
+        rise, size_effect = branches.selectExpr(*map(slope.format, FEATURES)).first()
         unexplained = F.col("error") - _adjustment(rise, size_effect)
-        level = unexplained / (F.col("sales") + BRANCH_PRIOR_SALES)
-        return cls(list_prices, rise, size_effect, branches.select("branch_id", level.alias("level")))
+        level = (unexplained / (F.col("sales") + BRANCH_PRIOR_SALES)).alias("level")
+        return cls(list_prices, rise, size_effect, branches.select("branch_id", level))
 
     def estimate(self, sales: DataFrame) -> DataFrame:
         """Add the ``estimated_revenue`` to dated sales with positive units."""
-        compared = _against_list(_with_features(sales), self.list_prices)
-        placed = lookup(compared, self.branch_levels, ["branch_id"], sample_from=sales)
+        features = _with_features(sales)
+        placed = _against_list(features, self.list_prices, branch_id=self.branch_levels)
         shift = _adjustment(self.yearly_rise, self.size_effect) + F.zeroifnull("level")
-        price = F.exp(F.col("list_price") + clip(shift, LARGEST_ADJUSTMENT))
-        return placed.select(*sales.columns, (price * F.col("units_sold")).alias("estimated_revenue"))
+        revenue = F.exp(F.col("list_price") + clip(shift, LARGEST_ADJUSTMENT)) * F.col("units_sold")
+        return placed.select(*sales.columns, revenue.alias("estimated_revenue"))
 
 
 def _with_features(sales: DataFrame) -> DataFrame:
@@ -94,24 +93,29 @@ def _with_features(sales: DataFrame) -> DataFrame:
 def _list_prices(known: DataFrame) -> DataFrame:
     """The ``typical`` sale for each ``grain`` and ``name``, from a histogram of log prices."""
     step = F.expr(f"rint(log_price / {PRICE_STEP}D) * {PRICE_STEP}D").alias("log_price")
-    histogram = materialize(
-        known.groupBy("model", "make", step).agg(row_count("sales"), *sums(*FEATURES))
-    ).selectExpr("*", "stack(3, 'model', model, 'make', make, 'all', '') AS (grain, name)")
-    group = ["grain", "name"]
-    medians = weighted_percentiles(histogram, group, "log_price", "sales", {"median": 50})
-    means = histogram.groupBy(*group).agg(
-        *(F.expr(f"sum({name}) / sum(sales) AS {name}") for name in FEATURES)
+    # The median sees one entry for each step, so its memory does not grow with the sales.
+    means = [f"sum({name}) / sum(sales) AS {name}" for name in FEATURES]
+    typical = f"struct(percentile(log_price, 0.5, sales) AS log_price, {', '.join(means)})"
+    return materialize(
+        known.groupBy("model", "make", step)
+        .agg(row_count("sales"), *sums(*FEATURES))
+        .selectExpr("*", "stack(3, 'model', model, 'make', make, 'all', '') AS (grain, name)")
+        .groupBy("grain", "name")
+        .agg(F.expr(typical).alias("typical"))
     )
-    typical = F.struct(F.col("median").alias("log_price"), *FEATURES).alias("typical")
-    return materialize(medians.join(means, group).select(*group, typical))
 
 
-def _against_list(sales: DataFrame, list_prices: DataFrame) -> DataFrame:
-    """Add the closest ``list_price``, and make time and size relative to the sales behind it."""
-    matched = sales
-    for grain in ("model", "make"):
-        prices = list_prices.where(F.col("grain") == grain).select("name", "typical")
-        matched = lookup(matched, prices.toDF(grain, f"of_{grain}"), [grain], sample_from=sales)
+def _against_list(sales: DataFrame, list_prices: DataFrame, **more: DataFrame) -> DataFrame:
+    """Add the closest ``list_price``, and make time and size relative to the sales behind it.
+
+    ``more`` are further tables to look up on the way, each under its key column.
+    """
+
+    def prices_by(grain: str) -> DataFrame:
+        prices = list_prices.where(F.col("grain") == grain)
+        return prices.selectExpr(f"name AS {grain}", f"typical AS of_{grain}")
+
+    matched = lookup_each(sales, {"model": prices_by("model"), "make": prices_by("make"), **more})
     overall = list_prices.where("grain = 'all'").select("typical").scalar()
     return matched.withColumn("typical", F.coalesce("of_model", "of_make", overall)).withColumns(
         {

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import row_count, sum_or_zero, sums, sums_or_zero, wide_sum
 from starmart.operators.cubes import subtotals
 from starmart.operators.ranking import top_rows
-from starmart.operators.skew import lookup
 from starmart.sales.data import stored_star
 from starmart.sales.model import BRANCH, DATE, DEALER, MEASURES, MODEL
 from starmart.workspace import reusable

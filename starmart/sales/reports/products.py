@@ -13,7 +13,7 @@ from starmart.workspace import materialize, reusable
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals and active branches and dealers under every mix of the year, make and region filters."""
+    """Totals and active branches and dealers under every mix of year, make and region filters."""
     columns = ["sale_year", "product_name", "branch_id", "dealer_id", *MEASURES]
     cube = cube_with_distinct_counts(
         reusable(with_region(raw_sales(spark, data_dir).select(*columns), data_dir)),
@@ -47,7 +47,7 @@ def regional_product_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unit_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact prices at or below which 10, 50 and 90 percent of a family's cars sold each year."""
+    """The exact prices that cover 10, 50 and 90 percent of each family's cars in each year."""
     bands = weighted_percentiles(
         priced_sales(spark, data_dir),
         ["model_name", "sale_year"],

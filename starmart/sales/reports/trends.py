@@ -8,6 +8,7 @@ from starmart.operators.skew import lookup
 from starmart.operators.trends import like_for_like, monthly_trend, periods_ago, trailing
 from starmart.sales.data import dated_sales, priced_sales, read_table
 from starmart.sales.model import MEASURES
+from starmart.workspace import materialize
 
 
 def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +20,8 @@ def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trend of each branch's own region; unlisted and unknown regions form one."""
     regions = read_table(spark, data_dir, "sales_regions").select("region_id", "region_name")
-    branches = lookup(read_table(spark, data_dir, "branch_regions"), regions, ["region_id"], "inner")
+    listed = read_table(spark, data_dir, "branch_regions")
+    branches = materialize(lookup(listed, regions, ["region_id"], "inner"))
     sales = lookup(dated_sales(spark, data_dir), branches, ["branch_id"])
     return monthly_trend(sales, regions.columns, "sale_date", "revenue", also=["units_sold"])
 
@@ -35,7 +37,8 @@ def dealer_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     last = {days: trailing(["dealer_id"], "day", days) for days in (7, 30, 365)}
     rolling = {f"revenue_{days}d": F.sum("revenue").over(window) for days, window in last.items()}
-    return daily.withColumns({**rolling, "active_days_30d": F.count("*").over(last[30])}).drop("day")
+    rolling["active_days_30d"] = F.count("*").over(last[30])
+    return daily.withColumns(rolling).drop("day")
 
 
 def same_branch_growth(spark: SparkSession, data_dir: str) -> DataFrame:

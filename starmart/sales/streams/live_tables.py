@@ -114,7 +114,8 @@ def stream_regional_windows(
             .groupBy("region_id", "day")
             .agg(*sums(*ADDED_UP))
             .withColumn("span", F.window("day", f"{days} days", "1 day"))
-            .selectExpr("span.start AS window_start", "span.end AS window_end", "region_id", *ADDED_UP)
+            .select("span.*", "region_id", *ADDED_UP)
+            .withColumnsRenamed({"start": "window_start", "end": "window_end"})
         )
 
     store = Store(spark, location)

@@ -17,9 +17,10 @@ from pyspark.sql.types import StructType
 
 from starmart.sources.files import Files
 from starmart.sources.parquet import empty_table, read_parquet
-from starmart.workspace import in_parallel, unique_name, work_folder
+from starmart.workspace import in_parallel, is_small, unique_name, work_folder
 
 PARTITION = "part"
+LANES_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -107,13 +108,16 @@ class Store:
     ) -> Table:
         """Write one folder for each value of the integer expression ``partition``.
 
-        ``cluster`` first gathers the rows of each partition, splitting large ones over many
-        tasks, which keeps files large. Rows that arrive in order do not need it.
+        ``cluster`` first gathers each partition in a few tasks, which keeps files large; Spark
+        splits those that are still too big. Rows that arrive in order do not need it.
         """
         folder = self._new_folder(name)
         labelled = rows.withColumn(PARTITION, partition)
         if cluster:
-            labelled = labelled.hint("rebalance", PARTITION)
+            lanes = 1 if is_small(rows) else LANES_PER_PARTITION
+            lane = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(lanes))
+            gathered = labelled.withColumn("_lane", lane).hint("rebalance", PARTITION, "_lane")
+            labelled = gathered.drop("_lane")
         labelled.write.partitionBy(PARTITION).parquet(folder)
         folders = {}
         for child in self.files.names(folder):

@@ -54,9 +54,10 @@ def ingest_csv(
         )
         records = numbered.join(files.select("_id"), "_id", "anti").where(~is_blank_line())
         parsed = parse_lines(records, schema)
+        accepted, rejected = parsed.where(F.isnull(REASON)), parsed.where(F.isnotnull(REASON))
         outputs = {
-            RAW: parsed.where(F.isnull(REASON)).select(*schema.names, LOAD_NO, SOURCE_FILE),
-            QUARANTINE: parsed.where(F.isnotnull(REASON)).select(SOURCE_FILE, LOAD_NO, LINE, REASON),
+            RAW: accepted.select(*schema.names, LOAD_NO, SOURCE_FILE),
+            QUARANTINE: rejected.select(SOURCE_FILE, LOAD_NO, LINE, REASON),
             LANDED_FILES: files.drop("_id"),
         }
         appends = {name: partial(store.append, name, rows) for name, rows in outputs.items()}

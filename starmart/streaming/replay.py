@@ -10,7 +10,7 @@ from starmart.sources.files import Files
 from starmart.workspace import unique_name
 
 CSV_LINE_END = "\r\n"
-LINES_PER_FILE = 1_000_000
+LINES_PER_FILE = 20_000
 
 FileWriter = Callable[..., None]
 

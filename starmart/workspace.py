@@ -11,6 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+TINY_BYTES = 1 << 20
+_ORDER_KEEPING_STEPS = {
+    "LogicalRelation",
+    "Range",
+    "SubqueryAlias",
+    "Project",
+    "Filter",
+    "Generate",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives each of them."""
@@ -53,14 +63,28 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether every table behind ``rows`` is within the session's broadcast threshold.
-
-    Guards against skew cost extra passes, so operators skip them on input this small.
-    """
+    """Whether every table behind ``rows`` is within the session's broadcast threshold."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether ``rows`` comes from so little data that one task could sort all of it at once."""
+    return input_bytes(rows) <= TINY_BYTES and is_small(rows)
+
+
+def has_fixed_order(rows: DataFrame) -> bool:
+    """Whether ``rows`` comes straight from files, so that a repeated task sees the same order."""
+
+    def is_fixed(step) -> bool:
+        inputs = step.children()
+        return step.nodeName() in _ORDER_KEEPING_STEPS and all(
+            is_fixed(inputs.apply(i)) for i in range(inputs.size())
+        )
+
+    return is_fixed(rows._jdf.queryExecution().analyzed())
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """Prepare ``rows`` for several readers: stored once, unless recomputing them is cheaper."""
     return rows if is_small(rows) else materialize(rows)

@@ -42,13 +42,16 @@ AWKWARD = {
         FROM range(16) t(n)""",
     "stored_facts": """
         FROM stored_facts
-        UNION ALL SELECT * EXCLUDE (n) FROM (SELECT *, unnest(range(450)) n FROM (FROM stored_facts LIMIT 1))
+        UNION ALL
+        SELECT * EXCLUDE (n) FROM (SELECT *, unnest(range(450)) n FROM (FROM stored_facts LIMIT 1))
         UNION ALL SELECT NULL, NULL, NULL, NULL, NULL, NULL FROM range(2)""",
     # One ID under many keys, and one name under many IDs.
     "stored_dealers": """
         FROM stored_dealers
-        UNION ALL SELECT -n, (SELECT mode(dealer_id) FROM raw_sales), 'Stale ' || n FROM range(1, 9) t(n)
-        UNION ALL SELECT -100 - n, 'X' || n, ['Un Known', 'unknown', 'unknöwn', 'unknownn'][1 + n % 4]
+        UNION ALL
+        SELECT -n, (SELECT mode(dealer_id) FROM raw_sales), 'Stale ' || n FROM range(1, 9) t(n)
+        UNION ALL
+        SELECT -100 - n, 'X' || n, ['Un Known', 'unknown', 'unknöwn', 'unknownn'][1 + n % 4]
         FROM range(12) t(n)""",
     # A file sent again under other line numbers, one without a first line, and damaged lines.
     "extract_lines": """
@@ -57,9 +60,13 @@ AWKWARD = {
         UNION ALL SELECT -5, line_no, line_text FROM extract_lines WHERE file_id = 1 AND line_no > 1
         UNION ALL
         SELECT 901, generate_subscripts(texts, 1)::INTEGER, unnest(texts)
-        FROM (SELECT ['a,b,c,1,2,d,3,4,5,e,f,first', 'a,b,c,+1,-0,d,"3",004,,"e,""x"" ",f"g,""', '  ',
-                      chr(9), 'a,b,c,1 ,2,d,3,4,5,e,f,g', 'a,b,c,1,2,d,3,4,5,e,f,"g"h', ',,,,,,,,,,,',
-                      'a,b,c,1,2,d,3,4,2147483648,e,f,g', 'a,b,c,1,2,d,3,4,5,e,f,g' || chr(13)] AS texts)""",
+        FROM (SELECT ['a,b,c,1,2,d,3,4,5,e,f,first',
+                      'a,b,c,+1,-0,d,"3",004,,"e,""x"" ",f"g,""',
+                      'a,b,c,1 ,2,d,3,4,5,e,f,g',
+                      'a,b,c,1,2,d,3,4,5,e,f,"g"h',
+                      'a,b,c,1,2,d,3,4,2147483648,e,f,g',
+                      'a,b,c,1,2,d,3,4,5,e,f,g' || chr(13),
+                      ',,,,,,,,,,,', '  ', chr(9)] AS texts)""",
 }
 
 

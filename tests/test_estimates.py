@@ -71,7 +71,9 @@ def test_price_quantiles_are_real_prices_within_one_percent_of_their_rank(spark,
 
 def test_sample_fills_every_stratum_and_mirrors_dealers_and_loads(spark, data_dir, db):
     everything = db.sql("SELECT * FROM raw_sales").fetchall()
-    sizes = dict(db.sql("SELECT (product_name, sale_year), count(*) FROM raw_sales GROUP BY 1").fetchall())
+    sizes = dict(
+        db.sql("SELECT (product_name, sale_year), count(*) FROM raw_sales GROUP BY 1").fetchall()
+    )
     sample = sales.dashboard_sample(spark, data_dir).collect()
 
     assert bag(row[:-2] for row in sample) <= bag(everything)
@@ -79,12 +81,17 @@ def test_sample_fills_every_stratum_and_mirrors_dealers_and_loads(spark, data_di
     assert drawn == {stratum: math.ceil(size / 100) for stratum, size in sizes.items()}
     for row in sample:
         stratum = row.product_name, row.sale_year
-        assert (row.stratum_rows, row.sample_weight) == (sizes[stratum], sizes[stratum] / drawn[stratum])
+        assert (row.stratum_rows, row.sample_weight) == (
+            sizes[stratum],
+            sizes[stratum] / drawn[stratum],
+        )
     for column in ("dealer_id", "load_no"):
         weights = Counter()
         for row in sample:
             weights[row[column]] += row.sample_weight
-        for value, count in db.sql(f"SELECT {column}, count(*) FROM raw_sales GROUP BY 1").fetchall():
+        for value, count in db.sql(
+            f"SELECT {column}, count(*) FROM raw_sales GROUP BY 1"
+        ).fetchall():
             assert abs(weights[value] - count) / len(everything) <= 3 / math.sqrt(len(sample))
 
 
@@ -92,11 +99,14 @@ def test_forecast_beats_the_mean_of_the_last_year(spark, data_dir, db):
     expected = db.sql(f"""
         SELECT product_name, month_start,
                coalesce(sum(units_sold) FILTER (date_trunc('month', sale_date) = month_start), 0),
-               coalesce(sum(units_sold) FILTER (sale_date BETWEEN '2023-10-01' AND '2024-09-30'), 0) / 12
+               coalesce(sum(units_sold)
+                        FILTER (sale_date BETWEEN '2023-10-01' AND '2024-09-30'), 0) / 12
         FROM (SELECT *, make_date(2024, unnest([10, 11, 12]), 1) AS month_start FROM {DATED})
         WHERE product_name IS NOT NULL
         GROUP BY ALL HAVING min(sale_date) < '2024-10-01'""").fetchall()
-    (training_rows,) = db.sql(f"SELECT count(*) FROM {DATED} WHERE sale_date < '2024-10-01'").fetchall()[0]
+    (training_rows,) = db.sql(
+        f"SELECT count(*) FROM {DATED} WHERE sale_date < '2024-10-01'"
+    ).fetchall()[0]
     rows = sales.monthly_units_forecast(spark, data_dir).collect()
 
     assert bag(row[:4] for row in rows) == bag(expected)
@@ -108,8 +118,9 @@ def test_forecast_beats_the_mean_of_the_last_year(spark, data_dir, db):
 
 def test_revenue_estimates_halve_the_error_of_one_common_price(spark, data_dir, db):
     sold = f"FROM {DATED} WHERE units_sold > 0"
-    later = db.sql(f"""SELECT branch_id, dealer_id, model_id, date_id, sale_date, units_sold, revenue
-                       {sold} AND sale_date >= '2024-07-01'""").fetchall()
+    later = db.sql(f"""
+        SELECT branch_id, dealer_id, model_id, date_id, sale_date, units_sold, revenue
+        {sold} AND sale_date >= '2024-07-01'""").fetchall()
     (common_price,) = db.sql(
         f"SELECT median(revenue / units_sold) {sold} AND revenue > 0 AND sale_date < '2024-07-01'"
     ).fetchall()[0]
@@ -152,7 +163,9 @@ def test_suggestions_are_new_models_and_beat_the_best_sellers(spark, data_dir, d
     suggested = {(row.branch_id, row.model_id) for row in rows}
 
     assert bag(row[:2] for row in rows) == bag(
-        (branch, rank + 1) for branch, sold in ranges.items() for rank in range(min(5, len(sellers) - sold))
+        (branch, rank + 1) for branch, sold in ranges.items() for rank in range(
+            min(5, len(sellers) - sold)
+        )
     )
     assert len(suggested) == len(rows) and not suggested & earlier
     assert {model for _, model in suggested} <= sellers.keys()
@@ -180,7 +193,9 @@ def test_nothing_is_learned_from_the_period_that_is_predicted(spark, data_root,
     def learned(data_dir: str) -> list[float]:
         forecasts = sales.monthly_units_forecast(spark, data_dir).select("forecast_units")
         estimates = sales.revenue_estimates(spark, data_dir).where("sale_date < '2024-10-01'")
-        return sorted(value for (value,) in forecasts.union(estimates.select("estimated_revenue")).collect())
+        return sorted(
+            value for (value,) in forecasts.union(estimates.select("estimated_revenue")).collect()
+        )
 
     assert learned(altered) == pytest.approx(learned(original))
 

@@ -36,14 +36,22 @@ def test_links_are_followed_to_their_end_or_into_a_loop(either):
 def test_each_ancestor_is_listed_once(either):
     parents = {**tangled_links(seed=2), 400: None}
     known = {node: parent for node, parent in parents.items() if parent in parents}
-    expected = [(node, above, steps) for node in parents for steps, above in enumerate(walk(known, node))]
-    assert bag(ancestor_pairs(table(either, "node INT, parent INT", parents.items()))) == bag(expected)
+    expected = [
+        (node, above, steps) for node in parents for steps, above in enumerate(walk(known, node))
+    ]
+    assert bag(ancestor_pairs(table(either, "node INT, parent INT", parents.items()))) == bag(
+        expected
+    )
 
 
 def test_components_agree_with_merging_sets(spark):
     pick = random.Random(3)
     shuffled_path = pick.sample(range(100, 130), 30)
-    edges = [*zip(shuffled_path, shuffled_path[1:]), *((299, leaf) for leaf in range(200, 220)), (5, 5)]
+    edges = [
+        *zip(shuffled_path, shuffled_path[1:]),
+        *((299, leaf) for leaf in range(200, 220)),
+        (5, 5),
+    ]
     edges += [(pick.randrange(40), pick.randrange(40)) for _ in range(25)]
     groups: list[set[int]] = []
     for edge in map(set, edges):

@@ -102,5 +102,7 @@ def test_each_row_gets_the_change_in_force_at_the_start_of_its_day(either):
         last = max(earlier, key=lambda change: change[1:3], default=None)
         return (last[4],) if last and last[3] != "D" else None
 
-    joined = as_of_day(table(either, "id STRING, day DATE", rows), table(either, COLUMNS, changes), FEED, "day")
+    joined = as_of_day(
+        table(either, "id STRING, day DATE", rows), table(either, COLUMNS, changes), FEED, "day"
+    )
     assert bag(joined) == bag((*row, in_force(*row)) for row in rows)

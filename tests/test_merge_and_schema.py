@@ -29,15 +29,21 @@ def test_upsert_refuses_a_source_with_a_repeated_key(spark):
 
 def test_wider_batch_is_taken_only_on_request(spark):
     target = table(spark, COLUMNS, [("old", 2**63 - 1)])
-    source = table(spark, "k STRING, v DECIMAL(22,2), note STRING", [("new", Decimal("0.25"), "hi")])
+    source = table(
+        spark, "k STRING, v DECIMAL(22,2), note STRING", [("new", Decimal("0.25"), "hi")]
+    )
     with pytest.raises(SchemaError, match="unknown columns: \\['note'\\]"):
         upsert(target, source, ["k"])
     with pytest.raises(SchemaError, match="from bigint to decimal"):
         upsert(target, source.drop("note"), ["k"])
-    assert bag(upsert(target, source, ["k"], evolve=True)) == bag([("old", 2**63 - 1, None), ("new", Decimal("0.25"), "hi")])
+    assert bag(upsert(target, source, ["k"], evolve=True)) == bag(
+        [("old", 2**63 - 1, None), ("new", Decimal("0.25"), "hi")]
+    )
 
 
-@pytest.mark.parametrize("columns", ["k STRING, v INT", "k STRING, v STRING", "k STRING, v DECIMAL(20,2)", "k STRING"])
+@pytest.mark.parametrize(
+    "columns", ["k STRING, v INT", "k STRING, v STRING", "k STRING, v DECIMAL(20,2)", "k STRING"]
+)
 def test_evolution_never_narrows_breaks_or_drops(spark, columns):
     with pytest.raises(SchemaError):
         upsert(table(spark, COLUMNS, []), table(spark, columns, []), ["k"], evolve=True)

@@ -19,7 +19,9 @@ def outcomes(request, spark, large, data_root, tmp_path_factory):
     if request.param == "ordinary":
         session, data_dir = spark, str(data_root / "sf0.01")
     elif request.param == "awkward":
-        session, data_dir = large, write_awkward(data_root / "sf0.001", tmp_path_factory.mktemp("in"))
+        session, data_dir = large, write_awkward(
+            data_root / "sf0.001", tmp_path_factory.mktemp("in")
+        )
     else:
         session, data_dir = spark, write_empty(data_root / "sf0.001", tmp_path_factory.mktemp("in"))
 

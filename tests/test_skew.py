@@ -12,7 +12,7 @@ from starmart.operators.history import as_of_day
 from starmart.operators.keys import fill_keys, highest_key
 from starmart.operators.ordering import ordered_groups
 from starmart.operators.ranking import top_rows, with_rank
-from starmart.operators.skew import COPIES_PER_BLOCK, hot_key_hashes, lookup, repeat_rows
+from starmart.operators.skew import COPIES_PER_BLOCK, find_salts, lookup, repeat_rows
 from starmart.specs import ChangeFeed
 from starmart.workspace import materialize
 from tests.support import bag, plan_of, table
@@ -36,18 +36,27 @@ def wide(large):
 
 @pytest.fixture(scope="module", params=["8", "NULL"])
 def lopsided(request, wide):
-    """Half of the rows have the same key."""
-    rows = wide.range(0, 32_000, numPartitions=16)
+    """Half of the rows have the same key, and all arrive in one split."""
+    rows = wide.range(0, 32_000, numPartitions=1)
     return rows.selectExpr(f"if(id % 2 = 0, {request.param}, id) AS key", "id")
 
 
 def test_only_the_hot_key_is_found(lopsided):
-    assert len(hot_key_hashes(lopsided, ["key"])) == 1
-    assert hot_key_hashes(lopsided, ["id"]) == []
+    assert list(find_salts(lopsided, {"hot": ["key"], "even": ["key", "id"]})) == ["hot"]
+
+
+def test_salt_depends_on_row_order_only_where_a_repeated_task_keeps_it(lopsided):
+    def salt(rows) -> str:
+        return find_salts(rows, {"hot": ["key"]})["hot"].for_rows
+
+    assert "monotonically_increasing_id" in salt(materialize(lopsided).where("id > 0"))
+    assert "monotonically_increasing_id" not in salt(lopsided.repartition("id"))
 
 
 def test_lookup_spreads_identical_rows(lopsided, wide):
-    joined = lookup(lopsided.select("key"), wide.range(32_000).selectExpr("id AS key", "id"), ["key"])
+    joined = lookup(
+        lopsided.select("key"), wide.range(32_000).selectExpr("id AS key", "id"), ["key"]
+    )
     assert joined.count() == 32_000
     assert largest_task_share(joined) < 0.2
 
@@ -59,7 +68,9 @@ def test_window_over_a_hot_group_is_spread(lopsided):
 
 
 def test_as_of_join_spreads_a_hot_member(lopsided, wide):
-    changes = wide.range(100).selectExpr("8L AS key", "TIMESTAMP_NTZ '2020-01-01' AS at", "id AS n", "id AS v")
+    changes = wide.range(100).selectExpr(
+        "8L AS key", "TIMESTAMP_NTZ '2020-01-01' AS at", "id AS n", "id AS v"
+    )
     rows = lopsided.selectExpr("key", "DATE '2020-06-01' AS day")
     joined = as_of_day(rows, changes, ChangeFeed("key", "at", "n", ("v",)), "day")
     assert joined.where("NOT version.v <=> if(key = 8, 99, NULL)").isEmpty()
@@ -70,7 +81,9 @@ def test_as_of_join_spreads_a_hot_member(lopsided, wide):
 def test_salting_changes_no_kind_of_join(large, nulls_match):
     left = [(key, n) for n, key in enumerate([1] * 20 + [None] * 20 + [2] * 20 + [3, 4])]
     right = {1: "one", None: "none", 3: "three", 5: "five"}
-    rows, labels = table(large, "key INT, n INT", left), table(large, "key BIGINT, label STRING", right.items())
+    rows, labels = table(large, "key INT, n INT", left), table(
+        large, "key BIGINT, label STRING", right.items()
+    )
 
     def label(key):
         return right.get(key) if key is not None or nulls_match else None
@@ -92,7 +105,13 @@ def test_a_row_with_very_many_copies_is_repeated_in_several_tasks(large):
     assert largest_task_share(copies) < 0.6
 
 
-@given(st.lists(st.tuples(st.sampled_from([None, "a", "a", "a", "b"]), st.integers(-5, 5)), min_size=12, max_size=40))
+@given(
+    st.lists(
+        st.tuples(st.sampled_from([None, "a", "a", "a", "b"]), st.integers(-5, 5)),
+        min_size=12,
+        max_size=40,
+    )
+)
 def test_ordered_groups_agree_with_a_loop(either, entries):
     rows = [(group, at, value) for at, (group, value) in enumerate(entries)]
     found = (
@@ -107,7 +126,9 @@ def test_ordered_groups_agree_with_a_loop(either, entries):
     expected = []
     for members in groups.values():
         values = [value for *_, value in members]
-        for row, running, before, after in zip(members, accumulate(values), [None, *values], [*values[1:], None]):
+        for row, running, before, after in zip(
+            members, accumulate(values), [None, *values], [*values[1:], None]
+        ):
             expected.append((*row, running, sum(values), before, after))
     assert bag(found.rows) == bag(expected)
 
@@ -123,12 +144,16 @@ def test_keys_are_dense_and_ordered_however_the_rows_are_split(either, partition
 
 def test_rows_that_have_a_key_keep_it(large):
     rows = table(large, "id INT, key BIGINT", [(n, n if n % 2 else None) for n in range(10)])
-    assert bag(fill_keys(rows, "key", ["id"], after=9)) == bag((n, n if n % 2 else 10 + n // 2) for n in range(10))
+    assert bag(fill_keys(rows, "key", ["id"], after=9)) == bag(
+        (n, n if n % 2 else 10 + n // 2) for n in range(10)
+    )
 
 
 def test_ties_share_a_rank_and_leave_gaps(either):
     rows = table(either, "g INT, v INT", [(1, 9), (1, 5), (1, 5), (1, 5), (1, -1), (None, 5)])
-    assert bag(with_rank(rows, ["g"], "v", "rank")) == bag([(1, 9, 1), *[(1, 5, 2)] * 3, (1, -1, 5), (None, 5, 1)])
+    assert bag(with_rank(rows, ["g"], "v", "rank")) == bag(
+        [(1, 9, 1), *[(1, 5, 2)] * 3, (1, -1, 5), (None, 5, 1)]
+    )
 
 
 def test_top_rows_are_cut_before_the_shuffle(lopsided):

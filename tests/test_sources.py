@@ -22,7 +22,9 @@ def test_nothing_is_visible_until_it_is_published(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.save({"numbers": spark.range(3)}, step=1)
     with pytest.raises(PySparkException):
-        store.save({"other": spark.range(1), "numbers": spark.range(9).selectExpr("1 div (id - 5) AS id")})
+        store.save(
+            {"other": spark.range(1), "numbers": spark.range(9).selectExpr("1 div (id - 5) AS id")}
+        )
 
     reopened = Store(spark, str(tmp_path))
     assert (list(reopened.current.tables), reopened.current.notes) == (["numbers"], {"step": 1})
@@ -71,7 +73,9 @@ def test_catalog_follows_new_versions_and_layouts(spark, tmp_path):
     folder = store.current.tables["curated.t"].folder
     assert sql_on_path(spark, folder, "SELECT max(renamed) FROM {files}").first()[0] == 2
 
-    store.publish({"curated.t": store.write_partitions("curated.t", spark.range(2), F.expr("id - 1"))})
+    store.publish(
+        {"curated.t": store.write_partitions("curated.t", spark.range(2), F.expr("id - 1"))}
+    )
     layers.register("curated.t")
     assert bag(layers.table("curated.t")) == bag([(0, -1), (1, 0)])
 
@@ -132,7 +136,9 @@ def test_csv_lines_agree_with_a_character_by_character_reader(spark):
 
     frame = table(spark, "line_text STRING", [(line,) for line in lines])
     parsed = parse_lines(frame, StructType.fromDDL("a STRING, n INT, b STRING")).collect()
-    assert bag((row[0], row.reason) if row.reason else row[:-1] for row in parsed) == bag(map(expected, lines))
+    assert bag((row[0], row.reason) if row.reason else row[:-1] for row in parsed) == bag(
+        map(expected, lines)
+    )
 
 
 def test_database_round_trip_is_exact_and_replaces(spark):

@@ -66,7 +66,9 @@ def test_first_load_worked_out_by_hand(spark):
 
 def test_later_load_keeps_keys_replaces_measures_and_renames(either):
     star = Star(either, TILL_STAR)
-    star.load(receipts(either, ("m", "Old", 5, 10, 1), (None, None, 5, 1, 1), ("z", "Far", 5, 7, 1)))
+    star.load(
+        receipts(either, ("m", "Old", 5, 10, 1), (None, None, 5, 1, 1), ("z", "Far", 5, 7, 1))
+    )
     star.load(receipts(either, ("m", None, 5, 11, 2), (None, None, 5, 2, 2), ("a", "New", 6, 5, 2)))
 
     tables = star.current()
@@ -74,7 +76,9 @@ def test_later_load_keeps_keys_replaces_measures_and_renames(either):
     assert takings(tables) == bag(
         [("m", None, 5, 11), (None, None, 5, 2), ("z", "Far", 5, 7), ("a", "New", 6, 5)]
     )
-    assert takings(star.as_of(1)) == bag([("m", "Old", 5, 10), (None, None, 5, 1), ("z", "Far", 5, 7)])
+    assert takings(star.as_of(1)) == bag(
+        [("m", "Old", 5, 10), (None, None, 5, 1), ("z", "Far", 5, 7)]
+    )
     assert takings(star.as_of(0)) == bag([])
 
 
@@ -98,7 +102,12 @@ def test_loads_run_together_give_the_same_facts(spark):
     rows = [*THREE_LOADS, ("b", "Right", 1, 4, 3), ("b", "Right", 1, 4, 3)]
     assert star.load(receipts(spark, *rows), together=True) == [1, 2, 3]
     assert takings(star.current()) == bag(
-        [("b", "Right", 1, 8), ("b", "Right", 2, 999), ("x", "Nowhere", 9, 999), ("a", "New", 3, 30)]
+        [
+            ("b", "Right", 1, 8),
+            ("b", "Right", 2, 999),
+            ("x", "Nowhere", 9, 999),
+            ("a", "New", 3, 30),
+        ]
     )
 
 
@@ -190,7 +199,9 @@ def test_type_2_facts_stay_with_their_version_until_restated(either):
 
     tables = star.current()
     assert takings(tables) == bag([("a", "Old", 1, 10), ("a", "New", 2, 25)])
-    assert bag(tables.members(shop)) == bag([("a", "Old", 1, 1, 2, False), ("a", "New", 2, 2, None, True)])
+    assert bag(tables.members(shop)) == bag(
+        [("a", "Old", 1, 1, 2, False), ("a", "New", 2, 2, None, True)]
+    )
     assert bag(tables.tables["by_shop"]) == bag([("a", 2, 35, 2)])
 
 
@@ -210,7 +221,11 @@ def test_adopted_members_keep_their_keys_until_a_rebuild(spark):
         [(2**40, "a", "Stale"), (7, "a", None), (3, None, "Nameless")],
     )
     days = table(spark, "day_key BIGINT, day INT", [(50, 1)])
-    facts = table(spark, "amount BIGINT, shop_key BIGINT, day_key BIGINT", [(1, 7, 50), (2, 7, 50), (3, 3, 50)])
+    facts = table(
+        spark,
+        "amount BIGINT, shop_key BIGINT, day_key BIGINT",
+        [(1, 7, 50), (2, 7, 50), (3, 3, 50)],
+    )
     rows = receipts(spark, ("a", "Fresh", 1, 10, 1), ("b", "New", 1, 20, 1))
     star = Star(spark, TILL_STAR)
     star.adopt({"dim_shop": shops, "dim_day": days, "takings": facts})
@@ -219,7 +234,9 @@ def test_adopted_members_keep_their_keys_until_a_rebuild(spark):
     assert bag(star.current().members(SHOP)) == bag(
         [("a", "Fresh", 2**40), ("a", "Fresh", 7), (None, "Nameless", 3), ("b", "New", 2**40 + 1)]
     )
-    assert bag(star.current().fact.select("amount", "shop_key")) == bag([(10, 7), (3, 3), (20, 2**40 + 1)])
+    assert bag(star.current().fact.select("amount", "shop_key")) == bag(
+        [(10, 7), (3, 3), (20, 2**40 + 1)]
+    )
     star.rebuild(rows)
     assert bag(star.registered().fact.select("amount", "shop_key")) == bag([(10, 1), (20, 2)])
 

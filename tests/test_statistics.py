@@ -19,7 +19,10 @@ from tests.support import bag, table
 def test_quantiles_agree_with_sorting(either):
     pick = random.Random(0)
     values = [-1e9, -2.5, 0.0, 1e-9, 1.0, 1.001, 1.002, 7.0, 7.0, 1e12]
-    rows = [(pick.choice([None, 1, 1, 1, 2]), pick.choice(values), pick.randint(1, 4)) for _ in range(150)]
+    rows = [
+        (pick.choice([None, 1, 1, 1, 2]), pick.choice(values), pick.randint(1, 4))
+        for _ in range(150)
+    ]
     rows += [(3, 5.0, 1), (4, 1.0, 1), (4, 900.0, 1)]
     frame = table(either, "g INT, v DOUBLE, w INT", rows)
     middles, bands = [], []
@@ -27,14 +30,24 @@ def test_quantiles_agree_with_sorting(either):
         plain = [v for g, v, _ in rows if g == group]
         middles.append((group, len(plain), statistics.median(plain)))
         spread = sorted(v for g, v, w in rows if g == group for _ in range(w))
-        bands.append((group, len(spread), *(spread[(len(spread) * p + 99) // 100 - 1] for p in (10, 50, 100))))
+        bands.append(
+            (
+                group,
+                len(spread),
+                *(spread[(len(spread) * p + 99) // 100 - 1] for p in (10, 50, 100)),
+            )
+        )
 
     assert bag(medians(frame, ["g"], "v")) == bag(middles)
-    assert bag(weighted_percentiles(frame, ["g"], "v", "w", {"a": 10, "b": 50, "c": 100})) == bag(bands)
+    assert bag(weighted_percentiles(frame, ["g"], "v", "w", {"a": 10, "b": 50, "c": 100})) == bag(
+        bands
+    )
 
 
 def test_sample_depends_on_the_rows_and_the_seed_alone(either):
-    rows = [("copies", 0)] * 300 + [("copies", n) for n in range(1, 301)] + [(None, None)] * 11 + [("one", 1)]
+    rows = [("copies", 0)] * 300 + [("copies", n) for n in range(1, 301)] + [(None, None)] * 11 + [
+        ("one", 1)
+    ]
     frame = table(either, "stratum STRING, n INT", rows)
     sample = bag(stratified_sample(frame, ["stratum"], one_in=10))
 
@@ -51,7 +64,9 @@ def test_frequent_values_include_the_threshold_and_leave_out_nulls(spark):
         """CASE WHEN id % 100 = 0 THEN 'edge' WHEN id % 100 = 1 AND id > 1 THEN 'below'
                 WHEN id % 100 > 80 THEN NULL WHEN id % 100 > 70 THEN '' ELSE string(id) END AS v"""
     )
-    assert bag(frequent_values(rows, {"x": "v"}, 0.01)) == bag([("x", "edge", 100, 10_000), ("x", "", 1000, 10_000)])
+    assert bag(frequent_values(rows, {"x": "v"}, 0.01)) == bag(
+        [("x", "edge", 100, 10_000), ("x", "", 1000, 10_000)]
+    )
 
 
 def test_sketches_count_a_value_once_across_periods(spark):
@@ -62,7 +77,9 @@ def test_sketches_count_a_value_once_across_periods(spark):
 
 def test_a_missing_month_does_not_shift_the_comparison(spark):
     months = {(2022, 12): 50, (2023, 1): 0, (2023, 2): 10, (2023, 11): 20, (2023, 12): 100}
-    rows = table(spark, "g INT, day DATE, v BIGINT", [(None, dt.date(*m, 9), v) for m, v in months.items()])
+    rows = table(
+        spark, "g INT, day DATE, v BIGINT", [(None, dt.date(*m, 9), v) for m, v in months.items()]
+    )
     trend = monthly_trend(rows, ["g"], "day", "v").orderBy("month_start")
     assert [row[-3:] for row in trend.collect()] == [
         (None, None, 50),
@@ -82,8 +99,14 @@ def test_forecast_carries_on_growth_and_season(spark):
         for key, share in [("big", 0.9), ("small", 0.1), ("returned", -0.01)]
         for month in range(36)
     ]
-    monthly = table(spark, "key STRING, month_start DATE, amount DOUBLE", [*history, ("gone", dt.date(1900, 1, 1), 5.0)])
-    forecasts = forecast_months(monthly.withColumn("ordinary", F.col("amount")), "key", dt.date(2023, 1, 1), 2)
+    monthly = table(
+        spark,
+        "key STRING, month_start DATE, amount DOUBLE",
+        [*history, ("gone", dt.date(1900, 1, 1), 5.0)],
+    )
+    forecasts = forecast_months(
+        monthly.withColumn("ordinary", F.col("amount")), "key", dt.date(2023, 1, 1), 2
+    )
     found = {(key, month.month): value for key, month, value in forecasts.collect()}
     assert found["big", 1] == pytest.approx(0.9 * amount(36), rel=0.03)
     assert found["small", 2] == pytest.approx(0.1 * amount(37), rel=0.03)

@@ -61,7 +61,9 @@ def test_totals_count_each_batch_once(run_waves):
     def follow(stream, store):
         follow_totals(stream, store, "totals", lambda batch: batch, {"n": F.sum})
 
-    store = run_waves("k STRING, n BIGINT", [[("a", 1), (None, 2), ("b", None)], [(None, 4)]], follow)
+    store = run_waves(
+        "k STRING, n BIGINT", [[("a", 1), (None, 2), ("b", None)], [(None, 4)]], follow
+    )
     assert bag(store.read("totals")) == bag([("a", 1), (None, 6), ("b", None)])
 
 
@@ -70,8 +72,12 @@ def test_a_day_split_over_batches_is_counted_whole(run_waves):
         follow_days(stream, store, "days", "at", [F.count("*").alias("n")])
 
     before_1970 = dt.datetime(1950, 1, 1)
-    store = run_waves("at TIMESTAMP_NTZ", [[(before_1970,), (NOON,)], [(NOON,), (NEXT_DAY,)]], follow)
-    assert bag(store.read("days")) == bag([(before_1970.date(), 1), (NOON.date(), 2), (NEXT_DAY.date(), 1)])
+    store = run_waves(
+        "at TIMESTAMP_NTZ", [[(before_1970,), (NOON,)], [(NOON,), (NEXT_DAY,)]], follow
+    )
+    assert bag(store.read("days")) == bag(
+        [(before_1970.date(), 1), (NOON.date(), 2), (NEXT_DAY.date(), 1)]
+    )
 
 
 def test_copies_are_dropped_across_batches_and_then_forgotten(run_waves):
@@ -79,7 +85,9 @@ def test_copies_are_dropped_across_batches_and_then_forgotten(run_waves):
         follow_deliveries(stream, store, "rows", "at", {}, drop_copies=True)
 
     first, second, third = (None, NOON), ("b", NOON), (None, NEXT_DAY)
-    store = run_waves("k STRING, at TIMESTAMP_NTZ", [[first, first], [second], [first, second, third]], follow)
+    store = run_waves(
+        "k STRING, at TIMESTAMP_NTZ", [[first, first], [second], [first, second, third]], follow
+    )
     assert bag(store.read("rows")) == bag([first, second, third])
     assert bag(store.read("rows_last_instant")) == bag([third])
 
@@ -95,7 +103,9 @@ def test_copies_stay_unless_asked(run_waves):
 def test_late_changes_are_fitted_into_the_history(run_waves):
     changes = random_changes(seed=6)
     waves = [[change for change in changes if change[-1] == load] for load in (3, 1, 2)]
-    store = run_waves(COLUMNS, waves, lambda stream, store: follow_history(stream, store, "history", FEED))
+    store = run_waves(
+        COLUMNS, waves, lambda stream, store: follow_history(stream, store, "history", FEED)
+    )
     assert bag(store.read("history").drop("is_current")) == bag(replay(changes))
 
 
@@ -129,7 +139,9 @@ def test_every_line_of_every_file_is_taken_once(spark, tmp_path, monkeypatch):
 
     # The damaged lines are made up for the test.
     header, damaged = ",".join(SOURCE_SCHEMA.names), [line("ten"), line(1) + ",extra", "\t"]
-    land_extract(landing / "split.csv", header, [*map(line, range(100)), header, "", "  ", *damaged])
+    land_extract(
+        landing / "split.csv", header, [*map(line, range(100)), header, "", "  ", *damaged]
+    )
     land_extract(landing / "only header.csv", header, [])
     crashing = Store(session, location)
     crash_after(monkeypatch, crashing, "publish")
@@ -141,8 +153,12 @@ def test_every_line_of_every_file_is_taken_once(spark, tmp_path, monkeypatch):
     for _ in range(2):
         ingest_csv(store, str(landing), SOURCE_SCHEMA)
 
-    assert bag(store.read(RAW).select("revenue", "dealer_name")) == bag((n, 'Alpha, "A"') for n in range(101))
+    assert bag(store.read(RAW).select("revenue", "dealer_name")) == bag(
+        (n, 'Alpha, "A"') for n in range(101)
+    )
     assert bag(store.read(QUARANTINE).select("line_text", "reason")) == bag(
         zip([header, *damaged], ["bad_number", "bad_number", "bad_shape", "bad_shape"])
     )
-    assert bag(store.read(LANDED_FILES).select("load_no", "line_count")) == bag([(1, 107), (1, 1), (2, 2)])
+    assert bag(store.read(LANDED_FILES).select("load_no", "line_count")) == bag(
+        [(1, 107), (1, 1), (2, 2)]
+    )
