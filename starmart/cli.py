@@ -5,15 +5,18 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart import sales
+from starmart.plans.extracts import copy_above_mark
 from starmart.plans.serving import create_wide_view, publish_star
 from starmart.plans.star import Star
 from starmart.sales.model import SALES_STAR, SOURCE_SCHEMA, standard_names
 from starmart.session import build_session
 from starmart.sources.jdbc import Database
 from starmart.sources.store import Store
-from starmart.streaming.ingest import LANDED_FILES, QUARANTINE, RAW, ingest_csv
+from starmart.specs import LOAD_NO, RAW
+from starmart.streaming.ingest import LANDED_FILES, QUARANTINE, ingest_csv
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -26,6 +29,15 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"{name}: {store.read(name).count()} rows")
 
 
+def extract(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the rows of a database table that lie above the stored watermark into a raw layer."""
+    source = standard_names(Database(args.jdbc_url).read_table(spark, args.table, args.split_by))
+    store = Store(spark, args.raw)
+    load_no = store.current.number + 1
+    copy_above_mark(store, source.withColumn(LOAD_NO, F.lit(load_no)), args.watermark, load_no)
+    print(f"load {load_no}: {store.scan(store.current.tables[RAW].newest_part()).count()} rows")
+
+
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the loads of a raw layer that the star still lacks."""
     loaded = _star(spark, args).load(_raw(spark, args.raw), together=args.together)
@@ -111,6 +123,9 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     add(ingest, "landing", "raw")
+    copy = add(extract, "jdbc_url", "table", "raw")
+    copy.add_argument("--split-by", required=True, help="integer column to read in ranges of")
+    copy.add_argument("--watermark", default="date_id", help="column that grows with time")
     add(load, "raw", "star").add_argument(
         "--together", action="store_true", help="catch up on several loads in one merge"
     )

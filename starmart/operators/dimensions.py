@@ -81,32 +81,35 @@ def detect_changes(members: DataFrame, stored: DataFrame, dimension: Dimension)
     return members.join(known, dimension.natural_key, "left").withColumn(CHANGE_TYPE, change_type)
 
 
-def merge_dimension(stored: DataFrame | None, batch: Batch, dimension: Dimension) -> DataFrame:
+def merge_dimension(
+    stored: DataFrame | None, batch: Batch, dimension: Dimension, reserved: int = 0
+) -> DataFrame:
     """The dimension after a batch; ``stored`` is None before the first one.
 
     No row is deleted and no key changes. New members, and new versions of a Type 2 dimension,
-    get the next keys in the order of their natural keys. Merging a batch twice changes nothing.
+    get the keys above all stored ones and above ``reserved``, in the order of their natural keys.
+    Merging a batch twice changes nothing.
     """
     if batch.several_loads:
         dimension = replace(dimension, recency=(LOAD_NO, *dimension.recency))
     members = batch_members(batch.rows, dimension)
     if stored is not None:
         stored = stored.drop(*dimension.derived)
+        reserved = max(reserved, highest_key(stored, dimension.surrogate_key))
     if dimension.keep_history:
-        merged = _add_versions(stored, members, dimension, batch.load_no)
+        merged = _add_versions(stored, members, dimension, reserved, batch.load_no)
     else:
-        merged = _overwrite_members(stored, members, dimension)
+        merged = _overwrite_members(stored, members, dimension, reserved)
     return derive_columns(merged, dimension.derived)
 
 
 def _overwrite_members(
-    stored: DataFrame | None, members: DataFrame, dimension: Dimension
+    stored: DataFrame | None, members: DataFrame, dimension: Dimension, last_key: int
 ) -> DataFrame:
     key, surrogate = dimension.natural_key, dimension.surrogate_key
     if stored is None:
-        return fill_keys(members, surrogate, [key], after=0)
+        return fill_keys(members, surrogate, [key], after=last_key)
 
-    last_key = max(highest_key(stored, surrogate), 0)
     matched = members.join(key_map(stored, dimension), key, "left")
     keyed = fill_keys(matched, surrogate, [key], after=last_key)
     if dimension.attributes:
@@ -120,11 +123,11 @@ def _overwrite_members(
 
 
 def _add_versions(
-    stored: DataFrame | None, members: DataFrame, dimension: Dimension, load_no: int
+    stored: DataFrame | None, members: DataFrame, dimension: Dimension, last_key: int, load_no: int
 ) -> DataFrame:
     key, surrogate = dimension.natural_key, dimension.surrogate_key
     events = members.withColumns({VALID_FROM: F.lit(load_no), DELETED: F.lit(False)})
     if stored is None:
         stored = empty_history(events, surrogate)
     in_time, _ = split_late(events, stored, key, VALID_FROM)
-    return extend_history(stored, in_time, key, dimension.attributes, surrogate)
+    return extend_history(stored, in_time, key, dimension.attributes, surrogate, last_key)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import first_midnight_from
-from starmart.operators.keys import fill_keys, highest_key
+from starmart.operators.keys import fill_keys
 from starmart.operators.merge import latest_rows
 from starmart.operators.ordering import ordered_groups
 from starmart.operators.skew import SALT, find_salt, lookup
@@ -91,23 +91,24 @@ def split_late(
 
 
 def extend_history(
-    history: DataFrame, events: DataFrame, key: str, attributes: Sequence[str], surrogate_key: str
+    history: DataFrame,
+    events: DataFrame,
+    key: str,
+    attributes: Sequence[str],
+    surrogate_key: str,
+    last_key: int,
 ) -> DataFrame:
     """Apply events that are not late. Closed versions and all keys stay as they are.
 
     Each open version goes in again as the event that opened it, with its key, so that the same
-    rule decides whether it goes on or ends. New versions get keys above all others.
+    rule decides whether it goes on or ends. New versions get the keys after ``last_key``.
     """
     still_open = history.where(IS_CURRENT).drop(VALID_TO, IS_CURRENT)
     reopened = still_open.withColumn(DELETED, F.lit(False))
     timeline = reopened.unionByName(events, allowMissingColumns=True)
-    versions = fill_keys(
-        build_versions(timeline, key, attributes),
-        surrogate_key,
-        [key, VALID_FROM],
-        after=max(highest_key(history, surrogate_key), 0),
-    )
-    return history.where(f"NOT {IS_CURRENT}").unionByName(versions)
+    versions = build_versions(timeline, key, attributes)
+    keyed = fill_keys(versions, surrogate_key, [key, VALID_FROM], after=last_key)
+    return history.where(f"NOT {IS_CURRENT}").unionByName(keyed)
 
 
 def as_of_day(rows: DataFrame, changes: DataFrame, feed: ChangeFeed, day: str) -> DataFrame:

@@ -21,8 +21,12 @@ from starmart.workspace import materialize
 LEAST_COVERAGE = 0.25
 # Ridge penalty on the market's trend and season; it only matters where history is short.
 MARKET_PENALTY = 0.05
+# The market is fitted several times, with less weight on periods that are further off than this.
+ROBUST_FITS, USUAL_DEVIATION = 10, 0.25
 
 HISTORY_MONTHS = 48
+# A month counts as at most this many of its series' median months, in case it was loaded amiss.
+LARGEST_MONTH = 5
 SHARE_HALF_LIFE_MONTHS = 6
 # The part of a share's fitted drift that a forecast carries on.
 DRIFT_DAMPING = 0.5
@@ -59,7 +63,10 @@ def market_curve(
 
     terms, logs = design(covered), np.log([totals[period] for period in covered])
     penalty = np.diag([0] + [MARKET_PENALTY] * (terms.shape[1] - 1))
-    effects = np.linalg.solve(terms.T @ terms + penalty, terms.T @ logs)
+    weighted = terms.T
+    for _ in range(ROBUST_FITS):
+        effects = np.linalg.solve(weighted @ terms + penalty, weighted @ logs)
+        weighted = terms.T / (1 + ((logs - terms @ effects) / USUAL_DEVIATION) ** 2)
     return lambda periods: np.exp(design(periods) @ effects)
 
 
@@ -71,13 +78,18 @@ def forecast_months(monthly: DataFrame, key: str, start: dt.date, months: int) -
     the months before ``start`` alone, and is never negative.
     """
     first = start.year * 12 + start.month - 1
-    monthly = monthly.withColumn("month", month_number("month_start")).where(f"month < {first}")
+    largest = LARGEST_MONTH * F.median(F.abs("ordinary")).over(Window.partitionBy(key))
+    monthly = (
+        monthly.withColumn("month", month_number("month_start"))
+        .where(F.col("month") < first)
+        .withColumn("ordinary", F.least("ordinary", largest))
+    )
     past = list(range(first - HISTORY_MONTHS, first))
     recent = monthly.where(F.col("month") >= past[0])
     market = recent.groupBy("month").agg(F.sum("ordinary"), F.sum("amount")).collect()
     totals = {month: ordinary for month, ordinary, _ in market}
     # What was cut off the large rows comes back as a surcharge that all series share.
-    surcharge = max(sum(full for _, _, full in market) / max(sum(totals.values()), 1), 1)
+    surcharge = np.median([full / ordinary for _, ordinary, full in market if ordinary > 0] or [1])
 
     def forecast(ahead: int) -> Column:
         weights = _forecast_weights(totals, past, first + ahead) * surcharge

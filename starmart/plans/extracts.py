@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmart.sources.store import Store
+from starmart.specs import RAW
 
-RAW, WATERMARKS = "raw", "watermarks"
-RUN_NO = "run_no"
+WATERMARKS, RUN_NO = "watermarks", "run_no"
 _RECENT = -1
 
 

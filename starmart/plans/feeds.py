@@ -1,6 +1,7 @@
 """Tables that a change feed keeps current, load by load."""
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from starmart.operators.history import (
     last_changes,
     split_late,
 )
-from starmart.sources.store import Store
+from starmart.operators.keys import highest_key
+from starmart.sources.store import Store, Table
 from starmart.specs import LOAD_NO, ChangeFeed
 from starmart.workspace import in_parallel
 
@@ -53,22 +55,23 @@ def merge_history(
     """
     columns = empty_history(feed_events(changes, feed), surrogate_key).schema
 
-    def merge(batch: DataFrame) -> dict:
-        history = store.read_or_empty(HISTORY, columns)
-        in_time, late = split_late(batch, history, feed.key, feed.changed_at)
-        reason = F.concat(F.lit("history is settled until "), F.col("settled_until").cast("string"))
-        set_aside = late.select(*batch.columns, reason.alias("reason"))
+    def extend(history: DataFrame, in_time: DataFrame) -> Table:
+        events, last_key = feed_events(in_time, feed), highest_key(history, surrogate_key)
+        extended = extend_history(
+            history, events, feed.key, feed.attributes, surrogate_key, last_key
+        )
+        return store.write(HISTORY, extended)
 
-        def extended() -> DataFrame:
-            events = feed_events(in_time, feed)
-            return extend_history(history, events, feed.key, feed.attributes, surrogate_key)
+    def set_aside(late: DataFrame) -> Table:
+        reason = "concat('history is settled until ', settled_until) AS reason"
+        return store.append(LATE_CHANGES, late.selectExpr(*changes.columns, reason))
 
+    for load_no, batch in pending_loads(store, changes):
+        history = store.read_or_empty(HISTORY, columns)
+        in_time, late = split_late(batch, history, feed.key, feed.changed_at)
         writes = {
-            HISTORY: lambda: store.write(HISTORY, extended()),
-            LATE_CHANGES: lambda: store.append(LATE_CHANGES, set_aside),
+            HISTORY: partial(extend, history, in_time),
+            LATE_CHANGES: partial(set_aside, late),
         }
-        return in_parallel(store.spark, writes)
-
-    for load_no, batch in pending_loads(store, changes):
-        store.publish(merge(batch), mark=load_no)
+        store.publish(in_parallel(store.spark, writes), mark=load_no)
     return store.read_or_empty(HISTORY, columns)

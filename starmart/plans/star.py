@@ -11,7 +11,9 @@ The store's notes hold the load log:
 * ``loads``: for each finished load, its number and the snapshots before and after it;
 * ``open_load``: the number and starting snapshot of the load in the conformed layer;
 * ``withdrawn``: the numbers of withdrawn loads;
-* ``waiting``: loads that a withdrawal took back and has still to apply again.
+* ``waiting``: loads that a withdrawal took back and has still to apply again;
+* ``reserved_keys``: the greatest keys in an adopted fact. It may hold keys that no member has,
+  and a new member that was given one would take over those facts.
 """
 
 from collections.abc import Mapping, Sequence
@@ -103,7 +105,7 @@ class Star:
     def load_dimensions(self, *dimensions: Dimension) -> None:
         """Second step: merge the conformed batch into the given dimensions, or into all."""
         dimensions = dimensions or self.schema.dimensions
-        tables = self._merged_dimensions(dimensions, self.store.current.tables, self.open_load)
+        tables = self._merged_dimensions(dimensions, self._open_batch(), self.store.current)
         self.store.publish(tables)
         self.layers.register(*tables)
 
@@ -111,8 +113,7 @@ class Star:
         """Last step: merge the conformed batch into the fact, which finishes the load."""
         members = {d.table: self.layers.table(curated(d.table)) for d in self.schema.dimensions}
         star = StarTables(self.schema, members)
-        batch = self._numbered(self.store.current.tables[self.conformed_name], self.open_load)
-        tables = merge_facts(self.store, star, batch_facts(batch, star))
+        tables = merge_facts(self.store, star, batch_facts(self._open_batch(), star))
         self.store.publish(tables, **self._log_with(self._note("open_load")))
         self.layers.register(*tables)
 
@@ -120,28 +121,22 @@ class Star:
         """Take over dimensions that were built elsewhere, with or without their fact.
 
         Rows and keys stay as they are; the tables only gain the derived columns and the
-        partitions that later loads rely on.
+        partitions that later loads rely on. Tables that the star holds already are ignored.
         """
-        fact = self.schema.fact.table
-        dimensions = {
-            curated(d.table): derive_columns(tables[d.table], d.derived)
-            for d in self.schema.dimensions
-            if d.table in tables
-        }
-        writes = {"dimensions": partial(self.store.write_all, dimensions)}
-        if fact in tables:
-            facts = fact_layout(tables[fact], self.schema)
-            writes["fact"] = partial(
-                write_facts, self.store, StarTables(self.schema, tables), facts
-            )
-        written = in_parallel(self.spark, writes)
-        self._switch_to({**written["dimensions"], **written.get("fact", {})})
-
-    def adopt_missing(self, tables: Mapping[str, DataFrame]) -> None:
-        """Adopt those of the tables that the star does not hold yet."""
-        held = self.store.current.tables
-        if missing := {name: rows for name, rows in tables.items() if curated(name) not in held}:
-            self.adopt(missing)
+        new = [name for name in tables if curated(name) not in self.store.current.tables]
+        if not new:
+            return
+        dimensions = [dimension for dimension in self.schema.dimensions if dimension.table in new]
+        written = self.store.write_all(
+            {curated(d.table): derive_columns(tables[d.table], d.derived) for d in dimensions}
+        )
+        reserved = self._note("reserved_keys", {})
+        if self.schema.fact.table in new:
+            star, keys = StarTables(self.schema, tables), self.schema.surrogate_keys
+            written |= write_facts(self.store, star, fact_layout(star.fact, self.schema))
+            highest = star.fact.selectExpr(*(f"greatest(max({k}), 0) AS {k}" for k in keys))
+            reserved = highest.first().asDict()
+        self._switch_to(written, reserved_keys=reserved)
 
     def rebuild(self, raw: DataFrame) -> None:
         """Replace the whole star with one built from ``raw`` as one load. Keys restart at 1.
@@ -213,9 +208,14 @@ class Star:
     def _conform(self, raw: DataFrame) -> DataFrame:
         return derive_columns(raw, self.schema.conformed_columns)
 
-    def _numbered(self, conformed: Table, load_no: int) -> Batch:
+    def _open_batch(self) -> Batch:
+        if self.open_load is None:
+            raise ValueError("no load is open; write the conformed layer first")
+        conformed = self.store.current.tables[self.conformed_name]
         # Loads that run together keep one conformed partition each.
-        return Batch(self.store.scan(conformed), load_no, several_loads=conformed.partitioned)
+        return Batch(
+            self.store.scan(conformed), self.open_load, several_loads=conformed.partitioned
+        )
 
     def _write_as_one(self, raw: DataFrame) -> tuple[Table, int]:
         """Write a conformed batch. It takes its greatest load number, or else the next one."""
@@ -239,14 +239,13 @@ class Star:
         self.layers.register(self.conformed_name)
 
     def _merged_dimensions(
-        self, dimensions: Sequence[Dimension], tables: Mapping[str, Table], load_no: int
+        self, dimensions: Sequence[Dimension], batch: Batch, base: Snapshot
     ) -> dict[str, Table]:
-        batch = self._numbered(tables[self.conformed_name], load_no)
-
         def merge(dimension: Dimension) -> Table:
             name = curated(dimension.table)
-            stored = self.store.scan(tables[name]) if name in tables else None
-            return self.store.write(name, merge_dimension(stored, batch, dimension))
+            stored = self.store.scan(base.tables[name]) if name in base.tables else None
+            reserved = base.notes.get("reserved_keys", {}).get(dimension.surrogate_key, 0)
+            return self.store.write(name, merge_dimension(stored, batch, dimension, reserved))
 
         return in_parallel(self.spark, {curated(d.table): partial(merge, d) for d in dimensions})
 
@@ -263,18 +262,19 @@ class Star:
             "waiting": others("waiting"),
         }
 
-    def _replace_star(self, batch: Table, load_no: int | None) -> None:
+    def _replace_star(self, conformed: Table, load_no: int | None) -> None:
         """Build every table from one batch; without a number, no load is recorded."""
-        conformed = {self.conformed_name: batch}
-        dimensions = self._merged_dimensions(self.schema.dimensions, conformed, load_no or 0)
+        batch = Batch(self.store.scan(conformed), load_no or 0)
+        dimensions = self._merged_dimensions(self.schema.dimensions, batch, Snapshot())
         star = self._scan(dimensions)
-        facts = batch_facts(self._numbered(batch, load_no or 0), star)
+        facts = write_facts(self.store, star, batch_facts(batch, star))
         load = {"load_no": load_no, "before": 0, "after": self.store.current.number + 1}
         self._switch_to(
-            {**conformed, **dimensions, **write_facts(self.store, star, facts)},
+            {self.conformed_name: conformed, **dimensions, **facts},
             mark=load_no,
             loads=[] if load_no is None else [load],
             waiting=[],
+            reserved_keys={},
             open_load=None,
         )
 

@@ -12,7 +12,8 @@ from starmart.sales.data import read_table
 from starmart.sales.model import DEALER, MEASURES, MODEL, SALES_STAR, SOURCE_COLUMNS, SOURCE_SCHEMA
 from starmart.sources.csv import BAD_NUMBER, BAD_SHAPE, REASON, is_blank_line, parse_lines
 from starmart.sources.store import Store
-from starmart.streaming.ingest import RAW, ingest_csv
+from starmart.specs import RAW
+from starmart.streaming.ingest import ingest_csv
 from starmart.streaming.replay import CSV_LINE_END, land_once, write_csv_files
 from starmart.workspace import work_folder
 

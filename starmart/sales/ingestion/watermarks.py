@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import row_count
 from starmart.operators.skew import lookup
-from starmart.plans.extracts import RAW, RUN_NO, WATERMARKS, copy_above_mark, copy_with_lookback
+from starmart.plans.extracts import RUN_NO, WATERMARKS, copy_above_mark, copy_with_lookback
 from starmart.plans.feeds import load_numbers
 from starmart.sales.data import raw_sales
 from starmart.sources.store import Store
+from starmart.specs import RAW
 
 
 def _run_as_source_grew(source: DataFrame, store: Store, copy: Callable[..., None]) -> None:

@@ -1,7 +1,9 @@
 WITH branches AS (
     SELECT branch_id, dim_branch_key FROM stored_branches
     UNION ALL
-    SELECT branch_id, (SELECT greatest(max(dim_branch_key), 0) FROM stored_branches)
+    SELECT branch_id,
+           greatest((SELECT max(dim_branch_key) FROM stored_branches),
+                    (SELECT max(dim_branch_key) FROM stored_facts), 0)
                + row_number() OVER (ORDER BY branch_id)
     FROM raw_sales ANTI JOIN stored_branches USING (branch_id)
     WHERE branch_id IS NOT NULL GROUP BY branch_id
@@ -9,7 +11,9 @@ WITH branches AS (
 dealers AS (
     SELECT dealer_id, dim_dealer_key FROM stored_dealers
     UNION ALL
-    SELECT dealer_id, (SELECT greatest(max(dim_dealer_key), 0) FROM stored_dealers)
+    SELECT dealer_id,
+           greatest((SELECT max(dim_dealer_key) FROM stored_dealers),
+                    (SELECT max(dim_dealer_key) FROM stored_facts), 0)
                + row_number() OVER (ORDER BY dealer_id)
     FROM raw_sales ANTI JOIN stored_dealers USING (dealer_id)
     WHERE dealer_id IS NOT NULL GROUP BY dealer_id
@@ -17,7 +21,9 @@ dealers AS (
 models AS (
     SELECT model_id, dim_mod_key FROM stored_models
     UNION ALL
-    SELECT model_id, (SELECT greatest(max(dim_mod_key), 0) FROM stored_models)
+    SELECT model_id,
+           greatest((SELECT max(dim_mod_key) FROM stored_models),
+                    (SELECT max(dim_mod_key) FROM stored_facts), 0)
                + row_number() OVER (ORDER BY model_id)
     FROM raw_sales ANTI JOIN stored_models USING (model_id)
     WHERE model_id IS NOT NULL GROUP BY model_id
@@ -25,7 +31,9 @@ models AS (
 dates AS (
     SELECT date_id, dim_date_key FROM stored_dates
     UNION ALL
-    SELECT date_id, (SELECT greatest(max(dim_date_key), 0) FROM stored_dates)
+    SELECT date_id,
+           greatest((SELECT max(dim_date_key) FROM stored_dates),
+                    (SELECT max(dim_date_key) FROM stored_facts), 0)
                + row_number() OVER (ORDER BY date_id)
     FROM raw_sales ANTI JOIN stored_dates USING (date_id)
     WHERE date_id IS NOT NULL GROUP BY date_id

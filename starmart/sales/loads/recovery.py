@@ -123,7 +123,7 @@ def star_full_refresh(
     Dimensions report the IDs that they lost and their first key; the fact reports its revenue.
     """
     star = Star(spark, SALES_STAR, location, prefix)
-    star.adopt_missing(stored_star(spark, data_dir).tables)
+    star.adopt(stored_star(spark, data_dir).tables)
     before = star.current()
     star.rebuild(raw_sales(spark, data_dir))
     after = star.current()

@@ -45,7 +45,7 @@ def _load_dimension(
     """Load one dimension; ``stored_key`` is a row's key before the load, null if it is new."""
     before = stored_star(spark, data_dir).members(dimension)
     star = Star(spark, SALES_STAR, location, prefix)
-    star.adopt_missing({dimension.table: before})
+    star.adopt({dimension.table: before})
     star.load_conformed(raw_sales(spark, data_dir))
     star.load_dimensions(dimension)
 
@@ -105,7 +105,7 @@ def fact_sales_load(
     Measures are replaced, never added. Returns every fact with its keys and their IDs.
     """
     star = Star(spark, SALES_STAR, location, prefix)
-    star.adopt_missing(stored_star(spark, data_dir).tables)
+    star.adopt(stored_star(spark, data_dir).tables)
     star.load_as_one(raw_sales(spark, data_dir))
     facts = star.registered().widen()
     return facts.select(*MEASURES, *UNIT_PRICE, *SALES_STAR.surrogate_keys, *IDS)

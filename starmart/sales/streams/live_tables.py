@@ -26,11 +26,14 @@ from starmart.sales.model import (
     sale_date,
     sales_rules,
 )
+from starmart.session import sibling_session
 from starmart.sources.store import Store
-from starmart.streaming.ingest import RAW, SOURCE_FILE, ingest_csv
+from starmart.specs import RAW
+from starmart.streaming.ingest import SOURCE_FILE, ingest_csv
 from starmart.streaming.replay import CSV_LINE_END, archived_file_id, land_in_waves
 from starmart.streaming.runner import watch_parquet
 from starmart.streaming.tables import (
+    SMALL_STATE,
     follow_days,
     follow_deliveries,
     follow_history,
@@ -46,7 +49,7 @@ def _streams(rows: DataFrame, store: Store, order: Column) -> Iterator[DataFrame
     """The stream of ``rows``, once after each wave of them has landed in ``order``."""
     landing = f"{store.location}/landing"
     for _ in land_in_waves(rows, landing, order, WAVES):
-        yield watch_parquet(store.spark, landing, rows.schema)
+        yield watch_parquet(rows.sparkSession, landing, rows.schema)
 
 
 def _day_received() -> Column:
@@ -140,8 +143,8 @@ def stream_quality_monitor(
         *violation_counts({**faults, "bad_rows": is_bad}),
         (F.count_if(is_bad) * 100 > F.count("*") * alert_percent).alias("alert"),
     ]
-    store = Store(spark, location)
-    for stream in _streams(raw_sales(spark, data_dir), store, _day_received()):
+    store, sales = Store(spark, location), raw_sales(sibling_session(spark, SMALL_STATE), data_dir)
+    for stream in _streams(sales, store, _day_received()):
         follow_days(stream, store, "daily_quality", "received_at", figures)
     return store.read("daily_quality").withColumnRenamed("day", "received_date")
 

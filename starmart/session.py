@@ -1,4 +1,4 @@
-"""A Spark session for scripts and tests. The library works in any session and never alters one."""
+"""Spark sessions. The library works in any session and never alters its settings."""
 
 from collections.abc import Mapping
 
@@ -19,3 +19,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster that differs from ``spark`` in ``settings`` alone."""
+    sibling = spark.newSession()
+    initial = sibling.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if initial.get(name) != value:
+            sibling.conf.set(name, value)
+    return sibling

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 URL_SETTING = "spark.starmart.database.url"
 EMBEDDED_URL = "jdbc:derby:memory:starmart;create=true"
+WRITE_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -36,25 +37,37 @@ class Database:
         return cls(url or EMBEDDED_URL)
 
     def replace_table(self, name: str, rows: DataFrame) -> None:
-        """Write ``rows`` in batches over parallel connections, in place of an earlier copy."""
+        """Write ``rows`` in batches over parallel connections, in place of an earlier copy.
+
+        A task whose executor is lost just after its commit is run again and doubles its rows.
+        So the copy is counted, and written afresh if the count is wrong.
+        """
         settings = {"batchsize": 10_000, "numPartitions": self.connections, **self.options}
-        rows.write.options(**settings).jdbc(self.url, name, mode="overwrite")
+        expected = rows.count()
+        for _ in range(WRITE_ATTEMPTS):
+            rows.write.options(**settings).jdbc(self.url, name, mode="overwrite")
+            (found,) = self._read(rows.sparkSession, query=f"SELECT COUNT(*) n FROM {name}").first()
+            if found == expected:
+                return
+        raise RuntimeError(f"{name} has {found} rows in the database, not {expected}")
 
     def read_table(self, spark: SparkSession, name: str, split_by: str) -> DataFrame:
         """Read a table in parallel ranges of the integer column ``split_by``, nulls included."""
-
-        def read(**settings: object) -> DataFrame:
-            return spark.read.load(format="jdbc", url=self.url, **{**self.options, **settings})
-
         dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         column = dialect.quoteIdentifier(split_by)
-        low, high = read(query=f"SELECT MIN({column}) lo, MAX({column}) hi FROM {name}").first()
+        bounds = f"SELECT MIN({column}) lo, MAX({column}) hi FROM {name}"
+        low, high = self._read(spark, query=bounds).first()
         if low is None:
-            return read(dbtable=name)
-        return read(
+            return self._read(spark, dbtable=name)
+        return self._read(
+            spark,
             dbtable=name,
             partitionColumn=split_by,
             lowerBound=low,
             upperBound=high,
             numPartitions=self.connections,
         )
+
+    def _read(self, spark: SparkSession, **settings: object) -> DataFrame:
+        settings = {"fetchsize": 10_000, **self.options, **settings}
+        return spark.read.load(format="jdbc", url=self.url, **settings)

@@ -5,7 +5,8 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
-LOAD_NO = "load_no"
+# The column that tells which load brought a row, and the table in which sources land.
+LOAD_NO, RAW = "load_no", "raw"
 
 
 @dataclass(frozen=True)

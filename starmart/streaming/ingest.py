@@ -9,11 +9,11 @@ from pyspark.sql.types import StructType
 from starmart.functions.numbers import row_count
 from starmart.sources.csv import LINE, REASON, is_blank_line, parse_lines
 from starmart.sources.store import Store, Table
-from starmart.specs import LOAD_NO
+from starmart.specs import LOAD_NO, RAW
 from starmart.streaming.runner import folder_reader, run_into
 from starmart.workspace import in_parallel, materialize
 
-RAW, QUARANTINE, LANDED_FILES = "raw", "quarantine", "landed_files"
+QUARANTINE, LANDED_FILES = "quarantine", "landed_files"
 SOURCE_FILE = "source_file"
 
 

@@ -15,6 +15,13 @@ from starmart.sources.store import Store, Table
 from starmart.specs import LOAD_NO, ChangeFeed
 from starmart.streaming.runner import for_each_batch, run_into
 
+# Settings for a stream whose state is a handful of rows. Every shuffle partition is a state store
+# that writes files in every batch, and eviction can wait for the next batch with data.
+SMALL_STATE = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 # Spark's watermark starts at 1970 and drops what lies before, and it needs zoned timestamps.
 # Counting days from before the year 1 keeps every date, in any session time zone.
 _DAYS_BEFORE_1970 = 719_528
@@ -76,7 +83,7 @@ def follow_days(
     """Keep aggregates for each ``day`` of ``arrived_at``, the day that is still open included.
 
     The stream must be in order of that column to within ``patience_days``. A watermark then
-    closes older days, so that Spark holds state for the last few only.
+    closes older days, so that Spark holds state for the last few only; see ``SMALL_STATE``.
     """
     day_number = F.unix_date(F.to_date(arrived_at)).cast("long") + _DAYS_BEFORE_1970
     window_day = F.unix_seconds("window.start") / _SECONDS_PER_DAY - _DAYS_BEFORE_1970

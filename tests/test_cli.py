@@ -4,7 +4,8 @@ import pytest
 
 from starmart.cli import main
 from starmart.sales.model import SOURCE_COLUMNS, standard_names
-from tests.support import bag, table
+from starmart.sources.jdbc import Database
+from tests.support import bag, raw, sale, table
 
 HEADER = (
     "Branch_ID,Dealer_ID,Model_ID,Revenue,Units_Sold,Date_ID,Day,Month,Year,"
@@ -13,14 +14,14 @@ HEADER = (
 
 
 def test_extracts_are_ingested_loaded_queried_and_withdrawn(spark, tmp_path, capsys):
-    landing, raw, star = (str(tmp_path / name) for name in ("landing", "raw", "star"))
+    landing, raw_layer, star = (str(tmp_path / name) for name in ("landing", "raw", "star"))
     (tmp_path / "landing").mkdir()
 
     def deliver(name: str, revenue: int) -> None:
         line = f'B1,D1,Avr-M1,{revenue},2,DT01,28,5,2020,North,"Alpha, Ltd",Avrenna'
         (tmp_path / "landing" / name).write_text(f"{HEADER}\n{line}\n")
-        main(["ingest", landing, raw])
-        main(["load", raw, star])
+        main(["ingest", landing, raw_layer])
+        main(["load", raw_layer, star])
 
     def query(output: str):
         select = "SELECT dealer_name, model_name, revperunit FROM sales_curated.sales_star"
@@ -36,6 +37,21 @@ def test_extracts_are_ingested_loaded_queried_and_withdrawn(spark, tmp_path, cap
     assert "finished loads: [1]\nwithdrawn loads: [2]" in capsys.readouterr().out
 
 
+def test_a_database_table_is_extracted_loaded_and_published(spark, tmp_path, capsys):
+    url = "jdbc:derby:memory:cli;create=true"
+    source = Database(url, {"createTableColumnTypes": "Date_ID VARCHAR(10)"})
+    raw_layer, star = str(tmp_path / "raw"), str(tmp_path / "star")
+    for codes in (["DT01"], ["DT01", "DT02", "DT03"]):
+        rows = raw(spark, *(sale(date_id=code) for code in codes)).select(*SOURCE_COLUMNS)
+        source.replace_table("exported", rows.toDF(*HEADER.split(",")))
+        main(["extract", url, "exported", raw_layer, "--split-by", "Revenue"])
+    main(["load", raw_layer, star, "--together", "--prefix", "copied"])
+    main(["publish", star, url, "--prefix", "copied"])
+
+    assert "load 1: 1 rows\nload 2: 2 rows\nloaded: [1, 2]" in capsys.readouterr().out
+    assert Database(url).read_table(spark, "factsales", "dim_date_key").count() == 3
+
+
 def test_a_job_is_run_by_name(spark, data_root, capsys):
     main(["run", "units_by_year_branch", str(data_root / "sf0.001")])
     assert "total_units_sold" in capsys.readouterr().out

@@ -224,6 +224,5 @@ def test_a_planted_rush_and_a_planted_outage_are_flagged_and_explained(spark, da
     assert (flagged[rush].branch_ids[0], flagged[rush].model_ids[0]) == ("RUSH", "New-M1")
     assert (flagged[outage].direction, flagged[outage].units_sold) == ("low", 0)
     assert main_branch in flagged[outage].branch_ids
-    print("unusual", len(flagged), Counter((r.scope, r.direction) for r in rows))
     assert len(flagged) <= 15
     assert {row.scope for row in rows} == {"region", "dealer"}

@@ -156,6 +156,7 @@ def test_ties_share_a_rank_and_leave_gaps(either):
     )
 
 
-def test_top_rows_are_cut_before_the_shuffle(lopsided):
-    plan = plan_of(top_rows(lopsided, ["key"], "id", "id", 3, rank="rank"))
+def test_top_rows_are_cut_before_the_shuffle(wide):
+    rows = wide.range(0, 100, numPartitions=4).selectExpr("id % 2 AS key", "id")
+    plan = plan_of(top_rows(rows, ["key"], "id", "id", 3, rank="rank"))
     assert plan.index("Exchange") < plan.index("row_number(), 3, Partial")

@@ -5,15 +5,17 @@ import re
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart import Store, sales
-from starmart.plans.extracts import RAW, WATERMARKS, copy_above_mark, copy_with_lookback
+from starmart.plans.extracts import WATERMARKS, copy_above_mark, copy_with_lookback
 from starmart.sources.catalog import Layers
 from starmart.sources.csv import parse_lines
 from starmart.sources.jdbc import Database
 from starmart.sources.parquet import sql_on_path
+from starmart.specs import RAW
 from starmart.workspace import is_small, materialize, shared_folder, unique_name
 from tests.support import bag, table
 
@@ -149,6 +151,20 @@ def test_database_round_trip_is_exact_and_replaces(spark):
     assert bag(database.read_table(spark, "trip", split_by="k")) == bag(rows)
 
 
+def test_a_database_copy_with_doubled_rows_is_written_afresh(spark, monkeypatch):
+    write, modes = DataFrameWriter.jdbc, ["append"]
+
+    def write_twice_once(writer, url, name, mode):
+        write(writer, url, name, mode)
+        if modes:
+            write(writer, url, name, modes.pop())
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_once)
+    database = Database.of_session(spark)
+    database.replace_table("doubled", spark.range(3))
+    assert not modes and database.read_table(spark, "doubled", split_by="id").count() == 3
+
+
 def test_copy_that_stops_before_the_mark_is_repeated_without_doubling(spark, tmp_path, monkeypatch):
     source = table(spark, "code STRING, n INT", [("a", 1), (None, 1), ("a", 2), ("b", 2), ("b", 2)])
     store = Store(spark, str(tmp_path))

@@ -241,6 +241,19 @@ def test_adopted_members_keep_their_keys_until_a_rebuild(spark):
     assert bag(star.registered().fact.select("amount", "shop_key")) == bag([(10, 1), (20, 2)])
 
 
+def test_a_new_member_does_not_inherit_orphaned_facts(spark):
+    star = Star(spark, TILL_STAR)
+    star.adopt(
+        {
+            "dim_shop": table(spark, "shop_key BIGINT, shop STRING, town STRING", [(1, "a", "T")]),
+            "dim_day": table(spark, "day_key BIGINT, day INT", [(1, 1)]),
+            "takings": table(spark, "amount BIGINT, shop_key BIGINT, day_key BIGINT", [(5, 2, 1)]),
+        }
+    )
+    star.load(receipts(spark, ("b", "New", 1, 20, 1)))
+    assert takings(star.current()) == bag([(None, None, 1, 5), ("b", "New", 1, 20)])
+
+
 def test_a_fact_cannot_be_partitioned_by_a_key_that_changes():
     with pytest.raises(ValueError, match="Type 1"):
         StarSchema("sales", (BRANCH, DEALER, replace(DATE, keep_history=True)), FACT)

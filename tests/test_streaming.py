@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from starmart import Star, Store
 from starmart.sales.model import SOURCE_SCHEMA
-from starmart.streaming.ingest import LANDED_FILES, QUARANTINE, RAW, ingest_csv
+from starmart.specs import RAW
+from starmart.streaming.ingest import LANDED_FILES, QUARANTINE, ingest_csv
 from starmart.streaming.runner import watch_parquet
 from starmart.streaming.tables import (
     follow_days,
