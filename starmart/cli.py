@@ -2,8 +2,10 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the rows of a database table that lie above the stored watermark into a raw layer."""
     source = standard_names(Database(args.jdbc_url).read_table(spark, args.table, args.split_by))
     store = Store(spark, args.raw)
-    load_no = store.current.number + 1
+    load_no = store.next_number
     copy_above_mark(store, source.withColumn(LOAD_NO, F.lit(load_no)), args.watermark, load_no)
     print(f"load {load_no}: {store.scan(store.current.tables[RAW].newest_part()).count()} rows")
 
@@ -57,8 +59,8 @@ def withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
 def status(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the star's loads and the sizes of its tables."""
     star = _existing_star(spark, args)
-    print(f"finished loads: {star.finished_loads}")
-    print(f"withdrawn loads: {star.withdrawn_loads}")
+    print(f"finished loads: {star.log.finished}")
+    print(f"withdrawn loads: {list(star.log.withdrawn)}")
     for name, rows in star.current().tables.items():
         print(f"{name}: {rows.count()} rows")
 
@@ -147,9 +149,11 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("starmart").setLevel(logging.INFO)
     try:
         result = args.command(SparkSession.getActiveSession() or build_session(), args)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         parser.exit(1, f"starmart: {error}\n")
     if result is None:
         return

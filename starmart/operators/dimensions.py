@@ -88,13 +88,15 @@ def merge_dimension(
 
     No row is deleted and no key changes. New members, and new versions of a Type 2 dimension,
     get the keys above all stored ones and above ``reserved``, in the order of their natural keys.
-    Merging a batch twice changes nothing.
+    A newly declared attribute starts as null. Merging a batch twice changes nothing.
     """
     if batch.several_loads:
         dimension = replace(dimension, recency=(LOAD_NO, *dimension.recency))
     members = batch_members(batch.rows, dimension)
     if stored is not None:
-        stored = stored.drop(*dimension.derived)
+        added = [column for column in members.schema if column.name not in stored.columns]
+        nulls = {column.name: F.lit(None).cast(column.dataType) for column in added}
+        stored = stored.drop(*dimension.derived).withColumns(nulls)
         reserved = max(reserved, highest_key(stored, dimension.surrogate_key))
     if dimension.keep_history:
         merged = _add_versions(stored, members, dimension, reserved, batch.load_no)

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import sums, sums_or_zero
@@ -92,13 +92,13 @@ def fact_layout(facts: DataFrame, schema: StarSchema) -> DataFrame:
     )
 
 
-def fact_partition(fact: Fact) -> Column:
-    """A fact's partition: the range of its key, or -1 for a null key.
+def fact_partition(fact: Fact) -> str:
+    """SQL for a fact's partition: the range of its key, or -1 for a null key.
 
     The numbers wrap around, so that sparse keys cannot make the list of partitions grow freely.
     """
     key_range = f"`{fact.partition_key}` div {fact.keys_per_partition}"
-    return F.expr(f"coalesce(int(pmod({key_range}, {MOST_FACT_PARTITIONS})), -1)")
+    return f"coalesce(int(pmod({key_range}, {MOST_FACT_PARTITIONS})), -1)"
 
 
 def refresh_summary(

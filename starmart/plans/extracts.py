@@ -7,7 +7,7 @@ can skip what was copied before.
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from starmart.sources.store import Store
+from starmart.sources.store import PARTITION, Store
 from starmart.specs import RAW
 
 WATERMARKS, RUN_NO = "watermarks", "run_no"
@@ -54,9 +54,10 @@ def copy_with_lookback(
     if len(greatest) == lookback:
         floor = greatest[-1][0]
 
-    settled = store.current.number + 1
+    settled = store.next_number
     partition = F.when(F.col(column) < F.lit(floor), settled).otherwise(_RECENT)
-    raw = store.write_partitions(RAW, visible, partition, cluster=False)
+    placed = visible.withColumn(PARTITION, partition)
+    raw = store.write_partitions(RAW, placed, PARTITION, cluster=False)
     if stored := store.current.tables.get(RAW):
         raw = raw.over(stored.only(stored.folders.keys() - {_RECENT}))
     entry = _log_entry(source, column, run_no, floor=floor)

@@ -33,9 +33,12 @@ def merge_facts(store: Store, star: StarTables, facts: DataFrame) -> dict[str, T
     if stored is None or not stored.folders:
         return write_facts(store, star, facts)
 
-    facts = materialize(facts)
     partition = fact_partition(star.schema.fact)
-    numbers = [number for (number,) in facts.select(partition).distinct().collect()]
+    if stored.partitioned_by != partition:
+        stored = store.write_partitions(name, store.scan(stored), partition)
+
+    facts = materialize(facts)
+    numbers = [number for (number,) in facts.selectExpr(partition).distinct().collect()]
     touched, incoming = star.with_grain(store.scan(stored.only(numbers))), star.with_grain(facts)
 
     def merge_fact() -> Table:

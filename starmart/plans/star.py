@@ -4,20 +4,11 @@ A load has three steps, each published when it is complete: the conformed layer,
 then the fact. Dimensions only gain members, so the fact that readers see resolves at every
 moment. The load counts as finished only with the fact, and every step can be repeated, so after
 a failure the same call is simply made again.
-
-The store's notes hold the load log:
-
-* ``mark``: the greatest load number that was finished or withdrawn;
-* ``loads``: for each finished load, its number and the snapshots before and after it;
-* ``open_load``: the number and starting snapshot of the load in the conformed layer;
-* ``withdrawn``: the numbers of withdrawn loads;
-* ``waiting``: loads that a withdrawal took back and has still to apply again;
-* ``reserved_keys``: the greatest keys in an adopted fact. It may hold keys that no member has,
-  and a new member that was given one would take over those facts.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +18,14 @@ from starmart.operators.dimensions import merge_dimension
 from starmart.operators.facts import StarTables, batch_facts, fact_layout
 from starmart.operators.schema import derive_columns
 from starmart.plans.fact_table import merge_facts, write_facts
+from starmart.plans.load_log import LoadLog
 from starmart.sources.catalog import CONFORMED, Layers, curated
 from starmart.sources.store import Snapshot, Store, Table
 from starmart.specs import LOAD_NO, Batch, Dimension, StarSchema
 from starmart.workspace import in_parallel
 
+logger = logging.getLogger(__name__)
+
 
 class Star:
     """The star of ``schema`` under ``location``, registered in the catalog under ``prefix``.
@@ -49,44 +43,68 @@ class Star:
         self.spark, self.schema = spark, schema
         self.store = Store(spark, location)
         self.layers = Layers(self.store, prefix)
-        self.conformed_name = f"{CONFORMED}.{schema.conformed_table}"
+        self._conformed_name = f"{CONFORMED}.{schema.conformed_table}"
         self._dimension_names = [curated(dimension.table) for dimension in schema.dimensions]
         self._fact_names = [curated(table.table) for table in (schema.fact, *schema.summaries)]
-        self.layers.register(*self.store.current.tables)
+        self._register()
+
+    @property
+    def log(self) -> LoadLog:
+        """Which loads are finished, withdrawn or under way."""
+        stored = self.store.current.notes.get("log")
+        return LoadLog.from_dict(stored) if stored else LoadLog()
+
+    @property
+    def conformed(self) -> Table:
+        """The conformed layer, which holds the latest batch."""
+        return self.store.current.tables[self._conformed_name]
+
+    def current(self) -> StarTables:
+        """The curated tables as they are now. Later loads do not change what is returned."""
+        return self._scan(self.store.current.tables)
+
+    def registered(self) -> StarTables:
+        """The curated tables as other jobs find them, under their names in the catalog."""
+        stored = [name for name in self.schema.tables if curated(name) in self.store.current.tables]
+        return StarTables(self.schema, {name: self.layers.table(curated(name)) for name in stored})
+
+    def as_of(self, load_no: int) -> StarTables:
+        """The curated tables as the last load numbered ``load_no`` or lower left them."""
+        return self._scan(self._tables_at(self.log.snapshot_as_of(load_no)))
 
     def load(self, raw: DataFrame, *, together: bool = False, replay: bool = False) -> list[int]:
-        """Run the loads in ``raw`` that are not finished, ascending, and return their numbers.
+        """Run the loads in ``raw`` that follow the last one, ascending; returns their numbers.
 
         ``raw`` may hold all history or only new rows: its ``load_no`` column tells which load
         brought each row, and each load must be there in full. Without that column it is one load
         under the next number.
 
         Args:
-            together: Catch up in a single merge, with the same facts and current members. It is
-                logged as one load under the greatest number, and states in between are not kept.
+            together: Catch up in a single merge, with the same measures and current members. It
+                is logged as one load under the greatest number; states in between are not kept.
             replay: Also run the last finished load again.
         """
-        self._apply_waiting()
         if LOAD_NO not in raw.columns:
             return [self.load_as_one(raw)]
-        mark = self._note("mark")
-        if mark is not None:
-            wanted = (F.col(LOAD_NO) > mark) | F.isnull(LOAD_NO)
-            if replay and self.finished_loads:
-                wanted |= F.col(LOAD_NO) == self.finished_loads[-1]
-            raw = raw.where(wanted)
+        self._apply_waiting()
+        log = self.log
+        if log.mark is not None:
+            again = F.col(LOAD_NO).isin(log.finished[-1:]) if replay else F.lit(False)
+            raw = raw.where((F.col(LOAD_NO) > log.mark) | F.isnull(LOAD_NO) | again)
+
         # One pass over the raw layer conforms all pending loads, each into its own folder.
+        conformed = derive_columns(raw, self.schema.conformed_columns)
         staged = self.store.write_partitions(
-            self.conformed_name, self._conform(raw), F.col(LOAD_NO), cluster=False
+            self._conformed_name, conformed, LOAD_NO, cluster=False
         )
         pending = sorted(staged.folders)
         if together and len(pending) > 1:
             self._run(pending[-1], staged)
         else:
             for load_no in pending:
-                self._run(load_no, Table(staged.schema, {0: staged.folders[load_no]}))
-        if self._fact_names[0] not in self.store.current.tables:
-            self._replace_star(Table(staged.schema, {}), load_no=None)
+                self._run(load_no, staged.partition(load_no))
+        if curated(self.schema.fact.table) not in self.store.current.tables:
+            self._build_afresh(staged, load_no=None)
         return pending
 
     def load_as_one(self, raw: DataFrame) -> int:
@@ -98,24 +116,27 @@ class Star:
 
     def load_conformed(self, raw: DataFrame) -> int:
         """First step: replace the conformed layer with ``raw`` as one load; returns its number."""
-        batch, load_no = self._write_as_one(raw)
-        self._open(load_no, batch)
+        self._apply_waiting()
+        conformed, load_no = self._conform_as_one(raw)
+        self._start(load_no, conformed)
         return load_no
 
     def load_dimensions(self, *dimensions: Dimension) -> None:
         """Second step: merge the conformed batch into the given dimensions, or into all."""
         dimensions = dimensions or self.schema.dimensions
-        tables = self._merged_dimensions(dimensions, self._open_batch(), self.store.current)
+        tables = self._merge_dimensions(dimensions, self._latest_batch(), self.store.current)
         self.store.publish(tables)
         self.layers.register(*tables)
 
     def load_fact(self) -> None:
         """Last step: merge the conformed batch into the fact, which finishes the load."""
+        batch = self._latest_batch()
         members = {d.table: self.layers.table(curated(d.table)) for d in self.schema.dimensions}
         star = StarTables(self.schema, members)
-        tables = merge_facts(self.store, star, batch_facts(self._open_batch(), star))
-        self.store.publish(tables, **self._log_with(self._note("open_load")))
+        tables = merge_facts(self.store, star, batch_facts(batch, star))
+        self.store.publish(tables, log=asdict(self.log.finish(self.store.next_number)))
         self.layers.register(*tables)
+        logger.info("finished load %d at %s", batch.load_no, self.store.location)
 
     def adopt(self, tables: Mapping[str, DataFrame]) -> None:
         """Take over dimensions that were built elsewhere, with or without their fact.
@@ -130,115 +151,67 @@ class Star:
         written = self.store.write_all(
             {curated(d.table): derive_columns(tables[d.table], d.derived) for d in dimensions}
         )
-        reserved = self._note("reserved_keys", {})
+        notes = {}
         if self.schema.fact.table in new:
             star, keys = StarTables(self.schema, tables), self.schema.surrogate_keys
             written |= write_facts(self.store, star, fact_layout(star.fact, self.schema))
+            # Facts may hold keys that no member has. A new member must not take them over.
             highest = star.fact.selectExpr(*(f"greatest(max({k}), 0) AS {k}" for k in keys))
-            reserved = highest.first().asDict()
-        self._switch_to(written, reserved_keys=reserved)
+            notes["reserved_keys"] = highest.first().asDict()
+        self._switch_to(written, **notes)
 
     def rebuild(self, raw: DataFrame) -> None:
         """Replace the whole star with one built from ``raw`` as one load. Keys restart at 1.
 
         All tables change in a single snapshot, so old facts never meet new keys.
         """
-        self._replace_star(*self._write_as_one(raw))
+        self._build_afresh(*self._conform_as_one(raw))
 
     def withdraw(self, load_no: int) -> None:
         """Restore the star as it was before a load, then apply the later loads again.
 
-        They are taken from their stored conformed batches. The load stays below the mark, so it
-        is not loaded again while the raw layer still holds it.
+        They are taken from their stored conformed batches. The withdrawal is logged, so the load
+        is not taken again while the raw layer still holds it.
         """
         self._apply_waiting()
-        withdrawn, loads = self._note("withdrawn", []), self._note("loads", [])
-        if load_no in withdrawn:
-            return
-        if load_no not in self.finished_loads:
-            raise ValueError(f"load {load_no} is not among the finished {self.finished_loads}")
-        position = self.finished_loads.index(load_no)
-        self._switch_to(
-            self._tables_of(self.store.snapshot(loads[position]["before"])),
-            loads=loads[:position],
-            waiting=loads[position + 1 :],
-            withdrawn=[*withdrawn, load_no],
-            open_load=None,
-        )
-        self._apply_waiting()
-
-    @property
-    def finished_loads(self) -> list[int]:
-        """The numbers of the loads that make up the star, ascending."""
-        return [load["load_no"] for load in self._note("loads", [])]
-
-    @property
-    def withdrawn_loads(self) -> list[int]:
-        return self._note("withdrawn", [])
-
-    @property
-    def open_load(self) -> int | None:
-        """The number of the load in the conformed layer."""
-        return (self._note("open_load") or {}).get("load_no")
-
-    def current(self) -> StarTables:
-        """The curated tables as they are now. Later loads do not change what is returned."""
-        return self._read(self.store.current)
-
-    def registered(self) -> StarTables:
-        """The curated tables as other jobs find them, under their names in the catalog."""
-        names = self.current().tables
-        return StarTables(self.schema, {name: self.layers.table(curated(name)) for name in names})
-
-    def as_of(self, load_no: int) -> StarTables:
-        """The curated tables as the last load numbered ``load_no`` or lower left them."""
-        after = [load["after"] for load in self._note("loads", []) if load["load_no"] <= load_no]
-        return self._read(self.store.snapshot(after[-1] if after else 0))
-
-    def _run(self, load_no: int, batch: Table) -> None:
-        self._open(load_no, batch)
+        if load_no not in self.log.withdrawn:
+            log, snapshot = self.log.withdraw(load_no)
+            self._switch_to(self._tables_at(snapshot), log=asdict(log))
+            logger.info("withdrew load %d at %s", load_no, self.store.location)
+            self._apply_waiting()
+
+    def _run(self, load_no: int, conformed: Table) -> None:
+        self._start(load_no, conformed)
         self.load_dimensions()
         self.load_fact()
 
     def _apply_waiting(self) -> None:
-        for load in self._note("waiting", []):
-            batch = self.store.snapshot(load["after"]).tables[self.conformed_name]
-            self._run(load["load_no"], batch)
-
-    def _conform(self, raw: DataFrame) -> DataFrame:
-        return derive_columns(raw, self.schema.conformed_columns)
-
-    def _open_batch(self) -> Batch:
-        if self.open_load is None:
-            raise ValueError("no load is open; write the conformed layer first")
-        conformed = self.store.current.tables[self.conformed_name]
-        # Loads that run together keep one conformed partition each.
-        return Batch(
-            self.store.scan(conformed), self.open_load, several_loads=conformed.partitioned
-        )
+        for run in self.log.waiting:
+            self._run(run.load_no, self._tables_at(run.after)[self._conformed_name])
 
-    def _write_as_one(self, raw: DataFrame) -> tuple[Table, int]:
+    def _conform_as_one(self, raw: DataFrame) -> tuple[Table, int]:
         """Write a conformed batch. It takes its greatest load number, or else the next one."""
-        mark = self._note("mark") or 0
+        conformed, mark = derive_columns(raw, self.schema.conformed_columns), self.log.mark or 0
         if LOAD_NO not in raw.columns:
-            return self.store.write(self.conformed_name, self._conform(raw)), mark + 1
-        if withdrawn := self._note("withdrawn"):
-            raw = raw.where(~F.col(LOAD_NO).isin(withdrawn) | F.isnull(LOAD_NO))
-        batch = self.store.write(self.conformed_name, self._conform(raw))
-        greatest = self.store.scan(batch).agg(F.max(LOAD_NO)).first()[0]
-        return batch, max(greatest or 0, mark)
-
-    def _open(self, load_no: int, batch: Table) -> None:
-        # A load that is resumed or replayed keeps the starting point of its first attempt.
-        attempts = [*self._note("loads", []), self._note("open_load")]
-        starts = [load["before"] for load in attempts if load and load["load_no"] == load_no]
-        before = starts[0] if starts else self.store.current.number
-        self.store.publish(
-            {self.conformed_name: batch}, open_load={"load_no": load_no, "before": before}
-        )
-        self.layers.register(self.conformed_name)
-
-    def _merged_dimensions(
+            return self.store.write(self._conformed_name, conformed), mark + 1
+        if withdrawn := list(self.log.withdrawn):
+            conformed = conformed.where(~F.col(LOAD_NO).isin(withdrawn) | F.isnull(LOAD_NO))
+        table = self.store.write(self._conformed_name, conformed)
+        greatest = self.store.scan(table).agg(F.max(LOAD_NO)).first()[0]
+        return table, max(greatest or 0, mark)
+
+    def _start(self, load_no: int, conformed: Table) -> None:
+        log = self.log.start(load_no, self.store.current.number)
+        self.store.publish({self._conformed_name: conformed}, log=asdict(log))
+        self.layers.register(self._conformed_name)
+
+    def _latest_batch(self) -> Batch:
+        if self.log.latest is None:
+            raise ValueError("no load has started; write the conformed layer first")
+        several_loads = len(self.conformed.folders) > 1
+        return Batch(self.store.scan(self.conformed), self.log.latest.load_no, several_loads)
+
+    def _merge_dimensions(
         self, dimensions: Sequence[Dimension], batch: Batch, base: Snapshot
     ) -> dict[str, Table]:
         def merge(dimension: Dimension) -> Table:
@@ -249,55 +222,32 @@ class Star:
 
         return in_parallel(self.spark, {curated(d.table): partial(merge, d) for d in dimensions})
 
-    def _log_with(self, opened: Mapping[str, int]) -> dict:
-        """The load log in which the open load is finished by the next snapshot."""
-        load_no, mark = opened["load_no"], self._note("mark")
-
-        def others(note: str) -> list[dict]:
-            return [load for load in self._note(note, []) if load["load_no"] != load_no]
-
-        return {
-            "mark": load_no if mark is None else max(mark, load_no),
-            "loads": [*others("loads"), {**opened, "after": self.store.current.number + 1}],
-            "waiting": others("waiting"),
-        }
-
-    def _replace_star(self, conformed: Table, load_no: int | None) -> None:
-        """Build every table from one batch; without a number, no load is recorded."""
+    def _build_afresh(self, conformed: Table, load_no: int | None) -> None:
+        """Build every table from one batch; without a number, no load is logged."""
         batch = Batch(self.store.scan(conformed), load_no or 0)
-        dimensions = self._merged_dimensions(self.schema.dimensions, batch, Snapshot())
+        dimensions = self._merge_dimensions(self.schema.dimensions, batch, Snapshot())
         star = self._scan(dimensions)
         facts = write_facts(self.store, star, batch_facts(batch, star))
-        load = {"load_no": load_no, "before": 0, "after": self.store.current.number + 1}
-        self._switch_to(
-            {self.conformed_name: conformed, **dimensions, **facts},
-            mark=load_no,
-            loads=[] if load_no is None else [load],
-            waiting=[],
-            reserved_keys={},
-            open_load=None,
-        )
+        log = LoadLog(withdrawn=self.log.withdrawn)
+        if load_no is not None:
+            log = log.start(load_no, snapshot=0).finish(self.store.next_number)
+        self._switch_to({self._conformed_name: conformed, **dimensions, **facts}, log=asdict(log))
 
     def _switch_to(self, tables: Mapping[str, Table], **notes: object) -> None:
         """Publish tables whose keys need not agree with those of the tables they replace."""
-        self.store.publish(tables, **notes)
         # The catalog changes one table at a time, so the fact is absent until its keys are in.
         self.layers.unregister(*self._fact_names)
-        self.layers.register(self.conformed_name, *self._dimension_names, *self._fact_names)
+        self.store.publish(tables, **notes)
+        self._register()
 
-    def _tables_of(self, snapshot: Snapshot) -> dict[str, Table]:
+    def _register(self) -> None:
+        self.layers.register(self._conformed_name, *self._dimension_names, *self._fact_names)
+
+    def _tables_at(self, snapshot: int) -> dict[str, Table]:
         """The tables of a snapshot, with those that did not exist yet as empty ones."""
         empty = {name: replace(t, folders={}) for name, t in self.store.current.tables.items()}
-        return {**empty, **snapshot.tables}
-
-    def _read(self, snapshot: Snapshot) -> StarTables:
-        tables = self._tables_of(snapshot)
-        tables.pop(self.conformed_name, None)
-        return self._scan(tables)
+        return {**empty, **self.store.snapshot(snapshot).tables}
 
     def _scan(self, tables: Mapping[str, Table]) -> StarTables:
-        rows = {name.partition(".")[2]: self.store.scan(table) for name, table in tables.items()}
-        return StarTables(self.schema, rows)
-
-    def _note(self, name: str, default=None):
-        return self.store.current.notes.get(name, default)
+        stored = [name for name in self.schema.tables if curated(name) in tables]
+        return StarTables(self.schema, {n: self.store.scan(tables[curated(n)]) for n in stored})

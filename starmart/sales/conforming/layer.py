@@ -22,7 +22,7 @@ def conformed_sales_load(
     """
     star = Star(spark, SALES_STAR, location, prefix)
     star.load_conformed(raw_sales(spark, data_dir))
-    return sql_on_path(spark, star.store.current.tables[star.conformed_name].folder)
+    return sql_on_path(spark, star.conformed.folder)
 
 
 def units_by_year_branch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,7 @@ def refresh_dashboard(
     tables = star.current()
     require_equal_totals(tables.fact, raw, MEASURES)
     return (
-        tables.widen(MODEL, DEALER)
+        tables.widen(DEALER, MODEL)
         .groupBy("dealer_id", "model_name", "dealer_name")
         .agg(row_count("fact_rows"), *sums(*MEASURES))
     )

@@ -29,8 +29,8 @@ class StoppingStar(Star):
         self.stop_in_load = stop_in_load
 
     def load_fact(self) -> None:
-        if self.open_load == self.stop_in_load:
-            raise LoadStopped(f"stopped before the fact of load {self.open_load}")
+        if self.log.latest.load_no == self.stop_in_load:
+            raise LoadStopped(f"stopped before the fact of load {self.stop_in_load}")
         super().load_fact()
 
 
@@ -88,8 +88,8 @@ def withdraw_bad_load(
     """
     star = Star(spark, SALES_STAR, location, prefix)
     star.load(raw_sales(spark, data_dir))
-    if load_no is None and len(star.finished_loads) > 1 and not star.withdrawn_loads:
-        load_no = star.finished_loads[-2]
+    if load_no is None and len(star.log.finished) > 1 and not star.log.withdrawn:
+        load_no = star.log.finished[-2]
 
     before, keys = star.current(), SALES_STAR.surrogate_keys
     held = before.fact.limit(0)

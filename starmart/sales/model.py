@@ -38,6 +38,7 @@ SOURCE_HEADERS = {
 # A sale has no ID of its own; these four identify the fact that it belongs to.
 IDS = ("branch_id", "dealer_id", "model_id", "date_id")
 MEASURES = ("revenue", "units_sold")
+DATE_PARTS = ("sale_year", "sale_month", "sale_day")
 
 # The model family is the start of the ID ("Avr" of "Avr-M104"), not the make in product_name.
 MODEL_FAMILY = {"model_name": "substring_index(model_id, '-', 1)"}
@@ -74,7 +75,7 @@ def standard_names(raw: DataFrame) -> DataFrame:
 
 def sale_date() -> Column:
     """The day of a sale, or null if its year, month and day do not form a real date."""
-    return real_date("sale_year", "sale_month", "sale_day")
+    return real_date(*DATE_PARTS)
 
 
 def _calendar_days(sales: DataFrame) -> DataFrame:

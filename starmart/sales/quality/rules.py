@@ -11,14 +11,14 @@ from starmart.operators.quality import (
     split_by_rules,
 )
 from starmart.sales.data import raw_sales
-from starmart.sales.model import IDS, sales_rules
+from starmart.sales.model import DATE_PARTS, IDS, sales_rules
 from starmart.sources.store import Store
 
 DEPENDENCIES = {
     "branch": ("branch_id", ["branch_name"]),
     "dealer": ("dealer_id", ["dealer_name"]),
     "model": ("model_id", ["product_name"]),
-    "date": ("date_id", ["sale_year", "sale_month", "sale_day"]),
+    "date": ("date_id", DATE_PARTS),
 }
 
 

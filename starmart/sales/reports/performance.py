@@ -19,7 +19,7 @@ def sales_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     star = stored_star(spark, data_dir)
     all_revenue = star.fact.select(wide_sum("revenue")).scalar()
     return (
-        star.widen(MODEL, DEALER)
+        star.widen(DEALER, MODEL)
         .groupBy("dealer_id", "model_name")
         .agg(row_count("fact_rows"), *sums(*MEASURES))
         .withColumn("revenue_per_unit", F.try_divide("revenue", "units_sold"))
@@ -47,7 +47,7 @@ def top_models_per_family(spark: SparkSession, data_dir: str, count: int = 3) ->
 
 def drill_down_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subtotals by dealer, then branch, then model family, each as a share of the level above."""
-    facts = stored_star(spark, data_dir).widen(MODEL, DEALER, BRANCH)
+    facts = stored_star(spark, data_dir).widen(BRANCH, DEALER, MODEL)
     aggregates = [row_count("fact_rows"), *sums_or_zero(*MEASURES)]
     return subtotals(facts, ["dealer_id", "branch_id", "model_name"], aggregates, "revenue")
 
@@ -56,13 +56,13 @@ def drill_through_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """All facts behind the dashboard cells of each model family and its leading dealer."""
     star, cell = stored_star(spark, data_dir), ["model_name", "dealer_id"]
     cells = (
-        star.widen(MODEL, DEALER)
+        star.widen(DEALER, MODEL)
         .dropna(subset=cell)
         .groupBy(*cell)
         .agg(sum_or_zero("revenue").alias("cell_revenue"))
     )
     leading = top_rows(cells, ["model_name"], "cell_revenue", "dealer_id", 1, rank="place")
     behind = star.facts_behind(reusable(leading), {"model_name": MODEL, "dealer_id": DEALER})
-    return star.widen(DATE, BRANCH, facts=behind).select(
+    return star.widen(BRANCH, DATE, facts=behind).select(
         *cell, "cell_revenue", "dealer_name", *BRANCH.columns, "model_id", "date_id", *MEASURES
     )

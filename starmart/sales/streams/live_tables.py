@@ -18,7 +18,9 @@ from starmart.sales.data import raw_sales, read_table
 from starmart.sales.ingestion.csv_extracts import write_extracts
 from starmart.sales.loads.runs import WIDE_COLUMNS
 from starmart.sales.model import (
+    DATE_PARTS,
     DEALER_FEED,
+    IDS,
     MEASURES,
     SALES_STAR,
     SOURCE_COLUMNS,
@@ -52,8 +54,8 @@ def _streams(rows: DataFrame, store: Store, order: Column) -> Iterator[DataFrame
         yield watch_parquet(rows.sparkSession, landing, rows.schema)
 
 
-def _day_received() -> Column:
-    return F.unix_date(F.to_date("received_at"))
+def _as_received(sales: DataFrame, store: Store) -> Iterator[DataFrame]:
+    return _streams(sales, store, F.unix_date(F.to_date("received_at")))
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -81,7 +83,7 @@ def stream_conform_once(
 ) -> DataFrame:
     """Conform sales as they are received, keeping one of the rows that are equal in all columns."""
     store, derived = Store(spark, location), SALES_STAR.conformed_columns
-    for stream in _streams(raw_sales(spark, data_dir), store, _day_received()):
+    for stream in _as_received(raw_sales(spark, data_dir), store):
         follow_deliveries(stream, store, "conformed.sales", "received_at", derived, drop_copies)
     return store.read("conformed.sales")
 
@@ -91,13 +93,14 @@ def stream_daily_sales(
 ) -> DataFrame:
     """Keep the totals for each day of sale and make; a late row still corrects its own day."""
 
-    def summarise(sales: DataFrame) -> DataFrame:
-        return sales.groupBy(sale_date().alias("sale_date"), "product_name").agg(
+    def summarise(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(sale_date().alias("sale_date"), "product_name").agg(
             row_count("sale_rows"), *sums(*MEASURES), F.max("received_at").alias("last_received_at")
         )
 
     store, combine = Store(spark, location), {**ADDED_UP, "last_received_at": F.max}
-    for stream in _streams(raw_sales(spark, data_dir), store, _day_received()):
+    sales = raw_sales(spark, data_dir).select(*DATE_PARTS, "product_name", *MEASURES, "received_at")
+    for stream in _as_received(sales, store):
         follow_totals(stream, store, "daily_sales", summarise, combine)
     return store.read("daily_sales")
 
@@ -107,11 +110,11 @@ def stream_regional_windows(
 ) -> DataFrame:
     """Keep each region's sales received in windows of ``days`` days, one from every midnight."""
 
-    def summarise(sales: DataFrame) -> DataFrame:
+    def summarise(batch: DataFrame) -> DataFrame:
         # Summing by day first leaves a branch one row a day for the join, and copies only the
         # regions' daily totals into the overlapping windows.
         return (
-            sales.groupBy("branch_id", F.to_date("received_at").cast("timestamp_ntz").alias("day"))
+            batch.groupBy("branch_id", F.to_date("received_at").cast("timestamp_ntz").alias("day"))
             .agg(row_count("sale_rows"), *sums(*MEASURES))
             .join(read_table(sales.sparkSession, data_dir, "branch_regions"), "branch_id", "left")
             .groupBy("region_id", "day")
@@ -122,7 +125,8 @@ def stream_regional_windows(
         )
 
     store = Store(spark, location)
-    for stream in _streams(raw_sales(spark, data_dir), store, _day_received()):
+    sales = raw_sales(spark, data_dir).select("branch_id", *MEASURES, "received_at")
+    for stream in _as_received(sales, store):
         follow_totals(stream, store, "regional_windows", summarise, ADDED_UP)
     return store.read("regional_windows")
 
@@ -144,7 +148,7 @@ def stream_quality_monitor(
         (F.count_if(is_bad) * 100 > F.count("*") * alert_percent).alias("alert"),
     ]
     store, sales = Store(spark, location), raw_sales(sibling_session(spark, SMALL_STATE), data_dir)
-    for stream in _streams(sales, store, _day_received()):
+    for stream in _as_received(sales.select(*IDS, *MEASURES, *DATE_PARTS, "received_at"), store):
         follow_days(stream, store, "daily_quality", "received_at", figures)
     return store.read("daily_quality").withColumnRenamed("day", "received_date")
 

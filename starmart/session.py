@@ -8,6 +8,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Successive loads run the same plans, which have more generated classes than Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -71,16 +71,16 @@ class Layers:
         return True
 
     def _only_moved(self, name: str, table: Table) -> bool:
-        if table.partitioned or not table.folders:
+        if table.partitioned_by or not table.folders:
             return False
         known = self._registered.get(name)
         if known:
-            return known.schema == table.schema and not known.partitioned
+            return known.schema == table.schema and not known.partitioned_by
         return self._exists(name) and self.table(name).schema.toDDL() == table.schema
 
     def _define(self, name: str, table: Table) -> None:
         qualified = self.qualify(name)
-        if table.folders and not table.partitioned:
+        if table.folders and not table.partitioned_by:
             self.unregister(name)
             self.spark.sql(
                 f"CREATE TABLE {qualified} ({table.schema}) USING parquet "

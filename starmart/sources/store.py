@@ -12,7 +12,7 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,11 +26,22 @@ LANES_PER_PARTITION = 4
 
 @dataclass(frozen=True)
 class Table:
-    """One version of a table: its columns as DDL, and its folders by partition number."""
+    """One version of a table.
+
+    Attributes:
+        schema: The columns as DDL.
+        folders: The folder of each partition; an unpartitioned table has one, numbered 0.
+        partitioned_by: What decides a row's partition.
+    """
 
     schema: str
     folders: Mapping[int, str]
-    partitioned: bool = False
+    partitioned_by: str | None = None
+
+    @classmethod
+    def from_dict(cls, stored: Mapping[str, Any]) -> "Table":
+        folders = {int(number): folder for number, folder in stored["folders"].items()}
+        return cls(stored["schema"], folders, stored["partitioned_by"])
 
     @property
     def folder(self) -> str:
@@ -42,9 +53,13 @@ class Table:
         """The table cut down to some partitions."""
         return replace(self, folders={p: self.folders[p] for p in partitions if p in self.folders})
 
+    def partition(self, number: int) -> "Table":
+        """One partition as a table of its own."""
+        return Table(self.schema, {0: self.folders[number]})
+
     def newest_part(self) -> "Table":
         """What the last append added."""
-        return self.only([max(self.folders)])
+        return self.partition(max(self.folders))
 
     def over(self, older: "Table | None") -> "Table":
         """This table's partitions, and those of ``older`` that it does not replace."""
@@ -70,15 +85,17 @@ class Store:
         published = self.files.names(f"{self.location}/_snapshots")
         self.current = self.snapshot(int(published[-1].removesuffix(".json")) if published else 0)
 
+    @property
+    def next_number(self) -> int:
+        """The number that the next snapshot will have."""
+        return self.current.number + 1
+
     def snapshot(self, number: int) -> Snapshot:
         """An earlier or the current state; number 0 is the empty store."""
         if number == 0:
             return Snapshot()
         record = json.loads(self.files.read_text(self._snapshot_path(number)))
-        tables = {
-            name: Table(t["schema"], {int(p): f for p, f in t["folders"].items()}, t["partitioned"])
-            for name, t in record["tables"].items()
-        }
+        tables = {name: Table.from_dict(table) for name, table in record["tables"].items()}
         return Snapshot(number, tables, record["notes"])
 
     def scan(self, table: Table) -> DataFrame:
@@ -105,15 +122,15 @@ class Store:
         return in_parallel(self.spark, writes)
 
     def write_partitions(
-        self, name: str, rows: DataFrame, partition: Column, cluster: bool = True
+        self, name: str, rows: DataFrame, partition: str, cluster: bool = True
     ) -> Table:
-        """Write one folder for each value of the integer expression ``partition``.
+        """Write one folder for each value of ``partition``, which is SQL for an integer.
 
         ``cluster`` first gathers each partition in a few tasks, which keeps files large; Spark
         splits those that are still too big. Rows that arrive in order do not need it.
         """
         folder = self._new_folder(name)
-        labelled = rows.withColumn(PARTITION, partition)
+        labelled = rows.withColumn(PARTITION, F.expr(partition))
         if cluster:
             lanes = 1 if is_small(rows) else LANES_PER_PARTITION
             lane = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(lanes))
@@ -126,7 +143,7 @@ class Store:
             if not value.lstrip("-").isdigit():
                 raise ValueError(f"rows of {name} have no integer value for {partition}")
             folders[int(value)] = f"{folder}/{child}"
-        return Table(_columns(rows), folders, partitioned=True)
+        return Table(_columns(rows.drop(PARTITION)), folders, partition)
 
     def append(self, name: str, rows: DataFrame) -> Table:
         """Write a version with ``rows`` added; the files of the current one are shared."""
@@ -134,14 +151,12 @@ class Store:
         if older and older.schema != _columns(rows):
             raise ValueError(f"cannot append ({_columns(rows)}) to {name} ({older.schema})")
         added = self.write(name, rows)
-        return Table(added.schema, {self.current.number + 1: added.folder}, True).over(older)
+        return Table(added.schema, {self.next_number: added.folder}, "snapshot").over(older)
 
     def publish(self, tables: Mapping[str, Table], **notes: Any) -> None:
         """Make written tables and notes current, all at once. Others stay as they are."""
-        latest = self.current
-        snapshot = Snapshot(
-            latest.number + 1, {**latest.tables, **tables}, {**latest.notes, **notes}
-        )
+        tables, notes = {**self.current.tables, **tables}, {**self.current.notes, **notes}
+        snapshot = Snapshot(self.next_number, tables, notes)
         self.files.create_text(self._snapshot_path(snapshot.number), json.dumps(asdict(snapshot)))
         self.current = snapshot
 
@@ -174,7 +189,7 @@ class Store:
         return f"{self.location}/{name.replace('.', '/')}"
 
     def _new_folder(self, name: str) -> str:
-        return f"{self.table_folder(name)}/{unique_name(f'v{self.current.number + 1}')}"
+        return f"{self.table_folder(name)}/{unique_name(f'v{self.next_number}')}"
 
     def _snapshot_path(self, number: int) -> str:
         return f"{self.location}/_snapshots/{number:012d}.json"

@@ -50,7 +50,7 @@ class Fact:
         measures: Columns that are summed to that grain.
         partition_key: The surrogate key whose ranges partition the stored table. Date keys
             grow with time, so a load touches few of their ranges.
-        keys_per_partition: Width of those ranges. It can only change with a rebuild.
+        keys_per_partition: Width of those ranges. After a change, one load rewrites the table.
         derived: Further columns, as SQL over the summed measures.
     """
 
@@ -92,6 +92,11 @@ class StarSchema:
         if self.fact.partition_key not in stable_keys:
             raise ValueError(f"the fact must be partitioned by a Type 1 key: one of {stable_keys}")
 
+    @property
+    def tables(self) -> list[str]:
+        """The names of the curated tables."""
+        return [part.table for part in (*self.dimensions, self.fact, *self.summaries)]
+
     @property
     def grain(self) -> list[str]:
         """What identifies a fact. A Type 2 member has many surrogate keys, but one natural key."""

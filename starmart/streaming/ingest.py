@@ -45,7 +45,7 @@ def ingest_csv(
     def step(batch: DataFrame) -> dict[str, Table]:
         # A batch has fixed splits that are read in order, so each pass numbers its lines alike.
         numbered = batch.withColumns(
-            {LOAD_NO: F.lit(store.current.number + 1), "_id": F.monotonically_increasing_id()}
+            {LOAD_NO: F.lit(store.next_number), "_id": F.monotonically_increasing_id()}
         )
         files = materialize(
             numbered.groupBy(SOURCE_FILE, LOAD_NO).agg(

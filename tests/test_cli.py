@@ -7,6 +7,7 @@ from starmart.sales.model import SOURCE_COLUMNS, standard_names
 from starmart.sources.jdbc import Database
 from tests.support import bag, raw, sale, table
 
+# The column names as the source system exports them.
 HEADER = (
     "Branch_ID,Dealer_ID,Model_ID,Revenue,Units_Sold,Date_ID,Day,Month,Year,"
     "BranchName,DealerName,Product_Name"

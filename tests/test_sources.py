@@ -6,7 +6,6 @@ import re
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart import Store, sales
@@ -76,7 +75,7 @@ def test_catalog_follows_new_versions_and_layouts(spark, tmp_path):
     assert sql_on_path(spark, folder, "SELECT max(renamed) FROM {files}").first()[0] == 2
 
     store.publish(
-        {"curated.t": store.write_partitions("curated.t", spark.range(2), F.expr("id - 1"))}
+        {"curated.t": store.write_partitions("curated.t", spark.range(2), "id - 1")}
     )
     layers.register("curated.t")
     assert bag(layers.table("curated.t")) == bag([(0, -1), (1, 0)])

@@ -94,7 +94,7 @@ def test_history_replays_and_empty_batches_change_nothing(spark, tmp_path):
     assert star.load(everything.limit(0)) == []
     assert star.load(everything, replay=True) == [3]
     assert contents(star) == settled
-    assert star.finished_loads == [1, 2, 3]
+    assert star.log.finished == [1, 2, 3]
 
 
 def test_loads_run_together_give_the_same_facts(spark):
@@ -138,7 +138,7 @@ def test_stopped_load_is_resumed_with_the_keys_it_had_given(spark, tmp_path):
 
     star = Star(spark, TILL_STAR, str(tmp_path))
     members = bag(star.current().members(SHOP))
-    assert star.finished_loads == [1]
+    assert star.log.finished == [1]
     assert star.registered().fact.count() == 2
     assert star.load(rows) == [2]
     assert bag(star.current().members(SHOP)) == members
@@ -163,6 +163,18 @@ def test_merge_leaves_the_files_of_other_partitions_alone(spark):
     assert takings(star.current()) == bag(("a", "T", d, 40 if d == 4 else d) for d in range(1, 7))
 
 
+def test_a_changed_declaration_takes_effect_with_the_next_load(spark):
+    plain = Star(spark, TILL_STAR.with_dimension(replace(SHOP, attributes=())))
+    plain.load(receipts(spark, ("z", "T", 1, 1, 1), *[("a", "T", d, d, 1) for d in range(2, 6)]))
+
+    wider = replace(TILL_STAR, fact=replace(TILL_STAR.fact, keys_per_partition=4))
+    star = Star(spark, wider, plain.store.location)
+    star.load(receipts(spark, ("a", "Town", 5, 50, 2)))
+    assert takings(star.registered()) == bag(
+        [("z", None, 1, 1), *[("a", "Town", d, d) for d in range(2, 5)], ("a", "Town", 5, 50)]
+    )
+
+
 def test_withdrawn_load_leaves_no_trace_and_is_not_loaded_again(spark):
     rows, star = receipts(spark, *THREE_LOADS), Star(spark, TILL_STAR)
     star.load(rows)
@@ -186,7 +198,7 @@ def test_withdrawal_that_stops_midway_is_completed_by_the_next_load(spark, tmp_p
     star = Star(spark, TILL_STAR, str(tmp_path))
     star.load(receipts(spark))
     assert takings(star.current()) == bag([("a", "New", 3, 30)])
-    assert (star.finished_loads, star.withdrawn_loads) == ([3], [2])
+    assert (star.log.finished, star.log.withdrawn) == ([3], (2,))
 
 
 def test_type_2_facts_stay_with_their_version_until_restated(either):

@@ -120,7 +120,7 @@ def test_a_batch_that_reaches_the_star_twice_changes_nothing(spark, tmp_path, mo
 
     star = Star(spark, TILL_STAR, str(tmp_path / "star"))
     follow_loads(watch_parquet(spark, landing, rows.schema), star)
-    assert star.finished_loads == [1]
+    assert star.log.finished == [1]
     assert takings(star.current()) == takings(crashing.current())
 
 
