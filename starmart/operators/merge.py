@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import row_count
@@ -53,14 +53,22 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     ranked = [name for name in order if name not in keys] + others
     if not ranked:
         return rows.distinct()
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_latest"))
+    latest = _sorted_groups(rows, keys).agg(F.max(F.struct(*ranked)).alias("_latest"))
     return latest.select(*keys, "_latest.*").select(*rows.columns)
 
 
 def first_arrivals(rows: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """One row for each content, with its earliest ``arrival`` columns and its ``copies``."""
     content = [name for name in rows.columns if name not in arrival]
-    firsts = rows.groupBy(*content).agg(
+    firsts = _sorted_groups(rows, content).agg(
         F.min(F.struct(*arrival)).alias("_first"), row_count("copies")
     )
     return firsts.select(*content, "_first.*", "copies").select(*rows.columns, "copies")
+
+
+def _sorted_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Groups for an aggregate over structs, for which Spark sorts each task's rows by key.
+
+    The sort is fastest when the first eight bytes decide. IDs share theirs, so a hash goes first.
+    """
+    return rows.groupBy(F.xxhash64(*keys), *keys)

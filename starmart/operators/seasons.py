@@ -1,21 +1,13 @@
-"""Trend and season: forecasts for many series, and the weeks in which a series departs from them.
+"""The trend and season that many series have in common.
 
-Most series are too thin to show a season of their own, so the season is learned from their sum,
-the *market*, which has one number for each period whatever the size of the data. Each series is
-then a share of the market's curve that may drift, fitted with Spark aggregates.
+Most series are too thin to show a season of their own, so it is learned from their sum, the
+*market*, which has one number for each period whatever the size of the data. Each series is then
+fitted in Spark as a share of the market's curve that may drift.
 """
 
-import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-from starmart.functions.dates import month_number
-from starmart.operators.ranking import top_rows
-from starmart.operators.skew import join_on, lookup
-from starmart.workspace import materialize
 
 # A period with less than this part of the typical period's amount was not fully reported.
 LEAST_COVERAGE = 0.25
@@ -24,15 +16,6 @@ MARKET_PENALTY = 0.05
 # The market is fitted several times, with less weight on periods that are further off than this.
 ROBUST_FITS, USUAL_DEVIATION = 10, 0.25
 
-HISTORY_MONTHS = 48
-# A month counts as at most this many of its series' median months, in case it was loaded amiss.
-LARGEST_MONTH = 5
-SHARE_HALF_LIFE_MONTHS = 6
-# The part of a share's fitted drift that a forecast carries on.
-DRIFT_DAMPING = 0.5
-
-_FIRST_MONDAY = dt.date(1, 1, 1)
-
 
 def covered_periods(totals: Mapping[int, float]) -> list[int]:
     """The periods, ascending, whose amount is not far below that of a typical one.
@@ -68,156 +51,3 @@ def market_curve(
         effects = np.linalg.solve(weighted @ terms + penalty, weighted @ logs)
         weighted = terms.T / (1 + ((logs - terms @ effects) / USUAL_DEVIATION) ** 2)
     return lambda periods: np.exp(design(periods) @ effects)
-
-
-def forecast_months(monthly: DataFrame, key: str, start: dt.date, months: int) -> DataFrame:
-    """A ``forecast`` of each key's amount for every ``month_start`` from ``start`` on.
-
-    ``monthly`` is a stored table with a row for each key and ``month_start``: the ``amount``, and
-    its ``ordinary`` part without what exceptionally large rows add. The forecast is learned from
-    the months before ``start`` alone, and is never negative.
-    """
-    first = start.year * 12 + start.month - 1
-    largest = LARGEST_MONTH * F.median(F.abs("ordinary")).over(Window.partitionBy(key))
-    monthly = (
-        monthly.withColumn("month", month_number("month_start"))
-        .where(F.col("month") < first)
-        .withColumn("ordinary", F.least("ordinary", largest))
-    )
-    past = list(range(first - HISTORY_MONTHS, first))
-    recent = monthly.where(F.col("month") >= past[0])
-    market = recent.groupBy("month").agg(F.sum("ordinary"), F.sum("amount")).collect()
-    totals = {month: ordinary for month, ordinary, _ in market}
-    # What was cut off the large rows comes back as a surcharge that all series share.
-    surcharge = np.median([full / ordinary for _, ordinary, full in market if ordinary > 0] or [1])
-
-    def forecast(ahead: int) -> Column:
-        weights = _forecast_weights(totals, past, first + ahead) * surcharge
-        weight = F.get(F.lit(weights), F.col("month") - past[0])
-        return F.greatest(F.sum(F.col("ordinary") * weight), F.lit(0.0))
-
-    return (
-        monthly.groupBy(key)
-        .agg(F.array(*map(forecast, range(months))).alias("forecasts"))
-        .select(key, F.posexplode("forecasts").alias("ahead", "forecast"))
-        .select(key, F.add_months(F.lit(start), "ahead").alias("month_start"), "forecast")
-    )
-
-
-def _forecast_weights(totals: Mapping[int, float], past: Sequence[int], target: int) -> np.ndarray:
-    """What each past month of a series contributes to its forecast for the month ``target``.
-
-    The share of the market is a weighted least-squares line in which recent months count most.
-    Such a fit is linear in the amounts, so one set of weights serves every series, and a month
-    without rows counts as zero by itself.
-    """
-    covered = np.isin(past, covered_periods(totals))
-    if not covered.any():
-        return np.zeros(len(past))
-    curve = market_curve(totals, lambda month: month % 12, 12)
-    times, market = np.array(past, dtype=float), curve(past)
-    trust = covered * market * 0.5 ** ((times[-1] - times) / SHARE_HALF_LIFE_MONTHS)
-    trust /= trust.sum()
-    centre = trust @ times
-    spread = trust @ (times - centre) ** 2 + 1
-    drift = DRIFT_DAMPING * (times - centre) * (target - centre) / spread
-    return trust * (1 + drift) * curve([target])[0] / market
-
-
-def week_number(date: str) -> Column:
-    """Whole weeks since a Monday long ago, so that consecutive weeks are consecutive integers."""
-    return F.expr(f"int(datediff(`{date}`, DATE '{_FIRST_MONDAY}') div 7)")
-
-
-def week_start(week: str) -> Column:
-    """The Monday of a ``week_number``."""
-    return F.expr(f"date_add(DATE '{_FIRST_MONDAY}', `{week}` * 7)")
-
-
-def weekly_departures(weekly: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Score each week of each series against the amount ``expected`` from its trend and season.
-
-    ``weekly`` is a stored table with a row for each series and ``week``: the ``amount``, its
-    ``ordinary`` part, and the sum of that part's ``squares``. Weeks without rows between a
-    series' first and last count as zero, and thinly reported ends of the whole range are left out.
-
-    The ``score`` is in standard deviations, on the square-root scale that evens out the noise of
-    counts. A series that is noisier than its order sizes explain is judged by its own noise.
-    """
-    market = weekly.groupBy("week").agg(F.sum("ordinary"), F.sum("squares")).collect()
-    totals = {week: ordinary for week, ordinary, _ in market}
-    covered = covered_periods(totals) or [0]
-    span = range(covered[0], covered[-1] + 1)
-    curve = market_curve(totals, _week_of_year, 365.25 / 7)(span)
-    order_size = max(sum(squares for _, _, squares in market) / max(sum(totals.values()), 1), 1)
-
-    whole = Window.partitionBy(*series)
-    until_next = F.coalesce(F.lead("week").over(whole.orderBy("week")) - 1, "week")
-    weeks = (
-        weekly.where(F.col("week").between(span[0], span[-1]))
-        .withColumn("_weeks", F.sequence("week", until_next))
-        .selectExpr(*series, "amount", "ordinary", "posexplode(_weeks) AS (_gap, week)")
-        .selectExpr(
-            *series,
-            "week",
-            "if(_gap = 0, amount, 0) AS amount",
-            "if(_gap = 0, ordinary, 0) AS ordinary",
-        )
-        .withColumn("_market", F.lit(curve)[F.col("week") - span[0]])
-    )
-
-    def total(sql: str) -> Column:
-        return F.sum(F.expr(sql)).over(whole)
-
-    def departure(name: str) -> str:
-        offset = f"{order_size * 3 / 8}D"
-        return f"2 * (sqrt({name} + {offset}) - sqrt(expected + {offset})) / sqrt({order_size}D)"
-
-    share = F.try_divide(total("ordinary"), total("_market"))
-    drift = F.zeroifnull(F.try_divide(total("ordinary * _time"), total("_market * _time * _time")))
-    noise = F.sqrt(F.avg(F.expr(f"pow({departure('ordinary')}, 2)")).over(whole))
-    return (
-        weeks.withColumn("_time", F.col("week") - total("_market * week") / total("_market"))
-        .withColumn("_share", F.greatest(share + drift * F.col("_time"), share / 10))
-        .withColumn("expected", F.expr("_share * _market"))
-        .withColumn("score", F.expr(departure("amount")) / F.greatest(noise, F.lit(1.0)))
-        .select(*series, "week", "amount", "expected", "score")
-    )
-
-
-def _week_of_year(week: int) -> int:
-    return min((_FIRST_MONDAY + dt.timedelta(weeks=week)).isocalendar().week, 52)
-
-
-def main_contributors(
-    rows: DataFrame, flagged: DataFrame, series: Sequence[str], member: str, count: int
-) -> DataFrame:
-    """For each flagged week, as ``member``, the ``count`` members that explain most of it.
-
-    ``rows`` hold a series, ``week``, ``amount`` and member. A member contributes what it sold
-    beyond, or short of, its usual share of the ``expected`` amount, so one that sold nothing can
-    explain a drop. ``flagged`` is a stored selection of ``weekly_departures``.
-    """
-    # A series has at most one flagged row for each week of the calendar.
-    cases = flagged.groupBy(*series).agg(
-        F.collect_list(F.struct("week", "expected", "score")).alias("_cases")
-    )
-    concerned = lookup(rows, cases.selectExpr(*series, "_cases.week AS _weeks"), series, "inner")
-    sold = materialize(
-        concerned.groupBy(
-            *series, member, F.expr("if(array_contains(_weeks, week), week, NULL)").alias("week")
-        ).agg(F.sum("amount").alias("amount"))
-    )
-    usual = sold.groupBy(*series, member).agg(F.sum("amount").alias("_usual"))
-    sized = cases.join(sold.groupBy(*series).agg(F.sum("amount").alias("_all")), list(series))
-    candidates = lookup(usual, sized, series, "inner", sample_from=sold).selectExpr(
-        *series, member, "_usual / _all AS _share", "inline(_cases)"
-    )
-    contributions = (
-        join_on(candidates.where(F.isnotnull(member)), sold, [*series, member, "week"])
-        .withColumn("_part", F.expr("sign(score) * (coalesce(amount, 0) - _share * expected)"))
-        .where("_part > 0")
-    )
-    ranked = top_rows(contributions, [*series, "week"], "_part", member, count, rank="_place")
-    listed = F.sort_array(F.collect_list(F.struct("_place", member)))[member]
-    return ranked.groupBy(*series, "week").agg(listed.alias(member))

@@ -1,5 +1,6 @@
 """Joins and row expansion that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from starmart.workspace import has_fixed_order, input_bytes, is_small
 
 SALT = "_salt"
+# Salts fall on tasks at random, so it takes several for each task to even them out.
+SALTS_PER_TASK = 8
+# Any further key holds under a thousandth of the rows and is joined without salt.
 MOST_HOT_KEYS = 1000
 SAMPLE_BYTES = 16 << 20
 SMALLEST_SAMPLE_FRACTION = 1e-5
@@ -23,11 +27,11 @@ def task_count(rows: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class Salt:
-    """SQL for one more join key that spreads hot keys over all tasks, and is 0 for other keys.
+    """SQL for one more join key that spreads hot keys over many tasks, and is 0 for other keys.
 
     Attributes:
-        for_rows: Deals each hot row out to one task.
-        for_table: Copies the row that it is to meet to every task.
+        for_rows: Gives each hot row one of its key's salts.
+        for_table: Copies the row that it is to meet, once for each of those salts.
     """
 
     for_rows: str
@@ -47,23 +51,23 @@ def find_salts(
     A value, null included, is hot if it would fill half a task on its own. All keys are examined
     in one sample, which only steers where rows are processed and never the result.
     """
-    types, tasks = dict(rows.dtypes), task_count(rows)
+    types = dict(rows.dtypes)
+    # Both sides hash the key in the type that it has in the rows, so that they agree.
     hashes = {
-        name: f"xxhash64({', '.join(f'try_cast(`{c}` AS {types[c]})' for c in columns)})"
+        name: "xxhash64({})".format(", ".join(f"try_cast(`{c}` AS {types[c]})" for c in columns))
         for name, columns in keys.items()
     }
-    hot = _hot_hashes(rows if sample_from is None else sample_from, hashes, tasks) if keys else {}
+    hot = _salt_counts(rows if sample_from is None else sample_from, hashes) if keys else {}
     # A row's salt comes from where it lies. Unlike a hash, that separates identical rows; unlike
     # a random number, it is the same when a lost task is repeated. After a shuffle only the
     # partition is sure to be the same, and not the position in it.
     place = "monotonically_increasing_id" if hot and has_fixed_order(rows) else "spark_partition_id"
     salts = {}
-    for name, values in hot.items():
-        is_hot = f"{hashes[name]} IN ({', '.join(f'{value}L' for value in values)})"
-        salts[name] = Salt(
-            for_rows=f"if({is_hot}, pmod(hash({place}()), {tasks}), 0)",
-            for_table=f"explode(sequence(0, if({is_hot}, {tasks - 1}, 0)))",
-        )
+    for name, counts in hot.items():
+        listed = ", ".join(f"{value}L" for value in counts)
+        entries = ", ".join(f"{value}L, {count}" for value, count in counts.items())
+        count = f"if({hashes[name]} IN ({listed}), map({entries})[{hashes[name]}], 1)"
+        salts[name] = Salt(f"pmod(hash({place}()), {count})", f"explode(sequence(0, {count} - 1))")
     return salts
 
 
@@ -74,10 +78,12 @@ def find_salt(
     return find_salts(rows, {"key": keys}, sample_from).get("key")
 
 
-def _hot_hashes(rows: DataFrame, hashes: Mapping[str, str], tasks: int) -> dict[str, list[int]]:
+def _salt_counts(rows: DataFrame, hashes: Mapping[str, str]) -> dict[str, dict[int, int]]:
+    """For each key, the hashes of its hot values with a number of salts that fits their share."""
+    tasks = task_count(rows)
     fraction = min(1.0, max(SAMPLE_BYTES / max(input_bytes(rows), 1), SMALLEST_SAMPLE_FRACTION))
     entries = ", ".join(f"'{name}', {sql}" for name, sql in hashes.items())
-    counts = (
+    largest = (
         rows.sample(fraction, seed=0)
         .selectExpr(f"stack({len(hashes)}, {entries}) AS (name, hash)")
         .groupBy("name", "hash")
@@ -85,15 +91,16 @@ def _hot_hashes(rows: DataFrame, hashes: Mapping[str, str], tasks: int) -> dict[
         .groupingSets([["name", "hash"], ["name"]], "name", "hash")
         .agg(F.sum("size").alias("size"))
         .orderBy(F.desc("size"))
-        .limit(MOST_HOT_KEYS * len(hashes))
+        .limit(min(2 * tasks, MOST_HOT_KEYS) * len(hashes))
         .collect()
     )
-    hot = defaultdict(list)
-    for name, value, size in counts:
-        # The largest count is that of the whole sample.
-        if value is not None and size > max(counts[0]["size"] / tasks / 2, 1):
-            hot[name].append(value)
-    return hot
+    counts = defaultdict(dict)
+    for name, value, size in largest:
+        # The first row is a key's subtotal, which is the size of the whole sample.
+        tasks_filled = tasks * size / largest[0]["size"]
+        if value is not None and size > 1 and tasks_filled > 0.5:
+            counts[name][value] = math.ceil(tasks_filled * SALTS_PER_TASK)
+    return counts
 
 
 def needs_shuffle(rows: DataFrame, table: DataFrame) -> bool:

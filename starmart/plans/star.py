@@ -191,14 +191,14 @@ class Star:
 
     def _conform_as_one(self, raw: DataFrame) -> tuple[Table, int]:
         """Write a conformed batch. It takes its greatest load number, or else the next one."""
-        conformed, mark = derive_columns(raw, self.schema.conformed_columns), self.log.mark or 0
+        conformed, log = derive_columns(raw, self.schema.conformed_columns), self.log
         if LOAD_NO not in raw.columns:
-            return self.store.write(self._conformed_name, conformed), mark + 1
-        if withdrawn := list(self.log.withdrawn):
+            return self.store.write(self._conformed_name, conformed), (log.mark or 0) + 1
+        if withdrawn := list(log.withdrawn):
             conformed = conformed.where(~F.col(LOAD_NO).isin(withdrawn) | F.isnull(LOAD_NO))
         table = self.store.write(self._conformed_name, conformed)
         greatest = self.store.scan(table).agg(F.max(LOAD_NO)).first()[0]
-        return table, max(greatest or 0, mark)
+        return table, max([greatest or 0, *log.finished])
 
     def _start(self, load_no: int, conformed: Table) -> None:
         log = self.log.start(load_no, self.store.current.number)

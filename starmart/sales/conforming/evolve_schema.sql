@@ -1,6 +1,7 @@
 WITH revisions AS (
     SELECT * FROM revised_sales
-    QUALIFY revision_id = max(revision_id) OVER (PARTITION BY branch_id, dealer_id, model_id, date_id)
+    QUALIFY revision_id = max(revision_id)
+        OVER (PARTITION BY branch_id, dealer_id, model_id, date_id)
 )
 SELECT * EXCLUDE (load_no, received_at) REPLACE (revenue::DECIMAL(22, 2) AS revenue)
 FROM raw_sales s ANTI JOIN revisions r

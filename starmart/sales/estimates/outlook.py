@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import clip, sums, sums_or_zero
-from starmart.operators.seasons import (
-    forecast_months,
+from starmart.operators.departures import (
     main_contributors,
     week_number,
     week_start,
     weekly_departures,
 )
+from starmart.operators.forecasts import forecast_months
 from starmart.sales.data import dated_sales, with_region
 from starmart.workspace import in_parallel, materialize, reusable
 

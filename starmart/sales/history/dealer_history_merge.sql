@@ -11,7 +11,8 @@ turns(step, arrived, dealer_id, changed_at, state) AS (
     SELECT * FROM (
         SELECT step + 1 AS step, arrived, dealer_id, changed_at, state FROM turns
         UNION ALL
-        SELECT n.arrived, n.arrived, n.dealer_id, n.changed_at, first(n.state ORDER BY change_id DESC)
+        SELECT n.arrived, n.arrived, n.dealer_id, n.changed_at,
+               first(n.state ORDER BY change_id DESC)
         FROM numbered n
         JOIN (SELECT step, dealer_id, max(changed_at) AS settled FROM turns GROUP BY ALL) t
             ON n.dealer_id = t.dealer_id AND n.arrived = t.step + 1 AND n.changed_at > t.settled

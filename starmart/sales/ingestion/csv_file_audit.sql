@@ -3,7 +3,8 @@ WITH split AS (
            regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",][^,]*|),){12}') AS well_formed,
            [nullif(CASE WHEN starts_with(field, '"') THEN replace(field[2:-2], '""', '"')
                         ELSE field END, '')
-            FOR field IN regexp_extract_all(line_text || ',', '("([^"]|"")*"|[^",][^,]*|),', 1)] AS f
+            FOR field IN regexp_extract_all(line_text || ',', '("([^"]|"")*"|[^",][^,]*|),', 1)
+           ] AS f
     FROM extract_lines
 ),
 lines AS (

@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT 'dim_branch' AS table_name, unnest(['dim_branch_key', 'branch_id', 'branch_name']) AS name,
+    SELECT 'dim_branch' AS table_name,
+           unnest(['dim_branch_key', 'branch_id', 'branch_name']) AS name,
            unnest([dim_branch_key::VARCHAR, branch_id, branch_name]) AS cell
     FROM stored_branches
     UNION ALL
@@ -7,7 +8,8 @@ WITH cells AS (
            unnest([dim_dealer_key::VARCHAR, dealer_id, dealer_name])
     FROM stored_dealers
     UNION ALL
-    SELECT 'dim_model', unnest(['dim_mod_key', 'model_id']), unnest([dim_mod_key::VARCHAR, model_id])
+    SELECT 'dim_model', unnest(['dim_mod_key', 'model_id']),
+           unnest([dim_mod_key::VARCHAR, model_id])
     FROM stored_models
     UNION ALL
     SELECT 'dim_date', unnest(['dim_date_key', 'date_id']), unnest([dim_date_key::VARCHAR, date_id])

@@ -4,7 +4,8 @@ SELECT 'factsales' AS table_name, (SELECT count(*) FROM stored_facts) AS rows_be
 FROM raw_sales
 UNION ALL
 SELECT 'dim_branch', (SELECT count(*) FROM stored_branches), count(DISTINCT branch_id),
-       (SELECT count(DISTINCT branch_id) FROM stored_branches ANTI JOIN raw_sales USING (branch_id)),
+       (SELECT count(DISTINCT branch_id)
+        FROM stored_branches ANTI JOIN raw_sales USING (branch_id)),
        if(count(branch_id) > 0, 1, NULL), NULL
 FROM raw_sales
 UNION ALL

@@ -1,5 +1,6 @@
 WITH named AS (
-    SELECT branch_id, load_no, first(branch_name ORDER BY date_id DESC, branch_name DESC) AS branch_name
+    SELECT branch_id, load_no,
+           first(branch_name ORDER BY date_id DESC, branch_name DESC) AS branch_name
     FROM raw_sales WHERE branch_id IS NOT NULL GROUP BY ALL
 ),
 opened AS (
@@ -8,7 +9,8 @@ opened AS (
     QUALIFY row_number() OVER w = 1 OR branch_name IS DISTINCT FROM lag(branch_name) OVER w
 ),
 versions AS (
-    SELECT branch_id, branch_name, row_number() OVER (ORDER BY load_no, branch_id) AS dim_branch_key,
+    SELECT branch_id, branch_name,
+           row_number() OVER (ORDER BY load_no, branch_id) AS dim_branch_key,
            load_no AS from_load,
            lead(load_no) OVER (PARTITION BY branch_id ORDER BY load_no) AS to_load
     FROM opened

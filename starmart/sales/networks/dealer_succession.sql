@@ -11,7 +11,8 @@ ids AS (SELECT dealer_id FROM last_changes UNION SELECT successor_id FROM links)
 walks(dealer_id, survivor_id, hops) AS (
     SELECT dealer_id, dealer_id, 0 FROM ids ANTI JOIN links USING (dealer_id)
     UNION ALL
-    SELECT l.dealer_id, survivor_id, hops + 1 FROM walks w JOIN links l ON l.successor_id = w.dealer_id
+    SELECT l.dealer_id, survivor_id, hops + 1
+    FROM walks w JOIN links l ON l.successor_id = w.dealer_id
 ),
 sold AS (SELECT dealer_id, sum(revenue) AS revenue FROM raw_sales GROUP BY dealer_id)
 SELECT dealer_id, survivor_id, hops, coalesce(revenue, 0)::BIGINT AS own_revenue,

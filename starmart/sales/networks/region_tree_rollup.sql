@@ -8,7 +8,8 @@ WITH RECURSIVE lineage(region_id, above) AS (
 ),
 placed AS (SELECT * FROM raw_sales JOIN branch_regions USING (branch_id))
 SELECT r.region_id, r.region_name,
-       (SELECT count(*) - 1 FROM lineage a WHERE a.region_id = r.region_id)::INTEGER AS ancestor_count,
+       (SELECT count(*) - 1 FROM lineage a WHERE a.region_id = r.region_id)::INTEGER
+           AS ancestor_count,
        coalesce(sum(if(s.region_id = r.region_id, revenue, 0)), 0)::BIGINT AS own_revenue,
        count(s.region_id) AS total_rows, coalesce(sum(revenue), 0)::BIGINT AS total_revenue,
        coalesce(sum(units_sold), 0)::BIGINT AS total_units

@@ -8,7 +8,8 @@ near AS MATERIALIZED (
     SELECT a.dealer_id AS dealer_id_a, b.dealer_id AS dealer_id_b, a.name AS x, b.name AS y
     FROM named a JOIN named b ON a.dealer_id != b.dealer_id
     WHERE a.name != '' AND b.name != ''
-      AND CASE WHEN abs(length(a.name) - length(b.name)) <= 1 THEN levenshtein(a.name, b.name) <= 4 END
+      AND CASE WHEN abs(length(a.name) - length(b.name)) <= 1
+               THEN levenshtein(a.name, b.name) <= 4 END
 ),
 links AS (
     SELECT dealer_id_a, dealer_id_b FROM near

@@ -1,6 +1,7 @@
 WITH ranked AS (
     SELECT sale_year, dealer_id, coalesce(sum(revenue), 0)::BIGINT AS revenue,
-           rank() OVER (PARTITION BY sale_year ORDER BY coalesce(sum(revenue), 0) DESC) AS revenue_rank
+           rank() OVER (PARTITION BY sale_year ORDER BY coalesce(sum(revenue), 0) DESC)
+               AS revenue_rank
     FROM raw_sales WHERE sale_year IS NOT NULL AND dealer_id IS NOT NULL
     GROUP BY sale_year, dealer_id
 )

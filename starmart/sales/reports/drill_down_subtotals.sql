@@ -15,4 +15,6 @@ totals AS (
 )
 SELECT *, if(depth = 0, NULL, revenue / nullif(sum(revenue) OVER siblings, 0)) AS parent_share
 FROM totals
-WINDOW siblings AS (PARTITION BY depth, if(depth > 1, dealer_id, NULL), if(depth > 2, branch_id, NULL))
+WINDOW siblings AS (
+    PARTITION BY depth, if(depth > 1, dealer_id, NULL), if(depth > 2, branch_id, NULL)
+)

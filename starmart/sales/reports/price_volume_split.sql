@@ -1,5 +1,6 @@
 WITH years AS (
-    SELECT model_id, sale_year, sum(revenue)::BIGINT AS revenue, sum(units_sold)::BIGINT AS units_sold,
+    SELECT model_id, sale_year,
+           sum(revenue)::BIGINT AS revenue, sum(units_sold)::BIGINT AS units_sold,
            sum(revenue) / sum(units_sold) AS unit_price
     FROM raw_sales
     WHERE model_id IS NOT NULL AND sale_year IS NOT NULL AND revenue > 0 AND units_sold > 0

@@ -29,7 +29,6 @@ class Layers:
         self.prefix = prefix or unique_name("star")
         if not re.fullmatch(r"[A-Za-z]\w*", self.prefix, re.ASCII):
             raise ValueError(f"a prefix is a letter, then letters, digits or _; got {prefix!r}")
-        self._registered: dict[str, Table] = {}
         for layer in (CONFORMED, CURATED):
             location = _literal(store.table_folder(layer))
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.qualify(layer)} LOCATION {location}")
@@ -46,21 +45,18 @@ class Layers:
         """Point the catalog at the current version of stored tables. No data is rewritten."""
         for name in names:
             table = self.store.current.tables.get(name)
-            if table is None or self._registered.get(name) == table:
+            if table is None:
                 continue
-            if self._only_moved(name, table):
-                location = _literal(table.folder)
-                self.spark.sql(f"ALTER TABLE {self.qualify(name)} SET LOCATION {location}")
+            if table.partitioned_by:
+                self._register_partitions(name, table)
             else:
-                self._define(name, table)
-            self._registered[name] = table
+                self._register_folder(name, table)
 
     def unregister(self, *names: str) -> None:
         """Take tables out of the catalog and leave their files."""
         for name in names:
             if self._exists(name):
                 self.spark.sql(f"DROP TABLE {self.qualify(name)}")
-            self._registered.pop(name, None)
 
     def _exists(self, name: str) -> bool:
         qualified = self.qualify(name)
@@ -70,25 +66,20 @@ class Layers:
             raise ValueError(f"{qualified} exists and is not an external table")
         return True
 
-    def _only_moved(self, name: str, table: Table) -> bool:
-        if table.partitioned_by or not table.folders:
-            return False
-        known = self._registered.get(name)
-        if known:
-            return known.schema == table.schema and not known.partitioned_by
-        return self._exists(name) and self.table(name).schema.toDDL() == table.schema
-
-    def _define(self, name: str, table: Table) -> None:
-        qualified = self.qualify(name)
-        if table.folders and not table.partitioned_by:
+    def _register_folder(self, name: str, table: Table) -> None:
+        folder = table.folder if table.folders else f"{self.store.location}/no_rows"
+        if not table.folders:
+            self.store.files.make_folder(folder)
+        qualified, location = self.qualify(name), f"LOCATION {_literal(folder)}"
+        if self._exists(name) and self.table(name).schema.toDDL() == table.schema:
+            self.spark.sql(f"ALTER TABLE {qualified} SET {location}")
+        else:
             self.unregister(name)
-            self.spark.sql(
-                f"CREATE TABLE {qualified} ({table.schema}) USING parquet "
-                f"LOCATION {_literal(table.folder)}"
-            )
-            return
+            self.spark.sql(f"CREATE TABLE {qualified} ({table.schema}) USING parquet {location}")
+
+    def _register_partitions(self, name: str, table: Table) -> None:
         # The partitions are added under a draft name, so nobody reads the table without them.
-        draft = unique_name(qualified)
+        draft = unique_name(self.qualify(name))
         self.spark.sql(
             f"CREATE TABLE {draft} ({table.schema}, {PARTITION} INT) USING parquet "
             f"PARTITIONED BY ({PARTITION}) LOCATION {_literal(self.store.table_folder(name))}"
@@ -100,7 +91,7 @@ class Layers:
         if partitions:
             self.spark.sql(f"ALTER TABLE {draft} ADD {partitions}")
         self.unregister(name)
-        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {qualified}")
+        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self.qualify(name)}")
 
 
 def _literal(text: str) -> str:

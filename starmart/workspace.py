@@ -48,11 +48,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
     This cuts the lineage, fixes values that depend on partitioning, survives the loss of any
-    executor, and gives the optimizer a measured size in place of an estimate.
+    executor, and gives the optimizer a measured size in place of an estimate. The new folder is
+    removed when the application ends.
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, mode="errorifexists")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -190,6 +190,15 @@ def test_withdrawn_load_leaves_no_trace_and_is_not_loaded_again(spark):
     assert takings(star.current()) == expected
 
 
+def test_the_very_first_load_can_be_withdrawn(spark):
+    star = Star(spark, TILL_STAR)
+    star.load(receipts(spark, *THREE_LOADS[2:]))
+    star.withdraw(2)
+    assert takings(star.registered()) == bag([("a", "New", 3, 30)])
+    star.withdraw(3)
+    assert takings(star.registered()) == bag([])
+
+
 def test_withdrawal_that_stops_midway_is_completed_by_the_next_load(spark, tmp_path):
     Star(spark, TILL_STAR, str(tmp_path)).load(receipts(spark, *THREE_LOADS[2:]))
     with pytest.raises(LoadStopped):

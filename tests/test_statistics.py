@@ -7,10 +7,10 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators.forecasts import forecast_months
 from starmart.operators.peers import segment, suggest_items
 from starmart.operators.quantiles import medians, weighted_percentiles
 from starmart.operators.sampling import stratified_sample
-from starmart.operators.seasons import forecast_months
 from starmart.operators.sketches import distinct_estimate, distinct_sketch, frequent_values
 from starmart.operators.trends import monthly_trend
 from tests.support import bag, table
