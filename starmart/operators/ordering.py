@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import join_on
+from starmart.operators.skew import join_on, task_count
 from starmart.workspace import is_tiny, materialize
 
 _SLICE, _WHOLE_TABLE = "_slice", "_whole_table"
@@ -35,12 +35,18 @@ def ordered_groups(
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in order within their groups. Chain the steps, then take ``rows``."""
+    """Rows in order within their groups. Chain the steps, then take ``rows``.
+
+    Attributes:
+        sliced: False for input so small that plain windows do.
+        placed: Whether an earlier step has already brought each slice into a task of its own.
+    """
 
     frame: DataFrame
     by: tuple[str, ...]
     order: tuple[Column | str, ...]
     sliced: bool
+    placed: bool = False
 
     @property
     def rows(self) -> DataFrame:
@@ -78,7 +84,8 @@ class OrderedGroups:
             {name: other_slices(name) for name in within},
         )
         totals = {name: own + F.zeroifnull(_carried(name)) for name, own in within.items()}
-        return replace(self, frame=joined.withColumns(totals).drop(*map(_carried, within)))
+        summed = joined.withColumns(totals).drop(*map(_carried, within))
+        return replace(self, frame=summed, placed=True)
 
     def with_previous(self, name: str, value: Column | str) -> "OrderedGroups":
         """Add the non-null ``value`` of the row before. The order must be plain column names."""
@@ -98,7 +105,7 @@ class OrderedGroups:
             {name: F.lag(name, steps_back).over(self._across)},
         )
         filled = joined.withColumn(name, F.coalesce(within, _carried(name)))
-        return replace(self, frame=filled.drop(_carried(name)))
+        return replace(self, frame=filled.drop(_carried(name)), placed=True)
 
     def _with_carried(self, summaries: dict[str, Column], carried: dict[str, Column]) -> DataFrame:
         """Join each row to what the other slices of its group contribute."""
@@ -109,8 +116,11 @@ class OrderedGroups:
             .select(*keys, *(value.alias(_carried(name)) for name, value in carried.items()))
             .where(" OR ".join(f"{_carried(name)} IS NOT NULL" for name in carried))
         )
+        rows = self.frame
+        if not self.placed:
+            rows = rows.repartitionById(task_count(rows), _SLICE)
         # Only a slice's first and last group go on in other slices: two rows a slice at most.
-        return join_on(self.frame, F.broadcast(edges), keys, nulls_match=True)
+        return join_on(rows, F.broadcast(edges), keys, nulls_match=True)
 
     @property
     def _within(self) -> WindowSpec:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.workspace import has_fixed_order, input_bytes, is_small
+from starmart.workspace import UNKNOWN_BYTES, has_fixed_order, input_bytes, is_small
 
 SALT = "_salt"
 # Salts fall on tasks at random, so it takes several for each task to even them out.
@@ -16,7 +16,7 @@ SALTS_PER_TASK = 8
 # Any further key holds under a thousandth of the rows and is joined without salt.
 MOST_HOT_KEYS = 1000
 SAMPLE_BYTES = 16 << 20
-SMALLEST_SAMPLE_FRACTION = 1e-5
+SAMPLE_OF_UNKNOWN_SIZE = 0.01
 COPIES_PER_BLOCK = 10_000
 
 
@@ -78,13 +78,17 @@ def find_salt(
     return find_salts(rows, {"key": keys}, sample_from).get("key")
 
 
+def _sample_fraction(rows: DataFrame) -> float:
+    size = max(input_bytes(rows), SAMPLE_BYTES)
+    return SAMPLE_OF_UNKNOWN_SIZE if size >= UNKNOWN_BYTES else SAMPLE_BYTES / size
+
+
 def _salt_counts(rows: DataFrame, hashes: Mapping[str, str]) -> dict[str, dict[int, int]]:
     """For each key, the hashes of its hot values with a number of salts that fits their share."""
     tasks = task_count(rows)
-    fraction = min(1.0, max(SAMPLE_BYTES / max(input_bytes(rows), 1), SMALLEST_SAMPLE_FRACTION))
     entries = ", ".join(f"'{name}', {sql}" for name, sql in hashes.items())
     largest = (
-        rows.sample(fraction, seed=0)
+        rows.sample(_sample_fraction(rows), seed=0)
         .selectExpr(f"stack({len(hashes)}, {entries}) AS (name, hash)")
         .groupBy("name", "hash")
         .agg(F.count("*").alias("size"))

@@ -5,12 +5,13 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.skew import task_count
 from starmart.sources.csv import LINE
 from starmart.sources.files import Files
 from starmart.workspace import unique_name
 
 CSV_LINE_END = "\r\n"
-LINES_PER_FILE = 20_000
+LINES_PER_BLOCK = 2_000
 
 FileWriter = Callable[..., None]
 
@@ -23,11 +24,11 @@ def write_parquet_files(rows: DataFrame, folder: str, *subfolders: str) -> None:
 def write_csv_files(lines: DataFrame, folder: str, *subfolders: str, header: str) -> None:
     """Lay archived lines (``file_id``, ``line_no``, ``line_text``) out as CSV files again.
 
-    Each lies under ``file_id=<id>``. A long file is cut into pieces that separate tasks write,
-    and ``header`` stands in for line 1 at the top of every piece.
+    Each lies under ``file_id=<id>``. The blocks of a long file are dealt into pieces that
+    separate tasks write, and ``header`` stands in for line 1 at the top of every piece.
     """
-    piece = [*subfolders, "file_id", "piece"]
-    placed = lines.withColumn("piece", F.expr(f"line_no div {LINES_PER_FILE}"))
+    piece, pieces = [*subfolders, "file_id", "piece"], task_count(lines)
+    placed = lines.withColumn("piece", F.expr(f"pmod(line_no div {LINES_PER_BLOCK}, {pieces})"))
     headers = placed.select(*piece).distinct().withColumn(LINE, F.lit(header))
     (
         placed.where("line_no != 1")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 TINY_BYTES = 1 << 20
+UNKNOWN_BYTES = 2**63 - 1
 _ORDER_KEEPING_STEPS = {
     "LogicalRelation",
     "Range",
@@ -60,7 +61,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """Size of the largest table that ``rows`` reads. An unknown size counts as huge."""
+    """Size of the largest table that ``rows`` reads, or ``UNKNOWN_BYTES``."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return max(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
 
