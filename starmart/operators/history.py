@@ -16,7 +16,7 @@ from starmart.operators.merge import latest_rows
 from starmart.operators.ordering import ordered_groups
 from starmart.operators.skew import SALT, find_salt, lookup
 from starmart.specs import ChangeFeed
-from starmart.workspace import is_tiny
+from starmart.workspace import is_tiny, reusable
 
 VALID_FROM, VALID_TO, IS_CURRENT, DELETED = "valid_from", "valid_to", "is_current", "deleted"
 
@@ -26,13 +26,10 @@ def last_changes(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
     return latest_rows(changes, [feed.key], [feed.changed_at, feed.sequence])
 
 
-def current_members(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
-    """The members that exist after all changes, each with its last one."""
-    return (
-        last_changes(changes, feed)
-        .where(~F.expr(feed.is_delete))
-        .select(feed.key, *feed.attributes, feed.changed_at, feed.sequence)
-    )
+def current_members(last: DataFrame, feed: ChangeFeed) -> DataFrame:
+    """Of the ``last_changes``, those of the members that still exist."""
+    existing = last.where(~F.expr(feed.is_delete))
+    return existing.select(feed.key, *feed.attributes, feed.changed_at, feed.sequence)
 
 
 def feed_events(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
@@ -64,11 +61,11 @@ def build_versions(events: DataFrame, key: str, attributes: Sequence[str]) -> Da
     )
 
 
-def empty_history(events: DataFrame, surrogate_key: str) -> DataFrame:
+def empty_history(events: DataFrame, surrogate_key: str | None = None) -> DataFrame:
     """The history that comes before the first of such events: no rows, and all columns."""
     return events.limit(0).selectExpr(
         f"* EXCEPT ({VALID_FROM}, {DELETED})",
-        f"bigint(NULL) AS `{surrogate_key}`",
+        *([f"bigint(NULL) AS `{surrogate_key}`"] if surrogate_key else []),
         VALID_FROM,
         f"{VALID_FROM} AS {VALID_TO}",
         f"false AS {IS_CURRENT}",
@@ -103,14 +100,37 @@ def extend_history(
     Each open version goes in again as the event that opened it, with its key, so that the same
     rule decides whether it goes on or ends. New versions get the keys after ``last_key``.
     """
-    still_open = history.where(IS_CURRENT).drop(VALID_TO, IS_CURRENT)
-    reopened = still_open.withColumn(DELETED, F.lit(False))
+    reopened = _opening_events(history.where(IS_CURRENT))
     timeline = reopened.unionByName(events, allowMissingColumns=True)
     versions = build_versions(timeline, key, attributes)
     keyed = fill_keys(versions, surrogate_key, [key, VALID_FROM], after=last_key)
     return history.where(f"NOT {IS_CURRENT}").unionByName(keyed)
 
 
+def revise_history(
+    history: DataFrame, log: DataFrame, new: DataFrame, feed: ChangeFeed
+) -> DataFrame:
+    """Fit ``new`` changes into a history without keys, however late they are.
+
+    A change that made no difference when it came can start to matter once an older one arrives.
+    So a member's versions are built again from its earliest new change on, out of the ``log`` of
+    all changes, which includes the new ones.
+    """
+    since = reusable(new.groupBy(feed.key).agg(F.min(feed.changed_at).alias("_since")))
+    compared = lookup(history, since, [feed.key])
+    untouched = F.expr(f"_since IS NULL OR coalesce({VALID_TO} < _since, false)")
+    in_force = compared.where(~untouched).where(f"{VALID_FROM} < _since").drop("_since")
+    changes = lookup(log, since, [feed.key], "inner").where(f"`{feed.changed_at}` >= _since")
+
+    timeline = feed_events(changes, feed).unionByName(_opening_events(in_force))
+    rebuilt = build_versions(timeline, feed.key, feed.attributes)
+    return compared.where(untouched).drop("_since").unionByName(rebuilt)
+
+
+def _opening_events(versions: DataFrame) -> DataFrame:
+    return versions.drop(VALID_TO, IS_CURRENT).withColumn(DELETED, F.lit(False))
+
+
 def as_of_day(rows: DataFrame, changes: DataFrame, feed: ChangeFeed, day: str) -> DataFrame:
     """Add ``version``: the attributes in force for each row's member at the start of ``day``.
 

@@ -7,11 +7,10 @@ can skip what was copied before.
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from starmart.sources.store import PARTITION, Store
+from starmart.sources.store import Store
 from starmart.specs import RAW
 
 WATERMARKS, RUN_NO = "watermarks", "run_no"
-_RECENT = -1
 
 
 def copy_above_mark(store: Store, source: DataFrame, column: str, run_no: int) -> None:
@@ -42,8 +41,8 @@ def copy_with_lookback(
     """Copy the raw layer's ``lookback`` greatest values of ``column`` again, and all above them.
 
     That catches rows which arrive late. The lowest of those values, the ``floor``, is the mark
-    that the table ``watermarks`` logs for the next run. Rows at or above it have a partition of
-    their own, which each run replaces; rows that fall below it are never written again.
+    that the table ``watermarks`` logs for the next run. Each run replaces the rows at or above it;
+    those that fall below it are never written again.
     """
     previous = _last_run(store)
     if previous and previous[RUN_NO] >= run_no:
@@ -54,12 +53,7 @@ def copy_with_lookback(
     if len(greatest) == lookback:
         floor = greatest[-1][0]
 
-    settled = store.next_number
-    partition = F.when(F.col(column) < F.lit(floor), settled).otherwise(_RECENT)
-    placed = visible.withColumn(PARTITION, partition)
-    raw = store.write_partitions(RAW, placed, PARTITION, cluster=False)
-    if stored := store.current.tables.get(RAW):
-        raw = raw.over(stored.only(stored.folders.keys() - {_RECENT}))
+    raw = store.replace_tail(RAW, visible, settled=F.col(column) < F.lit(floor))
     entry = _log_entry(source, column, run_no, floor=floor)
     store.publish({RAW: raw, WATERMARKS: store.append(WATERMARKS, entry)})
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.history import (
+    IS_CURRENT,
     current_members,
     empty_history,
     extend_history,
@@ -50,17 +51,16 @@ def merge_history(
 ) -> DataFrame:
     """Merge each new load into a Type 2 history, and return that history.
 
-    What is recorded is never rewritten. A change that is not after its member's recorded
+    Closed versions are never rewritten. A change that is not after its member's recorded
     history goes to the table ``late_changes`` with the reason.
     """
     columns = empty_history(feed_events(changes, feed), surrogate_key).schema
 
     def extend(history: DataFrame, in_time: DataFrame) -> Table:
         events, last_key = feed_events(in_time, feed), highest_key(history, surrogate_key)
-        extended = extend_history(
-            history, events, feed.key, feed.attributes, surrogate_key, last_key
-        )
-        return store.write(HISTORY, extended)
+        tail = history.where(IS_CURRENT)
+        extended = extend_history(tail, events, feed.key, feed.attributes, surrogate_key, last_key)
+        return store.replace_tail(HISTORY, extended, settled=~F.col(IS_CURRENT))
 
     def set_aside(late: DataFrame) -> Table:
         reason = "concat('history is settled until ', settled_until) AS reason"

@@ -12,6 +12,7 @@ from starmart.operators.history import (
     build_versions,
     current_members,
     feed_events,
+    last_changes,
 )
 from starmart.operators.keys import fill_keys
 from starmart.plans.feeds import apply_changes, merge_history
@@ -75,9 +76,9 @@ def tier_revenue_then_and_now(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("dealer_id", "sale_year", F.col("version.tier").alias("tier_then"))
         .agg(row_count("sale_rows"), *sums(*MEASURES))
     )
-    present = current_members(changes, DEALER_FEED).selectExpr("dealer_id", "tier AS tier_now")
+    present = current_members(last_changes(changes, DEALER_FEED), DEALER_FEED)
     return (
         per_dealer.join(present, "dealer_id", "left")
-        .groupBy("sale_year", "tier_then", "tier_now")
+        .groupBy("sale_year", "tier_then", F.col("tier").alias("tier_now"))
         .agg(*sums("sale_rows"), F.count("dealer_id").alias("dealers"), *sums(*MEASURES))
     )

@@ -12,7 +12,7 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,7 @@ from starmart.workspace import in_parallel, is_small, unique_name, work_folder
 
 PARTITION = "part"
 LANES_PER_PARTITION = 4
+_TAIL = -1
 
 
 @dataclass(frozen=True)
@@ -153,6 +154,17 @@ class Store:
         added = self.write(name, rows)
         return Table(added.schema, {self.next_number: added.folder}, "snapshot").over(older)
 
+    def replace_tail(self, name: str, rows: DataFrame, settled: Column) -> Table:
+        """Write a version of a table in which only some rows, its *tail*, can still change.
+
+        ``rows`` take the place of the current tail. Those for which ``settled`` holds are
+        appended for good and never written again; the others are the new tail.
+        """
+        placed = rows.withColumn(PARTITION, F.when(settled, self.next_number).otherwise(_TAIL))
+        written = self.write_partitions(name, placed, PARTITION, cluster=False)
+        older = self.current.tables.get(name)
+        return written.over(older and older.only(older.folders.keys() - {_TAIL}))
+
     def publish(self, tables: Mapping[str, Table], **notes: Any) -> None:
         """Make written tables and notes current, all at once. Others stay as they are."""
         tables, notes = {**self.current.tables, **tables}, {**self.current.notes, **notes}

@@ -5,10 +5,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.history import build_versions, feed_events
+from starmart.operators.history import empty_history, feed_events, revise_history
 from starmart.operators.merge import latest_rows, union_all
 from starmart.operators.schema import derive_columns
-from starmart.operators.skew import join_on, lookup
+from starmart.operators.skew import join_on
 from starmart.plans.star import Star
 from starmart.sources.parquet import empty_table
 from starmart.sources.store import Store, Table
@@ -137,20 +137,14 @@ def follow_deliveries(
 
 
 def follow_history(stream: DataFrame, store: Store, name: str, feed: ChangeFeed) -> None:
-    """Keep a Type 2 history in which late changes are fitted into their place.
-
-    A change that made no difference when it came can start to matter once an older one arrives.
-    So all changes are logged, and the members in a batch get their versions built again.
-    """
+    """Keep a Type 2 history in which late changes are fitted into their place, and their log."""
     log_name = f"{name}_changes"
 
     def step(batch: DataFrame) -> dict[str, Table]:
         log = store.append(log_name, batch)
-        affected = store.scan(log.newest_part()).select(feed.key).distinct()
-        changes = lookup(store.scan(log), affected, [feed.key], "left_semi")
-        versions = build_versions(feed_events(changes, feed), feed.key, feed.attributes)
-        stored = store.read_or_empty(name, versions.schema)
-        others = lookup(stored, affected, [feed.key], "left_anti")
-        return {log_name: log, name: store.write(name, others.unionByName(versions))}
+        new = store.scan(log.newest_part())
+        stored = store.read_or_empty(name, empty_history(feed_events(new, feed)).schema)
+        revised = revise_history(stored, store.scan(log), new, feed)
+        return {log_name: log, name: store.write(name, revised.hint("rebalance"))}
 
     run_into(stream, store, step)
