@@ -60,7 +60,7 @@ def copy_with_lookback(
 
 def _last_run(store: Store) -> Row | None:
     log = store.current.tables.get(WATERMARKS)
-    return store.scan(log.newest_part()).first() if log else None
+    return store.scan(log.newest_part()).orderBy(F.desc(RUN_NO)).first() if log else None
 
 
 def _log_entry(source: DataFrame, column: str, run_no: int, **marks: object) -> DataFrame:

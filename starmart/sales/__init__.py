@@ -86,7 +86,7 @@ from starmart.sales.reports.trends import (
     sales_trend,
     same_branch_growth,
 )
-from starmart.sales.streams.live_tables import (
+from starmart.sales.streams.replays import (
     stream_conform_once,
     stream_csv_ingest,
     stream_daily_sales,

@@ -10,11 +10,19 @@ from starmart.operators.facts import StarTables
 from starmart.operators.skew import join_on
 from starmart.plans.star import Star
 from starmart.sales.data import raw_sales
-from starmart.sales.model import BRANCH, CALENDAR, DATE, IDS, MEASURES, MODEL, SALES_STAR
+from starmart.sales.model import (
+    BRANCH,
+    CALENDAR,
+    DATE,
+    IDS,
+    MEASURES,
+    MODEL,
+    NAMES,
+    SALES_STAR,
+    WIDE_COLUMNS,
+)
 from starmart.specs import Summary
 
-NAMES = ("branch_name", "dealer_name")
-WIDE_COLUMNS = (*IDS, *NAMES, "model_name", *MEASURES, "revperunit")
 DEALER_FAMILY_SUMMARY = Summary("sales_by_dealer_and_family", by=("dealer_id", "model_name"))
 
 

@@ -44,6 +44,10 @@ DATE_PARTS = ("sale_year", "sale_month", "sale_day")
 MODEL_FAMILY = {"model_name": "substring_index(model_id, '-', 1)"}
 UNIT_PRICE = {"revperunit": "try_divide(revenue, units_sold)"}
 
+# What a fact shows once it is joined back to its dimensions.
+NAMES = ("branch_name", "dealer_name")
+WIDE_COLUMNS = (*IDS, *NAMES, *MODEL_FAMILY, *MEASURES, *UNIT_PRICE)
+
 BRANCH = Dimension("branch", "branch_id", "dim_branch_key", ("branch_name",), recency=("date_id",))
 DEALER = Dimension("dealer", "dealer_id", "dim_dealer_key", ("dealer_name",), recency=("date_id",))
 MODEL = Dimension("model", "model_id", "dim_mod_key", derived=MODEL_FAMILY)

@@ -5,28 +5,28 @@ is resumed from its checkpoint, as it would be by a scheduler that starts it eve
 """
 
 from collections.abc import Iterator
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import row_count, sums
-from starmart.operators.quality import violation_counts
 from starmart.plans.star import Star
 from starmart.sales.data import raw_sales, read_table
 from starmart.sales.ingestion.csv_extracts import write_extracts
-from starmart.sales.loads.runs import WIDE_COLUMNS
 from starmart.sales.model import (
-    DATE_PARTS,
     DEALER_FEED,
-    IDS,
-    MEASURES,
     SALES_STAR,
     SOURCE_COLUMNS,
     SOURCE_SCHEMA,
-    sale_date,
-    sales_rules,
+    WIDE_COLUMNS,
+)
+from starmart.sales.streams.dashboards import (
+    DAILY_QUALITY,
+    DAILY_SALES,
+    INPUTS,
+    REGIONAL_WINDOWS,
+    keep_daily_quality,
+    keep_daily_sales,
+    keep_regional_windows,
 )
 from starmart.session import sibling_session
 from starmart.sources.store import Store
@@ -34,17 +34,9 @@ from starmart.specs import RAW
 from starmart.streaming.ingest import SOURCE_FILE, ingest_csv
 from starmart.streaming.replay import CSV_LINE_END, archived_file_id, land_in_waves
 from starmart.streaming.runner import watch_parquet
-from starmart.streaming.tables import (
-    SMALL_STATE,
-    follow_days,
-    follow_deliveries,
-    follow_history,
-    follow_loads,
-    follow_totals,
-)
+from starmart.streaming.tables import SMALL_STATE, follow_deliveries, follow_history, follow_loads
 
 WAVES = 3
-ADDED_UP = {"sale_rows": F.sum, "revenue": F.sum, "units_sold": F.sum}
 
 
 def _streams(rows: DataFrame, store: Store, order: Column) -> Iterator[DataFrame]:
@@ -92,65 +84,30 @@ def stream_daily_sales(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Keep the totals for each day of sale and make; a late row still corrects its own day."""
-
-    def summarise(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(sale_date().alias("sale_date"), "product_name").agg(
-            row_count("sale_rows"), *sums(*MEASURES), F.max("received_at").alias("last_received_at")
-        )
-
-    store, combine = Store(spark, location), {**ADDED_UP, "last_received_at": F.max}
-    sales = raw_sales(spark, data_dir).select(*DATE_PARTS, "product_name", *MEASURES, "received_at")
-    for stream in _as_received(sales, store):
-        follow_totals(stream, store, "daily_sales", summarise, combine)
-    return store.read("daily_sales")
+    store = Store(spark, location)
+    for stream in _as_received(raw_sales(spark, data_dir).select(*INPUTS[DAILY_SALES]), store):
+        keep_daily_sales(stream, store)
+    return store.read(DAILY_SALES)
 
 
 def stream_regional_windows(
-    spark: SparkSession, data_dir: str, location: str | None = None, days: int = 7
+    spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Keep each region's sales received in windows of ``days`` days, one from every midnight."""
-
-    def summarise(batch: DataFrame) -> DataFrame:
-        # Summing by day first leaves a branch one row a day for the join, and copies only the
-        # regions' daily totals into the overlapping windows.
-        return (
-            batch.groupBy("branch_id", F.to_date("received_at").cast("timestamp_ntz").alias("day"))
-            .agg(row_count("sale_rows"), *sums(*MEASURES))
-            .join(read_table(sales.sparkSession, data_dir, "branch_regions"), "branch_id", "left")
-            .groupBy("region_id", "day")
-            .agg(*sums(*ADDED_UP))
-            .withColumn("span", F.window("day", f"{days} days", "1 day"))
-            .select("span.*", "region_id", *ADDED_UP)
-            .withColumnsRenamed({"start": "window_start", "end": "window_end"})
-        )
-
-    store = Store(spark, location)
-    sales = raw_sales(spark, data_dir).select("branch_id", *MEASURES, "received_at")
-    for stream in _as_received(sales, store):
-        follow_totals(stream, store, "regional_windows", summarise, ADDED_UP)
-    return store.read("regional_windows")
+    """Keep each region's sales received in sliding windows of seven days, open ones included."""
+    store, regions = Store(spark, location), read_table(spark, data_dir, "branch_regions")
+    for stream in _as_received(raw_sales(spark, data_dir).select(*INPUTS[REGIONAL_WINDOWS]), store):
+        keep_regional_windows(stream, store, regions)
+    return store.read(REGIONAL_WINDOWS)
 
 
 def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, location: str | None = None, alert_percent: int = 5
+    spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Count the faulty sales received each day, with an alert above ``alert_percent`` of them."""
-    rules = sales_rules()
-    faults = {
-        "missing_ids": rules["missing_id"],
-        "bad_measures": rules["missing_measure"] | rules["bad_units"] | rules["bad_revenue"],
-        "bad_dates": rules["bad_date"],
-    }
-    is_bad = reduce(or_, faults.values())
-    figures = [
-        row_count("sale_rows"),
-        *violation_counts({**faults, "bad_rows": is_bad}),
-        (F.count_if(is_bad) * 100 > F.count("*") * alert_percent).alias("alert"),
-    ]
+    """Count the faulty sales received each day, with an alert above five percent of them."""
     store, sales = Store(spark, location), raw_sales(sibling_session(spark, SMALL_STATE), data_dir)
-    for stream in _as_received(sales.select(*IDS, *MEASURES, *DATE_PARTS, "received_at"), store):
-        follow_days(stream, store, "daily_quality", "received_at", figures)
-    return store.read("daily_quality").withColumnRenamed("day", "received_date")
+    for stream in _as_received(sales.select(*INPUTS[DAILY_QUALITY]), store):
+        keep_daily_quality(stream, store)
+    return store.read(DAILY_QUALITY).withColumnRenamed("day", "received_date")
 
 
 def stream_dealer_history(

@@ -19,8 +19,8 @@ class Layers:
     """The schemas ``<prefix>_conformed`` and ``<prefix>_curated`` over one store.
 
     The stored table ``curated.dim_branch`` is registered as ``<prefix>_curated.dim_branch``.
-    All tables are external: the catalog points at their files and never owns them. Without a
-    prefix, one is made up that no other run uses.
+    All tables are external: the catalog points at their files and never owns them. A prefix
+    must not be shared with another store; without one, a unique one is made up.
     """
 
     def __init__(self, store: Store, prefix: str | None = None):

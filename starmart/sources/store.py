@@ -22,7 +22,7 @@ from starmart.workspace import in_parallel, is_small, unique_name, work_folder
 
 PARTITION = "part"
 LANES_PER_PARTITION = 4
-_TAIL = -1
+_APPENDS, _TAIL = "snapshot", -1
 
 
 @dataclass(frozen=True)
@@ -152,7 +152,7 @@ class Store:
         if older and older.schema != _columns(rows):
             raise ValueError(f"cannot append ({_columns(rows)}) to {name} ({older.schema})")
         added = self.write(name, rows)
-        return Table(added.schema, {self.next_number: added.folder}, "snapshot").over(older)
+        return Table(added.schema, {self.next_number: added.folder}, _APPENDS).over(older)
 
     def replace_tail(self, name: str, rows: DataFrame, settled: Column) -> Table:
         """Write a version of a table in which only some rows, its *tail*, can still change.
@@ -178,6 +178,8 @@ class Store:
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many appends have built as one folder of well-sized files."""
+        if self.current.tables[name].partitioned_by not in (None, _APPENDS):
+            raise ValueError(f"later writes rely on the partitions of {name}")
         self.save({name: self.read(name).hint("rebalance")})
 
     def unused_folders(self, oldest_kept: int) -> list[str]:

@@ -192,3 +192,5 @@ def test_lookback_catches_late_rows_down_to_its_floor(spark):
         copy_with_lookback(store, source, "code", run_no, lookback=2)
         assert bag(store.read(RAW)) == bag([(1, 1), (2, 1), (3, 1), (2, 2), (4, 2)])
     assert store.current.tables[RAW].folders[1] == settled
+    with pytest.raises(ValueError, match="rely on the partitions"):
+        store.compact(RAW)
