@@ -17,6 +17,7 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     Two texts differ by a replacement exactly if deleting the same position makes them equal, and
     by an insertion exactly if a deletion from one gives the other. So every text is listed whole
     and with each position deleted, as a digest, and equal digests are results, not candidates.
+    The work for a text grows with the square of its length, which suits names and titles.
     """
     variants = texts.selectExpr("id", "text", "explode(sequence(0, length(text))) AS cut")
     shortened = "concat(left(text, cut - 1), substr(text, cut + 1))"

@@ -24,26 +24,27 @@ def write_parquet_files(rows: DataFrame, folder: str, *subfolders: str) -> None:
 def write_csv_files(lines: DataFrame, folder: str, *subfolders: str, header: str) -> None:
     """Lay archived lines (``file_id``, ``line_no``, ``line_text``) out as CSV files again.
 
-    Each lies under ``file_id=<id>``. The blocks of a long file are dealt into pieces that
-    separate tasks write, and ``header`` stands in for line 1 at the top of every piece.
+    The blocks of a long file are dealt into pieces that separate tasks write. Each piece lies
+    under ``piece=<file_id>_<number>``, and ``header`` stands in for line 1 at its top.
     """
-    piece, pieces = [*subfolders, "file_id", "piece"], task_count(lines)
-    placed = lines.withColumn("piece", F.expr(f"pmod(line_no div {LINES_PER_BLOCK}, {pieces})"))
-    headers = placed.select(*piece).distinct().withColumn(LINE, F.lit(header))
+    number = f"pmod(line_no div {LINES_PER_BLOCK}, {task_count(lines)})"
+    placed = lines.withColumn("piece", F.expr(f"concat(file_id, '_', {number})"))
+    path = [*subfolders, "piece"]
+    headers = placed.select(*path).distinct().withColumn(LINE, F.lit(header))
     (
         placed.where("line_no != 1")
         .unionByName(headers, allowMissingColumns=True)
-        .repartition(*piece)
-        .sortWithinPartitions(*piece, F.asc_nulls_first("line_no"))
-        .select(*piece, LINE)
-        .write.partitionBy(*piece)
+        .repartition(*path)
+        .sortWithinPartitions(*path, F.asc_nulls_first("line_no"))
+        .select(*path, LINE)
+        .write.partitionBy(*path)
         .text(folder, lineSep=CSV_LINE_END)
     )
 
 
 def archived_file_id(path: str) -> Column:
     """The ``file_id`` in the path of a file that ``write_csv_files`` wrote."""
-    return F.regexp_extract(path, r"/file_id=(-?\d+)/piece=[^/]+/[^/]+$", 1).cast("long")
+    return F.regexp_extract(path, r"/piece=(-?\d+)_\d+/[^/]+$", 1).cast("long")
 
 
 def land_once(

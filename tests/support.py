@@ -51,7 +51,8 @@ def raw(spark: SparkSession, *sales: tuple) -> DataFrame:
 
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     """Rows as a multiset, for comparisons that ignore their order."""
-    return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
+    listed = rows.collect() if isinstance(rows, DataFrame) else rows
+    return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in listed)
 
 
 def plan_of(rows: DataFrame) -> str:

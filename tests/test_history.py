@@ -1,50 +1,14 @@
 """Type 2 history and change feeds, against a change-by-change replay in Python."""
 
 import datetime as dt
-import random
 
 import pytest
 
-from starmart import ChangeFeed, Store
+from starmart import Store
 from starmart.operators.history import as_of_day, build_versions, feed_events
 from starmart.plans.feeds import LATE_CHANGES, apply_changes, merge_history
 from tests.support import bag, table
-
-FEED = ChangeFeed("id", "at", "seq", ("tier",), is_delete="kind = 'D'")
-COLUMNS = "id STRING, at TIMESTAMP_NTZ, seq INT, kind STRING, tier STRING, load_no INT"
-START = dt.datetime(2023, 9, 1)
-
-
-def random_changes(seed: int, loads: int = 3) -> list[tuple]:
-    """Changes that share instants, change nothing, come twice and come late."""
-    pick = random.Random(seed)
-    changes = [
-        (
-            pick.choice("aaab"),
-            START + dt.timedelta(hours=12 * pick.randrange(load * 4, load * 4 + 12)),
-            seq,
-            pick.choice("IUUUD"),
-            pick.choice([None, "gold", "gold", "plain"]),
-            load,
-        )
-        for seq, load in enumerate(pick.choices(range(1, loads + 1), k=50))
-    ]
-    return changes + pick.sample(changes, 5)
-
-
-def replay(changes: list[tuple], versions: list[list] | None = None) -> list[list]:
-    """Apply changes in order to versions of the form [id, tier, valid_from, valid_to]."""
-    versions = versions or []
-    last_of_instant = {change[:2]: change for change in sorted(changes, key=lambda c: c[:3])}
-    for member, at, _, kind, tier, _ in last_of_instant.values():
-        current = next((v for v in versions if v[0] == member and v[3] is None), None)
-        if current and kind != "D" and current[1] == tier:
-            continue
-        if current:
-            current[3] = at
-        if kind != "D":
-            versions.append([member, tier, at, None])
-    return versions
+from tests.tier_feed import COLUMNS, FEED, START, random_changes, replay
 
 
 @pytest.mark.parametrize("seed", range(3))

@@ -61,6 +61,12 @@ def test_lookup_spreads_identical_rows(lopsided, wide):
     assert largest_task_share(joined) < 0.2
 
 
+def test_repeated_tasks_send_every_row_to_the_same_place(lopsided, wide):
+    joined = lookup(lopsided, wide.range(100).selectExpr("id AS key", "-id AS label"), ["key"])
+    first, second = (bag(joined.select("id", F.spark_partition_id())) for _ in range(2))
+    assert first == second
+
+
 def test_window_over_a_hot_group_is_spread(lopsided):
     numbered = ordered_groups(lopsided, ["key"], ["id"]).with_position("position").rows
     assert numbered.where("id % 2 = 0 AND position != id / 2 + 1").isEmpty()

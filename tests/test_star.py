@@ -6,40 +6,17 @@ from urllib.parse import urlparse
 
 import pytest
 
-from starmart import Dimension, Fact, Star, StarSchema, Summary
+from starmart import Star, StarSchema, Summary
 from starmart.sales.loads.recovery import LoadStopped, StoppingStar
 from starmart.sales.model import BRANCH, DATE, DEALER, FACT, SALES_STAR
 from tests.support import bag, raw, sale, table
-
-# A second, smaller star: nothing in the loads is particular to vehicle sales.
-SHOP = Dimension("shop", "shop", "shop_key", ("town",), recency=("day",))
-DAY = Dimension("day", "day", "day_key")
-TILL_STAR = StarSchema(
-    "receipts", (SHOP, DAY), Fact("takings", ("amount",), "day_key", keys_per_partition=2)
-)
-
-
-def receipts(spark, *rows):
-    return table(spark, "shop STRING, town STRING, day INT, amount BIGINT, load_no INT", rows)
-
-
-def takings(tables):
-    return bag(tables.widen().select("shop", "town", "day", "amount"))
+from tests.till_star import SHOP, THREE_LOADS, TILL_STAR, receipts, takings
 
 
 def contents(star):
     return {name: bag(rows) for name, rows in star.current().tables.items()}
 
 
-THREE_LOADS = [
-    ("b", "Old", 1, 10, 1),
-    ("b", "Old", 2, 20, 1),
-    ("b", "Wrong", 2, 999, 2),
-    ("x", "Nowhere", 9, 999, 2),
-    ("a", "New", 3, 30, 3),
-]
-
-
 def test_first_load_worked_out_by_hand(spark):
     star = Star(spark, SALES_STAR)
     star.load(

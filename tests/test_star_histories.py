@@ -11,7 +11,7 @@ from starmart import Star, Summary
 from starmart.sales.loads.recovery import LoadStopped, StoppingStar
 from starmart.workspace import unique_name
 from tests.support import bag
-from tests.test_star import SHOP, TILL_STAR, receipts, takings
+from tests.till_star import SHOP, TILL_STAR, receipts, takings
 
 SCHEMA = replace(TILL_STAR, summaries=(Summary("by_shop", ("shop",)),))
 STEPS = ["load", "load", "together", "stop", "replay", "withdraw", "withdraw", "rebuild"]

@@ -20,8 +20,8 @@ from starmart.streaming.tables import (
     follow_totals,
 )
 from tests.support import bag, table
-from tests.test_history import COLUMNS, FEED, random_changes, replay
-from tests.test_star import THREE_LOADS, TILL_STAR, receipts, takings
+from tests.tier_feed import COLUMNS, FEED, random_changes, replay
+from tests.till_star import THREE_LOADS, TILL_STAR, receipts, takings
 
 NOON = dt.datetime(2023, 9, 2, 12)
 NEXT_DAY = dt.datetime(2023, 9, 3, 0, 30)
