@@ -53,7 +53,7 @@ class StarTables:
 
     def with_grain(self, facts: DataFrame) -> DataFrame:
         """Facts with all the columns that identify them."""
-        versioned = [dimension for dimension in self.schema.dimensions if dimension.keep_history]
+        versioned = self.schema.versioned
         return self.widen(*versioned, facts=facts) if versioned else facts
 
     def facts_behind(self, cells: DataFrame, columns: Mapping[str, Dimension]) -> DataFrame:

@@ -80,8 +80,9 @@ class Star:
         under the next number.
 
         Args:
-            together: Catch up in a single merge, with the same measures and current members. It
-                is logged as one load under the greatest number; states in between are not kept.
+            together: Catch up in a single merge, with the same facts and members. It is logged as
+                one load under the greatest number, and the states in between are not kept. A star
+                with a Type 2 dimension needs those, and ignores this.
             replay: Also run the last finished load again.
         """
         if LOAD_NO not in raw.columns:
@@ -98,7 +99,7 @@ class Star:
             self._conformed_name, conformed, LOAD_NO, cluster=False
         )
         pending = sorted(staged.folders)
-        if together and len(pending) > 1:
+        if together and len(pending) > 1 and not self.schema.versioned:
             self._run(pending[-1], staged)
         else:
             for load_no in pending:

@@ -36,9 +36,13 @@ _STORED_STAR = {
 }
 
 
+def _path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema, or a batch without one as its files describe it."""
-    path = f"{data_dir}/{name}.parquet"
+    path = _path(data_dir, name)
     return read_parquet(spark, SCHEMAS[name], path) if name in SCHEMAS else spark.read.parquet(path)
 
 
@@ -68,3 +72,8 @@ def stored_star(spark: SparkSession, data_dir: str) -> StarTables:
     """The star that earlier loads left behind. Nothing but its surrogate keys is unique."""
     tables = {table: read_table(spark, data_dir, name) for table, name in _STORED_STAR.items()}
     return StarTables(SALES_STAR, tables)
+
+
+def stored_star_paths(data_dir: str) -> dict[str, str]:
+    """Where each table of the stored star lies."""
+    return {table: _path(data_dir, name) for table, name in _STORED_STAR.items()}

@@ -91,6 +91,15 @@ class StarSchema:
         stable_keys = [d.surrogate_key for d in self.dimensions if not d.keep_history]
         if self.fact.partition_key not in stable_keys:
             raise ValueError(f"the fact must be partitioned by a Type 1 key: one of {stable_keys}")
+        fixed = {name for d in self.dimensions for name in (d.natural_key, *d.derived)}
+        for summary in self.summaries:
+            if not fixed.issuperset(summary.by):
+                raise ValueError(f"{summary.table} can only be grouped by {sorted(fixed)}")
+
+    @property
+    def versioned(self) -> list[Dimension]:
+        """The Type 2 dimensions."""
+        return [dimension for dimension in self.dimensions if dimension.keep_history]
 
     @property
     def tables(self) -> list[str]:

@@ -192,7 +192,7 @@ def test_type_2_facts_stay_with_their_version_until_restated(either):
     schema = replace(TILL_STAR.with_dimension(shop), summaries=(Summary("by_shop", ("shop",)),))
     rows = receipts(either, ("a", "Old", 1, 10, 1), ("a", "Old", 2, 20, 1), ("a", "New", 2, 25, 2))
     star = Star(either, schema)
-    star.load(rows)
+    star.load(rows, together=True)
     star.load(rows, replay=True)
 
     tables = star.current()
@@ -255,3 +255,8 @@ def test_a_new_member_does_not_inherit_orphaned_facts(spark):
 def test_a_fact_cannot_be_partitioned_by_a_key_that_changes():
     with pytest.raises(ValueError, match="Type 1"):
         StarSchema("sales", (BRANCH, DEALER, replace(DATE, keep_history=True)), FACT)
+
+
+def test_a_summary_cannot_be_grouped_by_an_attribute_that_changes():
+    with pytest.raises(ValueError, match="can only be grouped by"):
+        replace(TILL_STAR, summaries=(Summary("by_town", ("town",)),))
