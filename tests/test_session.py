@@ -1,0 +1,17 @@
+"""Sessions that the library derives from the caller's."""
+
+from starmart.session import sibling_session
+
+
+def test_a_sibling_inherits_settings_and_leaves_its_origin_alone(spark):
+    origin = spark.newSession()
+    origin.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    origin.conf.set("fs.example.option", "kept")
+    # This is where a builder puts a cluster setting when its session exists already.
+    origin._jsparkSession.sessionState().conf().setConfString("spark.executor.memory", "3g")
+
+    sibling = sibling_session(origin, {"spark.sql.shuffle.partitions": "2"})
+    assert sibling.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert sibling.conf.get("fs.example.option") == "kept"
+    assert sibling.conf.get("spark.sql.shuffle.partitions") == "2"
+    assert origin.conf.get("spark.sql.shuffle.partitions") == "8"
