@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from starmart.workspace import materialize
+
 SHARD_BYTES = 8 << 20
 
 
@@ -19,6 +21,14 @@ def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), *more)
 
 
+def one_text_per_id(docs: DataFrame) -> DataFrame:
+    """``texts_of`` the rows that have an id; of rows that share one, the greatest text counts."""
+    texts = texts_of(docs).where(F.col("doc_id").isNotNull())
+    if texts.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return texts
+    return materialize(texts.groupBy("doc_id").agg(F.max("text").alias("text")))
+
+
 def known_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One ``label`` of 0 or 1 for each labelled document; where rows disagree, 1 counts."""
     return (
@@ -50,7 +60,10 @@ class Shards:
         total = texts.agg(F.sum(F.octet_length("text").cast("long") + 16)).first()[0]
         return cls(math.ceil((total or 1) / shard_bytes))
 
+    def of(self, *keys: str) -> Column:
+        """The shard that a row's ``keys`` decide."""
+        return F.pmod(F.xxhash64(*keys), F.lit(self.count))
+
     def group(self, rows: DataFrame, *keys: str) -> GroupedData:
-        """``rows`` grouped by a new column ``shard``, which ``keys`` decide."""
-        shard = F.pmod(F.xxhash64(*keys), F.lit(self.count))
-        return rows.withColumn("shard", shard).groupBy("shard")
+        """``rows`` grouped by a new column ``shard``."""
+        return rows.withColumn("shard", self.of(*keys)).groupBy("shard")

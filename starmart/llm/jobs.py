@@ -10,10 +10,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.decontamination import find_contamination
+from starmart.llm.duplicates import duplicate_classes
+from starmart.llm.identifiers import CONTACT_AND_PAYMENT
+from starmart.llm.language_model import fit_language_model
 from starmart.llm.languages import fit_language_identifier
 from starmart.llm.neighbours import OneBitIndex
 from starmart.llm.packing import pack_documents
+from starmart.llm.passages import find_repeated_passages
 from starmart.llm.quality import rank_quality
+from starmart.llm.sanitising import find_personal_data
+from starmart.llm.toxicity import fit_toxicity
 
 QUALITY_CUTOFF = 0.3
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -41,6 +48,55 @@ def _verdicts(scores: DataFrame, cutoff: float, *more: str) -> DataFrame:
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted, *more)
 
 
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold 80% or more of a benchmark item's five-word shingles, by item."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, items)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability and bits per byte, beside a unigram baseline."""
+    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(fold=1)
+    scores = fit_language_model(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the smallest id among its copies and near copies."""
+    return duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, with the labelled examples nearest to it."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, training_labels(spark, data_dir, "toxic"))
+    return _verdicts(model.score(docs), 0.5, "evidence")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that repeat an earlier document, exactly or with edits."""
+    return find_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers and revealing terms: counts and places, but never the values."""
+    kinds = [identifier.kind for identifier in CONTACT_AND_PAYMENT]
+
+    def spans_of(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*wanted))
+
+    def listed(spans: Column) -> Column:
+        places = F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+        return F.array_join(places, ",")
+
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(spans_of(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality from 0 to 1; those from 0.3 upwards are predicted to be good."""
     docs = read_table(spark, data_dir, "documents")
