@@ -8,7 +8,8 @@
 4. Only the pages of text around promising chains are fetched, and aligned word by word.
 
 Every exact repeat of ``least_words`` shares a long seed with its original. It can go unreported
-only if each of its seeds, the long ones too, first occurs in a document with no such passage.
+only if each of its seeds, the long ones too, first occurs in a document with no such passage. A
+passage ends where it parts from its source, even if another copy happens to agree for a word more.
 """
 
 import itertools

@@ -42,7 +42,7 @@ class Voting:
         examples_per_label: At most so many labelled documents of each label become examples.
         least_lift: How many times likelier a term must be in toxic examples than in clean ones.
         least_evidence: The G statistic that a term must reach; 15 is a chance of 1 in 10,000.
-        least_terms: So many of the strongest terms are taken even without that evidence.
+        fallback_terms: If no term has that evidence, so many of the strongest are taken.
         most_terms: The bound on the dimensions of the vector space.
     """
 
@@ -50,7 +50,7 @@ class Voting:
     examples_per_label: int = 10_000
     least_lift: float = 8.0
     least_evidence: float = 15.0
-    least_terms: int = 16
+    fallback_terms: int = 16
     most_terms: int = 4_096
 
 
@@ -195,7 +195,7 @@ def _select_terms(examples: DataFrame, voting: Voting) -> np.ndarray:
     kinds of abuse, or of smaller languages.
     """
     terms, proven = _strongest_terms(examples, voting)
-    first = np.sort(terms[proven | (np.arange(len(terms)) < voting.least_terms)])
+    first = np.sort(terms[proven] if proven.any() else terms[: voting.fallback_terms])
     is_unexplained = F.size(term_counts(F.col("text"), first)["terms"]) == 0
     terms, proven = _strongest_terms(examples.where((F.col("label") == 0) | is_unexplained), voting)
     return np.union1d(first, terms[proven][: voting.most_terms - len(first)])
