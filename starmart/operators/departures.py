@@ -1,19 +1,22 @@
 """Weeks in which a series leaves its trend and season, and the members behind them."""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.ranking import top_rows
-from starmart.operators.seasons import covered_periods, market_curve
+from starmart.operators.seasons import LEAST_SHARE, market_curve, period_weights
 from starmart.operators.skew import join_on, lookup
 from starmart.workspace import materialize
 
 _FIRST_MONDAY = dt.date(1, 1, 1)
-# However steeply a series' share falls, it is expected to keep this part of its mean.
-LEAST_SHARE = 0.1
+# A stretch of thin weeks that is further than this from all other sales consists of stray dates.
+LONGEST_SILENCE = 26
+# A series is fitted up to its last sale, but over this many weeks at least.
+SHORTEST_FIT = 26
 
 
 def week_number(date: str) -> Column:
@@ -29,49 +32,80 @@ def week_start(week: str) -> Column:
 def weekly_departures(weekly: DataFrame, series: Sequence[str]) -> DataFrame:
     """Score each week of each series against the amount ``expected`` from its trend and season.
 
-    ``weekly`` is a stored table with a row for each series and ``week``: the ``amount``, its
-    ``ordinary`` part, and the sum of that part's ``squares``. Weeks without rows between a
-    series' first and last count as zero, and thinly reported ends of the whole range are left out.
+    ``weekly`` is a stored table with a row for each series and ``week``: the positive ``amount``,
+    its ``ordinary`` part, and the sum of that part's ``squares``. Every row is scored. So is every
+    week without one, as zero, from a series' first sale to the end of the data; only the silence
+    around stray dates is not filled. A series that stops selling is held to what it sold before.
+
+    ``thin_week`` marks weeks in which all series together sold little, be it a collapse or late
+    reporting; they count less in the fit. Before the first full week, and on stray dates, there is
+    no trend to depart from, and a series is expected to have its share of what was reported.
 
     The ``score`` is in standard deviations, on Anscombe's square-root scale that evens out the
     noise of counts. A series that is noisier than its order sizes explain is scored against its
     own noise.
     """
     market = weekly.groupBy("week").agg(F.sum("ordinary"), F.sum("squares")).collect()
-    totals = {week: ordinary for week, ordinary, _ in market}
-    covered = covered_periods(totals) or [0]
-    span = range(covered[0], covered[-1] + 1)
-    curve = market_curve(totals, _week_of_year, 365.25 / 7)(span)
-    order_size = max(sum(squares for _, _, squares in market) / max(sum(totals.values()), 1), 1)
+    totals = {week: ordinary for week, ordinary, _ in market} or {0: 1}
+    order_size = max(sum(squares for _, _, squares in market) / sum(totals.values()), 1)
+    calendar, weights = _calendar(totals), period_weights(totals)
+    followed = calendar[calendar >= min(week for week, weight in weights.items() if weight == 1)]
+    curve = market_curve(totals, _week_of_year, 365.25 / 7)(followed.tolist())
 
     whole = Window.partitionBy(*series)
-    in_span = weekly.where(F.col("week").between(span[0], span[-1]))
-    weeks = _fill_gaps(in_span, series).withColumn("_market", F.lit(curve)[F.col("week") - span[0]])
+    last_sale = F.max(F.when(F.col("amount") > 0, F.col("week"))).over(whole)
+    weeks = _fill_gaps(weekly, series, calendar).withColumns(
+        {
+            "_market": _by_week(totals | dict(zip(followed.tolist(), curve))),
+            "_trust": _by_week(dict.fromkeys(calendar.tolist(), 0) | weights),
+            "_until": F.greatest(last_sale, F.min("week").over(whole) + SHORTEST_FIT),
+        }
+    )
 
     def total(sql: str) -> Column:
-        return F.sum(F.expr(sql)).over(whole)
+        return F.sum(F.expr(f"if(week <= _until, _trust * {sql}, 0)")).over(whole)
 
     def departure(name: str) -> str:
         offset = f"{order_size * 3 / 8}D"
         return f"2 * (sqrt({name} + {offset}) - sqrt(expected + {offset})) / sqrt({order_size}D)"
 
-    share = F.try_divide(total("ordinary"), total("_market"))
-    drift = F.zeroifnull(F.try_divide(total("ordinary * _time"), total("_market * _time * _time")))
-    noise = F.sqrt(F.avg(F.expr(f"pow({departure('ordinary')}, 2)")).over(whole))
+    share = total("ordinary") / total("_market")
+    drift = total("ordinary * _time") / total("_market * (_time * _time + 1)")
+    noise = F.sqrt(total(f"pow({departure('ordinary')}, 2)") / total("1"))
+    middle = total("_market * week") / total("_market")
     return (
-        weeks.withColumn("_time", F.col("week") - total("_market * week") / total("_market"))
+        weeks.withColumn("_time", F.least("week", "_until") - middle)
         .withColumn("_share", F.greatest(share + drift * F.col("_time"), share * LEAST_SHARE))
         .withColumn("expected", F.expr("_share * _market"))
         .withColumn("score", F.expr(departure("amount")) / F.greatest(noise, F.lit(1.0)))
-        .select(*series, "week", "amount", "expected", "score")
+        .selectExpr(*series, "week", "amount", "expected", "score", "_trust < 1 AS thin_week")
     )
 
 
-def _fill_gaps(weekly: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Add a row of zeros for each week that a series skips."""
-    next_week = F.lead("week").over(Window.partitionBy(*series).orderBy("week"))
+def _calendar(totals: Mapping[int, float]) -> np.ndarray:
+    """All weeks, with or without sales, of the stretches that hold a week that is not thin."""
+    weights = period_weights(totals)
+    weeks = np.array(list(weights))
+    stretches = np.split(weeks, np.flatnonzero(np.diff(weeks) > LONGEST_SILENCE) + 1)
+    real = [stretch for stretch in stretches if any(weights[week] == 1 for week in stretch)]
+    return np.concatenate([np.arange(stretch[0], stretch[-1] + 1) for stretch in real])
+
+
+def _by_week(values: Mapping[int, float]) -> Column:
+    """The value for a row's ``week``, which must be among ``values``."""
+    weeks, numbers = np.array(list(values), np.int32), np.array(list(values.values()), float)
+    return F.map_from_arrays(F.lit(weeks), F.lit(numbers))[F.col("week")]
+
+
+def _fill_gaps(weekly: DataFrame, series: Sequence[str], calendar: np.ndarray) -> DataFrame:
+    """Add a row of zeros for each week of the calendar that a series skips after its first."""
+    weeks = F.lit(calendar.astype(np.int32))
+    place = F.nullifzero(F.array_position(weeks, F.col("week")).cast("int"))
+    in_order = Window.partitionBy(*series).orderBy("_place")
+    skipped = F.lead("_place", default=len(calendar) + 1).over(in_order) - F.col("_place")
     return (
-        weekly.withColumn("_weeks", F.sequence("week", F.coalesce(next_week - 1, "week")))
+        weekly.withColumn("_place", place)
+        .withColumn("_weeks", F.coalesce(F.slice(weeks, "_place", skipped), F.array("week")))
         .selectExpr(*series, "amount", "ordinary", "posexplode(_weeks) AS (_gap, week)")
         .withColumns({name: F.expr(f"if(_gap = 0, {name}, 0)") for name in ("amount", "ordinary")})
     )

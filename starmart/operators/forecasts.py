@@ -2,47 +2,60 @@
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_number
-from starmart.operators.seasons import covered_periods, market_curve
+from starmart.operators.seasons import LEAST_SHARE, market_curve, period_weights
 
-HISTORY_MONTHS = 48
-# A month counts as at most this many of its series' median months, in case it was loaded amiss.
-LARGEST_MONTH = 5
-SHARE_HALF_LIFE_MONTHS = 6
-# The part of a share's fitted drift that a forecast carries on.
-DRIFT_DAMPING = 0.5
 
+@dataclass(frozen=True)
+class Smoothing:
+    """How a series' past becomes its forecast.
 
-def forecast_months(monthly: DataFrame, key: str, start: dt.date, months: int) -> DataFrame:
+    Attributes:
+        largest_month: A month counts as at most so many of its series' median months, in case it
+            was loaded amiss.
+        half_life: The months after which a month counts half as much.
+        drift_damping: The part of a share's fitted drift that is carried on, for two half-lives.
+    """
+
+    largest_month: float = 5
+    half_life: float = 6
+    drift_damping: float = 0.5
+
+
+def forecast_months(
+    monthly: DataFrame, key: str, start: dt.date, months: int, smoothing: Smoothing = Smoothing()
+) -> DataFrame:
     """A ``forecast`` of each key's amount for every ``month_start`` from ``start`` on.
 
     ``monthly`` is a stored table with a row for each key and ``month_start``: the ``amount``, and
     its ``ordinary`` part without what exceptionally large rows add. The forecast is learned from
-    the months before ``start`` alone, and is never negative.
+    all months before ``start`` and no others, and is never negative.
     """
     first = start.year * 12 + start.month - 1
-    largest = LARGEST_MONTH * F.median(F.abs("ordinary")).over(Window.partitionBy(key))
+    largest = smoothing.largest_month * F.median(F.abs("ordinary")).over(Window.partitionBy(key))
     monthly = (
         monthly.withColumn("month", month_number("month_start"))
         .where(F.col("month") < first)
         .withColumn("ordinary", F.least("ordinary", largest))
     )
-    past = list(range(first - HISTORY_MONTHS, first))
-    recent = monthly.where(F.col("month") >= past[0])
-    market = recent.groupBy("month").agg(F.sum("ordinary"), F.sum("amount")).collect()
+    market = monthly.groupBy("month").agg(F.sum("ordinary"), F.sum("amount")).collect()
     totals = {month: ordinary for month, ordinary, _ in market}
+    past = range(min(totals, default=first - 1), first)
     # What was cut off the large rows comes back as a surcharge that all series share.
     surcharge = np.median([full / ordinary for _, ordinary, full in market if ordinary > 0] or [1])
 
     def forecast(ahead: int) -> Column:
-        weights = _forecast_weights(totals, past, first + ahead) * surcharge
-        weight = F.get(F.lit(weights), F.col("month") - past[0])
-        return F.greatest(F.sum(F.col("ordinary") * weight), F.lit(0.0))
+        steady, drifting = (
+            F.sum(F.col("ordinary") * F.get(F.lit(weights * surcharge), F.col("month") - past[0]))
+            for weights in _forecast_weights(totals, past, first + ahead, smoothing)
+        )
+        return F.greatest(drifting, LEAST_SHARE * steady, F.lit(0.0))
 
     return (
         monthly.groupBy(key)
@@ -52,21 +65,25 @@ def forecast_months(monthly: DataFrame, key: str, start: dt.date, months: int) -
     )
 
 
-def _forecast_weights(totals: Mapping[int, float], past: Sequence[int], target: int) -> np.ndarray:
-    """What each past month of a series contributes to its forecast for the month ``target``.
+def _forecast_weights(
+    totals: Mapping[int, float], past: Sequence[int], target: int, smoothing: Smoothing
+) -> np.ndarray:
+    """What each past month of a series contributes to ``target``: without drift, and with it.
 
     The share of the market is a weighted least-squares line in which recent months count most.
     Such a fit is linear in the amounts, so one set of weights serves every series, and a month
     without rows counts as zero by itself.
     """
-    covered = np.isin(past, covered_periods(totals))
-    if not covered.any():
-        return np.zeros(len(past))
+    weights = period_weights(totals)
+    if not weights:
+        return np.zeros((2, len(past)))
     curve = market_curve(totals, lambda month: month % 12, 12)
     times, market = np.array(past, dtype=float), curve(past)
-    trust = covered * market * 0.5 ** ((times[-1] - times) / SHARE_HALF_LIFE_MONTHS)
+    freshness = 0.5 ** (np.maximum(max(weights) - times, 0) / smoothing.half_life)
+    trust = np.array([weights.get(month, 0) for month in past]) * market * freshness
     trust /= trust.sum()
     centre = trust @ times
     spread = trust @ (times - centre) ** 2 + 1
-    drift = DRIFT_DAMPING * (times - centre) * (target - centre) / spread
-    return trust * (1 + drift) * curve([target])[0] / market
+    carried = smoothing.drift_damping * min(target - centre, 2 * smoothing.half_life)
+    steady = trust * curve([target])[0] / market
+    return np.stack([steady, steady * (1 + carried * (times - centre) / spread)])

@@ -15,19 +15,20 @@ from starmart.workspace import materialize
 
 # Differences below this are the noise of floating-point sums.
 CONSTANT_BELOW = 1e-9
-MOST_STARTS = 6
-
-TASTE_SLOTS = 128
 # How much the market's sales of an item count beside those of the peer group.
 MARKET_WEIGHT = 0.02
 
 
 def segment(
-    rows: DataFrame, features: Sequence[str], count: int, good_enough: float = 0.5
+    rows: DataFrame,
+    features: Sequence[str],
+    count: int,
+    good_enough: float = 0.5,
+    most_starts: int = 6,
 ) -> DataFrame:
     """Add a ``segment`` from 0 to ``count - 1``, by k-means on the standardized features.
 
-    K-means can settle on a poor split. It starts again from another seed, a few times at most,
+    K-means can settle on a poor split. It starts again from another seed, up to ``most_starts``,
     until all segments are used and leave at most the part ``good_enough`` of the variance.
     """
     rows = materialize(rows)
@@ -46,7 +47,7 @@ def segment(
     if distinct <= count:
         centres = sorted(row.point for row in points.collect())
     else:
-        model = _best_start(points, count, target_cost=good_enough * total * len(scaled))
+        model = _best_start(points, count, good_enough * total * len(scaled), most_starts)
         centres = sorted(centre.tolist() for centre in model.clusterCenters())
     return rows.withColumn("segment", _nearest(scaled, centres))
 
@@ -56,10 +57,10 @@ def _kmeans(count: int, **settings: object) -> KMeans:
     return KMeans(k=count, weightCol="weight", solver="row", **settings)
 
 
-def _best_start(points: DataFrame, count: int, target_cost: float) -> KMeansModel:
+def _best_start(points: DataFrame, count: int, target_cost: float, seeds: int) -> KMeansModel:
     vectors = points.withColumn("features", array_to_vector("point"))
     starts = []
-    for seed in range(MOST_STARTS):
+    for seed in range(seeds):
         model = _kmeans(count, seed=seed, tol=0.02).fit(vectors)
         unused = count - sum(size > 0 for size in model.summary.clusterSizes)
         starts.append((unused, model.summary.trainingCost, seed, model))
@@ -79,14 +80,14 @@ def _nearest(coordinates: Sequence[Column], centres: Sequence[Sequence[float]])
     return F.least(*distances)["number"]
 
 
-def taste_groups(usage: DataFrame, groups: int) -> DataFrame:
+def taste_groups(usage: DataFrame, groups: int, slots: int, steps: int) -> DataFrame:
     """Put each ``user`` in one of ``groups`` ``peers`` by how its ``uses`` divide over ``kind``s.
 
-    Kinds are hashed into a fixed number of slots, and users are compared by the square roots of
-    their shares, so that neither their size nor one dominant kind decides.
+    Kinds are hashed into ``slots``, and users are compared by the square roots of their shares, so
+    that neither their size nor one dominant kind decides. K-means takes ``steps`` steps at most.
     """
-    slot = F.pmod(F.hash("kind"), F.lit(TASTE_SLOTS)).alias("slot")
-    shares = f"transform(sequence(0, {TASTE_SLOTS - 1}), s -> sqrt(coalesce(slots[s], 0) / uses))"
+    slot = F.pmod(F.hash("kind"), F.lit(slots)).alias("slot")
+    shares = f"transform(sequence(0, {slots - 1}), s -> sqrt(coalesce(slots[s], 0) / uses))"
     tastes = materialize(
         usage.groupBy("user", slot)
         .agg(F.sum("uses").alias("uses"))
@@ -98,12 +99,14 @@ def taste_groups(usage: DataFrame, groups: int) -> DataFrame:
     ).select("user", "uses", array_to_vector(F.expr(shares)).alias("features"))
     if tastes.isEmpty():
         return tastes.select("user", F.lit(0).alias("peers"))
-    kmeans = _kmeans(groups, predictionCol="peers", seed=0, maxIter=8)
+    kmeans = _kmeans(groups, predictionCol="peers", seed=0, maxIter=steps)
     model = kmeans.fit(tastes.withColumn("weight", F.log1p("uses")))
     return model.transform(tastes).select("user", "peers")
 
 
-def suggest_items(usage: DataFrame, count: int, groups: int = 12) -> DataFrame:
+def suggest_items(
+    usage: DataFrame, count: int, groups: int = 12, slots: int = 128, steps: int = 8
+) -> DataFrame:
     """For each ``user``, the ``count`` items it lacks that its peers use most, with their ``rank``.
 
     ``usage`` has one row for each ``user`` and ``item``, with the item's ``kind``, the number of
@@ -114,7 +117,7 @@ def suggest_items(usage: DataFrame, count: int, groups: int = 12) -> DataFrame:
     """
     usage = materialize(usage)
     held = usage.groupBy("user").agg(row_count("held"))
-    users = materialize(taste_groups(usage, groups).join(held, "user"))
+    users = materialize(taste_groups(usage, groups, slots, steps).join(held, "user"))
 
     among_peers = lookup(usage, users, ["user"]).select("peers", "item", "strength")
     in_market = (

@@ -9,45 +9,52 @@ from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 
-# A period with less than this part of the typical period's amount was not fully reported.
-LEAST_COVERAGE = 0.25
+# A period with less than this part of the typical amount is thin: perhaps not fully reported.
+THIN_BELOW = 0.25
+# However steeply a series' share falls, it is expected to keep this part of its mean.
+LEAST_SHARE = 0.1
 # Ridge penalty on the market's trend and season; it only matters where history is short.
 MARKET_PENALTY = 0.05
 # The market is fitted several times, with less weight on periods that are further off than this.
 ROBUST_FITS, USUAL_DEVIATION = 10, 0.25
 
 
-def covered_periods(totals: Mapping[int, float]) -> list[int]:
-    """The periods, ascending, whose amount is not far below that of a typical one.
+def period_weights(totals: Mapping[int, float]) -> dict[int, float]:
+    """What each period with a positive amount counts in a fit: 1, or much less if it is thin.
 
     The typical period is the one that holds the median unit, so stray dates do not sway it.
     """
-    amounts = np.sort([amount for amount in totals.values() if amount > 0])
-    if not amounts.size:
-        return []
-    typical = amounts[np.searchsorted(amounts.cumsum(), amounts.sum() / 2)]
-    return sorted(p for p, amount in totals.items() if amount >= LEAST_COVERAGE * typical)
+    positive = {period: amount for period, amount in sorted(totals.items()) if amount > 0}
+    if not positive:
+        return {}
+    amounts = np.sort(list(positive.values()))
+    full = THIN_BELOW * amounts[np.searchsorted(amounts.cumsum(), amounts.sum() / 2)]
+    return {period: float(min(amount / full, 1) ** 4) for period, amount in positive.items()}
 
 
 def market_curve(
     totals: Mapping[int, float], season_of: Callable[[int], int], periods_per_year: float
 ) -> Callable[[Sequence[int]], np.ndarray]:
-    """Fit steady growth times a factor for each season, and return it as a function of periods."""
-    covered = covered_periods(totals)
-    if not covered:
+    """Fit steady growth times a factor for each season, and return it as a function of periods.
+
+    Growth is carried one year beyond the periods that are not thin, and then levels off.
+    """
+    weights = period_weights(totals)
+    if not weights:
         return lambda periods: np.zeros(len(periods))
-    seasons = np.array(sorted({season_of(period) for period in covered}))
-    middle = np.mean(covered)
+    seasons = np.array(sorted({season_of(period) for period in weights}))
+    full = [period for period, weight in weights.items() if weight == 1]
 
     def design(periods: Sequence[int]) -> np.ndarray:
-        years = (np.array(periods) - middle) / periods_per_year
+        reached = np.clip(periods, full[0] - periods_per_year, full[-1] + periods_per_year)
+        years = (reached - np.mean(full)) / periods_per_year
         in_season = np.array([season_of(period) for period in periods])[:, None] == seasons
         return np.column_stack([np.ones(len(periods)), years, in_season])
 
-    terms, logs = design(covered), np.log([totals[period] for period in covered])
+    terms, logs = design(list(weights)), np.log([totals[period] for period in weights])
     penalty = np.diag([0] + [MARKET_PENALTY] * (terms.shape[1] - 1))
-    weighted = terms.T
+    weighted = trusted = terms.T * list(weights.values())
     for _ in range(ROBUST_FITS):
         effects = np.linalg.solve(weighted @ terms + penalty, weighted @ logs)
-        weighted = terms.T / (1 + ((logs - terms @ effects) / USUAL_DEVIATION) ** 2)
+        weighted = trusted / (1 + ((logs - terms @ effects) / USUAL_DEVIATION) ** 2)
     return lambda periods: np.exp(design(periods) @ effects)

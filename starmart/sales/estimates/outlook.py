@@ -13,29 +13,35 @@ from starmart.operators.departures import (
     week_start,
     weekly_departures,
 )
-from starmart.operators.forecasts import forecast_months
+from starmart.operators.forecasts import Smoothing, forecast_months
 from starmart.sales.data import dated_sales, with_region
-from starmart.workspace import in_parallel, materialize, reusable
+from starmart.workspace import in_parallel, materialize
 
 # Larger orders are fleet deals, which say little about the level and season of sales.
 LARGEST_ORDINARY_ORDER = 10
 MEMBERS = ("branch_id", "model_id")
 
 
-def _with_amounts(sales: DataFrame) -> DataFrame:
+def _with_amounts(sales: DataFrame, largest_order: int) -> DataFrame:
     units = F.col("units_sold")
-    return sales.withColumns({"amount": units, "ordinary": clip(units, LARGEST_ORDINARY_ORDER)})
+    return sales.withColumns({"amount": units, "ordinary": clip(units, largest_order)})
 
 
 def monthly_units_forecast(
-    spark: SparkSession, data_dir: str, start: dt.date = dt.date(2024, 10, 1), months: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.date = dt.date(2024, 10, 1),
+    months: int = 3,
+    largest_order: int = LARGEST_ORDINARY_ORDER,
+    smoothing: Smoothing = Smoothing(),
 ) -> DataFrame:
     """Forecast each make's units for the ``months`` from ``start``, from earlier sales alone.
 
-    Beside it stand what was really sold and a baseline, the mean of the last twelve months.
+    Beside it stand what was really sold and a baseline, the mean of the last twelve months. Units beyond
+    ``largest_order`` in one sale are spread over all makes.
     """
     monthly = materialize(
-        _with_amounts(dated_sales(spark, data_dir).where("product_name IS NOT NULL"))
+        _with_amounts(dated_sales(spark, data_dir).where("product_name IS NOT NULL"), largest_order)
         .groupBy("product_name", F.trunc("sale_date", "month").alias("month_start"))
         .agg(*sums_or_zero("amount", "ordinary"))
     )
@@ -46,7 +52,7 @@ def monthly_units_forecast(
         .agg(F.sum("amount").alias("last_year"))
     )
     return (
-        forecast_months(monthly, "product_name", start, months)
+        forecast_months(monthly, "product_name", start, months, smoothing)
         .join(monthly, ["product_name", "month_start"], "left")
         .join(last_year, "product_name", "left")
         .selectExpr(
@@ -60,31 +66,40 @@ def monthly_units_forecast(
 
 
 def unusual_sales_periods(
-    spark: SparkSession, data_dir: str, threshold: float = 4.0, named: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = 4.0,
+    named: int = 3,
+    largest_order: int = LARGEST_ORDINARY_ORDER,
 ) -> DataFrame:
     """Weeks in which a region's or a dealer's units departed from its trend and season.
 
     A week is listed if its ``score`` is at least ``threshold`` standard deviations either way.
     ``branch_ids`` and ``model_ids`` hold up to ``named`` members that explain most of the
     departure, the strongest first. Returns are left out, since they date from earlier weeks.
+    A sale is scored in full, but teaches the trend with ``largest_order`` units at most.
+    ``thin_week`` tells that sales were low everywhere, as they are while a week is being reported.
     """
-    sold = _with_amounts(dated_sales(spark, data_dir).where("units_sold > 0")).select(
-        week_number("sale_date").alias("week"), *MEMBERS, "dealer_id", "amount", "ordinary"
-    )
+    sold = _with_amounts(dated_sales(spark, data_dir).where("units_sold > 0"), largest_order)
+    sold = sold.withColumns({"week": week_number("sale_date"), "squares": F.pow("ordinary", 2)})
     series = ["scope", "subject_id"]
     subjects = "stack(2, 'region', string(region_id), 'dealer', dealer_id) AS (scope, subject_id)"
-    rows = reusable(with_region(sold, data_dir)).selectExpr("*", subjects).dropna(subset=series)
-    weekly = materialize(
-        rows.groupBy(*series, "week").agg(
-            *sums("amount", "ordinary"), F.expr("sum(ordinary * ordinary) AS squares")
+    rows = with_region(sold, data_dir).selectExpr("*", subjects).dropna(subset=series)
+    cells = [[*series, "week", *members] for members in ([], *([name] for name in MEMBERS))]
+    of_member = (F.when(F.grouping(name) == 0, name) for name in MEMBERS)
+    totals = materialize(
+        rows.groupingSets(cells, *series, "week", *MEMBERS).agg(
+            F.coalesce(*of_member).alias("by_member"), *sums("amount", "ordinary", "squares")
         )
     )
+    weekly = totals.where("by_member IS NULL")
     flagged = materialize(weekly_departures(weekly, series).where(F.abs("score") >= threshold))
 
-    explanations = {
-        member: partial(main_contributors, rows, flagged, series, member, named)
-        for member in MEMBERS
-    }
+    def explain(member: str) -> DataFrame:
+        by_member = totals.where(F.col("by_member") == member)
+        return main_contributors(by_member, flagged, series, member, named)
+
+    explanations = {member: partial(explain, member) for member in MEMBERS}
     explained = flagged
     for contributors in in_parallel(spark, explanations).values():
         explained = explained.join(contributors, [*series, "week"], "left")
@@ -95,6 +110,7 @@ def unusual_sales_periods(
         "amount AS units_sold",
         "expected AS expected_units",
         "score",
+        "thin_week",
         "coalesce(branch_id, array()) AS branch_ids",
         "coalesce(model_id, array()) AS model_ids",
     )

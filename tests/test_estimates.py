@@ -9,7 +9,9 @@ import pandas as pd
 import pytest
 
 from starmart import sales
-from tests.support import bag, tables_in
+from starmart.operators.departures import weekly_departures
+from starmart.operators.forecasts import forecast_months
+from tests.support import bag, table, tables_in
 
 DATED = """(SELECT * FROM (SELECT *, try(make_date(sale_year, sale_month, sale_day)) AS sale_date
                            FROM raw_sales WHERE sale_year BETWEEN 1900 AND 2099)
@@ -226,3 +228,44 @@ def test_a_planted_rush_and_a_planted_outage_are_flagged_and_explained(spark, da
     assert main_branch in flagged[outage].branch_ids
     assert len(flagged) <= 15
     assert {row.scope for row in rows} == {"region", "dealer"}
+
+
+def test_a_collapse_in_the_last_weeks_and_a_dealer_that_stops_are_flagged(spark):
+    first = 105_400
+    weeks = range(first, first + 150)
+    sold = [(dealer, week, 10 if week in weeks[-4:] else 100) for dealer in "abcdef" for week in weeks]
+    sold += [("stops", week, 100) for week in weeks[:110]]
+    sold += [("a", first - 3000, 1), ("stray", first + 3000, 1), ("rare", first + 5, 3)]
+    weekly = table(spark, "dealer STRING, week INT, amount BIGINT", sold)
+    weekly = weekly.selectExpr("*", "amount AS ordinary", "amount AS squares")
+
+    rows = weekly_departures(weekly, ["dealer"]).collect()
+    assert len(rows) == 7 * 150 + 145 + 2
+    assert {(row.dealer, row.week) for row in rows if abs(row.score) >= 4} == {
+        *((dealer, week) for dealer in "abcdef" for week in weeks[-4:]),
+        *(("stops", week) for week in weeks[110:]),
+    }
+    assert {row.week for row in rows if row.thin_week} == {first - 3000, *weeks[-4:], first + 3000}
+
+
+@pytest.mark.parametrize("others_until", [2019, 2025])
+def test_old_history_is_learned_from(spark, others_until):
+    sold = [
+        (make, dt.date(year, month, 1), units, units)
+        for make, units, until in (("old", 50, 2019), ("other", 200, others_until))
+        for year in range(2016, until)
+        for month in range(1, 13)
+    ]
+    monthly = table(spark, "make STRING, month_start DATE, amount BIGINT, ordinary BIGINT", sold)
+    forecasts = forecast_months(monthly, "make", dt.date(2024, 10, 1), 1)
+    forecast = forecasts.where("make = 'old'").first().forecast
+    assert forecast == pytest.approx(50) if others_until == 2019 else 0 < forecast < 1
+
+
+def test_suggestions_ignore_later_sales(spark, data_root, tmp_path):
+    original = str(data_root / "sf0.001")
+    earlier = f"SELECT * EXCLUDE (sale_date) FROM {DATED} WHERE sale_date < '2024-07-01'"
+    later = f"SELECT * REPLACE (2025 AS sale_year, 'New-M1' AS model_id) FROM ({earlier})"
+    altered = copy_with_sales(original, tmp_path, f"{earlier} UNION ALL {later}")
+    suggestions = [bag(sales.branch_model_suggestions(spark, x)) for x in (original, altered)]
+    assert suggestions[0] == suggestions[1]
