@@ -1,5 +1,6 @@
 """Incremental star schemas and sales analytics on PySpark."""
 
+from starmart.plans.gate import Gate
 from starmart.plans.star import Star
 from starmart.session import build_session
 from starmart.sources.store import Store
@@ -9,6 +10,7 @@ __all__ = [
     "ChangeFeed",
     "Dimension",
     "Fact",
+    "Gate",
     "Star",
     "StarSchema",
     "Store",

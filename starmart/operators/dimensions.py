@@ -16,8 +16,8 @@ from starmart.operators.history import (
 from starmart.operators.keys import fill_keys, highest_key
 from starmart.operators.merge import latest_rows
 from starmart.operators.schema import derive_columns
-from starmart.operators.skew import lookup
 from starmart.specs import LOAD_NO, Batch, Dimension
+from starmart.workspace import materialize
 
 CHANGE_TYPE = "change_type"
 INSERT, UPDATE, UNCHANGED = "insert", "update", "unchanged"
@@ -112,16 +112,21 @@ def _overwrite_members(
     if stored is None:
         return fill_keys(members, surrogate, [key], after=last_key)
 
-    matched = members.join(key_map(stored, dimension), key, "left")
-    keyed = fill_keys(matched, surrogate, [key], after=last_key)
     if dimension.attributes:
-        latest = keyed.select(key, F.struct(*dimension.attributes).alias("_latest"))
+        members = materialize(members)
+    new = members.join(stored.select(key), key, "left_anti")
+    keyed = fill_keys(new, surrogate, [key], after=last_key)
+    if dimension.attributes:
+        latest = members.select(key, F.struct(*dimension.attributes).alias("_latest"))
+        combine = dimension.combine or (lambda _, newer: newer)
         overwritten = {
-            name: F.expr(f"if(_latest IS NULL, `{name}`, _latest.`{name}`)")
+            name: F.when(F.isnull("_latest"), F.col(name)).otherwise(
+                combine(F.col(name), F.col("_latest")[name])
+            )
             for name in dimension.attributes
         }
-        stored = lookup(stored, latest, [key]).withColumns(overwritten).drop("_latest")
-    return keyed.where(F.col(surrogate) > last_key).unionByName(stored)
+        stored = stored.join(latest, key, "left").withColumns(overwritten).drop("_latest")
+    return keyed.unionByName(stored)
 
 
 def _add_versions(

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import sums, sums_or_zero
+from starmart.functions.numbers import row_count, sums, sums_or_zero
 from starmart.operators.dimensions import key_map
 from starmart.operators.merge import latest_rows
 from starmart.operators.schema import derive_columns
@@ -16,7 +16,7 @@ from starmart.workspace import reusable
 
 FACT_ROWS, LAST_LOAD = "fact_rows", "last_load"
 # A prime, so that keys which were handed out in strides do not wrap around to one partition.
-MOST_FACT_PARTITIONS = 4093
+MOST_FACT_RANGES = 4093
 
 
 @dataclass(frozen=True)
@@ -51,6 +51,14 @@ class StarTables:
         }
         return lookup_each(self.fact if facts is None else facts, described)
 
+    def totals(self, *dimensions: Dimension) -> DataFrame:
+        """``fact_rows`` and summed measures for each combination of keys, ready for ``widen``.
+
+        A report that starts here joins and expands these totals instead of the facts.
+        """
+        cells = self.fact.groupBy(*(dimension.surrogate_key for dimension in dimensions))
+        return reusable(cells.agg(row_count(FACT_ROWS), *sums(*self.schema.fact.measures)))
+
     def with_grain(self, facts: DataFrame) -> DataFrame:
         """Facts with all the columns that identify them."""
         versioned = self.schema.versioned
@@ -74,31 +82,42 @@ class StarTables:
 
 def batch_facts(batch: Batch, star: StarTables) -> DataFrame:
     """Sum a batch to one fact for each combination of members, which must be loaded already."""
-    keys, measures = star.schema.surrogate_keys, sums(*star.schema.fact.measures)
+    fact, keys = star.schema.fact, star.schema.surrogate_keys
+    versions = [LOAD_NO] * batch.several_loads + _present(batch.rows, fact.revision)
+    details = [F.max(name).alias(name) for name in _present(batch.rows, *fact.details)]
     resolved = star.resolve_keys(batch.rows)
-    if batch.several_loads:
-        facts = latest_rows(resolved.groupBy(*keys, LOAD_NO).agg(*measures), keys, [LOAD_NO])
-    else:
-        facts = resolved.groupBy(*keys).agg(*measures).withColumn(LOAD_NO, F.lit(batch.load_no))
+    facts = resolved.groupBy(*keys, *versions).agg(*sums(*fact.measures), *details)
+    if versions:
+        facts = latest_rows(facts, keys, versions)
+    if not batch.several_loads:
+        facts = facts.withColumn(LOAD_NO, F.lit(batch.load_no))
     return fact_layout(facts, star.schema)
 
 
 def fact_layout(facts: DataFrame, schema: StarSchema) -> DataFrame:
-    """Facts as they are stored: measures, derived columns, keys, and the load that wrote them."""
+    """Facts as stored: measures, derived columns, keys, the load that wrote them, any details."""
     fact = schema.fact
     load_no = F.col(LOAD_NO) if LOAD_NO in facts.columns else F.lit(None)
     return derive_columns(facts, fact.derived).select(
-        *fact.measures, *fact.derived, *schema.surrogate_keys, load_no.cast("int").alias(LOAD_NO)
+        *fact.measures,
+        *fact.derived,
+        *schema.surrogate_keys,
+        load_no.cast("int").alias(LOAD_NO),
+        *_present(facts, fact.revision, *fact.details),
     )
 
 
-def fact_partition(fact: Fact) -> str:
-    """SQL for a fact's partition: the range of its key, or -1 for a null key.
+def _present(rows: DataFrame, *names: str | None) -> list[str]:
+    return [name for name in names if name in rows.columns]
+
+
+def fact_range(fact: Fact) -> str:
+    """SQL for the range that a fact's partition key lies in, or -1 for a null key.
 
     The numbers wrap around, so that sparse keys cannot make the list of partitions grow freely.
     """
     key_range = f"`{fact.partition_key}` div {fact.keys_per_partition}"
-    return f"coalesce(int(pmod({key_range}, {MOST_FACT_PARTITIONS})), -1)"
+    return f"coalesce(int(pmod({key_range}, {MOST_FACT_RANGES})), -1)"
 
 
 def refresh_summary(

@@ -113,3 +113,30 @@ def align_to_batch(table: DataFrame, batch: T.StructType, evolve: bool = False)
                 )
             changes[column.name] = F.col(column.name).cast(new)
     return table.withColumns(changes)
+
+
+def widest_layout(*layouts: str) -> str:
+    """The columns of all layouts, given as DDL, in order of appearance and in their widest types."""
+    if len(set(layouts)) == 1:
+        return layouts[0]
+    types: dict[str, T.DataType] = {}
+    for column in (column for layout in layouts for column in T.StructType.fromDDL(layout)):
+        old, new = types.setdefault(column.name, column.dataType), column.dataType
+        if widens(old, new):
+            types[column.name] = new
+        elif not widens(new, old):
+            raise SchemaError(f"{column.name} is {old.simpleString()} and {new.simpleString()}")
+    return T.StructType([T.StructField(*column) for column in types.items()]).toDDL()
+
+
+def in_layout(rows: DataFrame, layout: str) -> DataFrame:
+    """``rows`` with the columns and types of a layout at least as wide; missing ones are null."""
+    if rows.schema.toNullable().toDDL() == layout:
+        return rows
+    values = {
+        column.name: (F.col(column.name) if column.name in rows.columns else F.lit(None)).cast(
+            column.dataType
+        )
+        for column in T.StructType.fromDDL(layout)
+    }
+    return rows.select(*(value.alias(name) for name, value in values.items()))

@@ -7,18 +7,32 @@ can skip what was copied before.
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from starmart.plans.layouts import admit
 from starmart.sources.store import Store
-from starmart.specs import RAW
+from starmart.specs import LOAD_NO, RAW
 
 WATERMARKS, RUN_NO = "watermarks", "run_no"
 
 
-def copy_above_mark(store: Store, source: DataFrame, column: str, run_no: int) -> None:
+def append_load(store: Store, rows: DataFrame, load_no: int, evolve: bool = False) -> None:
+    """Append a batch to the raw layer as the load ``load_no``, unless that has been done.
+
+    A batch in a new layout is refused without ``evolve``; see ``layouts.admit``.
+    """
+    if load_no > store.current.notes.get("last_appended", load_no - 1):
+        rows, notes = admit(store, RAW, rows.withColumn(LOAD_NO, F.lit(load_no)), evolve)
+        store.publish({RAW: store.append(RAW, rows)}, last_appended=load_no, **notes)
+
+
+def copy_above_mark(
+    store: Store, source: DataFrame, column: str, run_no: int, evolve: bool = False
+) -> None:
     """Append the rows whose ``column`` is above the stored mark, and advance the mark.
 
     Copied rows carry ``run_no``, and the table ``watermarks`` logs each run's ``last_mark`` and
     ``new_mark``. Rows and mark are published together, so a run that stops halfway leaves no
-    trace and can be repeated. A run that is already logged does nothing.
+    trace and can be repeated. A run that is already logged does nothing. With ``evolve``, the
+    source may have gained columns or widened types.
     """
     previous = _last_run(store)
     if previous and previous[RUN_NO] >= run_no:
@@ -30,9 +44,10 @@ def copy_above_mark(store: Store, source: DataFrame, column: str, run_no: int) -
 
     # The upper bound leaves rows that reach the source during the copy to the next run.
     copied = unseen.where(F.col(column) <= F.lit(new_mark)).withColumn(RUN_NO, F.lit(run_no))
+    copied, notes = admit(store, RAW, copied, evolve)
     raw = store.append(RAW, copied)
     entry = _log_entry(source, column, run_no, last_mark=last_mark, new_mark=new_mark)
-    store.publish({RAW: raw, WATERMARKS: store.append(WATERMARKS, entry)})
+    store.publish({RAW: raw, WATERMARKS: store.append(WATERMARKS, entry)}, **notes)
 
 
 def copy_with_lookback(

@@ -1,63 +1,115 @@
-"""Writing a fact table by ranges of one key, together with its summaries."""
+"""Writing a fact table by ranges of one key, together with its summaries.
 
+A range has a few folders, one for each load that added to it, and each is a partition of the stored
+table. A folder is written again only when a fact in it is replaced, or when its range has so many
+that readers gain from merging them.
+"""
+
+from collections import Counter
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starmart.operators.facts import StarTables, fact_partition, refresh_summary
-from starmart.operators.merge import upsert
-from starmart.operators.skew import lookup
+from starmart.operators.facts import MOST_FACT_RANGES, StarTables, fact_range, refresh_summary
+from starmart.operators.schema import in_layout, widest_layout
+from starmart.operators.skew import join_on
 from starmart.sources.catalog import curated
-from starmart.sources.store import Store, Table
-from starmart.specs import Summary
+from starmart.sources.store import Snapshot, Store, Table
+from starmart.specs import Fact, Summary
 from starmart.workspace import in_parallel, materialize
 
+MOST_FOLDERS_PER_RANGE = 8
+# A range's folders are numbered range, range + _STEP, and so on. Null keys have the range -1.
+_STEP = MOST_FACT_RANGES + 1
+
 
 def write_facts(store: Store, star: StarTables, facts: DataFrame) -> dict[str, Table]:
     """Write ``facts`` as the whole fact table, and its summaries afresh. Nothing is published."""
-    name = curated(star.schema.fact.table)
-    table = store.write_partitions(name, facts, fact_partition(star.schema.fact))
-    return {name: table, **_new_summaries(store, star, table, star.schema.summaries)}
+    table = _write_ranges(store, star.schema.fact, facts)
+    summaries = _new_summaries(store, star, table, star.schema.summaries)
+    return {curated(star.schema.fact.table): table, **summaries}
 
 
-def merge_facts(store: Store, star: StarTables, facts: DataFrame) -> dict[str, Table]:
-    """Upsert one load's facts into the current fact table. Nothing is published.
+def merge_facts(
+    store: Store, base: Snapshot, star: StarTables, facts: DataFrame
+) -> dict[str, Table]:
+    """Upsert the result of ``batch_facts`` into the fact table of ``base``. Nothing is published.
 
-    Only the partitions that hold one of these facts are read and written again, and summaries
-    are updated from the facts that changed. So a load costs what it touches, however large the
-    table is.
+    Only the ranges that hold one of these facts are read, a load of new facts rewrites no file, and
+    summaries are updated from the facts that changed. New and wider columns need no rewrite either.
     """
-    name, grain = curated(star.schema.fact.table), star.schema.grain
-    stored = store.current.tables.get(name)
+    fact, grain = star.schema.fact, star.schema.grain
+    name = curated(fact.table)
+    stored = base.tables.get(name)
     if stored is None or not stored.folders:
         return write_facts(store, star, facts)
+    stored = replace(stored, schema=widest_layout(stored.schema, facts.schema.toNullable().toDDL()))
+    if stored.partitioned_by != fact_range(fact):
+        stored = _write_ranges(store, fact, store.scan(stored))
 
-    partition = fact_partition(star.schema.fact)
-    if stored.partitioned_by != partition:
-        stored = store.write_partitions(name, store.scan(stored), partition)
-
-    facts = materialize(facts)
-    numbers = [number for (number,) in facts.selectExpr(partition).distinct().collect()]
-    touched, incoming = star.with_grain(store.scan(stored.only(numbers))), star.with_grain(facts)
+    facts = materialize(in_layout(facts, stored.schema))
+    ranges = {number for (number,) in facts.selectExpr(fact_range(fact)).distinct().collect()}
+    touched = stored.only(number for number in stored.folders if _range_of(number) in ranges)
+    replaced, stale = _replaced_facts(store, star, touched, facts)
+    crowding = Counter(map(_range_of, touched.folders))
+    stale |= {n for n in touched.folders if crowding[_range_of(n)] >= MOST_FOLDERS_PER_RANGE}
 
     def merge_fact() -> Table:
-        merged = upsert(touched, incoming, grain).select(*facts.columns)
-        return store.write_partitions(name, merged, partition).over(stored)
+        rewritten = star.with_grain(store.scan(stored.only(stale)))
+        kept = join_on(rewritten, replaced.select(*grain), grain, "left_anti", nulls_match=True)
+        written = _write_ranges(store, fact, kept.select(*facts.columns).unionByName(facts))
+        return _beside(stored.only(stored.folders.keys() - stale), written)
 
     def update(summary: Summary) -> Table:
-        replaced = lookup(touched, incoming.select(*grain), grain, "left_semi", nulls_match=True)
-        before = store.read(curated(summary.table))
+        before = store.scan(base.tables[curated(summary.table)])
         after = refresh_summary(before, facts, replaced, star, summary)
         return store.write(curated(summary.table), after)
 
-    kept = [s for s in star.schema.summaries if curated(s.table) in store.current.tables]
-    added = [s for s in star.schema.summaries if s not in kept]
-    writes = {name: merge_fact, **{curated(s.table): partial(update, s) for s in kept}}
+    known = [s for s in star.schema.summaries if curated(s.table) in base.tables]
+    added = [s for s in star.schema.summaries if s not in known]
+    writes = {name: merge_fact, **{curated(s.table): partial(update, s) for s in known}}
     tables = in_parallel(store.spark, writes)
     return {**tables, **_new_summaries(store, star, tables[name], added)}
 
 
+def _write_ranges(store: Store, fact: Fact, facts: DataFrame) -> Table:
+    name, order = curated(fact.table), [fact.partition_key]
+    return store.write_partitions(name, facts, fact_range(fact), sort_by=order)
+
+
+def _range_of(number: int) -> int:
+    return (number + 1) % _STEP - 1
+
+
+def _beside(stored: Table, written: Table) -> Table:
+    """``stored`` with the folders of ``written``, each under its range's lowest free number."""
+    folders = {
+        next(number for number in count(key_range, _STEP) if number not in stored.folders): folder
+        for key_range, folder in written.folders.items()
+    }
+    return replace(written, folders=folders).over(stored)
+
+
+def _replaced_facts(
+    store: Store, star: StarTables, touched: Table, facts: DataFrame
+) -> tuple[DataFrame, set[int]]:
+    """The stored facts that ``facts`` restate, and the numbers of the folders that hold them."""
+    stored, grain = store.scan(touched), star.schema.grain
+    if not touched.folders:
+        return star.with_grain(stored), set()
+    folder = F.regexp_extract("file_path", "([^/]+/[^/]+)/[^/]+$", 1)
+    located = star.with_grain(stored.select("*", "_metadata.file_path"))
+    incoming = star.with_grain(facts).select(*grain)
+    restated = join_on(located, incoming, grain, "left_semi", nulls_match=True)
+    replaced = materialize(restated.withColumn("_folder", folder).drop("file_path"))
+    numbers = {"/".join(path.split("/")[-2:]): number for number, path in touched.folders.items()}
+    return replaced, {numbers[path] for (path,) in replaced.select("_folder").distinct().collect()}
+
+
 def _new_summaries(
     store: Store, star: StarTables, fact: Table, summaries: Sequence[Summary]
 ) -> dict[str, Table]:

@@ -1,17 +1,40 @@
 """The record of a star's loads, which is published together with its tables."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
+from itertools import takewhile
 from typing import Any
 
 
 @dataclass(frozen=True)
 class Run:
-    """One run of a load, between two snapshots. ``after`` is None until its fact is stored."""
+    """One merge of one or several ``loads``, between two snapshots.
 
-    load_no: int
+    Attributes:
+        after: None until the fact is stored. That snapshot also keeps the run's conformed batch.
+        amended: The run waits to be applied with fewer loads, or more rows, than that batch has.
+    """
+
+    loads: tuple[int, ...]
     before: int
     after: int | None = None
+    amended: bool = False
+
+    @classmethod
+    def from_dict(cls, stored: Mapping[str, Any]) -> "Run":
+        # Logs of version 0.1 have one number for each run.
+        loads = tuple(stored.get("loads") or [stored["load_no"]])
+        return cls(loads, stored["before"], stored["after"], stored.get("amended", False))
+
+    @property
+    def load_no(self) -> int:
+        """The last of the loads."""
+        return self.loads[-1]
+
+    def without(self, dropped: Iterable[int]) -> "Run":
+        """The run without some loads."""
+        loads = tuple(sorted(set(self.loads).difference(dropped)))
+        return self if loads == self.loads else replace(self, loads=loads, amended=True)
 
 
 @dataclass(frozen=True)
@@ -22,7 +45,7 @@ class LoadLog:
         runs: The finished runs that make up the star, in order. A replayed load has several.
         latest: The run whose batch is in the conformed layer, finished or not.
         withdrawn: The numbers of withdrawn loads.
-        waiting: Runs that a withdrawal took back and has still to apply again.
+        waiting: Runs that were taken back and have still to be applied again.
     """
 
     runs: tuple[Run, ...] = ()
@@ -33,16 +56,16 @@ class LoadLog:
     @classmethod
     def from_dict(cls, stored: Mapping[str, Any]) -> "LoadLog":
         return cls(
-            runs=tuple(Run(**run) for run in stored["runs"]),
-            latest=stored["latest"] and Run(**stored["latest"]),
+            runs=tuple(map(Run.from_dict, stored["runs"])),
+            latest=stored["latest"] and Run.from_dict(stored["latest"]),
             withdrawn=tuple(stored["withdrawn"]),
-            waiting=tuple(Run(**run) for run in stored["waiting"]),
+            waiting=tuple(map(Run.from_dict, stored["waiting"])),
         )
 
     @property
     def finished(self) -> list[int]:
         """The numbers of the loads in the star, ascending."""
-        return sorted({run.load_no for run in self.runs})
+        return sorted({load_no for run in self.runs for load_no in run.loads})
 
     @property
     def mark(self) -> int | None:
@@ -50,27 +73,42 @@ class LoadLog:
         return max([*self.finished, *self.withdrawn], default=None)
 
     def snapshot_as_of(self, load_no: int) -> int:
-        """The snapshot that the last load numbered ``load_no`` or lower left; 0 without one."""
-        return max((run.after for run in self.runs if run.load_no <= load_no), default=0)
+        """The last snapshot that a run left before any load above ``load_no``; 0 without one."""
+        earlier = takewhile(lambda run: run.load_no <= load_no, self.runs)
+        return max((run.after for run in earlier), default=0)
 
-    def start(self, load_no: int, snapshot: int) -> "LoadLog":
+    def unsaved_part(self, load_no: int) -> Run | None:
+        """The loads up to ``load_no`` that were merged with later ones, and so have no snapshot."""
+        run = next((run for run in self.runs if run.load_no > load_no), None)
+        if run is None or run.loads[0] > load_no:
+            return None
+        return run.without(number for number in run.loads if number > load_no)
+
+    def start(self, loads: Iterable[int], snapshot: int) -> "LoadLog":
         """Begin a run at ``snapshot``. One that follows a failed run starts where that did."""
         failed = self.latest is not None and self.latest.after is None
-        return replace(self, latest=Run(load_no, self.latest.before if failed else snapshot))
+        run = Run(tuple(sorted(set(loads))), self.latest.before if failed else snapshot)
+        return replace(self, latest=run)
 
     def finish(self, snapshot: int) -> "LoadLog":
         """End the latest run with ``snapshot``."""
         run = replace(self.latest, after=snapshot)
-        was_waiting = self.waiting and self.waiting[0].load_no == run.load_no
+        was_waiting = self.waiting and self.waiting[0].loads == run.loads
         waiting = self.waiting[1:] if was_waiting else self.waiting
         return replace(self, runs=(*self.runs, run), latest=run, waiting=waiting)
 
+    def reopen(self, loads: Iterable[int]) -> tuple["LoadLog", int]:
+        """Take back all runs from the first of some loads on, and name the snapshot to return to."""
+        loads = set(loads)
+        if unknown := loads.difference(self.finished):
+            raise ValueError(f"load {min(unknown)} is not among the finished {self.finished}")
+        runs = [replace(run, amended=not loads.isdisjoint(run.loads)) for run in self.runs]
+        first = [run.amended for run in runs].index(True)
+        log = LoadLog(self.runs[:first], None, self.withdrawn, tuple(runs[first:]))
+        return log, runs[first].before
+
     def withdraw(self, load_no: int) -> tuple["LoadLog", int]:
-        """The log without a load, with the later ones waiting, and the snapshot to go back to."""
-        numbers = [run.load_no for run in self.runs]
-        if load_no not in numbers:
-            raise ValueError(f"load {load_no} is not among the finished {self.finished}")
-        first = numbers.index(load_no)
-        later = tuple(run for run in self.runs[first:] if run.load_no != load_no)
-        log = LoadLog(self.runs[:first], None, (*self.withdrawn, load_no), later)
-        return log, self.runs[first].before
+        """Like ``reopen``, but the load itself is not applied again."""
+        log, snapshot = self.reopen([load_no])
+        waiting = (run.without([load_no]) for run in log.waiting if run.loads != (load_no,))
+        return replace(log, withdrawn=(*log.withdrawn, load_no), waiting=tuple(waiting)), snapshot

@@ -8,7 +8,7 @@ a failure the same call is simply made again.
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,21 +16,35 @@ from pyspark.sql import functions as F
 
 from starmart.operators.dimensions import merge_dimension
 from starmart.operators.facts import StarTables, batch_facts, fact_layout
+from starmart.operators.merge import union_all
 from starmart.operators.schema import derive_columns
 from starmart.plans.fact_table import merge_facts, write_facts
-from starmart.plans.load_log import LoadLog
+from starmart.plans.gate import GATE_LOG, QUARANTINE, Gate
+from starmart.plans.layouts import admit
+from starmart.plans.load_log import LoadLog, Run
 from starmart.sources.catalog import CONFORMED, Layers, curated
 from starmart.sources.store import Snapshot, Store, Table
 from starmart.specs import LOAD_NO, Batch, Dimension, StarSchema
-from starmart.workspace import in_parallel
+from starmart.workspace import in_parallel, scratch
 
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class _Staged:
+    """Conformed rows of some ``loads``, and the gate's tables and notes that go with them."""
+
+    conformed: Table
+    loads: Sequence[int]
+    records: Mapping[str, Table]
+    notes: Mapping[str, object]
+
+
 class Star:
     """The star of ``schema`` under ``location``, registered in the catalog under ``prefix``.
 
-    Opening a star creates its layers and registers whatever earlier sessions have stored.
+    Opening a star creates its layers and registers whatever earlier sessions have stored. With a
+    ``gate``, every load passes it first; see ``Gate``.
     """
 
     def __init__(
@@ -39,20 +53,20 @@ class Star:
         schema: StarSchema,
         location: str | None = None,
         prefix: str | None = None,
+        gate: Gate | None = None,
     ):
-        self.spark, self.schema = spark, schema
+        self.spark, self.schema, self.gate = spark, schema, gate
         self.store = Store(spark, location)
         self.layers = Layers(self.store, prefix)
         self._conformed_name = f"{CONFORMED}.{schema.conformed_table}"
-        self._dimension_names = [curated(dimension.table) for dimension in schema.dimensions]
+        self._own_names = [self._conformed_name, *map(curated, schema.tables)]
         self._fact_names = [curated(table.table) for table in (schema.fact, *schema.summaries)]
         self._register()
 
     @property
     def log(self) -> LoadLog:
         """Which loads are finished, withdrawn or under way."""
-        stored = self.store.current.notes.get("log")
-        return LoadLog.from_dict(stored) if stored else LoadLog()
+        return _log_in(self.store.current)
 
     @property
     def conformed(self) -> Table:
@@ -68,59 +82,102 @@ class Star:
         stored = [name for name in self.schema.tables if curated(name) in self.store.current.tables]
         return StarTables(self.schema, {name: self.layers.table(curated(name)) for name in stored})
 
+    def at_snapshot(self, snapshot: int) -> StarTables:
+        """The curated tables as they were in one of the store's snapshots."""
+        return self._scan(self._tables_at(snapshot))
+
     def as_of(self, load_no: int) -> StarTables:
-        """The curated tables as the last load numbered ``load_no`` or lower left them."""
-        return self._scan(self._tables_at(self.log.snapshot_as_of(load_no)))
+        """The curated tables as the last load numbered ``load_no`` or lower left them.
+
+        If that load was merged together with later ones, its state was never stored and is worked
+        out now. The members that it brought may then have other keys than they have today.
+        """
+        if (run := self.log.unsaved_part(load_no)) is None:
+            return self.at_snapshot(self.log.snapshot_as_of(load_no))
+        base = self.store.snapshot(run.before)
+        return self._scan(self._merge_all(self._batch(self._conformed_for(run), run.load_no), base))
+
+    def conformed_history(self, snapshot: int | None = None) -> DataFrame:
+        """The conformed rows of all loads that are finished now, or were in ``snapshot``.
 
-    def load(self, raw: DataFrame, *, together: bool = False, replay: bool = False) -> list[int]:
+        A replayed load has those of its last run.
+        """
+        log = self.log if snapshot is None else _log_in(self.store.snapshot(snapshot))
+        batches, seen = [self.store.scan(self.conformed).limit(0)], set()
+        for run in reversed(log.runs):
+            if loads := set(run.loads) - seen:
+                rows = _numbered(self.store.scan(self._conformed_for(run)), run.load_no)
+                batches.append(rows.where(F.col(LOAD_NO).isin(loads)))
+                seen |= loads
+        return union_all(batches)
+
+    def load(
+        self, raw: DataFrame, *, together: bool = False, replay: bool = False, evolve: bool = False
+    ) -> list[int]:
         """Run the loads in ``raw`` that follow the last one, ascending; returns their numbers.
 
-        ``raw`` may hold all history or only new rows: its ``load_no`` column tells which load
-        brought each row, and each load must be there in full. Without that column it is one load
-        under the next number.
+        ``raw`` is a raw layer, with all history or only its end: its ``load_no`` column tells which
+        load brought each row, and each load must be there in full. Without that column it is one
+        load under the next number. Rows that may complete an earlier load go to ``deliver``.
 
         Args:
-            together: Catch up in a single merge, with the same facts and members. It is logged as
-                one load under the greatest number, and the states in between are not kept. A star
-                with a Type 2 dimension needs those, and ignores this.
+            together: Catch up in a single merge, with the same facts and members. Each load can
+                still be withdrawn. A star with a Type 2 dimension ignores this.
             replay: Also run the last finished load again.
+            evolve: Admit a layout that the star has not seen; see ``layouts.admit``.
         """
         if LOAD_NO not in raw.columns:
-            return [self.load_as_one(raw)]
+            return [self.load_as_one(raw, evolve=evolve)]
         self._apply_waiting()
         log = self.log
         if log.mark is not None:
             again = F.col(LOAD_NO).isin(log.finished[-1:]) if replay else F.lit(False)
             raw = raw.where((F.col(LOAD_NO) > log.mark) | F.isnull(LOAD_NO) | again)
-
-        # One pass over the raw layer conforms all pending loads, each into its own folder.
-        conformed = derive_columns(raw, self.schema.conformed_columns)
-        staged = self.store.write_partitions(
-            self._conformed_name, conformed, LOAD_NO, cluster=False
-        )
-        pending = sorted(staged.folders)
-        if together and len(pending) > 1 and not self.schema.versioned:
-            self._run(pending[-1], staged)
+        staged = self._stage_each(raw, evolve)
+        self._record(staged)
+        self._run_each(staged.conformed, staged.loads, together)
+        return list(staged.loads)
+
+    def deliver(self, rows: DataFrame, delivery_no: int, *, evolve: bool = False) -> None:
+        """Load rows that the star has never seen, whichever loads they belong to.
+
+        Rows of a finished load are added to it: the star returns to its state before that load,
+        and applies the completed load and the later ones again. Rows of a withdrawn load stay out
+        with it, and a load that was skipped is refused. Deliveries are numbered in ascending
+        order, and one that is repeated adds nothing twice.
+        """
+        if delivery_no <= self.store.current.notes.get("delivery_no", delivery_no - 1):
+            self.load(rows, together=True, evolve=evolve)
+            return
+        self._apply_waiting()
+        log, staged = self.log, self._stage_each(rows, evolve, adding=True)
+        notes = {**staged.notes, "delivery_no": delivery_no}
+        pending = [number for number in staged.loads if log.mark is None or number > log.mark]
+        if withdrawn := set(staged.loads).intersection(log.withdrawn):
+            logger.warning("left out new rows of the withdrawn loads %s", sorted(withdrawn))
+        if late := set(staged.loads).difference(pending, withdrawn):
+            log, snapshot = log.reopen(late)
+            notes |= {"log": asdict(log), "late_rows": asdict(staged.conformed.only(late))}
+            self._switch_to({**self._tables_at(snapshot), **staged.records}, **notes)
+            self._apply_waiting()
         else:
-            for load_no in pending:
-                self._run(load_no, staged.partition(load_no))
-        if curated(self.schema.fact.table) not in self.store.current.tables:
-            self._build_afresh(staged, load_no=None)
-        return pending
+            self._record(replace(staged, notes=notes))
+        self._run_each(staged.conformed, pending, together=True)
 
-    def load_as_one(self, raw: DataFrame) -> int:
+    def load_as_one(self, raw: DataFrame, *, evolve: bool = False) -> int:
         """Run all of ``raw`` as a single load, in which rows with the same members add up."""
-        load_no = self.load_conformed(raw)
+        load_no = self.load_conformed(raw, evolve=evolve)
         self.load_dimensions()
         self.load_fact()
         return load_no
 
-    def load_conformed(self, raw: DataFrame) -> int:
+    def load_conformed(self, raw: DataFrame, *, evolve: bool = False) -> int:
         """First step: replace the conformed layer with ``raw`` as one load; returns its number."""
         self._apply_waiting()
-        conformed, load_no = self._conform_as_one(raw)
-        self._start(load_no, conformed)
-        return load_no
+        staged = self._stage_as_one(raw, evolve)
+        self._record(staged)
+        self._start(staged.loads, staged.conformed)
+        return staged.loads[-1]
 
     def load_dimensions(self, *dimensions: Dimension) -> None:
         """Second step: merge the conformed batch into the given dimensions, or into all."""
@@ -134,7 +191,7 @@ class Star:
         batch = self._latest_batch()
         members = {d.table: self.layers.table(curated(d.table)) for d in self.schema.dimensions}
         star = StarTables(self.schema, members)
-        tables = merge_facts(self.store, star, batch_facts(batch, star))
+        tables = self._merge_facts(star, batch, self.store.current)
         self.store.publish(tables, log=asdict(self.log.finish(self.store.next_number)))
         self.layers.register(*tables)
         logger.info("finished load %d at %s", batch.load_no, self.store.location)
@@ -166,52 +223,106 @@ class Star:
 
         All tables change in a single snapshot, so old facts never meet new keys.
         """
-        self._build_afresh(*self._conform_as_one(raw))
+        staged = self._stage_as_one(raw, evolve=True)
+        self._record(staged)
+        is_empty = self.store.scan(staged.conformed).isEmpty()
+        self._build_afresh(staged.conformed, () if is_empty else staged.loads)
 
     def withdraw(self, load_no: int) -> None:
         """Restore the star as it was before a load, then apply the later loads again.
 
-        They are taken from their stored conformed batches. The withdrawal is logged, so the load
-        is not taken again while the raw layer still holds it.
+        They are taken from their stored conformed batches, as are the loads that were merged
+        together with it. The withdrawal is logged, so the load is not taken again while the raw
+        layer still holds it.
         """
         self._apply_waiting()
         if load_no not in self.log.withdrawn:
             log, snapshot = self.log.withdraw(load_no)
-            self._switch_to(self._tables_at(snapshot), log=asdict(log))
+            self._switch_to(self._tables_at(snapshot), log=asdict(log), late_rows=None)
             logger.info("withdrew load %d at %s", load_no, self.store.location)
             self._apply_waiting()
 
-    def _run(self, load_no: int, conformed: Table) -> None:
-        self._start(load_no, conformed)
+    def _conform(self, raw: DataFrame) -> DataFrame:
+        passed = self.gate.split(raw)[0] if self.gate else raw
+        return derive_columns(passed, self.schema.conformed_columns)
+
+    def _stage_each(self, raw: DataFrame, evolve: bool, adding: bool = False) -> _Staged:
+        """Conform all loads of ``raw`` in one pass, each into its own folder."""
+        name = self._conformed_name
+        raw, notes = admit(self.store, name, raw, evolve)
+        table = self.store.write_partitions(name, self._conform(raw), LOAD_NO, cluster=False)
+        if self.gate is None:
+            return _Staged(table, sorted(table.folders), {}, notes)
+        loads, records = self.gate.account(self.store, raw, self.store.scan(table), adding)
+        return _Staged(table, loads, records, notes)
+
+    def _stage_as_one(self, raw: DataFrame, evolve: bool) -> _Staged:
+        """Conform ``raw`` as one batch. It takes its greatest load number, or else the next one."""
+        raw, notes = admit(self.store, self._conformed_name, raw, evolve)
+        log, has_numbers = self.log, LOAD_NO in raw.columns
+        if has_numbers and log.withdrawn:
+            raw = raw.where(~F.col(LOAD_NO).isin(*log.withdrawn) | F.isnull(LOAD_NO))
+        table = self.store.write(self._conformed_name, self._conform(raw))
+        stored, loads, records = self.store.scan(table), [(log.mark or 0) + 1], {}
+        if has_numbers:
+            numbers = (raw if self.gate else stored).select(LOAD_NO).dropna().distinct().collect()
+            held = {number for (number,) in numbers} or {0}
+            loads = sorted({*held, max(held.union(log.finished))})
+        if self.gate:
+            numbered = (_numbered(rows, loads[-1]) for rows in (raw, stored))
+            _, records = self.gate.account(self.store, *numbered)
+        return _Staged(table, loads, records, notes)
+
+    def _record(self, staged: _Staged) -> None:
+        if staged.records or staged.notes:
+            self.store.publish(staged.records, **staged.notes)
+            self.layers.register(*staged.records)
+
+    def _run_each(self, conformed: Table, loads: Sequence[int], together: bool) -> None:
+        at_once = together and loads and not self.schema.versioned
+        for some in [loads] if at_once else ([load_no] for load_no in loads):
+            self._run(some, conformed.only(some))
+        if curated(self.schema.fact.table) not in self.store.current.tables:
+            self._build_afresh(conformed, loads=())
+
+    def _run(self, loads: Sequence[int], conformed: Table) -> None:
+        if len(loads) == len(conformed.folders) == 1:
+            conformed = conformed.newest_part()
+        self._start(loads, conformed)
         self.load_dimensions()
         self.load_fact()
 
     def _apply_waiting(self) -> None:
+        late = self.store.current.notes.get("late_rows")
         for run in self.log.waiting:
-            self._run(run.load_no, self._tables_at(run.after)[self._conformed_name])
-
-    def _conform_as_one(self, raw: DataFrame) -> tuple[Table, int]:
-        """Write a conformed batch. It takes its greatest load number, or else the next one."""
-        conformed, log = derive_columns(raw, self.schema.conformed_columns), self.log
-        if LOAD_NO not in raw.columns:
-            return self.store.write(self._conformed_name, conformed), (log.mark or 0) + 1
-        if withdrawn := list(log.withdrawn):
-            conformed = conformed.where(~F.col(LOAD_NO).isin(withdrawn) | F.isnull(LOAD_NO))
-        table = self.store.write(self._conformed_name, conformed)
-        greatest = self.store.scan(table).agg(F.max(LOAD_NO)).first()[0]
-        return table, max([greatest or 0, *log.finished])
-
-    def _start(self, load_no: int, conformed: Table) -> None:
-        log = self.log.start(load_no, self.store.current.number)
+            self._run(run.loads, self._conformed_for(run, late and Table.from_dict(late)))
+
+    def _conformed_for(self, run: Run, late: Table | None = None) -> Table:
+        """A finished run's batch; if it is amended, with only its loads and their ``late`` rows."""
+        name = self._conformed_name
+        table = self.store.snapshot(run.after).tables[name]
+        if not run.amended:
+            return table
+        rows = union_all(self.store.scan(part) for part in (table, late) if part)
+        rows = rows.where(F.col(LOAD_NO).isin(*run.loads) | F.isnull(LOAD_NO))
+        if table.partitioned_by:
+            return self.store.write_partitions(name, rows, LOAD_NO, cluster=False)
+        return self.store.write(name, rows)
+
+    def _start(self, loads: Sequence[int], conformed: Table) -> None:
+        log = self.log.start(loads, self.store.current.number)
         self.store.publish({self._conformed_name: conformed}, log=asdict(log))
         self.layers.register(self._conformed_name)
 
+    def _batch(self, conformed: Table, load_no: int) -> Batch:
+        return Batch(self.store.scan(conformed), load_no, conformed.partitioned_by == LOAD_NO)
+
     def _latest_batch(self) -> Batch:
         if self.log.latest is None:
             raise ValueError("no load has started; write the conformed layer first")
-        several_loads = len(self.conformed.folders) > 1
-        return Batch(self.store.scan(self.conformed), self.log.latest.load_no, several_loads)
+        return self._batch(self.conformed, self.log.latest.load_no)
 
+    @scratch()
     def _merge_dimensions(
         self, dimensions: Sequence[Dimension], batch: Batch, base: Snapshot
     ) -> dict[str, Table]:
@@ -223,16 +334,21 @@ class Star:
 
         return in_parallel(self.spark, {curated(d.table): partial(merge, d) for d in dimensions})
 
-    def _build_afresh(self, conformed: Table, load_no: int | None) -> None:
-        """Build every table from one batch; without a number, no load is logged."""
-        batch = Batch(self.store.scan(conformed), load_no or 0)
-        dimensions = self._merge_dimensions(self.schema.dimensions, batch, Snapshot())
-        star = self._scan(dimensions)
-        facts = write_facts(self.store, star, batch_facts(batch, star))
+    @scratch()
+    def _merge_facts(self, star: StarTables, batch: Batch, base: Snapshot) -> dict[str, Table]:
+        return merge_facts(self.store, base, star, batch_facts(batch, star))
+
+    def _merge_all(self, batch: Batch, base: Snapshot) -> dict[str, Table]:
+        dimensions = self._merge_dimensions(self.schema.dimensions, batch, base)
+        return {**dimensions, **self._merge_facts(self._scan(dimensions), batch, base)}
+
+    def _build_afresh(self, conformed: Table, loads: Sequence[int]) -> None:
+        """Build every table from one batch, and log its ``loads``, if any, as the only ones."""
+        tables = self._merge_all(self._batch(conformed, max(loads, default=0)), Snapshot())
         log = LoadLog(withdrawn=self.log.withdrawn)
-        if load_no is not None:
-            log = log.start(load_no, snapshot=0).finish(self.store.next_number)
-        self._switch_to({self._conformed_name: conformed, **dimensions, **facts}, log=asdict(log))
+        if loads:
+            log = log.start(loads, snapshot=0).finish(self.store.next_number)
+        self._switch_to({self._conformed_name: conformed, **tables}, log=asdict(log))
 
     def _switch_to(self, tables: Mapping[str, Table], **notes: object) -> None:
         """Publish tables whose keys need not agree with those of the tables they replace."""
@@ -242,13 +358,25 @@ class Star:
         self._register()
 
     def _register(self) -> None:
-        self.layers.register(self._conformed_name, *self._dimension_names, *self._fact_names)
+        self.layers.register(*self._own_names, QUARANTINE, GATE_LOG)
 
     def _tables_at(self, snapshot: int) -> dict[str, Table]:
-        """The tables of a snapshot, with those that did not exist yet as empty ones."""
-        empty = {name: replace(t, folders={}) for name, t in self.store.current.tables.items()}
-        return {**empty, **self.store.snapshot(snapshot).tables}
+        """The star's tables in a snapshot, with those that did not exist yet as empty ones."""
+        then, now = self.store.snapshot(snapshot).tables, self.store.current.tables
+        names = [name for name in self._own_names if name in now]
+        return {name: then.get(name) or replace(now[name], folders={}) for name in names}
 
     def _scan(self, tables: Mapping[str, Table]) -> StarTables:
         stored = [name for name in self.schema.tables if curated(name) in tables]
         return StarTables(self.schema, {n: self.store.scan(tables[curated(n)]) for n in stored})
+
+
+def _log_in(snapshot: Snapshot) -> LoadLog:
+    stored = snapshot.notes.get("log")
+    return LoadLog.from_dict(stored) if stored else LoadLog()
+
+
+def _numbered(rows: DataFrame, load_no: int) -> DataFrame:
+    """``rows`` with ``load_no`` wherever they name no load."""
+    own = [LOAD_NO] if LOAD_NO in rows.columns else []
+    return rows.withColumn(LOAD_NO, F.coalesce(*own, F.lit(load_no)))

@@ -84,21 +84,29 @@ def withdraw_bad_load(
     """Run all loads, withdraw ``load_no`` (by default the last but one), and list its facts.
 
     A fact's ``outcome`` is ``superseded`` if a later load holds it too, ``restored`` if it went
-    back to an earlier load's measures, and ``removed`` if it is gone.
+    back to an earlier load's measures, and ``removed`` if it is gone. A second run at the same
+    ``location`` withdraws nothing more and gives the same list.
     """
     star = Star(spark, SALES_STAR, location, prefix)
     star.load(raw_sales(spark, data_dir))
-    if load_no is None and len(star.log.finished) > 1 and not star.log.withdrawn:
-        load_no = star.log.finished[-2]
+    noted = star.store.current.notes.get("withdrawals", [])
+    if load_no is None:
+        defaults = [number for number, _ in noted] or star.log.finished[-2:-1]
+        load_no = defaults[-1] if defaults else None
 
-    before, keys = star.current(), SALES_STAR.surrogate_keys
-    held = before.fact.limit(0)
+    before, held = star.current(), star.store.scan(star.conformed).limit(0)
     if load_no is not None:
-        held = star.as_of(load_no).fact.where(F.col("load_no") == load_no)
+        snapshot = dict(noted).get(load_no, star.store.current.number)
+        if load_no not in dict(noted):
+            if load_no not in star.log.finished:
+                raise ValueError(f"load {load_no} is not among the finished {star.log.finished}")
+            star.store.publish({}, withdrawals=[*noted, [load_no, snapshot]])
         star.withdraw(load_no)
+        before = star.at_snapshot(snapshot)
+        held = star.conformed_history(snapshot).where(F.col("load_no") == load_no)
 
-    affected = join_on(before.fact, held.select(*keys), keys, "left_semi", nulls_match=True)
-    earlier = before.widen(facts=affected).selectExpr(*IDS, "revenue AS revenue_before")
+    earlier = before.widen().selectExpr(*IDS, "revenue AS revenue_before")
+    earlier = join_on(earlier, held.select(*IDS).distinct(), IDS, "left_semi", nulls_match=True)
     # Members that came with the withdrawn or later loads have new keys, so IDs are compared.
     now = star.current().widen().select(*IDS, "load_no", *FACT.measures)
     outcome = (

@@ -122,7 +122,7 @@ def partitioned_fact_merge(
 ) -> DataFrame:
     """Store the earlier loads, merge the last one, and report what that did to each date code.
 
-    The fact is stored by ranges of dates, and a merge rewrites only the ranges that it touches.
+    The fact is stored by ranges of dates, and a merge rewrites only files with a restated fact.
     """
     sales, star = raw_sales(spark, data_dir), Star(spark, SALES_STAR, location, prefix)
     last_load = sales.agg(F.max("load_no")).first()[0] or 0

@@ -93,7 +93,7 @@ def calendar_dimension_load(
     star.load_conformed(raw_sales(spark, data_dir))
     star.load_dimensions(CALENDAR)
     return star.layers.table(curated(CALENDAR.table)).select(
-        "date_id", "calendar_date", *CALENDAR.derived, "dates_seen", CALENDAR.surrogate_key
+        "date_id", *CALENDAR.derived, CALENDAR.surrogate_key
     )
 
 

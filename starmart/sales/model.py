@@ -42,7 +42,7 @@ DATE_PARTS = ("sale_year", "sale_month", "sale_day")
 
 # The model family is the start of the ID ("Avr" of "Avr-M104"), not the make in product_name.
 MODEL_FAMILY = {"model_name": "substring_index(model_id, '-', 1)"}
-UNIT_PRICE = {"revperunit": "try_divide(revenue, units_sold)"}
+UNIT_PRICE = {"revperunit": "try_divide(double(revenue), units_sold)"}
 
 # What a fact shows once it is joined back to its dimensions.
 NAMES = ("branch_name", "dealer_name")
@@ -53,8 +53,15 @@ DEALER = Dimension("dealer", "dealer_id", "dim_dealer_key", ("dealer_name",), re
 MODEL = Dimension("model", "model_id", "dim_mod_key", derived=MODEL_FAMILY)
 DATE = Dimension("date", "date_id", "dim_date_key")
 
-# Sales arrive up to five months late, so a load would touch narrower date ranges all the same.
-FACT = Fact("factsales", MEASURES, DATE.surrogate_key, keys_per_partition=128, derived=UNIT_PRICE)
+FACT = Fact(
+    "factsales",
+    MEASURES,
+    DATE.surrogate_key,
+    keys_per_partition=64,
+    derived=UNIT_PRICE,
+    revision="revision_id",
+    details=("sales_channel", "extras", "remark"),
+)
 
 SALES_STAR = StarSchema(
     conformed_table="sales",
@@ -83,22 +90,27 @@ def sale_date() -> Column:
 
 
 def _calendar_days(sales: DataFrame) -> DataFrame:
-    dates = sales.select("date_id", sale_date().alias("sale_date")).distinct()
-    return dates.groupBy("date_id").agg(
-        F.max("sale_date").alias("calendar_date"), F.count("sale_date").alias("dates_seen")
-    )
+    return sales.groupBy("date_id").agg(F.sort_array(F.collect_set(sale_date())).alias("days"))
+
+
+def _all_days(stored: Column, new: Column) -> Column:
+    return F.sort_array(F.array_union(F.coalesce(stored, new), new))
 
 
-# A date code is opaque and may come with several days; its calendar is that of the latest.
+# A date code is opaque and may come with several days. It keeps the distinct ones of all loads,
+# which the calendar bounds, and is described by the latest.
 CALENDAR = replace(
     DATE,
-    attributes=("calendar_date", "dates_seen"),
+    attributes=("days",),
     describe=_calendar_days,
+    combine=_all_days,
     derived={
-        "calendar_year": "year(calendar_date)",
-        "calendar_quarter": "quarter(calendar_date)",
-        "calendar_month": "month(calendar_date)",
-        "iso_weekday": "weekday(calendar_date) + 1",
+        "calendar_date": "array_max(days)",
+        "calendar_year": "year(array_max(days))",
+        "calendar_quarter": "quarter(array_max(days))",
+        "calendar_month": "month(array_max(days))",
+        "iso_weekday": "weekday(array_max(days)) + 1",
+        "dates_seen": "bigint(array_size(days))",
     },
 )
 

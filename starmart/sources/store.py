@@ -7,7 +7,7 @@ is simply run again, and earlier snapshots stay readable. One job writes to a st
 """
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
@@ -16,12 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.operators.schema import widest_layout
+from starmart.operators.skew import task_count
 from starmart.sources.files import Files
 from starmart.sources.parquet import empty_table, read_parquet
-from starmart.workspace import in_parallel, is_small, unique_name, work_folder
+from starmart.workspace import in_parallel, input_bytes, unique_name, work_folder
 
 PARTITION = "part"
-LANES_PER_PARTITION = 4
+BYTES_PER_LANE = 512 << 20
 _APPENDS, _TAIL = "snapshot", -1
 
 
@@ -123,20 +125,28 @@ class Store:
         return in_parallel(self.spark, writes)
 
     def write_partitions(
-        self, name: str, rows: DataFrame, partition: str, cluster: bool = True
+        self,
+        name: str,
+        rows: DataFrame,
+        partition: str,
+        cluster: bool = True,
+        sort_by: Sequence[str] = (),
     ) -> Table:
         """Write one folder for each value of ``partition``, which is SQL for an integer.
 
-        ``cluster`` first gathers each partition in a few tasks, which keeps files large; Spark
-        splits those that are still too big. Rows that arrive in order do not need it.
+        ``cluster`` first gathers each partition in as many tasks as the size of the input calls
+        for, which keeps files large. Rows that arrive in order do not need it. Files that are in
+        the order of ``sort_by`` let a filter on those columns skip row groups.
         """
         folder = self._new_folder(name)
         labelled = rows.withColumn(PARTITION, F.expr(partition))
         if cluster:
-            lanes = 1 if is_small(rows) else LANES_PER_PARTITION
+            lanes = min(1 + input_bytes(rows) // BYTES_PER_LANE, task_count(rows))
             lane = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(lanes))
             gathered = labelled.withColumn("_lane", lane).hint("rebalance", PARTITION, "_lane")
             labelled = gathered.drop("_lane")
+        if sort_by:
+            labelled = labelled.sortWithinPartitions(PARTITION, *sort_by)
         labelled.write.partitionBy(PARTITION).parquet(folder)
         folders = {}
         for child in self.files.names(folder):
@@ -147,9 +157,12 @@ class Store:
         return Table(_columns(rows.drop(PARTITION)), folders, partition)
 
     def append(self, name: str, rows: DataFrame) -> Table:
-        """Write a version with ``rows`` added; the files of the current one are shared."""
+        """Write a version with ``rows`` added; the files of the current one are shared.
+
+        ``rows`` may have further columns and wider types, under which the old files are then read.
+        """
         older = self.current.tables.get(name)
-        if older and older.schema != _columns(rows):
+        if older and widest_layout(older.schema, _columns(rows)) != _columns(rows):
             raise ValueError(f"cannot append ({_columns(rows)}) to {name} ({older.schema})")
         added = self.write(name, rows)
         return Table(added.schema, {self.next_number: added.folder}, _APPENDS).over(older)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 # The column that tells which load brought a row, and the table in which sources land.
 LOAD_NO, RAW = "load_no", "raw"
@@ -21,6 +21,8 @@ class Dimension:
             version and opens one under a new key (Type 2).
         describe: Replaces the rule above. It turns a batch into one row for each member, with
             the natural key and the attributes.
+        combine: For Type 1, makes an attribute from its stored value and the batch's, where the
+            batch's alone would forget what earlier batches told.
     """
 
     name: str
@@ -31,6 +33,7 @@ class Dimension:
     derived: Mapping[str, str] = field(default_factory=dict)
     keep_history: bool = False
     describe: Callable[[DataFrame], DataFrame] | None = None
+    combine: Callable[[Column, Column], Column] | None = None
 
     @property
     def table(self) -> str:
@@ -52,6 +55,9 @@ class Fact:
             grow with time, so a load touches few of their ranges.
         keys_per_partition: Width of those ranges. After a change, one load rewrites the table.
         derived: Further columns, as SQL over the summed measures.
+        revision: A column that the source may gain. Rows with a value in it restate a fact instead
+            of adding to it, and in each load only the greatest value counts.
+        details: Columns that the source may gain, which a fact takes from that revision.
     """
 
     table: str
@@ -59,6 +65,8 @@ class Fact:
     partition_key: str
     keys_per_partition: int = 32
     derived: Mapping[str, str] = field(default_factory=dict)
+    revision: str | None = None
+    details: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)

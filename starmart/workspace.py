@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +23,7 @@ _ORDER_KEEPING_STEPS = {
     "Filter",
     "Generate",
 }
+_RELEASES: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,16 +53,28 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, fixes values that depend on partitioning, survives the loss of any
     executor, and gives the optimizer a measured size in place of an estimate. The new folder is
-    removed when the application ends.
+    removed at the end of the enclosing ``scratch`` block, or else when the application ends.
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "step")
     rows.write.parquet(folder, mode="errorifexists")
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if releases := _RELEASES.get():
+        releases.callback(system.delete, path, True)
+    else:
+        system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch() -> Iterator[None]:
+    """Free what ``materialize`` stores within the block at its end; nothing may read it later."""
+    with ExitStack() as releases:
+        releases.callback(_RELEASES.reset, _RELEASES.set(releases))
+        yield
+
+
 def input_bytes(rows: DataFrame) -> int:
     """Size of the largest table that ``rows`` reads, or ``UNKNOWN_BYTES``."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -98,7 +113,7 @@ def in_parallel(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) ->
     """Submit independent Spark actions side by side and return their results by name."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for name, action in actions.items()
         }
         return {name: future.result() for name, future in futures.items()}

@@ -12,17 +12,17 @@ def log_of(*load_numbers: int) -> LoadLog:
     """Each run takes three snapshots."""
     log = LoadLog()
     for position, load_no in enumerate(load_numbers):
-        log = log.start(load_no, 3 * position).finish(3 * position + 3)
+        log = log.start([load_no], 3 * position).finish(3 * position + 3)
     return log
 
 
 def test_a_load_counts_only_once_it_is_finished():
-    log = log_of(1).start(2, 3)
+    log = log_of(1).start([2], 3)
     assert (log.finished, log.mark, log.snapshot_as_of(2)) == ([1], 1, 3)
 
 
 def test_a_resumed_load_is_withdrawn_to_before_its_first_attempt():
-    resumed = log_of(1).start(2, 3).start(2, 5).finish(8)
+    resumed = log_of(1).start([2], 3).start([2], 5).finish(8)
     assert resumed.withdraw(2)[1] == 3
 
 
@@ -35,11 +35,18 @@ def test_withdrawal_drops_every_run_of_the_load_and_queues_every_later_one():
     log, snapshot = log_of(1, 2, 2, 3, 3).withdraw(2)
     assert (log.finished, log.mark, snapshot) == ([1], 2, 3)
     assert [run.after for run in log.waiting] == [12, 15]
-    assert [run.after for run in log.start(3, 16).finish(19).waiting] == [15]
+    assert [run.after for run in log.start([3], 16).finish(19).waiting] == [15]
     with pytest.raises(ValueError, match="not among the finished"):
         log.withdraw(2)
 
 
-@pytest.mark.parametrize("log", [LoadLog(), log_of(1, 2, 3).withdraw(2)[0].start(3, 10)])
+def test_loads_of_one_run_are_logged_and_withdrawn_one_by_one():
+    log = log_of(1).start([2, 4, 5], 3).finish(6)
+    assert log.finished == [1, 2, 4, 5]
+    assert [run.loads for run in log.withdraw(5)[0].waiting] == [(2, 4)]
+    assert [run and run.loads for run in map(log.unsaved_part, (1, 3, 5))] == [None, (2,), None]
+
+
+@pytest.mark.parametrize("log", [LoadLog(), log_of(1, 2, 3).withdraw(2)[0].start([3], 10)])
 def test_the_log_survives_being_stored(log):
     assert LoadLog.from_dict(json.loads(json.dumps(asdict(log)))) == log

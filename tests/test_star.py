@@ -1,14 +1,12 @@
 """Loading a star, and what must hold when loads are repeated, cut short or undone."""
 
 from dataclasses import replace
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 
 from starmart import Star, StarSchema, Summary
 from starmart.sales.loads.recovery import LoadStopped, StoppingStar
-from starmart.sales.model import BRANCH, DATE, DEALER, FACT, SALES_STAR
+from starmart.sales.model import BRANCH, CALENDAR, DATE, DEALER, FACT, SALES_STAR
 from tests.support import bag, raw, sale, table
 from tests.till_star import SHOP, THREE_LOADS, TILL_STAR, receipts, takings
 
@@ -122,22 +120,29 @@ def test_stopped_load_is_resumed_with_the_keys_it_had_given(spark, tmp_path):
     assert star.registered().fact.count() == 3
 
 
-def test_merge_leaves_the_files_of_other_partitions_alone(spark):
-    def files(star):
-        folders = star.store.current.tables["curated.takings"].folders
-        return {
-            number: {(f, f.stat().st_mtime_ns) for f in Path(urlparse(folder).path).iterdir()}
-            for number, folder in folders.items()
-        }
-
+@pytest.mark.parametrize(
+    ("withdrawn", "left"),
+    [
+        (2, [("b", "Old", 1, 10), ("b", "Old", 2, 20), ("a", "New", 3, 30)]),
+        (3, [("b", "Wrong", 1, 10), ("b", "Wrong", 2, 999), ("x", "Nowhere", 9, 999)]),
+    ],
+)
+def test_loads_run_together_can_be_read_and_withdrawn_singly(spark, withdrawn, left):
     star = Star(spark, TILL_STAR)
-    star.load(receipts(spark, *[("a", "T", day, day, 1) for day in range(1, 7)]))
-    before = files(star)
-    star.load(receipts(spark, ("a", "T", 4, 40, 2)))
-    after = files(star)
-
-    assert [number for number in sorted(before) if before[number] != after[number]] == [2]
-    assert takings(star.current()) == bag(("a", "T", d, 40 if d == 4 else d) for d in range(1, 7))
+    star.load(receipts(spark, *THREE_LOADS), together=True)
+    assert takings(star.as_of(withdrawn - 1)) == bag(row for row in left if row[0] != "a")
+    star.withdraw(withdrawn)
+    assert takings(star.registered()) == bag(left)
+    assert star.log.finished == [1, 5 - withdrawn]
+
+
+def test_the_calendar_remembers_the_days_of_earlier_loads(spark):
+    star = Star(spark, SALES_STAR.with_dimension(CALENDAR))
+    for days in ([30, 28], [28, 2], [None]):
+        star.load_conformed(raw(spark, *(sale(sale_day=day) for day in days)))
+        star.load_dimensions(CALENDAR)
+    (code,) = star.current().members(CALENDAR).collect()
+    assert (code.calendar_date.day, code.dates_seen, code.iso_weekday) == (30, 3, 2)
 
 
 def test_a_changed_declaration_takes_effect_with_the_next_load(spark):

@@ -17,10 +17,10 @@ SCHEMA = replace(TILL_STAR, summaries=(Summary("by_shop", ("shop",)),))
 STEPS = ["load", "load", "together", "stop", "replay", "withdraw", "withdraw", "rebuild"]
 
 
-def expected_star(batches: dict[int, list[list[tuple]]]) -> tuple[dict, dict]:
-    """Each shop's town and each fact's amount, after the logged loads and the batches in them."""
+def expected_star(batches: list[list[tuple]]) -> tuple[dict, dict]:
+    """Each shop's town and each fact's amount, after the batches in turn."""
     towns, facts = {}, {}
-    for rows in (rows for load in batches.values() for rows in load):
+    for rows in batches:
         by_recency = sorted(rows, key=lambda row: (row[2] or 0, row[1] or ""))
         towns |= {shop: town for shop, town, *_ in by_recency if shop}
         amounts = Counter()
@@ -30,12 +30,16 @@ def expected_star(batches: dict[int, list[list[tuple]]]) -> tuple[dict, dict]:
     return towns, facts
 
 
-def assert_star_is(star: Star, batches: dict[int, list[list[tuple]]]) -> None:
+def loads_in(batches: list[list[tuple]]) -> list[int]:
+    return sorted({row[-1] for rows in batches for row in rows})
+
+
+def assert_star_is(star: Star, batches: list[list[tuple]]) -> None:
     towns, facts = expected_star(batches)
     tables, totals = star.registered(), Counter()
     for (shop, _), amount in facts.items():
         totals[shop] += amount
-    assert star.log.finished == list(batches)
+    assert star.log.finished == loads_in(batches)
     assert bag(tables.members(SHOP).select("shop", "town")) == bag(towns.items())
     assert takings(tables) == bag((s, towns.get(s), day, n) for (s, day), n in facts.items())
     assert bag(tables.tables["by_shop"].select("shop", "amount")) == bag(totals.items())
@@ -45,7 +49,7 @@ def assert_star_is(star: Star, batches: dict[int, list[list[tuple]]]) -> None:
 def test_any_history_ends_in_the_star_that_its_loads_describe(spark, tmp_path, seed):
     pick, place = random.Random(seed), (str(tmp_path), unique_name("history"))
     delivered: list[list[tuple]] = []
-    batches: dict[int, list[list[tuple]]] = {}
+    batches: list[list[tuple]] = []
 
     def deliver() -> list[tuple]:
         choices = [None, *"abcde"], [None, "X", "Y"], [None, 1, 2, 3, 4, 5], range(1, 99)
@@ -57,17 +61,17 @@ def test_any_history_ends_in_the_star_that_its_loads_describe(spark, tmp_path, s
 
     star = Star(spark, SCHEMA, *place)
     for step in ["load", *pick.sample(STEPS, len(STEPS))]:
-        if step == "withdraw" and batches:
-            load_no = pick.choice(list(batches))
+        if step == "withdraw" and loads_in(batches):
+            load_no = pick.choice(loads_in(batches))
             star.withdraw(load_no)
-            del batches[load_no]
+            batches = [[row for row in rows if row[-1] != load_no] for rows in batches]
         elif step == "rebuild":
             star.rebuild(raw_layer())
             kept = [row for rows in delivered for row in rows if row[-1] not in star.log.withdrawn]
-            batches = {max(star.log.finished): [kept]}
+            batches = [kept]
         elif step == "replay":
             for load_no in star.load(raw_layer(), replay=True):
-                batches[load_no].append(delivered[load_no - 1])
+                batches.append(delivered[load_no - 1])
         else:
             arrived = [deliver() for _ in range(2 if step == "together" else 1)]
             if step == "stop":
@@ -77,5 +81,5 @@ def test_any_history_ends_in_the_star_that_its_loads_describe(spark, tmp_path, s
                     )
                 star = Star(spark, SCHEMA, *place)
             star.load(raw_layer(), together=True)
-            batches[len(delivered)] = arrived
+            batches += arrived
         assert_star_is(star, batches)

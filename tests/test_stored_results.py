@@ -25,6 +25,7 @@ RUN_AGAIN = [
     sales.fact_sales_load,
     sales.stream_daily_sales,
     sales.watermark_extract,
+    sales.withdraw_bad_load,
 ]
 
 
