@@ -1,7 +1,5 @@
 """CSV extracts: landing them, auditing them, and taking them all the way to the dashboard."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,14 +8,47 @@ from starmart.operators.quality import cleanse, find_copies, require_equal_total
 from starmart.plans.star import Star
 from starmart.sales.data import read_table
 from starmart.sales.model import DEALER, MEASURES, MODEL, SALES_STAR, SOURCE_COLUMNS, SOURCE_SCHEMA
-from starmart.sources.csv import BAD_NUMBER, BAD_SHAPE, REASON, is_blank_line, parse_lines
+from starmart.sources.csv import (
+    BAD_NUMBER,
+    BAD_SHAPE,
+    REASON,
+    HeaderCheck,
+    is_blank_line,
+    parse_lines,
+)
 from starmart.sources.store import Store
 from starmart.specs import RAW
-from starmart.streaming.ingest import ingest_csv
-from starmart.streaming.replay import CSV_LINE_END, land_once, write_csv_files
+from starmart.streaming.ingest import LANDED_FILES, ingest_csv
+from starmart.streaming.replay import CSV_LINE_END, archived_file_id, land_once, write_csv_files
 from starmart.workspace import work_folder
 
-write_extracts = partial(write_csv_files, header=",".join(SOURCE_COLUMNS))
+
+def ingest_extracts(store: Store, landing: str, headers: HeaderCheck | None = None) -> None:
+    """Ingest archived extracts that ``write_csv_files`` has landed, naming each by ``file_id``."""
+    ingest_csv(
+        store,
+        landing,
+        SOURCE_SCHEMA,
+        line_end=CSV_LINE_END,
+        headers=headers,
+        identify=archived_file_id,
+    )
+
+
+def gate_extract_headers(lines: DataFrame, location: str | None = None) -> DataFrame:
+    """Land archived ``lines`` as files, and ingest only those with the expected header.
+
+    A file with missing, added or reordered columns would put values into the wrong fields, so it is
+    held back whole. Returns each file's verdict, its data lines, and how many of them are held.
+    """
+    store = Store(lines.sparkSession, location)
+    landing = f"{store.location}/landing"
+    land_once(lines, landing, write_csv_files)
+    ingest_extracts(store, landing, HeaderCheck())
+    held = "if(verdict = 'ok', 0, data_lines) AS held_lines"
+    return store.read(LANDED_FILES).selectExpr(
+        "file_id", "verdict", "first_mismatch", "data_lines", held
+    )
 
 
 def csv_ingest(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -28,8 +59,8 @@ def csv_ingest(spark: SparkSession, data_dir: str, location: str | None = None)
     """
     store = Store(spark, location)
     landing = f"{store.location}/landing"
-    land_once(read_table(spark, data_dir, "extract_lines"), landing, write_extracts)
-    ingest_csv(store, landing, SOURCE_SCHEMA, line_end=CSV_LINE_END)
+    land_once(read_table(spark, data_dir, "extract_lines"), landing, write_csv_files)
+    ingest_extracts(store, landing)
     return store.read(RAW).select(*SOURCE_COLUMNS)
 
 
@@ -92,5 +123,5 @@ def extract_to_dashboard(
     """Land the archived extracts as CSV files and run the whole chain of ``refresh_dashboard``."""
     location = location or work_folder(spark, "dashboard")
     landing = f"{location}/landing"
-    land_once(read_table(spark, data_dir, "extract_lines"), landing, write_extracts)
+    land_once(read_table(spark, data_dir, "extract_lines"), landing, write_csv_files)
     return refresh_dashboard(spark, landing, location, prefix, CSV_LINE_END)

@@ -10,7 +10,7 @@ from starmart.functions.numbers import row_count, sums
 from starmart.operators.quality import violation_counts
 from starmart.sales.model import DATE_PARTS, IDS, MEASURES, sale_date, sales_rules
 from starmart.sources.store import Store
-from starmart.streaming.tables import follow_days, follow_totals
+from starmart.streaming.tables import follow_totals
 
 DAILY_SALES, REGIONAL_WINDOWS, DAILY_QUALITY = "daily_sales", "regional_windows", "daily_quality"
 
@@ -67,10 +67,13 @@ def keep_daily_quality(stream: DataFrame, store: Store, alert_percent: int = 5)
         "bad_measures": rules["missing_measure"] | rules["bad_units"] | rules["bad_revenue"],
         "bad_dates": rules["bad_date"],
     }
-    is_bad = reduce(or_, faults.values())
-    figures = [
-        row_count("sale_rows"),
-        *violation_counts({**faults, "bad_rows": is_bad}),
-        (F.count_if(is_bad) * 100 > F.count("*") * alert_percent).alias("alert"),
-    ]
-    follow_days(stream, store, DAILY_QUALITY, "received_at", figures)
+    faults["bad_rows"] = reduce(or_, faults.values())
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        days = batch.groupBy(F.to_date("received_at").alias("received_date"))
+        return days.agg(row_count("sale_rows"), *violation_counts(faults))
+
+    combine = dict.fromkeys(["sale_rows", *faults], F.sum)
+    alert = {"alert": f"bad_rows * 100 > sale_rows * {alert_percent}"}
+    needed = stream.select(*INPUTS[DAILY_QUALITY])
+    follow_totals(needed, store, DAILY_QUALITY, summarise, combine, alert)

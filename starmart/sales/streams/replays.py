@@ -11,14 +11,8 @@ from pyspark.sql import functions as F
 
 from starmart.plans.star import Star
 from starmart.sales.data import raw_sales, read_table
-from starmart.sales.ingestion.csv_extracts import write_extracts
-from starmart.sales.model import (
-    DEALER_FEED,
-    SALES_STAR,
-    SOURCE_COLUMNS,
-    SOURCE_SCHEMA,
-    WIDE_COLUMNS,
-)
+from starmart.sales.ingestion.csv_extracts import ingest_extracts
+from starmart.sales.model import DEALER_FEED, SALES_STAR, SOURCE_COLUMNS, WIDE_COLUMNS
 from starmart.sales.streams.dashboards import (
     DAILY_QUALITY,
     DAILY_SALES,
@@ -28,13 +22,11 @@ from starmart.sales.streams.dashboards import (
     keep_daily_sales,
     keep_regional_windows,
 )
-from starmart.session import sibling_session
 from starmart.sources.store import Store
 from starmart.specs import RAW
-from starmart.streaming.ingest import SOURCE_FILE, ingest_csv
-from starmart.streaming.replay import CSV_LINE_END, archived_file_id, land_in_waves
+from starmart.streaming.replay import land_in_waves, write_csv_files
 from starmart.streaming.runner import watch_parquet
-from starmart.streaming.tables import SMALL_STATE, follow_deliveries, follow_history, follow_loads
+from starmart.streaming.tables import follow_deliveries, follow_history, follow_loads
 
 WAVES = 3
 
@@ -55,15 +47,15 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, location: str | None =
     store = Store(spark, location)
     landing = f"{store.location}/landing"
     lines = read_table(spark, data_dir, "extract_lines")
-    for _ in land_in_waves(lines, landing, F.col("file_id"), WAVES, write_extracts):
-        ingest_csv(store, landing, SOURCE_SCHEMA, line_end=CSV_LINE_END)
-    return store.read(RAW).select(archived_file_id(SOURCE_FILE).alias("file_id"), *SOURCE_COLUMNS)
+    for _ in land_in_waves(lines, landing, F.col("file_id"), WAVES, write_csv_files):
+        ingest_extracts(store, landing)
+    return store.read(RAW).select("file_id", *SOURCE_COLUMNS)
 
 
 def stream_star_load(
     spark: SparkSession, data_dir: str, location: str | None = None, prefix: str | None = None
 ) -> DataFrame:
-    """Keep the star current as whole loads of raw files land; returns its joined facts."""
+    """Keep the star current as raw files land; returns its joined facts."""
     star = Star(spark, SALES_STAR, location, prefix)
     for stream in _streams(raw_sales(spark, data_dir), star.store, F.col("load_no")):
         follow_loads(stream, star)
@@ -104,10 +96,10 @@ def stream_quality_monitor(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Count the faulty sales received each day, with an alert above five percent of them."""
-    store, sales = Store(spark, location), raw_sales(sibling_session(spark, SMALL_STATE), data_dir)
+    store, sales = Store(spark, location), raw_sales(spark, data_dir)
     for stream in _as_received(sales.select(*INPUTS[DAILY_QUALITY]), store):
         keep_daily_quality(stream, store)
-    return store.read(DAILY_QUALITY).withColumnRenamed("day", "received_date")
+    return store.read(DAILY_QUALITY)
 
 
 def stream_dealer_history(

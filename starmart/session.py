@@ -1,9 +1,7 @@
 """Spark sessions. The library works in any session and never alters its settings."""
 
 from collections.abc import Mapping
-from contextlib import suppress
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -23,17 +21,3 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
-
-
-def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session on the same cluster that differs from ``spark`` in ``settings`` alone."""
-    sibling = spark.newSession()
-    initial = sibling.conf.getAll
-    for name, value in spark.conf.getAll.items():
-        if initial.get(name) != value:
-            # A session can list settings of the cluster, which no session may or need set.
-            with suppress(AnalysisException):
-                sibling.conf.set(name, value)
-    for name, value in settings.items():
-        sibling.conf.set(name, value)
-    return sibling

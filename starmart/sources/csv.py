@@ -5,15 +5,54 @@ An extract that feeds the books must instead be taken exactly or set aside, so f
 lines of text, which Spark splits freely, and checked with column expressions.
 """
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.functions.text import csv_fields
+from starmart.functions.text import csv_fields, fold_name
 from starmart.operators.schema import BAD_COLUMNS, cast_text
 
 LINE, REASON = "line_text", "reason"
 BAD_SHAPE, BAD_NUMBER = "bad_shape", "bad_number"
+VERDICT, FIRST_MISMATCH, OK = "verdict", "first_mismatch", "ok"
+
+
+@dataclass(frozen=True)
+class HeaderCheck:
+    """Compares a header with the expected names, or with ``aliases`` that stand for them.
+
+    A header is split at every comma. ASCII case is ignored, and so are spaces, double quotes and
+    byte order marks around a name.
+    """
+
+    aliases: Mapping[str, str] = field(default_factory=dict)
+
+    def findings(self, header: Column, expected: Sequence[str]) -> dict[str, Column]:
+        """The ``verdict``, and the position from 1 of the ``first_mismatch``, null if it is ``ok``.
+
+        The other verdicts are ``no_header``, ``missing``, ``extra`` and ``reordered``, in that order.
+        """
+
+        def standard(name: Column) -> Column:
+            folded = fold_name(F.btrim(name, F.lit(' "\ufeff')), ignored="")
+            meant = [F.when(folded == a.lower(), b.lower()) for a, b in self.aliases.items()]
+            return F.coalesce(*meant, folded, F.lit(""))
+
+        found = F.transform(F.split(header, ","), standard)
+        wanted = F.lit([name.lower() for name in expected])
+        verdict = (
+            F.when(~F.arrays_overlap(found, wanted), "no_header")
+            .when(F.size(F.array_except(wanted, found)) > 0, "missing")
+            .when(F.size(found) > len(expected), "extra")
+            .when(found != wanted, "reordered")
+            .otherwise(OK)
+        )
+        agrees = F.zip_with(found, wanted, lambda one, other: one.eqNullSafe(other))
+        mismatch = F.nullifzero(F.array_position(agrees, False)).cast("int")
+        return {VERDICT: verdict, FIRST_MISMATCH: mismatch}
 
 
 def is_blank_line() -> Column:

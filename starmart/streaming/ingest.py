@@ -1,22 +1,38 @@
 """From CSV files in a landing folder to the raw layer, each file exactly once."""
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.functions.numbers import row_count
-from starmart.sources.csv import LINE, REASON, is_blank_line, parse_lines
+from starmart.operators.merge import union_all
+from starmart.operators.quality import TotalsError
+from starmart.sources.csv import (
+    FIRST_MISMATCH,
+    LINE,
+    OK,
+    REASON,
+    VERDICT,
+    HeaderCheck,
+    is_blank_line,
+    parse_lines,
+)
 from starmart.sources.store import Store, Table
 from starmart.specs import LOAD_NO, RAW
 from starmart.streaming.runner import folder_reader, run_into
 from starmart.workspace import in_parallel, materialize
 
-QUARANTINE, LANDED_FILES = "quarantine", "landed_files"
+QUARANTINE, HELD_LINES, LANDED_FILES = "quarantine", "held_lines", "landed_files"
 SOURCE_FILE = "source_file"
 
 
+def _own_path(path: Column) -> Column:
+    return path.alias(SOURCE_FILE)
+
+
 def ingest_csv(
     store: Store,
     landing: str,
@@ -24,6 +40,8 @@ def ingest_csv(
     *,
     line_end: str | None = None,
     files_per_batch: int | None = None,
+    headers: HeaderCheck | None = None,
+    identify: Callable[[Column], Column] = _own_path,
 ) -> None:
     """Take in the UTF-8 files under ``landing`` that no earlier call has taken.
 
@@ -34,10 +52,14 @@ def ingest_csv(
 
     Args:
         line_end: By default a carriage return, a line feed or both end a line.
+        headers: Check each file's header. The lines of a file that fails go to ``held_lines``
+            instead, and ``landed_files`` gives every file's header and verdict.
+        identify: Makes the column that names an extract from a file's path. Files with the same
+            value are pieces of one extract, each with its header, and are reported as one.
     """
     reader = folder_reader(store.spark, landing, files_per_batch)
     lines = reader.text(landing, lineSep=line_end).selectExpr(
-        f"_metadata.file_path AS {SOURCE_FILE}",
+        "_metadata.file_path AS _path",
         "_metadata.file_block_start = 0 AS _in_first_block",
         f"value AS {LINE}",
     )
@@ -47,20 +69,61 @@ def ingest_csv(
         numbered = batch.withColumns(
             {LOAD_NO: F.lit(store.next_number), "_id": F.monotonically_increasing_id()}
         )
-        files = materialize(
-            numbered.groupBy(SOURCE_FILE, LOAD_NO).agg(
-                row_count("line_count"), F.expr("min(if(_in_first_block, _id, NULL)) AS _id")
-            )
-        )
-        records = numbered.join(files.select("_id"), "_id", "anti").where(~is_blank_line())
-        parsed = parse_lines(records, schema)
-        accepted, rejected = parsed.where(F.isnull(REASON)), parsed.where(F.isnotnull(REASON))
+        numbered = numbered.select(identify(F.col("_path")), "*")
+        extract = numbered.columns[0]
+        pieces = _describe_pieces(numbered, extract, headers, schema)
+        verdicts = pieces.select("_path", F.col("_id").alias("_header_id"), "header", VERDICT)
+        records = numbered.where(~is_blank_line()).join(verdicts, "_path").where("_id != _header_id")
+        is_held = F.coalesce(F.col(VERDICT) != OK, F.lit(False))
+        parsed = parse_lines(records.where(~is_held).select(extract, LOAD_NO, LINE), schema)
         outputs = {
-            RAW: accepted.select(*schema.names, LOAD_NO, SOURCE_FILE),
-            QUARANTINE: rejected.select(SOURCE_FILE, LOAD_NO, LINE, REASON),
-            LANDED_FILES: files.drop("_id"),
+            RAW: parsed.where(F.isnull(REASON)).select(*schema.names, LOAD_NO, extract),
+            QUARANTINE: parsed.where(F.isnotnull(REASON)).select(extract, LOAD_NO, LINE, REASON),
+            LANDED_FILES: pieces.groupBy(extract, LOAD_NO, "header", VERDICT, FIRST_MISMATCH).agg(
+                (1 + F.sum(F.col("line_count") - 1)).alias("line_count"),
+                F.sum("data_lines").alias("data_lines"),
+            ),
         }
+        if headers:
+            held = records.where(is_held)
+            outputs[HELD_LINES] = held.select(extract, LOAD_NO, "header", VERDICT, LINE)
         appends = {name: partial(store.append, name, rows) for name, rows in outputs.items()}
-        return in_parallel(store.spark, appends)
+        tables = in_parallel(store.spark, appends)
+        if headers:
+            added = {name: store.scan(table.newest_part()) for name, table in tables.items()}
+            _require_every_line(added, extract)
+        return tables
 
     run_into(lines, store, step)
+
+
+def _describe_pieces(
+    lines: DataFrame, extract: str, headers: HeaderCheck | None, schema: StructType
+) -> DataFrame:
+    """For each file, its line counts, the ``_id`` of its header and, if checked, the findings."""
+    opening, is_filled = F.when(F.col("_in_first_block"), F.col("_id")), ~is_blank_line()
+    has_header = F.min(F.when(is_filled, opening)).eqNullSafe(F.min(opening))
+    pieces = materialize(
+        lines.groupBy(extract, LOAD_NO, "_path").agg(
+            F.min(opening).alias("_id"),
+            row_count("line_count"),
+            (F.count_if(is_filled) - has_header.cast("int")).alias("data_lines"),
+        )
+    )
+    if headers is None:
+        kinds = {"header": "string", VERDICT: "string", FIRST_MISMATCH: "int"}
+        return pieces.withColumns({name: F.lit(None).cast(kind) for name, kind in kinds.items()})
+    headed = pieces.join(lines.select("_id", F.col(LINE).alias("header")), "_id")
+    return materialize(headed.withColumns(headers.findings(F.col("header"), schema.names)))
+
+
+def _require_every_line(added: dict[str, DataFrame], extract: str) -> None:
+    """Raise unless each extract's accepted, rejected and held lines add up to its data lines."""
+    entries = [added[LANDED_FILES].select(extract, F.col("data_lines").alias("unplaced"))]
+    entries += [
+        added[name].select(extract, F.lit(-1).alias("unplaced"))
+        for name in (RAW, QUARANTINE, HELD_LINES)
+    ]
+    balances = union_all(entries).groupBy(extract).agg(F.sum("unplaced").alias("unplaced"))
+    if wrong := balances.where("unplaced != 0").first():
+        raise TotalsError(f"lines were lost or doubled: {wrong.asDict()}")

@@ -21,16 +21,17 @@ def write_parquet_files(rows: DataFrame, folder: str, *subfolders: str) -> None:
     rows.write.partitionBy(*subfolders).parquet(folder)
 
 
-def write_csv_files(lines: DataFrame, folder: str, *subfolders: str, header: str) -> None:
+def write_csv_files(lines: DataFrame, folder: str, *subfolders: str) -> None:
     """Lay archived lines (``file_id``, ``line_no``, ``line_text``) out as CSV files again.
 
     The blocks of a long file are dealt into pieces that separate tasks write. Each piece lies
-    under ``piece=<file_id>_<number>``, and ``header`` stands in for line 1 at its top.
+    under ``piece=<file_id>_<number>``, and begins with the file's line 1, or else an empty line.
     """
     number = f"pmod(line_no div {LINES_PER_BLOCK}, {task_count(lines)})"
     placed = lines.withColumn("piece", F.expr(f"concat(file_id, '_', {number})"))
     path = [*subfolders, "piece"]
-    headers = placed.select(*path).distinct().withColumn(LINE, F.lit(header))
+    firsts = lines.where("line_no = 1").groupBy("file_id").agg(F.min(LINE).alias(LINE))
+    headers = placed.select("file_id", *path).distinct().join(firsts, "file_id", "left").fillna("")
     (
         placed.where("line_no != 1")
         .unionByName(headers, allowMissingColumns=True)
@@ -42,9 +43,9 @@ def write_csv_files(lines: DataFrame, folder: str, *subfolders: str, header: str
     )
 
 
-def archived_file_id(path: str) -> Column:
+def archived_file_id(path: Column) -> Column:
     """The ``file_id`` in the path of a file that ``write_csv_files`` wrote."""
-    return F.regexp_extract(path, r"/piece=(-?\d+)_\d+/[^/]+$", 1).cast("long")
+    return F.regexp_extract(path, r"/piece=(-?\d+)_\d+/[^/]+$", 1).cast("long").alias("file_id")
 
 
 def land_once(

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from starmart.sources.files import Files
 from starmart.sources.parquet import empty_table
 from starmart.sources.store import Store, Table
+from starmart.workspace import scratch
 
 # By default Spark ignores a file whose time stamp is a week older than the newest it has seen.
 _ANY_FILE_AGE = "36500d"
@@ -33,15 +34,11 @@ def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str) ->
 
 
 def for_each_batch(
-    stream: DataFrame,
-    store: Store,
-    handle: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
+    stream: DataFrame, store: Store, handle: Callable[[DataFrame, int], None]
 ) -> None:
     """Pass every new batch and its number to ``handle``, at least once."""
     (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.location}/_checkpoint")
+        stream.writeStream.option("checkpointLocation", f"{store.location}/_checkpoint")
         .trigger(availableNow=True)
         .foreachBatch(handle)
         .start()
@@ -50,10 +47,7 @@ def for_each_batch(
 
 
 def run_into(
-    stream: DataFrame,
-    store: Store,
-    step: Callable[[DataFrame], Mapping[str, Table]],
-    output_mode: str = "append",
+    stream: DataFrame, store: Store, step: Callable[[DataFrame], Mapping[str, Table]]
 ) -> None:
     """Publish the tables that ``step`` writes for each new batch, exactly once.
 
@@ -61,13 +55,11 @@ def run_into(
     failure is recognised. If nothing has ever landed, the tables are created empty.
     """
 
+    @scratch()
     def handle(batch: DataFrame, batch_no: int) -> None:
         if batch_no > store.current.notes.get("batch_no", -1):
             store.publish(step(batch), batch_no=batch_no)
-        else:
-            # Stateful operators commit their state only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
 
-    for_each_batch(stream, store, handle, output_mode)
+    for_each_batch(stream, store, handle)
     if not store.current.tables:
         store.publish(step(empty_table(store.spark, stream.schema)))

@@ -1,12 +1,11 @@
-"""Stored tables that follow a stream: totals, daily counts, distinct deliveries and history."""
+"""Stored tables that follow a stream: a star, totals, distinct deliveries and history."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.history import empty_history, feed_events, revise_history
-from starmart.operators.merge import latest_rows, union_all
+from starmart.operators.history import VALID_TO, empty_history, feed_events, revise_history
 from starmart.operators.schema import derive_columns
 from starmart.operators.skew import join_on
 from starmart.plans.star import Star
@@ -15,34 +14,25 @@ from starmart.sources.store import Store, Table
 from starmart.specs import LOAD_NO, ChangeFeed
 from starmart.streaming.runner import for_each_batch, run_into
 
-# Settings for a stream whose state is a handful of rows. Every shuffle partition is a state store
-# that writes files in every batch, and eviction can wait for the next batch with data.
-SMALL_STATE = {
-    "spark.sql.shuffle.partitions": "4",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
-# Spark's watermark starts at 1970 and drops what lies before, and it needs zoned timestamps.
-# Counting days from before the year 1 keeps every date, in any session time zone.
-_DAYS_BEFORE_1970 = 719_528
-_SECONDS_PER_DAY = 86_400
+# A history is stored by the period in which a version ended. Open versions come after all periods.
+_PERIOD = "coalesce(int(floor(unix_date(date({})) / 256)), 2147483647)"
 
 
 def follow_loads(stream: DataFrame, star: Star) -> None:
     """Take each new batch of raw rows through the conformed layer, dimensions and fact.
 
-    Loads must land whole and ascending; a batch may hold several. The star skips finished loads,
-    so a repeated batch changes nothing. Rows without a ``load_no`` make one load for each batch.
+    Loads must begin in ascending order. A batch may hold several, and a load may be spread over
+    several batches; see ``Star.deliver``. Rows without a ``load_no`` make one load for each batch.
     """
 
     def load(batch: DataFrame, batch_no: int) -> None:
         if LOAD_NO not in batch.columns:
             batch = batch.withColumn(LOAD_NO, F.lit(batch_no + 1))
-        star.load(batch, together=True)
+        star.deliver(batch, batch_no)
 
     for_each_batch(stream, star.store, load)
     if not star.store.current.tables:
-        load(empty_table(star.spark, stream.schema), 0)
+        load(empty_table(star.spark, stream.schema), -1)
 
 
 def follow_totals(
@@ -51,60 +41,29 @@ def follow_totals(
     name: str,
     summarise: Callable[[DataFrame], DataFrame],
     combine: Mapping[str, Callable[[str], Column]],
+    derived: Mapping[str, str] | None = None,
 ) -> None:
     """Keep totals that any row may still correct, however late it comes.
 
     ``summarise`` reduces a batch to its own totals, and ``combine`` gives the aggregate that
     folds each of their measures into the stored one; the other columns are the key. The table is
-    its own state, so no watermark has to drop rows to keep a state store small.
+    its own state, so no watermark has to drop rows to keep a state store small. ``derived`` adds
+    columns, as SQL over the totals.
     """
 
     def step(batch: DataFrame) -> dict[str, Table]:
         added = summarise(batch)
         keys = [column for column in added.columns if column not in combine]
         totals = (
-            added.unionByName(store.read_or_empty(name, added.schema))
+            added.unionByName(store.read_or_empty(name, added.schema).select(*added.columns))
             .groupBy(*keys)
             .agg(*(fold(column).alias(column) for column, fold in combine.items()))
         )
-        return {name: store.write(name, totals)}
+        return {name: store.write(name, derive_columns(totals, derived or {}))}
 
     run_into(stream, store, step)
 
 
-def follow_days(
-    stream: DataFrame,
-    store: Store,
-    name: str,
-    arrived_at: str,
-    aggregates: Sequence[Column],
-    patience_days: int = 1,
-) -> None:
-    """Keep aggregates for each ``day`` of ``arrived_at``, the day that is still open included.
-
-    The stream must be in order of that column to within ``patience_days``. A watermark then
-    closes older days, so that Spark holds state for the last few only; see ``SMALL_STATE``.
-    """
-    day_number = F.unix_date(F.to_date(arrived_at)).cast("long") + _DAYS_BEFORE_1970
-    window_day = F.unix_seconds("window.start") / _SECONDS_PER_DAY - _DAYS_BEFORE_1970
-    days = (
-        stream.withColumn("_midnight", F.timestamp_seconds(day_number * _SECONDS_PER_DAY))
-        .withWatermark("_midnight", f"{patience_days} days")
-        .groupBy(F.window("_midnight", "1 day"))
-        .agg(*aggregates)
-        .select(F.date_from_unix_date(window_day.cast("int")).alias("day"), "*")
-        .drop("window")
-    )
-
-    def step(updates: DataFrame) -> dict[str, Table]:
-        # An upsert would read the updates twice, and with them Spark's state.
-        stored = store.read_or_empty(name, updates.schema)
-        both = union_all([updates.withColumn("_updated", F.lit(True)), stored])
-        return {name: store.write(name, latest_rows(both, ["day"], ["_updated"]).drop("_updated"))}
-
-    run_into(days, store, step, output_mode="update")
-
-
 def follow_deliveries(
     stream: DataFrame,
     store: Store,
@@ -137,14 +96,26 @@ def follow_deliveries(
 
 
 def follow_history(stream: DataFrame, store: Store, name: str, feed: ChangeFeed) -> None:
-    """Keep a Type 2 history in which late changes are fitted into their place, and their log."""
-    log_name = f"{name}_changes"
+    """Keep a Type 2 history in which late changes are fitted into their place, and their log.
+
+    A batch reads the log only from its earliest change on, and rewrites only the versions that
+    ended in that change's period or later.
+    """
+    log_name, changed_at = f"{name}_changes", F.col(feed.changed_at)
 
     def step(batch: DataFrame) -> dict[str, Table]:
-        log = store.append(log_name, batch)
+        log = store.append(log_name, batch.sortWithinPartitions(changed_at))
         new = store.scan(log.newest_part())
-        stored = store.read_or_empty(name, empty_history(feed_events(new, feed)).schema)
-        revised = revise_history(stored, store.scan(log), new, feed)
-        return {log_name: log, name: store.write(name, revised.hint("rebalance"))}
+        earliest = f"min(`{feed.changed_at}`)"
+        since, period = new.selectExpr(f"string({earliest})", _PERIOD.format(earliest)).first()
+        recent = changed_at >= F.lit(since).cast(new.schema[feed.changed_at].dataType)
+
+        nothing = Table(empty_history(feed_events(new, feed)).schema.toDDL(), {})
+        stored = store.current.tables.get(name, nothing)
+        settled = stored.only(number for number in stored.folders if number < period)
+        unsettled = store.scan(stored.only(stored.folders.keys() - settled.folders.keys()))
+        revised = revise_history(unsettled, store.scan(log).where(recent), new, feed)
+        written = store.write_partitions(name, revised, _PERIOD.format(VALID_TO))
+        return {log_name: log, name: written.over(settled)}
 
     run_into(stream, store, step)

@@ -6,20 +6,19 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart import Star, Store
+from starmart.sales.data import SCHEMAS
+from starmart.sales.ingestion.csv_extracts import gate_extract_headers
 from starmart.sales.model import SOURCE_SCHEMA
+from starmart.sales.streams.dashboards import DAILY_QUALITY, keep_daily_quality
+from starmart.sources.csv import HeaderCheck
 from starmart.specs import RAW
-from starmart.streaming.ingest import LANDED_FILES, QUARANTINE, ingest_csv
+from starmart.streaming.ingest import HELD_LINES, LANDED_FILES, QUARANTINE, ingest_csv
 from starmart.streaming.runner import watch_parquet
-from starmart.streaming.tables import (
-    follow_days,
-    follow_deliveries,
-    follow_history,
-    follow_loads,
-    follow_totals,
-)
-from tests.support import bag, table
+from starmart.streaming.tables import follow_deliveries, follow_history, follow_loads, follow_totals
+from tests.support import bag, sale, table
 from tests.tier_feed import COLUMNS, FEED, random_changes, replay
 from tests.till_star import THREE_LOADS, TILL_STAR, receipts, takings
 
@@ -68,16 +67,21 @@ def test_totals_count_each_batch_once(run_waves):
     assert bag(store.read("totals")) == bag([("a", 1), (None, 6), ("b", None)])
 
 
-def test_a_day_split_over_batches_is_counted_whole(run_waves):
-    def follow(stream, store):
-        follow_days(stream, store, "days", "at", [F.count("*").alias("n")])
-
-    before_1970 = dt.datetime(1950, 1, 1)
-    store = run_waves(
-        "at TIMESTAMP_NTZ", [[(before_1970,), (NOON,)], [(NOON,), (NEXT_DAY,)]], follow
-    )
-    assert bag(store.read("days")) == bag(
-        [(before_1970.date(), 1), (NOON.date(), 2), (NEXT_DAY.date(), 1)]
+def test_the_quality_monitor_counts_every_row_however_late(run_waves):
+    before_1970, next_year = dt.datetime(1950, 1, 1), NOON.replace(year=2024)
+    waves = [
+        [*[sale(received_at=NOON)] * 19, sale(received_at=next_year, revenue=-1, sale_day=0)],
+        [sale(received_at=NOON, branch_id=" "), sale(received_at=NEXT_DAY)],
+        [sale(received_at=before_1970)],
+    ]
+    store = run_waves(SCHEMAS["raw_sales"], waves, keep_daily_quality)
+    assert bag(store.read(DAILY_QUALITY)) == bag(
+        [
+            (before_1970.date(), 1, 0, 0, 0, 0, False),
+            (NOON.date(), 20, 1, 0, 0, 1, False),
+            (NEXT_DAY.date(), 1, 0, 0, 0, 0, False),
+            (next_year.date(), 1, 0, 1, 1, 1, True),
+        ]
     )
 
 
@@ -110,6 +114,36 @@ def test_late_changes_are_fitted_into_the_history(run_waves):
     assert bag(store.read("history").drop("is_current")) == bag(replay(changes))
 
 
+def test_versions_that_ended_long_before_a_batch_are_not_written_again(run_waves):
+    changes = [("a", NOON.replace(year=2015 + 2 * n), n, "U", f"tier {n}", 1) for n in range(4)]
+    waves = [changes[:3], changes[3:]]
+    store = run_waves(COLUMNS, waves, lambda rows, into: follow_history(rows, into, "past", FEED))
+    first, second = (set(store.snapshot(n).tables["past"].folders.values()) for n in (1, 2))
+    assert (len(first), len(first & second)) == (3, 2)
+    assert bag(store.read("past").drop("is_current")) == bag(replay(changes))
+
+
+def test_a_load_that_is_split_over_batches_is_stored_whole(spark, tmp_path, monkeypatch):
+    landing, location = str(tmp_path / "landing"), str(tmp_path / "star")
+
+    def follow(star: Star, *rows: tuple) -> None:
+        if rows:
+            receipts(spark, *rows).write.mode("append").parquet(landing)
+        follow_loads(watch_parquet(spark, landing, receipts(spark).schema), star)
+
+    crashing = Star(spark, TILL_STAR, location)
+    follow(crashing, ("a", "T", 1, 1, 1), ("a", "T", 2, 2, 1), ("a", "New", 2, 4, 2))
+    crash_after(monkeypatch, crashing, "load_dimensions")
+    with pytest.raises(StreamingQueryException):
+        follow(crashing, ("a", "T", 1, 10, 1), ("a", "T", 2, 20, 1), ("b", "U", 1, 8, 3))
+
+    star = Star(spark, TILL_STAR, location)
+    follow(star)
+    assert takings(star.current()) == bag([("a", "New", 1, 11), ("a", "New", 2, 4), ("b", "U", 1, 8)])
+    with pytest.raises(StreamingQueryException, match="load 0 is not among the finished"):
+        follow(star, ("a", "T", 1, 1, 0))
+
+
 def test_a_batch_that_reaches_the_star_twice_changes_nothing(spark, tmp_path, monkeypatch):
     rows, landing = receipts(spark, *THREE_LOADS).drop("load_no"), str(tmp_path / "landing")
     rows.write.parquet(landing)
@@ -163,3 +197,32 @@ def test_every_line_of_every_file_is_taken_once(spark, tmp_path, monkeypatch):
     assert bag(store.read(LANDED_FILES).select("load_no", "line_count")) == bag(
         [(1, 107), (1, 1), (2, 2)]
     )
+
+
+def test_files_with_other_columns_are_held_back_on_request(spark, tmp_path):
+    verdicts = {
+        '\ufeffA, "Bee" ': ("ok", None),
+        "b,a": ("reordered", 1),
+        "a": ("missing", 2),
+        "a,b,c": ("extra", 3),
+        "7,8": ("no_header", 1),
+    }
+    for number, header in enumerate(verdicts):
+        land_extract(tmp_path / f"{number}.csv", header, [f"{number},2", " ", "x,2"])
+    store, schema = Store(spark), StructType.fromDDL("a INT, b INT")
+    ingest_csv(store, str(tmp_path), schema, headers=HeaderCheck({"Bee": "b"}))
+
+    files = store.read(LANDED_FILES).select("verdict", "first_mismatch", "data_lines")
+    assert bag(files) == bag((*verdict, 2) for verdict in verdicts.values())
+    assert bag(store.read(RAW).select("a", "b")) == bag([(0, 2)])
+    assert (store.read(QUARANTINE).count(), store.read(HELD_LINES).count()) == (1, 8)
+
+
+def test_a_long_archived_extract_is_reported_as_one_file_and_landed_once(spark, tmp_path):
+    texts = [",".join(SOURCE_SCHEMA.names), *["B,D,M,1,1,DT,1,1,2023,,,"] * 4999, "damaged"]
+    lines = table(spark, SCHEMAS["extract_lines"], ((7, *line) for line in enumerate(texts, 1)))
+    for _ in range(2):
+        assert bag(gate_extract_headers(lines, str(tmp_path))) == bag([(7, "ok", None, 5000, 0)])
+    store = Store(spark, str(tmp_path))
+    assert bag(store.read(LANDED_FILES).select("file_id", "line_count")) == bag([(7, 5001)])
+    assert bag(store.read(QUARANTINE).select("file_id", "line_text")) == bag([(7, "damaged")])
