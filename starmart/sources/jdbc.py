@@ -1,7 +1,8 @@
 """Tables in a SQL database."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 URL_SETTING = "spark.starmart.database.url"
 EMBEDDED_URL = "jdbc:derby:memory:starmart;create=true"
 WRITE_ATTEMPTS = 3
+# The widest decimal that common databases share; totals are compared in it.
+EXACT_NUMBER = "DECIMAL(31, 4)"
 
 
 @dataclass(frozen=True)
@@ -18,11 +21,13 @@ class Database:
     Attributes:
         options: Further options of Spark's JDBC source, such as ``user`` and ``password``.
         connections: How many tasks may talk to the database at once for one table.
+        table_prefix: Goes before every table's name, so that stars can share a database.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    table_prefix: str = ""
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> "Database":
@@ -45,16 +50,50 @@ class Database:
         settings = {"batchsize": 10_000, "numPartitions": self.connections, **self.options}
         expected = rows.count()
         for _ in range(WRITE_ATTEMPTS):
-            rows.write.options(**settings).jdbc(self.url, name, mode="overwrite")
-            (found,) = self._read(rows.sparkSession, query=f"SELECT COUNT(*) n FROM {name}").first()
+            rows.write.options(**settings).jdbc(self.url, self.table_prefix + name, "overwrite")
+            (found,) = self.totals(rows.sparkSession, name)
             if found == expected:
                 return
         raise RuntimeError(f"{name} has {found} rows in the database, not {expected}")
 
+    def totals(self, spark: SparkSession, name: str, measures: Sequence[str] = ()) -> tuple:
+        """A table's row count and the sums of ``measures``, worked out by the database."""
+        columns = map(self._dialect(spark).quoteIdentifier, measures)
+        sums = "".join(f", SUM(CAST({x} AS {EXACT_NUMBER})) s{n}" for n, x in enumerate(columns))
+        query = f"SELECT COUNT(*) n{sums} FROM {self.table_prefix}{name}"
+        return tuple(self._read(spark, query=query).first())
+
+    def rename_over(self, spark: SparkSession, names: Mapping[str, str]) -> None:
+        """Give tables new names, dropping the tables that had them, in one transaction.
+
+        Readers see all of the change or none wherever the database's DDL is transactional.
+        """
+        jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+        dialect, statements = self._dialect(spark), []
+
+        def options_for(name: str):
+            settings = {**self.options, "url": self.url, "dbtable": name}
+            return jdbc.JdbcOptionsInWrite(spark._jvm.PythonUtils.toScalaMap(settings))
+
+        connect = dialect.createConnectionFactory(options_for("none"))
+        with closing(connect.apply(-1)) as connection:
+            for pair in names.items():
+                old, new = (self.table_prefix + name for name in pair)
+                if jdbc.JdbcUtils.tableExists(connection, options_for(new)):
+                    statements.append(dialect.dropTable(new))
+                statements.append(self._rename_statement(old, new))
+            connection.setAutoCommit(False)
+            try:
+                with closing(connection.createStatement()) as statement:
+                    for sql in statements:
+                        statement.executeUpdate(sql)
+                connection.commit()
+            finally:
+                connection.rollback()
+
     def read_table(self, spark: SparkSession, name: str, split_by: str) -> DataFrame:
         """Read a table in parallel ranges of the integer column ``split_by``, nulls included."""
-        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        column = dialect.quoteIdentifier(split_by)
+        name, column = self.table_prefix + name, self._dialect(spark).quoteIdentifier(split_by)
         bounds = f"SELECT MIN({column}) lo, MAX({column}) hi FROM {name}"
         low, high = self._read(spark, query=bounds).first()
         if low is None:
@@ -68,6 +107,16 @@ class Database:
             numPartitions=self.connections,
         )
 
+    def _dialect(self, spark: SparkSession):
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _rename_statement(self, old: str, new: str) -> str:
+        if self.url.startswith(("jdbc:derby", "jdbc:db2")):
+            return f"RENAME TABLE {old} TO {new}"
+        if self.url.startswith("jdbc:sqlserver"):
+            return f"EXEC sp_rename '{old}', '{new}'"
+        return f"ALTER TABLE {old} RENAME TO {new}"
+
     def _read(self, spark: SparkSession, **settings: object) -> DataFrame:
         settings = {"fetchsize": 10_000, **self.options, **settings}
         return spark.read.load(format="jdbc", url=self.url, **settings)

@@ -4,12 +4,15 @@ import random
 import re
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import StructType
 
-from starmart import Store, sales
+from starmart import Star, Store, sales
+from starmart.operators.quality import TotalsError
 from starmart.plans.extracts import WATERMARKS, copy_above_mark, copy_with_lookback
+from starmart.plans.serving import publish_star, read_published, stage_star, switch_star
 from starmart.sources.catalog import Layers
 from starmart.sources.csv import parse_lines
 from starmart.sources.jdbc import Database
@@ -17,6 +20,7 @@ from starmart.sources.parquet import sql_on_path
 from starmart.specs import RAW
 from starmart.workspace import is_small, materialize, shared_folder, unique_name
 from tests.support import bag, table
+from tests.till_star import THREE_LOADS, TILL_STAR, receipts, takings
 
 
 def test_nothing_is_visible_until_it_is_published(spark, tmp_path):
@@ -164,6 +168,30 @@ def test_a_database_copy_with_doubled_rows_is_written_afresh(spark, monkeypatch)
     assert not modes and database.read_table(spark, "doubled", split_by="id").count() == 3
 
 
+def test_live_tables_change_only_with_a_whole_and_true_staged_copy(spark):
+    star = Star(spark, TILL_STAR)
+    star.load(receipts(spark, *THREE_LOADS[:4]))
+    old, new = star.as_of(1), star.current()
+    database = Database(Database.of_session(spark).url, table_prefix="till_")
+
+    def live():
+        return takings(read_published(spark, TILL_STAR, database))
+
+    publish_star(old, database)
+    stage_star(new, database)
+    with pytest.raises(Py4JJavaError):
+        database.rename_over(spark, {"dim_shop_staged": "dim_shop", "absent": "takings"})
+    database.replace_table("takings_staged", new.fact.withColumn("amount", new.fact.amount + 1))
+    with pytest.raises(TotalsError):
+        switch_star(new, database)
+    assert live() == takings(old)
+
+    publish_star(new, database)
+    assert live() == takings(new)
+    with pytest.raises(Py4JJavaError, match="does not exist"):
+        database.totals(spark, "takings_staged")
+
+
 def test_copy_that_stops_before_the_mark_is_repeated_without_doubling(spark, tmp_path, monkeypatch):
     source = table(spark, "code STRING, n INT", [("a", 1), (None, 1), ("a", 2), ("b", 2), ("b", 2)])
     store = Store(spark, str(tmp_path))
