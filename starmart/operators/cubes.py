@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import row_count, sums, sums_or_zero
+from starmart.functions.numbers import sums, sums_or_zero
 from starmart.operators.merge import union_all
 from starmart.operators.skew import lookup
 from starmart.workspace import reusable
@@ -48,7 +48,7 @@ def cube_with_distinct_counts(
     measures: Sequence[str],
     distinct: Mapping[str, str],
 ) -> DataFrame:
-    """A ``row_count``, sums and exact distinct counts for every subset of some attributes.
+    """Sums and exact distinct counts for every subset of some attributes.
 
     Args:
         flags: For each attribute, the name of the output column that says whether it is grouped.
@@ -74,10 +74,10 @@ def cube_with_distinct_counts(
         copies = into_subsets(present.repartition(member), member)
         return copies.distinct().selectExpr(*cell, f"1L AS `{name}`")
 
-    totals = rows.groupBy(*attributes).agg(row_count("row_count"), *sums(*measures))
+    totals = rows.groupBy(*attributes).agg(*sums(*measures))
     parts = [
-        into_subsets(totals, "row_count", *measures),
+        into_subsets(totals, *measures),
         *(count_members(name, member) for name, member in distinct.items()),
     ]
     cells = union_all(parts).groupBy(*cell)
-    return cells.agg(*sums("row_count", *measures), *sums_or_zero(*distinct))
+    return cells.agg(*sums(*measures), *sums_or_zero(*distinct))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import row_count
@@ -11,6 +11,17 @@ from starmart.operators.skew import join_on, lookup, repeat_rows
 from starmart.workspace import materialize
 
 
+def _digest(columns: Sequence[str]) -> Column:
+    """128 bits that tell rows apart. A hash skips nulls, so their places are hashed as well."""
+    nulls = [F.isnull(name) for name in columns]
+    halves = (F.xxhash64(F.lit(half), *nulls, *columns).alias(half) for half in ("high", "low"))
+    return F.struct(*halves)
+
+
+def _ticket(seed: int, copy: Column) -> Column:
+    return F.xxhash64(F.lit(seed), copy.cast("long"), "_digest") / 2.0**64 + 0.5
+
+
 def stratified_sample(
     rows: DataFrame, strata: Sequence[str], one_in: int, seed: int = 0, margin: float = 8.0
 ) -> DataFrame:
@@ -20,33 +31,40 @@ def stratified_sample(
     of a repeated row, holds a ticket hashed from its values, and the lowest tickets win. So the
     sample depends on the rows and the seed alone.
 
-    Only tickets below a cut-off are sorted. It lies ``margin`` standard deviations above where
-    the last winner is expected, and is raised until every stratum has enough.
+    Copies are counted by digest, and only rows with a ticket below a cut-off are fetched and sorted.
+    The cut-off lies ``margin`` standard deviations above where the last winner is expected, and is
+    raised until every stratum has enough.
     """
     quotas = materialize(
         rows.groupBy(*strata)
         .agg(row_count("stratum_rows"))
         .withColumn("_quota", F.expr(f"(stratum_rows + {one_in - 1}) div {one_in}"))
     )
-    contents = rows.groupBy(*rows.columns).agg(row_count("_copies"))
-    tickets = repeat_rows(contents, F.col("_copies"), "_copy").withColumn(
-        "_ticket", F.xxhash64(F.lit(seed), "_copy", *rows.columns)
-    )
+    digested = rows.withColumn("_digest", _digest(rows.columns))
+    contents = digested.groupBy(*strata, "_digest").agg(row_count("_copies"))
+    copies = repeat_rows(contents, F.col("_copies"), "_copy")
+    tickets = copies.withColumn("_ticket", _ticket(seed, F.col("_copy")))
     entered = lookup(tickets, quotas, strata, nulls_match=True, sample_from=rows)
 
     while True:
-        cut_off = f"(_quota + {margin}D * (sqrt(_quota) + 2)) / stratum_rows"
-        shortlist = materialize(entered.where(f"_ticket / pow(2, 64) + 0.5 <= {cut_off}"))
+        cut_off = F.expr(f"(_quota + {margin}D * (sqrt(_quota) + 2)) / stratum_rows")
+        shortlist = materialize(entered.where(F.col("_ticket") <= cut_off))
         listed = shortlist.groupBy(*strata).agg(row_count("_listed"))
         compared = join_on(quotas, listed, strata, nulls_match=True)
         if compared.where("coalesce(_listed, 0) < _quota").isEmpty():
             break
         margin = 4 * margin + 1
-
-    tie_break = [name for name in rows.columns if name not in strata]
-    return (
-        ordered_groups(shortlist, strata, ["_ticket", *tie_break, "_copy"])
+    winners = (
+        ordered_groups(shortlist, strata, ["_ticket", "_digest", "_copy"])
         .with_position("_place")
         .rows.where("_place <= _quota")
-        .select(*rows.columns, "stratum_rows", F.expr("stratum_rows / _quota AS sample_weight"))
+        .selectExpr("_digest", "stratum_rows", "stratum_rows / _quota AS sample_weight")
     )
+
+    # A row can tell by itself that its first copy is listed; only the few others need a join.
+    is_first_listed = _ticket(seed, F.lit(1)) <= cut_off
+    firsts = lookup(digested, quotas, strata, nulls_match=True).where(is_first_listed)
+    later_only = materialize(shortlist.where(~is_first_listed).select("_digest").distinct())
+    others = digested.join(later_only, "_digest", "left_semi")
+    fetched = firsts.select(*digested.columns).unionByName(others).distinct()
+    return fetched.join(winners, "_digest").drop("_digest")

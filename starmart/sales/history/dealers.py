@@ -19,6 +19,7 @@ from starmart.plans.feeds import apply_changes, merge_history
 from starmart.sales.data import dated_sales, raw_sales, read_table
 from starmart.sales.model import DEALER, DEALER_FEED, IDS, MEASURES, sale_date
 from starmart.sources.store import Store
+from starmart.workspace import reusable
 
 
 def dealer_changes_apply(
@@ -69,12 +70,13 @@ def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_revenue_then_and_now(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly sales by the dealer's tier on the day of the sale and by its present tier."""
-    sales = dated_sales(spark, data_dir).select("dealer_id", "sale_date", "sale_year", *MEASURES)
+    days = dated_sales(spark, data_dir).groupBy("dealer_id", "sale_date", "sale_year")
+    daily = reusable(days.agg(row_count("sale_rows"), *sums(*MEASURES)))
     changes = read_table(spark, data_dir, "dealer_changes")
     per_dealer = (
-        as_of_day(sales, changes, DEALER_FEED, "sale_date")
+        as_of_day(daily, changes, DEALER_FEED, "sale_date")
         .groupBy("dealer_id", "sale_year", F.col("version.tier").alias("tier_then"))
-        .agg(row_count("sale_rows"), *sums(*MEASURES))
+        .agg(*sums("sale_rows", *MEASURES))
     )
     present = current_members(last_changes(changes, DEALER_FEED), DEALER_FEED)
     return (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import row_count, sum_or_zero, sums, sums_or_zero, wide_sum
+from starmart.functions.numbers import sum_or_zero, sums, sums_or_zero, wide_sum
 from starmart.operators.cubes import subtotals
 from starmart.operators.ranking import top_rows
 from starmart.sales.data import stored_star
@@ -17,11 +17,12 @@ def sales_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     The revenue per unit is a quotient of sums, never a mean of the facts' own quotients.
     """
     star = stored_star(spark, data_dir)
-    all_revenue = star.fact.select(wide_sum("revenue")).scalar()
+    totals = star.totals(DEALER, MODEL)
+    all_revenue = totals.select(wide_sum("revenue")).scalar()
     return (
-        star.widen(DEALER, MODEL)
+        star.widen(DEALER, MODEL, facts=totals)
         .groupBy("dealer_id", "model_name")
-        .agg(row_count("fact_rows"), *sums(*MEASURES))
+        .agg(*sums("fact_rows", *MEASURES))
         .withColumn("revenue_per_unit", F.try_divide("revenue", "units_sold"))
         .withColumn("revenue_share", F.try_divide("revenue", all_revenue))
     )
@@ -47,16 +48,17 @@ def top_models_per_family(spark: SparkSession, data_dir: str, count: int = 3) ->
 
 def drill_down_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subtotals by dealer, then branch, then model family, each as a share of the level above."""
-    facts = stored_star(spark, data_dir).widen(BRANCH, DEALER, MODEL)
-    aggregates = [row_count("fact_rows"), *sums_or_zero(*MEASURES)]
-    return subtotals(facts, ["dealer_id", "branch_id", "model_name"], aggregates, "revenue")
+    star, dimensions = stored_star(spark, data_dir), (BRANCH, DEALER, MODEL)
+    totals = star.widen(*dimensions, facts=star.totals(*dimensions))
+    aggregates = sums_or_zero("fact_rows", *MEASURES)
+    return subtotals(totals, ["dealer_id", "branch_id", "model_name"], aggregates, "revenue")
 
 
 def drill_through_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """All facts behind the dashboard cells of each model family and its leading dealer."""
     star, cell = stored_star(spark, data_dir), ["model_name", "dealer_id"]
     cells = (
-        star.widen(DEALER, MODEL)
+        star.widen(DEALER, MODEL, facts=star.totals(DEALER, MODEL))
         .dropna(subset=cell)
         .groupBy(*cell)
         .agg(sum_or_zero("revenue").alias("cell_revenue"))

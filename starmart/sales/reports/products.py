@@ -3,25 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import sums
+from starmart.functions.numbers import row_count, sums
 from starmart.operators.cubes import cube_with_distinct_counts
 from starmart.operators.quantiles import TOTAL, weighted_percentiles
 from starmart.operators.skew import lookup
-from starmart.sales.data import priced_sales, raw_sales, with_region
+from starmart.sales.data import priced_sales, raw_sales, read_table, with_region
 from starmart.sales.model import MEASURES
 from starmart.workspace import materialize, reusable
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals and active branches and dealers under every mix of year, make and region filters."""
-    columns = ["sale_year", "product_name", "branch_id", "dealer_id", *MEASURES]
-    cube = cube_with_distinct_counts(
-        reusable(with_region(raw_sales(spark, data_dir).select(*columns), data_dir)),
+    finest = (
+        raw_sales(spark, data_dir)
+        .groupBy("sale_year", "product_name", "branch_id", "dealer_id")
+        .agg(row_count("sale_rows"), *sums(*MEASURES))
+        .join(read_table(spark, data_dir, "branch_regions"), "branch_id", "left")
+    )
+    return cube_with_distinct_counts(
+        reusable(finest),
         flags={"sale_year": "by_year", "product_name": "by_product", "region_id": "by_region"},
-        measures=MEASURES,
+        measures=["sale_rows", *MEASURES],
         distinct={"branches": "branch_id", "dealers": "dealer_id"},
     )
-    return cube.withColumnRenamed("row_count", "sale_rows")
 
 
 def regional_product_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starmart import sales
 from tests.support import plan_of
@@ -50,3 +51,32 @@ def test_filters_reach_the_scan(plan):
 )
 def test_shuffles_are_few(plan, job, shuffles):
     assert len(re.findall(r"\bExchange hashpartitioning", plan(job))) == shuffles
+
+
+def test_a_filter_on_the_wide_view_reaches_the_fact_scan_without_broadcasts(large, data_root):
+    view = sales.star_view(large, str(data_root / "sf0.001")).where("revenue > 1000000")
+    assert re.search(r"PushedFilters: \[.*GreaterThan\(revenue,1000000\)", plan_of(view))
+    assert "Broadcast" not in plan_of(view)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (sales.sales_performance, "stored_facts"),
+        (sales.drill_down_subtotals, "stored_facts"),
+        (sales.tier_revenue_then_and_now, "raw_sales"),
+        (sales.dashboard_cube, "raw_sales"),
+    ],
+)
+def test_large_tables_are_read_once_and_summed_first(large, data_root, monkeypatch, job, table):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    plans.append(plan_of(job(large, str(data_root / "sf0.001"))))
+    steps = [x for x in "".join(plans).splitlines() if not re.match(r"\W*(Project|Filter) ", x)]
+    (scan,) = (place for place, step in enumerate(steps) if f"{table}.parquet" in step)
+    assert re.search(r"HashAggregate.*partial_", steps[scan - 1])
