@@ -13,12 +13,14 @@ from starmart import sales
 from starmart.plans.extracts import copy_above_mark
 from starmart.plans.serving import create_wide_view, publish_star
 from starmart.plans.star import Star
-from starmart.sales.model import SALES_STAR, SOURCE_SCHEMA, standard_names
+from starmart.sales.loads.intake import SALES_GATE
+from starmart.sales.model import SALES_STAR, SOURCE_HEADERS, SOURCE_SCHEMA, standard_names
 from starmart.session import build_session
+from starmart.sources.csv import HeaderCheck
 from starmart.sources.jdbc import Database
 from starmart.sources.store import Store
 from starmart.specs import LOAD_NO, RAW
-from starmart.streaming.ingest import LANDED_FILES, QUARANTINE, ingest_csv
+from starmart.streaming.ingest import ingest_csv
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -26,8 +28,9 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take new CSV extracts from a landing folder into a raw layer."""
     store = Store(spark, args.raw)
-    ingest_csv(store, args.landing, SOURCE_SCHEMA)
-    for name in (LANDED_FILES, RAW, QUARANTINE):
+    headers = HeaderCheck(SOURCE_HEADERS) if args.check_headers else None
+    ingest_csv(store, args.landing, SOURCE_SCHEMA, headers=headers)
+    for name in store.current.tables:
         print(f"{name}: {store.read(name).count()} rows")
 
 
@@ -36,13 +39,15 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> None:
     source = standard_names(Database(args.jdbc_url).read_table(spark, args.table, args.split_by))
     store = Store(spark, args.raw)
     load_no = store.next_number
-    copy_above_mark(store, source.withColumn(LOAD_NO, F.lit(load_no)), args.watermark, load_no)
+    numbered = source.withColumn(LOAD_NO, F.lit(load_no))
+    copy_above_mark(store, numbered, args.watermark, load_no, args.evolve)
     print(f"load {load_no}: {store.scan(store.current.tables[RAW].newest_part()).count()} rows")
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the loads of a raw layer that the star still lacks."""
-    loaded = _star(spark, args).load(_raw(spark, args.raw), together=args.together)
+    raw = _raw(spark, args.raw)
+    loaded = _star(spark, args).load(raw, together=args.together, evolve=args.evolve)
     print(f"loaded: {loaded}")
 
 
@@ -72,7 +77,7 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy the star into a SQL database."""
+    """Stage the star in a SQL database, and switch all its tables at once."""
     publish_star(_existing_star(spark, args).current(), Database(args.jdbc_url))
 
 
@@ -86,7 +91,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _star(spark: SparkSession, args: argparse.Namespace) -> Star:
-    return Star(spark, SALES_STAR, args.star, args.prefix)
+    return Star(spark, SALES_STAR, args.star, args.prefix, SALES_GATE if args.gate else None)
 
 
 def _existing_star(spark: SparkSession, args: argparse.Namespace) -> Star:
@@ -117,21 +122,26 @@ def build_parser() -> argparse.ArgumentParser:
         added = commands.add_parser(
             command.__name__, help=command.__doc__, description=command.__doc__, **options
         )
-        added.set_defaults(command=command)
+        added.set_defaults(command=command, gate=False)
         for argument in arguments:
             added.add_argument(argument)
         if "star" in arguments:
             added.add_argument("--prefix", default="sales", help="of the catalog's schemas")
         return added
 
-    add(ingest, "landing", "raw")
+    def add_switch(name: str, purpose: str, *parsers: argparse.ArgumentParser) -> None:
+        for one in parsers:
+            one.add_argument(name, action="store_true", help=purpose)
+
+    landing = add(ingest, "landing", "raw")
     copy = add(extract, "jdbc_url", "table", "raw")
     copy.add_argument("--split-by", required=True, help="integer column to read in ranges of")
     copy.add_argument("--watermark", default="date_id", help="column that grows with time")
-    add(load, "raw", "star").add_argument(
-        "--together", action="store_true", help="catch up on several loads in one merge"
-    )
-    add(rebuild, "raw", "star")
+    loading, rebuilding = add(load, "raw", "star"), add(rebuild, "raw", "star")
+    add_switch("--check-headers", "hold back files with other columns than expected", landing)
+    add_switch("--together", "catch up on several loads in one merge", loading)
+    add_switch("--gate", "cleanse sales and quarantine faulty ones", loading, rebuilding)
+    add_switch("--evolve", "admit added columns and wider types", copy, loading)
     add(withdraw, "star").add_argument("load_no", type=int)
     add(status, "star")
     add(publish, "star", "jdbc_url")

@@ -47,3 +47,14 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in order and joined by commas; null if there is none."""
     names = [F.when(condition, name) for name, condition in conditions.items()]
     return empty_to_null(F.concat_ws(",", *names))
+
+
+def tidy(text: Column) -> Column:
+    """The text with single inner spaces, no outer ones and composed accents; null if then empty.
+
+    Composition (NFC) is done in the JVM, by the ICU library that Spark comes with.
+    """
+    spaced = trim_to_null(F.regexp_replace(text, "[ \t\r\n\u00a0]+", " "))
+    normalizer = F.lit("com.ibm.icu.text.Normalizer")
+    composed = F.java_method(normalizer, F.lit("compose"), spaced, F.lit(False))
+    return F.when(F.octet_length(spaced) > F.length(spaced), composed).otherwise(spaced)

@@ -9,6 +9,7 @@ from starmart.sales.conforming.layer import (
     cleanse_sales,
     conformed_sales_load,
     drop_resent_sales,
+    normalize_sales,
     units_by_year_branch,
 )
 from starmart.sales.conforming.schemas import cast_columns, enforce_schema, evolve_schema
@@ -35,6 +36,7 @@ from starmart.sales.loads.accounts import (
     fact_change_feed,
     layer_reconciliation,
 )
+from starmart.sales.loads.intake import star_evolving_load, star_gated_load
 from starmart.sales.loads.recovery import star_full_refresh, star_load_restart, withdraw_bad_load
 from starmart.sales.loads.runs import (
     partitioned_fact_merge,
@@ -45,7 +47,12 @@ from starmart.sales.loads.runs import (
     star_type2_load,
     summary_table_refresh,
 )
-from starmart.sales.loads.serving import create_layers, star_view, warehouse_publish
+from starmart.sales.loads.serving import (
+    create_layers,
+    star_view,
+    warehouse_publish,
+    warehouse_switchover,
+)
 from starmart.sales.loads.steps import (
     assign_surrogate_keys,
     calendar_dimension_load,
@@ -141,6 +148,7 @@ __all__ = [
     "layer_reconciliation",
     "member_conflicts",
     "monthly_units_forecast",
+    "normalize_sales",
     "partitioned_fact_merge",
     "point_in_time_join",
     "price_outliers",
@@ -158,7 +166,9 @@ __all__ = [
     "similar_dealer_groups",
     "similar_dealer_names",
     "star_as_of_load",
+    "star_evolving_load",
     "star_full_refresh",
+    "star_gated_load",
     "star_incremental_load",
     "star_initial_load",
     "star_integrity_audit",
@@ -180,6 +190,7 @@ __all__ = [
     "units_by_year_branch",
     "unusual_sales_periods",
     "warehouse_publish",
+    "warehouse_switchover",
     "watermark_extract",
     "watermark_lookback_extract",
     "withdraw_bad_load",

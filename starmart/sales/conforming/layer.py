@@ -5,11 +5,16 @@ from pyspark.sql import functions as F
 
 from starmart.operators.merge import first_arrivals
 from starmart.operators.quality import cleanse
+from starmart.operators.spellings import fill_from_history, respell, respellings
 from starmart.plans.star import Star
 from starmart.sales.data import raw_sales
-from starmart.sales.model import SALES_STAR
+from starmart.sales.model import IDS, SALES_STAR
 from starmart.sources.parquet import sql_on_path
 from starmart.sources.store import Store
+from starmart.workspace import materialize, scratch
+
+# Each name, and the ID of the member that it describes.
+NAMED_MEMBERS = {"branch_name": "branch_id", "dealer_name": "dealer_id", "product_name": "model_id"}
 
 
 def conformed_sales_load(
@@ -48,6 +53,25 @@ def cleanse_sales(spark: SparkSession, data_dir: str, location: str | None = Non
     return store.read("cleansed_sales")
 
 
+@scratch()
+def normalize_sales(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Store the sales with one spelling for each ID and name, and with missing names filled.
+
+    IDs that differ only in case, spacing or the encoding of accents would each become a member. The
+    table ``respellings`` lists what was replaced, and ``changed_fields`` counts it for each row.
+    """
+    store, sales, texts = Store(spark, location), raw_sales(spark, data_dir), [*IDS, *NAMED_MEMBERS]
+    changes = store.write("respellings", respellings(sales, texts))
+    unified = respell(sales.withColumn("_given", F.struct(*texts)), store.scan(changes), texts)
+    changed = " + ".join(f"int(NOT {name} <=> _given.{name})" for name in texts)
+    normalized = fill_from_history(materialize(unified), NAMED_MEMBERS, "date_id").selectExpr(
+        *sales.columns, f"{changed} AS changed_fields"
+    )
+    name = "normalized_sales"
+    store.publish({"respellings": changes, name: store.write(name, normalized)})
+    return store.read(name)
+
+
 def drop_resent_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first arrival of each sale that was delivered more than once, with its copies."""
     return first_arrivals(raw_sales(spark, data_dir), ["received_at", "load_no"])
