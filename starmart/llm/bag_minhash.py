@@ -51,7 +51,8 @@ class Bags:
         live, clocks, drawn = np.arange(len(seeds)), np.zeros(len(seeds)), 0
         while len(live):
             steps = np.arange(drawn, drawn + max(drawn // 2, 1), dtype=np.uint64)
-            bits, rate, owner = scramble(seeds[live] + steps[:, None] * GOLDEN), rates[live], owners[live]
+            bits = scramble(seeds[live] + steps[:, None] * GOLDEN)
+            rate, owner = rates[live], owners[live]
             waits = -np.log(((bits >> np.uint64(16)).view(np.int64) + 0.5) / 2**48)
             times = clocks + np.cumsum(waits, axis=0) / rate
             clocks, drawn = times[-1].copy(), drawn + len(steps)
@@ -64,7 +65,7 @@ class Bags:
 
             running = clocks < earliest.max(axis=1)[owner]
             live, clocks = live[running], clocks[running]
-        # Single precision hides the last-digit differences between the logarithms of different CPUs.
+        # Single precision hides the last-digit differences between different CPUs' logarithms.
         return earliest.astype(np.float32)
 
     def band_keys(self, bands: int, rows: int) -> np.ndarray:

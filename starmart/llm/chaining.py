@@ -123,8 +123,9 @@ def align(
     """The chain with the further matches in its gaps and beyond its ends."""
     aligned = [Match(0, 0, 0)]
     for match, following in itertools.pairwise([*chain, Match(len(words), len(source), 0)]):
-        before = words[aligned[-1].here_end : match.here], source[aligned[-1].there_end : match.there]
-        backward = list(_extension(before[0][::-1], before[1][::-1], widest_gap))
+        skipped = words[aligned[-1].here_end : match.here]
+        skipped_there = source[aligned[-1].there_end : match.there]
+        backward = list(_extension(skipped[::-1], skipped_there[::-1], widest_gap))
         aligned += [
             Match(match.here - found.here_end, match.there - found.there_end, found.length)
             for found in reversed(backward)

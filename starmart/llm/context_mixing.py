@@ -53,13 +53,18 @@ class Events(NamedTuple):
         """Some of the events."""
         return Events(self.slots[:, chosen], self.places[chosen], self.values[chosen])
 
+    def states(self, table: np.ndarray) -> np.ndarray:
+        """What the table holds for each predictor, event and bit."""
+        return table.take(self.slots[:, :, None] ^ NODES[self.values])
+
 
 class Spellings:
     """Words, each between two spaces. A cut is a place in them after which a byte is predicted."""
 
     def __init__(self, words: pa.Array, table_bits: int):
         self._bytes, self._bounds = flat_bytes(pc.binary_join_element_wise("", words, "", " "))
-        self._hash, self._shift = SliceHasher(self._bytes + np.uint64(1)), np.uint64(64 - table_bits)
+        self._hash = SliceHasher(self._bytes + np.uint64(1))
+        self._shift = np.uint64(64 - table_bits)
 
     def inner_cuts(self) -> tuple[np.ndarray, np.ndarray]:
         """The word and the cut for every byte but a word's first, and for the closing space."""
@@ -117,15 +122,16 @@ class Mixer:
         share = position - np.floor(position)
         knot = NODES[events.values] * _KNOTS + position.astype(np.int32)
         lower, upper = self.corrections.take(knot), self.corrections.take(knot + 1)
-        return _Prediction(inputs, chosen, mixed, knot, share, mixed + lower + share * (upper - lower))
+        refined = mixed + lower + share * (upper - lower)
+        return _Prediction(inputs, chosen, mixed, knot, share, refined)
 
     def costs(self, table: np.ndarray, events: Events) -> np.ndarray:
         """The bits that it takes to code each event's byte."""
         nats = np.empty(len(events.values))
         for first in range(0, len(nats), 1024):
             some = events.take(rows := slice(first, first + 1024))
-            states = table.take(some.slots[:, :, None] ^ NODES[some.values])
-            against = self._predict(states, some).refined * np.float32([1, -1])[BITS[some.values]]
+            guess = self._predict(some.states(table), some)
+            against = guess.refined * np.float32([1, -1])[BITS[some.values]]
             nats[rows] = np.log1p(np.exp(np.minimum(against, 80))).sum(axis=1)
         return nats / np.log(2)
 
@@ -138,7 +144,7 @@ class Mixer:
         zeros, ones = _counts_of_all_states()
         fewer_zeros, fewer_ones = np.maximum(zeros - 1, 0), np.maximum(ones - 1, 0)
         without_own = np.stack([states_of(fewer_zeros, ones), states_of(zeros, fewer_ones)])
-        weight_squares, correction_squares = np.ones_like(self.weights), np.ones_like(self.corrections)
+        weight_squares, correction_squares = map(np.ones_like, (self.weights, self.corrections))
 
         def adapt(values: np.ndarray, squares: np.ndarray, used, pulls) -> None:
             slope = np.bincount(np.ravel(used), np.ravel(pulls), len(values))
@@ -147,8 +153,8 @@ class Mixer:
 
         for first in range(0, len(events.values), step):
             some = events.take(slice(first, first + step))
-            bits, states = BITS[some.values], table.take(some.slots[:, :, None] ^ NODES[some.values])
-            guess = self._predict(without_own[bits, states], some)
+            bits = BITS[some.values]
+            guess = self._predict(without_own[bits, some.states(table)], some)
             pulls = guess.inputs * (bits - sigmoid(guess.mixed))
             adapt(self.weights, weight_squares, guess.chosen_weights, pulls)
             knots, share = guess.lower_knots, guess.upper_shares

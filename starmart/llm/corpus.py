@@ -11,6 +11,14 @@ from starmart.workspace import materialize
 SHARD_BYTES = 8 << 20
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """``materialize`` a step with large shuffles, and have their files removed before the next."""
+    stored = materialize(rows)
+    # Spark deletes shuffle files only once the plan that made them has been garbage collected.
+    rows.sparkSession._jvm.System.gc()
+    return stored
+
+
 def whole_text() -> Column:
     """The ``text`` column, with null read as empty."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

@@ -57,7 +57,8 @@ class ContainmentSearch:
         while True:
             risk, draws = 0.0, math.comb(largest, length)
             for misses in range(length, -1, -1):
-                risk += math.comb(absent, misses) * math.comb(largest - absent, length - misses) / draws
+                ways = math.comb(absent, misses) * math.comb(largest - absent, length - misses)
+                risk += ways / draws
                 if risk > MISS_PROBABILITY:
                     break
             if misses < length:
@@ -99,7 +100,7 @@ def _sketch_index(items: DataFrame, search: ContainmentSearch) -> DataFrame:
     sketches = items.select(
         "item_key", F.slice("shingles", 1, plan[0]).alias("sketch"), plan[1].alias("misses")
     ).distinct()
-    needed = F.greatest(F.least(F.size("sketch") - F.col("misses"), F.lit(_CONFIRMING_HITS)), F.lit(1))
+    needed = F.expr(f"greatest(least(size(sketch) - misses, {_CONFIRMING_HITS}), 1)")
     values = sketches.select(
         "item_key", "misses", needed.alias("needed"), F.explode("sketch").alias("shingle")
     )

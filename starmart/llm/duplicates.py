@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.numbers import row_count
 from starmart.llm.arrays import bounds_of, list_column, text_portions
 from starmart.llm.bag_minhash import Bags, Overlaps
 from starmart.llm.corpus import one_text_per_id
@@ -34,8 +35,8 @@ class Similarity:
     """What links two documents, and how links are searched for.
 
     A pair of similarity ``s`` shares no bucket with probability ``(1 - s^rows)^bands``. With the
-    defaults that is 6e-5 at the threshold and 3e-11 at 0.9. ``block_bytes`` of text go to one block;
-    it has no effect on the result.
+    defaults that is 6e-5 at the threshold and 3e-11 at 0.9. ``block_bytes`` of text go to one
+    block; that size has no effect on the result.
     """
 
     threshold: float = 0.8
@@ -70,7 +71,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _shared_buckets(distinct: DataFrame) -> DataFrame:
     """The members of every ``bucket`` that has several, with the bucket's ``first`` one."""
     members = distinct.select("doc_id", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), row_count("n"))
     return members.join(buckets.where("n > 1").drop("n"), "bucket")
 
 
@@ -82,7 +83,7 @@ def _divided(rows: DataFrame, group: str, part: str, limit: int) -> DataFrame:
 
 
 def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Connect each row that ``asks`` with the earlier residents that share a bucket and are alike."""
+    """Connect each row that ``asks`` with earlier residents that share a bucket and are alike."""
     tile = tile.sort_by([("resides", "descending"), ("doc_id", "ascending")])
     bags = Bags.of_shingles(tile["text"].to_pylist(), similarity.width)
     keys, overlaps = bags.band_keys(similarity.bands, similarity.rows), Overlaps(bags)
@@ -137,7 +138,7 @@ def _visits(members: DataFrame) -> DataFrame:
     """The other blocks in which a document may still find a partner from another class."""
     sizes = members.groupBy("bucket", "class_id").count()
     main = F.max(F.struct("count", "class_id"))["class_id"].alias("main")
-    mixed = sizes.groupBy("bucket").agg(main, F.count("*").alias("n")).where("n > 1")
+    mixed = sizes.groupBy("bucket").agg(main, row_count("n")).where("n > 1")
     members = materialize(members.join(mixed, "bucket"))
     hosts = members.groupBy("bucket", F.col("block").alias("host")).agg(
         F.bool_or(F.col("class_id") == F.col("main")).alias("has_main"),
@@ -170,7 +171,7 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """
     texts = one_text_per_id(docs)
     sketches = materialize(_sketches(texts, similarity))
-    firsts = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
+    firsts = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"), row_count("n"))
     copies = sketches.join(firsts.where("n > 1"), "digest").where("doc_id != original")
     copies = materialize(copies.select("doc_id", "original"))
     members = materialize(_shared_buckets(sketches.join(copies, "doc_id", "left_anti")))

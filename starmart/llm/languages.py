@@ -210,6 +210,7 @@ def fit_language_identifier(
         examples = texts.join(spark.createDataFrame(pa.Table.from_pylist(sides)), "lang")
         examples = _first_tickets(examples, ["machine", "sign"], examples_per_side)
         by_machine = examples.repartition(machines, "machine").groupBy("machine")
-        for row in by_machine.applyInArrow(_train_machine, "machine long, weights binary").collect():
+        trained = by_machine.applyInArrow(_train_machine, "machine long, weights binary")
+        for row in trained.collect():
             weights[row.machine] = np.frombuffer(row.weights, np.float32)
     return LanguageIdentifier(tournaments, spark.sparkContext.broadcast(weights))

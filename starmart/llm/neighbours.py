@@ -33,8 +33,9 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding``, in double precision, of the rows that take part."""
     embedding = F.col("embedding").cast("array<double>")
     is_finite = F.forall(embedding, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
+    has_direction = F.exists(embedding, lambda x: x != 0)
     return (
-        vectors.where(F.col("vec_id").isNotNull() & is_finite & F.exists(embedding, lambda x: x != 0))
+        vectors.where(F.col("vec_id").isNotNull() & is_finite & has_direction)
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         .agg(F.max(embedding).alias("embedding"))
     )
@@ -92,9 +93,11 @@ def _search_block(
 ) -> pa.Table:
     """The ``k`` best rows of one block of the index for each query."""
     query_ids, ids = asked["vec_id"].to_numpy(), block["vec_id"].to_numpy()
-    queries, vectors = (_matrix(rows["embedding"], len(quantizer.centre)) for rows in (asked, block))
+    queries, vectors = (_matrix(x["embedding"], len(quantizer.centre)) for x in (asked, block))
     signs, scale = quantizer.signs(flat_bytes(block["code"])[0]), block["scale"].to_numpy()
     errors = confidence * block["spread"].to_numpy()
+    # Rounding must not rule out a tie, even for a vector whose code has no error.
+    errors += 1e-6 * (np.linalg.norm(vectors, axis=1) + np.linalg.norm(quantizer.centre))
 
     def rerank(query_id: int, query: np.ndarray, estimates: np.ndarray):
         chosen = np.flatnonzero(ids != query_id)
@@ -107,8 +110,6 @@ def _search_block(
         best = np.lexsort((ids[chosen], -scores))[:k]
         return np.full(len(best), query_id), ids[chosen[best]], scores[best]
 
-    # Rounding must not rule out a tie, even for a vector whose code has no error.
-    errors += 1e-6 * (np.linalg.norm(vectors, axis=1) + np.linalg.norm(quantizer.centre))
     found = [(ids[:0], ids[:0], scale[:0])]
     for first in range(0, len(queries), _QUERIES_AT_ONCE):
         some = slice(first, first + _QUERIES_AT_ONCE)
@@ -137,7 +138,8 @@ class OneBitIndex:
         """Index the rows (``vec_id``, ``embedding``) of ``vectors`` around the mean of them all."""
         vectors = materialize(usable_vectors(vectors))
         means = vectors.select(F.posexplode("embedding")).groupBy("pos").avg("col").collect()
-        quantizer = Quantizer.around(np.array([mean for _, mean in sorted(means)]), least_bits, seed)
+        centre = np.array([mean for _, mean in sorted(means)])
+        quantizer = Quantizer.around(centre, least_bits, seed)
 
         def encode(batches):
             for batch in batches:

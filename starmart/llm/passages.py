@@ -21,12 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.numbers import row_count
 from starmart.llm.arrays import bounds_of, owners_of, ranges, run_bounds, text_portions
 from starmart.llm.chaining import Match, align, chains, stretches
-from starmart.llm.corpus import SHARD_BYTES, Shards, one_text_per_id
+from starmart.llm.corpus import SHARD_BYTES, Shards, one_text_per_id, settle
 from starmart.llm.expressions import replace_spans
 from starmart.llm.words import SliceHasher, Words
-from starmart.workspace import materialize
 
 _PAGE_WORDS = 128
 _CHAIN = pa.schema(
@@ -119,9 +119,10 @@ def _anchors(texts: DataFrame, search: PassageSearch) -> DataFrame:
                 yield pa.record_batch(columns, ["seed", "doc_id", "here", "length"])
 
     seeds = texts.mapInArrow(seed_rows, "seed long, doc_id long, here int, length int")
-    owners = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_doc_id"), F.count("*").alias("n"))
-    shared = materialize(seeds.join(owners.where("n > 1").drop("n"), "seed"))
-    firsts = shared.where("doc_id = source_doc_id").groupBy("seed").agg(F.min("here").alias("there"))
+    owners = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_doc_id"), row_count("uses"))
+    shared = settle(seeds.join(owners.where("uses > 1").drop("uses"), "seed"))
+    originals = shared.where("doc_id = source_doc_id")
+    firsts = originals.groupBy("seed").agg(F.min("here").alias("there"))
     return shared.where("doc_id != source_doc_id").join(firsts, "seed").drop("seed")
 
 
@@ -237,13 +238,14 @@ def _align_shard(chained: pa.Table, pages: pa.Table, search: PassageSearch) -> p
 
 def _passages_of(texts: DataFrame, search: PassageSearch, shard_bytes: int) -> DataFrame:
     shards = Shards.sized_for(texts, shard_bytes)
-    chained = materialize(
+    chained = settle(
         shards.group(_anchors(texts, search), "doc_id").applyInArrow(
             lambda anchors: _chain_shard(anchors, search),
             "doc_id long, source_doc_id long, matches array<int>",
         )
     )
-    pages = _wanted_pages(chained, shards, search.least_words).join(_pages(texts), ["holder", "page"])
+    wanted = _wanted_pages(chained, shards, search.least_words)
+    pages = wanted.join(_pages(texts), ["holder", "page"])
     return (
         shards.group(chained, "doc_id")
         .cogroup(pages.groupBy("shard"))

@@ -1,9 +1,9 @@
 """Information-theoretic sanitisation (Sanchez and Batet, 2016), from built-in functions alone.
 
 Masking an address is not enough if the words around it give its owner away. Each identifier found
-in the corpus is a protected entity ``e`` that carries ``-log P(e)`` of information, and a term ``t``
-discloses the share ``PMI(e; t) / -log P(e)`` of it: 0 if the two are unrelated, 1 if the term never
-occurs away from the entity. The probabilities are shares of all documents.
+in the corpus is a protected entity ``e`` that carries ``-log P(e)`` of information, and a term
+``t`` discloses the share ``PMI(e; t) / -log P(e)`` of it: 0 if the two are unrelated, 1 if the term
+never occurs away from the entity. The probabilities are shares of all documents.
 
 Only documents that hold an identifier are stored and joined; no other text is shuffled. Terms are
 paired with an entity within a window around it, so the pairs grow in line with the mentions.

@@ -30,7 +30,7 @@ from starmart.workspace import materialize
 _STEM_LETTERS = 4
 _NEAREST_DISTANCE = 0.1
 _EVIDENCE = pa.struct([("example_id", pa.int64()), ("label", pa.int32()), ("cosine", pa.float64())])
-_POLL = "struct<vote: double, evidence: array<struct<example_id: long, label: int, cosine: double>>>"
+_POLL = "vote double, evidence array<struct<example_id: long, label: int, cosine: double>>"
 
 
 @dataclass(frozen=True)
@@ -58,23 +58,32 @@ def _terms(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word and stem, and the text that it is in."""
     words = Words(texts)
     longer, stems = words.stems(_STEM_LETTERS)
-    return np.append(words.hashes, stems).view(np.int64), np.append(words.owners, words.owners[longer])
+    hashes = np.append(words.hashes, stems).view(np.int64)
+    return hashes, np.append(words.owners, words.owners[longer])
 
 
-def term_counts(text: Column, vocabulary: np.ndarray) -> Column:
-    """The ``terms`` of ``text``, as places in the sorted ``vocabulary``, and their ``counts``."""
+def _count_terms(texts: pa.Array, vocabulary: np.ndarray) -> pa.StructArray:
+    # Nearly all words are ruled out by a few bits of their hash, which spares them the search.
+    may_be_term = np.bincount(vocabulary & 0xFFFF, minlength=1 << 16) > 0
 
     def count_portion(portion: list[str]) -> pa.Array:
         hashes, owners = _terms(portion)
-        found, terms = find_sorted(vocabulary, hashes)
-        cells, counts = np.unique(owners[found] << 32 | terms, return_counts=True)
+        likely = np.flatnonzero(may_be_term[hashes & 0xFFFF])
+        found, terms = find_sorted(vocabulary, hashes[likely])
+        cells, counts = np.unique(owners[likely[found]] << 32 | terms, return_counts=True)
         bounds = np.searchsorted(cells >> 32, np.arange(len(portion) + 1))
         columns = [list_column(values, bounds) for values in (cells & 0xFFFFFFFF, counts)]
         return pa.StructArray.from_arrays(columns, ["terms", "counts"])
 
+    return pa.concat_arrays([count_portion(portion) for portion in text_portions(texts)])
+
+
+def term_counts(text: Column, vocabulary: np.ndarray) -> Column:
+    """The ``terms`` of ``text``, as places in the sorted ``vocabulary``, and their ``counts``."""
+
     @F.arrow_udf("struct<terms: array<long>, counts: array<long>>")
     def count(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([count_portion(portion) for portion in text_portions(texts)])
+        return _count_terms(texts, vocabulary)
 
     return count(text)
 
@@ -106,11 +115,11 @@ class ToxicityModel:
         """
 
         @F.arrow_udf(_POLL)
-        def poll(counted: pa.Array, excluded: pa.Array) -> pa.Array:
+        def poll(texts: pa.Array, excluded: pa.Array) -> pa.Array:
             ids, labels, *postings = self.examples.value
             index, k = BlockMaxIndex(*postings), self.neighbours
-            terms, weights, bounds = unit_vectors(counted, self.idf)
-            votes, evidence = np.zeros(len(counted)), [[]] * len(counted)
+            terms, weights, bounds = unit_vectors(_count_terms(texts, self.vocabulary), self.idf)
+            votes, evidence = np.zeros(len(texts)), [[]] * len(texts)
             for row in np.flatnonzero(np.diff(bounds)).tolist():
                 own = slice(*bounds[row : row + 2])
                 nearest, cosines = index.top(terms[own], weights[own], k + 1)
@@ -122,7 +131,7 @@ class ToxicityModel:
             columns = [pa.array(votes), pa.array(evidence, pa.list_(_EVIDENCE))]
             return pa.StructArray.from_arrays(columns, ["vote", "evidence"])
 
-        return poll(term_counts(text, self.vocabulary), without_id.cast("long"))
+        return poll(text, without_id.cast("long"))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, the probability ``score`` and its ``evidence`` for every row of ``docs``.
@@ -131,7 +140,8 @@ class ToxicityModel:
         to the smaller id. A text without any of the terms, such as a null or empty one, has no
         evidence and the lowest score.
         """
-        polled = texts_of(docs).select("doc_id", self.poll(F.col("text"), F.lit(None)).alias("poll"))
+        poll = self.poll(F.col("text"), without_id=F.lit(None))
+        polled = texts_of(docs).select("doc_id", poll.alias("poll"))
         score = 1 / (1 + F.exp(-self.slope * F.col("poll.vote") - self.intercept))
         return polled.select("doc_id", score.alias("score"), "poll.evidence")
 
@@ -209,13 +219,13 @@ def _inverse_document_frequencies(texts: DataFrame, vocabulary: np.ndarray) -> n
 
 
 def _label_counts(labelled: DataFrame) -> np.ndarray:
-    return np.array(labelled.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first())
+    return np.array(labelled.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame, in_corpus: np.ndarray) -> ToxicityModel:
     """Fit the curve to leave-one-out votes, and shift it from the sample's odds to the corpus's."""
     vote = model.poll(F.col("text"), F.col("doc_id"))["vote"]
-    votes, labels = (column.to_numpy() for column in examples.select(vote, "label").toArrow().columns)
+    votes, labels = (x.to_numpy() for x in examples.select(vote, "label").toArrow().columns)
     in_sample = np.bincount(labels, minlength=2)
     if not in_sample.all():
         return replace(model, intercept=float(np.log((in_corpus[1] + 0.5) / (in_corpus[0] + 1))))
@@ -228,12 +238,12 @@ def _calibrated(model: ToxicityModel, examples: DataFrame, in_corpus: np.ndarray
 def fit_toxicity(docs: DataFrame, labels: DataFrame, voting: Voting = Voting()) -> ToxicityModel:
     """Index the documents that ``labels`` (``doc_id``, ``label``; 1 is toxic) marks as examples.
 
-    Null labels, and labels of unknown documents, are ignored. Of rows that share an id, the greatest
-    text is the example. Unless both labels occur, every text gets the same score, which is below a
-    half if no document is known to be toxic.
+    Null labels, and labels of unknown documents, are ignored. Of rows that share an id, the
+    greatest text is the example. Unless both labels occur, every text gets the same score, which is
+    below a half if no document is known to be toxic.
     """
     texts, labels = texts_of(docs), materialize(known_labels(docs, labels))
-    clean, toxic = (draw(labels.where(F.col("label") == x), voting.examples_per_label) for x in (0, 1))
+    clean, toxic = (draw(labels.where(f"label = {x}"), voting.examples_per_label) for x in (0, 1))
     drawn = texts.join(F.broadcast(clean.union(toxic)), "doc_id")
     drawn = materialize(drawn.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
     examples = materialize(_without_near_copies(drawn))

@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from tests.support import table
 
 # Names that the operators use for their own columns.
-CLASHING = ("row", "key", "row_key", "score", "label", "shard", "spans", "class_id", "count", "place")
+CLASHING = ("row", "key", "row_key", "score", "label", "shard", "spans", "class_id", "count")
 PYTHON_IN_PLANS = r"Python|Pandas|Arrow|ExistingRDD"
 
 

@@ -19,7 +19,8 @@ def test_the_machine_finds_the_widest_margin():
 
 
 def test_families_and_close_relatives_are_told_apart(spark):
-    alphabets = {"da": "aedgkrstø", "nb": "aedgkrstø", "sv": "aedgkrstö", "it": "aeiolmnc", "xx": "абвгде"}
+    alphabets = {"da": "aedgkrstø", "nb": "aedgkrstø", "sv": "aedgkrstö"}
+    alphabets |= {"it": "aeiolmnc", "xx": "абвгде"}
     writers = {lang: Writer(n, letters, 300) for n, (lang, letters) in enumerate(alphabets.items())}
     writers["nb"].vocabulary[::2] = writers["da"].vocabulary[::2]
     known = [(writer.text(60), lang) for lang, writer in writers.items() for _ in range(60)]

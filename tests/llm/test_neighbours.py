@@ -35,7 +35,7 @@ def test_recall_against_brute_force_over_many_blocks(large):
     products = np.einsum("ik,jk->ij", matrix.astype(float), matrix.astype(float))
     np.fill_diagonal(products, -np.inf)
     best = np.argsort(-products, axis=1, kind="stable")[::5, :20]
-    query, rank, vec, score = np.array(sorted(found.collect())).reshape(300, 20, 4).transpose(2, 0, 1)
+    query, rank, vec, score = np.array(sorted(found.collect())).T.reshape(4, 300, 20)
     assert (rank == np.arange(1, 21)).all() and (np.diff(score) <= 0).all()
     assert score == pytest.approx(products[query.astype(int), vec.astype(int)], rel=1e-12)
     assert np.mean([np.isin(*both).mean() for both in zip(best, vec)]) >= 0.99
@@ -53,5 +53,6 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
 def test_equal_vectors_and_empty_sides(spark):
     same, none = vectors(spark, [(n, [0.1, 0.7]) for n in range(9)]), vectors(spark, [])
     index = OneBitIndex.build(same)
-    assert [row.vec_id for row in sorted(index.search(same.where("vec_id = 1"), 2).collect())] == [0, 2]
+    found = index.search(same.where("vec_id = 1"), 2)
+    assert bag(found.select("rank", "vec_id")) == bag([(1, 0), (2, 2)])
     assert index.search(none, 2).count() == OneBitIndex.build(none).search(same, 2).count() == 0

@@ -16,10 +16,12 @@ def test_the_first_chain_is_the_best_and_every_match_is_in_one():
 
     pick = random.Random(0)
     for _ in range(100):
-        matches = sorted(Match(*pick.choices(range(90), k=2), pick.randint(1, 9)) for _ in range(40))
+        places = (pick.choices(range(90), k=2) for _ in range(40))
+        matches = sorted(Match(*place, pick.randint(1, 9)) for place in places)
         best: list[float] = []
         for match in matches:
-            best.append(match.length + max([0, *(s - gap(m, match) for m, s in zip(matches, best))]))
+            gains = (score - gap(earlier, match) for earlier, score in zip(matches, best))
+            best.append(match.length + max([0, *gains]))
         found = list(chains(matches, gap_cost=0.25))
         costs = itertools.starmap(gap, itertools.pairwise(found[0]))
         assert sum(match.length for match in found[0]) - sum(costs) == max(best)
@@ -41,7 +43,10 @@ def test_planted_passages_are_found_with_their_places_and_clean_texts_are_not(la
     passage, short, word = writer.text(150), writer.text(49), "tally "
     fuzzy = " ".join("changed" if n % 12 == 6 else x for n, x in enumerate(passage.split()))
     planted = [passage, passage.upper(), fuzzy, short, short, word * 400, word * 400, ""]
-    texts = [f"🚗 {Writer(n + 9).text(300)}; {x}. {Writer(n + 99).text(40)}" for n, x in enumerate(planted)]
+    texts = [
+        f"🚗 {Writer(n + 9).text(300)}; {middle}. {Writer(n + 99).text(40)}"
+        for n, middle in enumerate(planted)
+    ]
 
     rows = find_repeated_passages(documents(large, texts), shard_bytes=8000).collect()
     assert {(row.doc_id, row.source_doc_id) for row in rows} == {(1, 0), (2, 0), (6, 5)}
@@ -54,7 +59,7 @@ def test_planted_passages_are_found_with_their_places_and_clean_texts_are_not(la
 def test_every_exact_repeat_of_fifty_words_is_covered(spark):
     writer = Writer(6)
     lines = [writer.text(13) for _ in range(30)]
-    pool = [writer.text(50), writer.text(51), writer.text(700), *(" ".join(lines[n : n + 5]) for n in (0, 9))]
+    pool = [*map(writer.text, (50, 51, 700)), *(" ".join(lines[n : n + 5]) for n in (0, 9))]
     hosts = (f"{writer.text(n)} {n} {pool[n % 5]} {n} {writer.text(60 - n)}" for n in range(60))
     texts = [*lines, *hosts]
     found = find_repeated_passages(documents(spark, texts)).collect()

@@ -39,7 +39,8 @@ def plain_spans(text: str | None) -> list[tuple]:
 
 def test_identifiers_agree_with_plain_regular_expressions(spark):
     pick = random.Random(0)
-    scraps = [*"@@...+- _(é🚗\n10", "a", "b.c", "255", "256", "1.2", "a@b", "0000", "4111 1111", "+1 555"]
+    scraps = [*"@@...+- _(é🚗\n10", "a", "b.c", "255", "256", "1.2", "a@b", "0000"]
+    scraps += ["4111 1111", "+1 555"]
     texts = ["".join(pick.choices(scraps, k=pick.randrange(25))) for _ in range(1500)]
     texts += [None, "a@b.c_d@e.f", "4111-1111-1111-1111", "4111111111111112", "1.2.3.4.5.6.7.8"]
     texts += ["7" * 3000 + ".1.1.1", "1 " * 20_000, "a@b" + ".c" * 20_000, "🚗 0.0.0.0; " * 700]
