@@ -31,7 +31,7 @@ def stratified_sample(
     of a repeated row, holds a ticket hashed from its values, and the lowest tickets win. So the
     sample depends on the rows and the seed alone.
 
-    Copies are counted by digest, and only rows with a ticket below a cut-off are fetched and sorted.
+    Copies are counted by digest; only rows with a ticket below a cut-off are fetched and sorted.
     The cut-off lies ``margin`` standard deviations above where the last winner is expected, and is
     raised until every stratum has enough.
     """

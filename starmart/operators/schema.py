@@ -116,7 +116,7 @@ def align_to_batch(table: DataFrame, batch: T.StructType, evolve: bool = False)
 
 
 def widest_layout(*layouts: str) -> str:
-    """The columns of all layouts, given as DDL, in order of appearance and in their widest types."""
+    """The columns of all layouts, given as DDL, in order of appearance and at their widest."""
     if len(set(layouts)) == 1:
         return layouts[0]
     types: dict[str, T.DataType] = {}

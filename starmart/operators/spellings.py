@@ -52,8 +52,8 @@ def respell(rows: DataFrame, changes: DataFrame, columns: Sequence[str]) -> Data
 def fill_from_history(rows: DataFrame, members: Mapping[str, str], period: str) -> DataFrame:
     """Fill null attributes with what their member last had, up to the row's own ``period``.
 
-    ``members`` gives the ID column of each attribute. Within a period the greatest value counts, and
-    a null ID or period neither gives nor receives. A window sees one row for each of a member's
+    ``members`` gives the ID column of each attribute. Within a period the greatest value counts,
+    and a null ID or period neither gives nor receives. A window sees one row for each of a member's
     periods, and only rows with a gap are joined. ``rows`` is read several times.
     """
     has_gap = F.expr(" OR ".join(f"`{name}` IS NULL" for name in members))

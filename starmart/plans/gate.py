@@ -41,7 +41,7 @@ class Gate:
         """The loads in ``raw``, and unpublished versions of the quarantine and the gate's log.
 
         ``passed`` are the rows of ``raw`` that were stored; with those quarantined they must add up
-        to it. What is on record for the same loads is replaced, unless the rows are ``adding`` to it.
+        to it. Earlier records of the same loads are replaced, unless the rows are ``adding``.
         """
         held = store.write_partitions(QUARANTINE, self.split(raw)[1], LOAD_NO, cluster=False)
         ones = (

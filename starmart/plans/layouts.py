@@ -20,7 +20,7 @@ def admit(store: Store, name: str, rows: DataFrame, evolve: bool) -> tuple[DataF
     is_new = columns not in known["admitted"]
     if is_new and known["admitted"] and not evolve:
         changes = sorted(set(columns) ^ set(known["admitted"][-1]))
-        raise SchemaError(f"the layout of {name} differs in {changes}; ask for evolution to allow it")
+        raise SchemaError(f"{name} differs in {changes}; ask for evolution to allow that")
 
     widest = widest_layout(known["widest"], layout)
     fitted = in_layout(rows, widest)

@@ -98,7 +98,7 @@ class LoadLog:
         return replace(self, runs=(*self.runs, run), latest=run, waiting=waiting)
 
     def reopen(self, loads: Iterable[int]) -> tuple["LoadLog", int]:
-        """Take back all runs from the first of some loads on, and name the snapshot to return to."""
+        """Take back all runs from the first of some loads on; also returns the snapshot before."""
         loads = set(loads)
         if unknown := loads.difference(self.finished):
             raise ValueError(f"load {min(unknown)} is not among the finished {self.finished}")

@@ -37,8 +37,8 @@ def monthly_units_forecast(
 ) -> DataFrame:
     """Forecast each make's units for the ``months`` from ``start``, from earlier sales alone.
 
-    Beside it stand what was really sold and a baseline, the mean of the last twelve months. Units beyond
-    ``largest_order`` in one sale are spread over all makes.
+    Beside it stand what was really sold and a baseline, the mean of the last twelve months.
+    Units beyond ``largest_order`` in one sale are spread over all makes.
     """
     monthly = materialize(
         _with_amounts(dated_sales(spark, data_dir).where("product_name IS NOT NULL"), largest_order)

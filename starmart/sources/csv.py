@@ -33,7 +33,7 @@ class HeaderCheck:
     def findings(self, header: Column, expected: Sequence[str]) -> dict[str, Column]:
         """The ``verdict``, and the position from 1 of the ``first_mismatch``, null if it is ``ok``.
 
-        The other verdicts are ``no_header``, ``missing``, ``extra`` and ``reordered``, in that order.
+        Else it is the first that fits of ``no_header``, ``missing``, ``extra`` and ``reordered``.
         """
 
         def standard(name: Column) -> Column:

@@ -72,8 +72,8 @@ def ingest_csv(
         numbered = numbered.select(identify(F.col("_path")), "*")
         extract = numbered.columns[0]
         pieces = _describe_pieces(numbered, extract, headers, schema)
-        verdicts = pieces.select("_path", F.col("_id").alias("_header_id"), "header", VERDICT)
-        records = numbered.where(~is_blank_line()).join(verdicts, "_path").where("_id != _header_id")
+        verdicts = pieces.select("_path", F.col("_id").alias("_header"), "header", VERDICT)
+        records = numbered.join(verdicts, "_path").where("_id != _header").where(~is_blank_line())
         is_held = F.coalesce(F.col(VERDICT) != OK, F.lit(False))
         parsed = parse_lines(records.where(~is_held).select(extract, LOAD_NO, LINE), schema)
         outputs = {

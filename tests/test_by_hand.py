@@ -50,10 +50,11 @@ def tills(either) -> StarTables:
 
 
 def test_dimension_load_preview(spark, folder):
-    sold = [sale(), sale(), sale(branch_id="B2", branch_name=None), sale(branch_id="B3", date_id=None)]
+    sold = [sale(), sale(branch_id="B2", branch_name=None), sale(branch_id="B3", date_id=None)]
+    stored = [(9, "B1", "Stale"), (4, "B1", "North"), (5, "B2", "South"), (40, None, "X")]
     data_dir = folder(
-        raw_sales=[*sold, sale(branch_id=None, dealer_id=None)],
-        stored_branches=[(9, "B1", "Stale"), (4, "B1", "North"), (5, "B2", "South"), (40, None, "X")],
+        raw_sales=[*sold, sale(), sale(branch_id=None, dealer_id=None)],
+        stored_branches=stored,
         stored_models=[(-3, "Avr-M1")],
     )
     assert bag(sales.dimension_load_preview(spark, data_dir)) == bag(
@@ -70,8 +71,8 @@ def test_similar_dealer_groups_follow_chains(either, folder):
     names = {"D3": "Car t", "D1": "carts", "D2": "PARTS", "D4": "Solo", "D5": None, "D6": " "}
     names |= {"D7": "Twin", "D8": "twin", None: "Solo"}
     dealers = [(key, *dealer) for key, dealer in enumerate(names.items())]
-    groups = sales.similar_dealer_groups(either, folder(stored_dealers=[*dealers, (99, "D4", "Twin")]))
-    assert bag(groups) == bag(
+    data_dir = folder(stored_dealers=[*dealers, (99, "D4", "Twin")])
+    assert bag(sales.similar_dealer_groups(either, data_dir)) == bag(
         [("D1", "D1", 3), ("D2", "D1", 3), ("D3", "D1", 3), ("D7", "D7", 2), ("D8", "D7", 2)]
     )
 
@@ -122,7 +123,8 @@ def test_normalized_spellings_and_filled_names(either, folder, tmp_path):
 
 
 def test_rule_report(spark):
-    rows = table(spark, "g INT, k INT, n INT", [(1, None, -1), (1, None, None), (1, 2, 5), (None, 2, 5)])
+    values = [(1, None, -1), (1, None, None), (1, 2, 5), (None, 2, 5)]
+    rows = table(spark, "g INT, k INT, n INT", values)
     assert bag(rule_report(rows, {"negative": rows.n < 0}, ["g"], ["k"])) == bag(
         [
             (1, "negative", 3, 1, 1 / 3),
@@ -159,14 +161,16 @@ def test_copies_need_the_same_texts_in_the_same_order(either):
 
 
 def test_cube_tells_a_null_value_from_all_values(spark):
-    rows = table(spark, "a INT, who STRING, n INT", [(1, "x", 2), (1, "x", 3), (None, "x", None), (2, None, 1)])
+    values = [(1, "x", 2), (1, "x", 3), (None, "x", None), (2, None, 1)]
+    rows = table(spark, "a INT, who STRING, n INT", values)
     assert bag(cube_with_distinct_counts(rows, {"a": "by_a"}, ["n"], {"members": "who"})) == bag(
         [(True, 1, 5, 1), (True, None, None, 1), (True, 2, 1, 0), (False, None, 6, 1)]
     )
 
 
 def test_subtotals_share_their_parent(either):
-    rows = table(either, "a INT, b INT, n INT", [(None, None, 1), (None, 1, 3), (1, 1, 2), (1, 2, -2)])
+    values = [(None, None, 1), (None, 1, 3), (1, 1, 2), (1, 2, -2)]
+    rows = table(either, "a INT, b INT, n INT", values)
     assert bag(subtotals(rows, ["a", "b"], sums_or_zero("n"), "n")) == bag(
         [
             (0, None, None, 4, None),

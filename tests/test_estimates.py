@@ -233,7 +233,7 @@ def test_a_planted_rush_and_a_planted_outage_are_flagged_and_explained(spark, da
 def test_a_collapse_in_the_last_weeks_and_a_dealer_that_stops_are_flagged(spark):
     first = 105_400
     weeks = range(first, first + 150)
-    sold = [(dealer, week, 10 if week in weeks[-4:] else 100) for dealer in "abcdef" for week in weeks]
+    sold = [(name, week, 10 if week in weeks[-4:] else 100) for name in "abcdef" for week in weeks]
     sold += [("stops", week, 100) for week in weeks[:110]]
     sold += [("a", first - 3000, 1), ("stray", first + 3000, 1), ("rare", first + 5, 3)]
     weekly = table(spark, "dealer STRING, week INT, amount BIGINT", sold)

@@ -15,7 +15,8 @@ from tests.support import bag, table
 from tests.till_star import SHOP, TILL_STAR, receipts, takings
 
 GATE = Gate(True, lambda: {"no_shop": F.isnull("shop"), "negative": F.col("amount") < 0})
-WIDER = "shop STRING, town STRING, day INT, amount DECIMAL(22, 2), load_no INT, edit INT, tags ARRAY<INT>"
+WIDER = """shop STRING, town STRING, day INT, amount DECIMAL(22, 2), load_no INT,
+           edit INT, tags ARRAY<INT>"""
 
 
 def test_every_row_is_loaded_or_quarantined_once(spark):

@@ -19,8 +19,8 @@ def day_keys_by_file(star: Star) -> dict[str, list[int]]:
 
 
 def test_only_files_with_a_replaced_fact_are_written_again(spark):
-    star = Star(spark, TILL_STAR)
-    star.load(receipts(spark, *[(shop, "T", day, 1, 1) for shop in "ab" for day in (5, 4, 3, 2, 1)]))
+    star, days = Star(spark, TILL_STAR), (5, 4, 3, 2, 1)
+    star.load(receipts(spark, *[(shop, "T", day, 1, 1) for shop in "ab" for day in days]))
     first = day_keys_by_file(star)
     assert sorted(first.values()) == [[1, 1], [2, 2, 3, 3], [4, 4, 5, 5]]
 
@@ -42,17 +42,22 @@ def test_a_range_with_many_folders_is_merged(spark, monkeypatch):
 
 
 def test_a_load_samples_once_numbers_only_new_members_and_frees_its_steps(large, monkeypatch):
-    def first_arguments(module, name: str) -> list:
-        seen, original = [], getattr(module, name)
-        monkeypatch.setattr(module, name, lambda *a, **k: seen.append(a[0].count()) or original(*a, **k))
-        return seen
+    def rows_given_to(module, name: str) -> list[int]:
+        counts, original = [], getattr(module, name)
+
+        def counting(rows, *args, **options):
+            counts.append(rows.count())
+            return original(rows, *args, **options)
+
+        monkeypatch.setattr(module, name, counting)
+        return counts
 
     def stored_steps() -> set[Path]:
         return set(Path(urlparse(shared_folder(large)).path).glob("starmart/step_*"))
 
     star = Star(large, TILL_STAR)
     star.load(receipts(large, ("a", "T", 1, 1, 1), ("b", "T", 1, 1, 1)))
-    samples, numbered = first_arguments(skew, "_salt_counts"), first_arguments(dimensions, "fill_keys")
+    samples, numbered = rows_given_to(skew, "_salt_counts"), rows_given_to(dimensions, "fill_keys")
     before = stored_steps()
     star.load(receipts(large, *[(shop, "T", 1, 1, 2) for shop in "aaaabc"]))
     assert (samples, sorted(numbered), stored_steps()) == ([6], [0, 1], before)

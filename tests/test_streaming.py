@@ -139,7 +139,8 @@ def test_a_load_that_is_split_over_batches_is_stored_whole(spark, tmp_path, monk
 
     star = Star(spark, TILL_STAR, location)
     follow(star)
-    assert takings(star.current()) == bag([("a", "New", 1, 11), ("a", "New", 2, 4), ("b", "U", 1, 8)])
+    expected = [("a", "New", 1, 11), ("a", "New", 2, 4), ("b", "U", 1, 8)]
+    assert takings(star.current()) == bag(expected)
     with pytest.raises(StreamingQueryException, match="load 0 is not among the finished"):
         follow(star, ("a", "T", 1, 1, 0))
 
