@@ -107,23 +107,33 @@ def _each_portion(batches) -> Iterator[tuple[np.ndarray, list[str], Words]]:
             ids = ids[len(portion) :]
 
 
-def _anchors(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each seed that an earlier document has too, with the place of its first occurrence."""
-
+def _seeds(texts: DataFrame, search: PassageSearch, once_per_text: bool) -> DataFrame:
     def seed_rows(batches):
         for ids, _, words in _each_portion(batches):
             for firsts, seeds, length in pick_seeds(words, search):
+                if once_per_text:
+                    earliest = np.unique(seeds + words.owners[firsts], return_index=True)[1]
+                    firsts, seeds = firsts[earliest], seeds[earliest]
                 owners = words.owners[firsts]
                 here = (firsts - words.bounds[owners]).astype(np.int32)
                 columns = [seeds, ids[owners], here, np.full_like(here, length)]
                 yield pa.record_batch(columns, ["seed", "doc_id", "here", "length"])
 
-    seeds = texts.mapInArrow(seed_rows, "seed long, doc_id long, here int, length int")
-    owners = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_doc_id"), row_count("uses"))
-    shared = settle(seeds.join(owners.where("uses > 1").drop("uses"), "seed"))
-    originals = shared.where("doc_id = source_doc_id")
-    firsts = originals.groupBy("seed").agg(F.min("here").alias("there"))
-    return shared.where("doc_id != source_doc_id").join(firsts, "seed").drop("seed")
+    return texts.mapInArrow(seed_rows, "seed long, doc_id long, here int, length int")
+
+
+def _anchors(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each seed that an earlier document has too, with the place of its first occurrence."""
+    source, there = F.min("doc_id"), F.min_by("here", "doc_id")
+    # Spark can split a hot seed in the join only if the aggregate is stored before it.
+    firsts = settle(
+        _seeds(texts, search, once_per_text=True)
+        .groupBy("seed")
+        .agg(source.alias("source_doc_id"), there.alias("there"), row_count("holders"))
+        .where("holders > 1")
+    )
+    anchors = _seeds(texts, search, once_per_text=False).join(firsts, "seed")
+    return anchors.where("doc_id != source_doc_id").drop("seed", "holders")
 
 
 def _chain_shard(anchors: pa.Table, search: PassageSearch) -> pa.Table:
