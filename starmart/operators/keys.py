@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.workspace import materialize
+from starmart.workspace import is_tiny, materialize
 
 # monotonically_increasing_id() holds a row's position in its partition in this many low bits,
 # and the partition's number above them.
@@ -15,7 +15,8 @@ _POSITION_BITS = 33
 
 def highest_key(dimension: DataFrame, key: str) -> int:
     """The greatest surrogate key in use, or 0 for an empty dimension."""
-    return dimension.agg(F.zeroifnull(F.max(key))).first()[0]
+    highest = dimension.select(key).dropna().orderBy(F.desc(key)).first()
+    return highest[0] if highest else 0
 
 
 def fill_keys(rows: DataFrame, key: str, order: Sequence[str], after: int) -> DataFrame:
@@ -23,16 +24,21 @@ def fill_keys(rows: DataFrame, key: str, order: Sequence[str], after: int) -> Da
 
     Keys follow ``order``, which must tell those rows apart. The rows are sorted in parallel
     ranges and each range numbers its own; only the sizes of the ranges are collected. The
-    result is stored, so that every reader sees the same keys.
+    result is stored, so that every reader sees the same keys. Tiny input is a single range.
     """
     if key not in rows.columns:
         rows = rows.withColumn(key, F.lit(None).cast("long"))
-    keyless_first = rows.orderBy(F.isnotnull(key), *order)
-    stored = materialize(keyless_first.withColumn("_id", F.monotonically_increasing_id()))
-
+    keyless_first = [F.isnotnull(key), *order]
     range_no = f"int(shiftright(_id, {_POSITION_BITS}))"
-    sizes = dict(stored.groupBy(F.expr(range_no)).count().collect())
-    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=after + 1)
-    first_keys = f"array({', '.join(f'{start}L' for start in starts)})"
-    new_key = F.expr(f"{first_keys}[{range_no}] + (_id & {(1 << _POSITION_BITS) - 1}L)")
-    return stored.withColumn(key, F.coalesce(key, new_key)).drop("_id")
+    if is_tiny(rows):
+        in_order = rows.coalesce(1).sortWithinPartitions(*keyless_first)
+        numbered, first_key = in_order.withColumn("_id", F.monotonically_increasing_id()), after + 1
+    else:
+        in_order = rows.orderBy(*keyless_first)
+        numbered = materialize(in_order.withColumn("_id", F.monotonically_increasing_id()))
+        sizes = dict(numbered.groupBy(F.expr(range_no)).count().collect())
+        earlier = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+        starts = ", ".join(f"{start}L" for start in accumulate(earlier, initial=after + 1))
+        first_key = f"array({starts})[{range_no}]"
+    new_key = F.expr(f"{first_key} + (_id & {(1 << _POSITION_BITS) - 1}L)")
+    return numbered.withColumn(key, F.coalesce(key, new_key)).drop("_id")

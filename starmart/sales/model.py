@@ -57,7 +57,6 @@ FACT = Fact(
     "factsales",
     MEASURES,
     DATE.surrogate_key,
-    keys_per_partition=64,
     derived=UNIT_PRICE,
     revision="revision_id",
     details=("sales_channel", "extras", "remark"),

@@ -143,8 +143,8 @@ class Store:
         if cluster:
             lanes = min(1 + input_bytes(rows) // BYTES_PER_LANE, task_count(rows))
             lane = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(lanes))
-            gathered = labelled.withColumn("_lane", lane).hint("rebalance", PARTITION, "_lane")
-            labelled = gathered.drop("_lane")
+            labelled = labelled.withColumn("_lane", lane)
+            labelled = labelled.repartition(task_count(rows), PARTITION, "_lane").drop("_lane")
         if sort_by:
             labelled = labelled.sortWithinPartitions(PARTITION, *sort_by)
         labelled.write.partitionBy(PARTITION).parquet(folder)
