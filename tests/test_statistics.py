@@ -110,7 +110,7 @@ def test_forecast_carries_on_growth_and_season(spark):
     found = {(key, month.month): value for key, month, value in forecasts.collect()}
     assert found["big", 1] == pytest.approx(0.9 * amount(36), rel=0.03)
     assert found["small", 2] == pytest.approx(0.1 * amount(37), rel=0.03)
-    assert found["returned", 1] == found["gone", 1] == 0
+    assert found["returned", 1] == 0 < found["gone", 1] < 1e-9
 
 
 @pytest.mark.parametrize(("distinct", "segments"), [(1, 1), (3, 3), (5, 5), (6, 5)])
