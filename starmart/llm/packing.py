@@ -11,7 +11,6 @@ packed by itself. The result does not depend on the order or the partitioning of
 import heapq
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from starmart.llm.arrays import binary_column, bounds_of
 from starmart.llm.corpus import SHARD_BYTES, Shards, texts_of
-from starmart.llm.tokens import token_ids
+from starmart.llm.tokens import load_tokenizer, token_ids
 
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -110,7 +109,7 @@ def pack_documents(
         raise ValueError("capacity must be at least 1")
     texts = texts_of(docs)
     shards = Shards.sized_for(texts, shard_bytes)
-    tokenizer = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    tokenizer = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_file))
 
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])

@@ -4,9 +4,16 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from starmart.llm.arrays import binary_column, bounds_of, flat_bytes, portions, ranges, text_portions
+from starmart.llm.arrays import (
+    binary_column,
+    bounds_of,
+    flat_bytes,
+    portions,
+    ranges,
+    text_portions,
+)
 
 # Bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -27,6 +34,7 @@ def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     return (
         tokenizer.normalizer is None
+        and isinstance(tokenizer.model, models.BPE)
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
@@ -41,6 +49,8 @@ def _encode_distinct_words(
     tokenizer: Tokenizer, texts: pa.ChunkedArray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Encode each distinct word once, several to a call, and spell the texts from the results."""
+    # The model's own cache cannot help with distinct words, and its memory outlives the model.
+    tokenizer.model._resize_cache(0)
     data, text_bounds = flat_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = (data[:-1] == ord(" ")) & ~_MAY_BEGIN_SPACE[data[1:]]
@@ -65,11 +75,16 @@ def _encode_distinct_words(
     return np.concatenate([ids[:0], *spelled]), bounds_of(sizes)[first_words]
 
 
-def token_ids(tokenizer_json: str, texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids that the tokenizer gives each whole text, no special ones added, and their bounds."""
-    tokenizer = Tokenizer.from_str(tokenizer_json)
+def load_tokenizer(path: str) -> Tokenizer:
+    """The tokenizer in a file, set to neither cut nor pad what it encodes."""
+    tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    return tokenizer
+
+
+def token_ids(tokenizer: Tokenizer, texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids that the tokenizer gives each whole text, no special ones added, and their bounds."""
     if _encodes_words_apart(tokenizer):
         return _encode_distinct_words(tokenizer, texts)
     return _encode(tokenizer, text_portions(texts))
