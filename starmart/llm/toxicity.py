@@ -27,7 +27,7 @@ from starmart.llm.logistic import fit_logistic
 from starmart.llm.words import Words
 from starmart.workspace import materialize
 
-_STEM_LETTERS = 4
+_STEM_LETTERS = (4, 5, 6)
 _NEAREST_DISTANCE = 0.1
 _EVIDENCE = pa.struct([("example_id", pa.int64()), ("label", pa.int32()), ("cosine", pa.float64())])
 _POLL = "vote double, evidence array<struct<example_id: long, label: int, cosine: double>>"
@@ -57,9 +57,9 @@ class Voting:
 def _terms(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word and stem, and the text that it is in."""
     words = Words(texts)
-    longer, stems = words.stems(_STEM_LETTERS)
-    hashes = np.append(words.hashes, stems).view(np.int64)
-    return hashes, np.append(words.owners, words.owners[longer])
+    longer, stems = zip(*map(words.stems, _STEM_LETTERS))
+    hashes = np.concatenate([words.hashes, *stems]).view(np.int64)
+    return hashes, np.append(words.owners, words.owners[np.concatenate(longer)])
 
 
 def _count_terms(texts: pa.Array, vocabulary: np.ndarray) -> pa.StructArray:
