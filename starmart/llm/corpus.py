@@ -20,8 +20,8 @@ def settle(rows: DataFrame) -> DataFrame:
 
 
 def whole_text() -> Column:
-    """The ``text`` column, with null read as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """The ``text`` column, with null read as empty and broken UTF-8 as replacement marks."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:

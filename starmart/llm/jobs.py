@@ -118,8 +118,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return OneBitIndex.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` lies in sequences of 2,048 tokens, with a checksum of its ids.
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of ``docs`` in sequences of 2,048 tokens, each with its ids and their checksum.
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
@@ -127,10 +127,10 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     pieces = pack_documents(docs, tokenizer_file, END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost", "ids"
     )
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The packing manifest of all documents."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    """Where each piece of each document lies in the training sequences, with its ids' checksum."""
+    return training_pieces(read_table(spark, data_dir, "documents")).drop("ids")
