@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.decontamination import drop_contaminated
 from starmart.llm.duplicates import drop_near_duplicates
-from starmart.llm.jobs import packing_manifest, read_table, training_labels
+from starmart.llm.jobs import read_table, training_labels, training_pieces
 from starmart.llm.quality import rank_quality
 from starmart.llm.sanitising import sanitise
 from starmart.workspace import materialize
@@ -42,8 +42,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in a sequence of at most 2,048, and list the pieces."""
-    return packing_manifest(docs)
+    """Place every token in a sequence of at most 2,048, and return the pieces with their ids."""
+    return training_pieces(docs)
 
 
 STAGES = [
