@@ -69,13 +69,13 @@ def ingest_csv(
         numbered = batch.withColumns(
             {LOAD_NO: F.lit(store.next_number), "_id": F.monotonically_increasing_id()}
         )
-        numbered = numbered.select(identify(F.col("_path")), "*")
-        extract = numbered.columns[0]
-        pieces = _describe_pieces(numbered, extract, headers, schema)
-        verdicts = pieces.select("_path", F.col("_id").alias("_header"), "header", VERDICT)
-        records = numbered.join(verdicts, "_path").where("_id != _header").where(~is_blank_line())
-        is_held = F.coalesce(F.col(VERDICT) != OK, F.lit(False))
-        parsed = parse_lines(records.where(~is_held).select(extract, LOAD_NO, LINE), schema)
+        identity = identify(F.col("_path"))
+        pieces = _describe_pieces(numbered, headers, schema).select(identity, "*")
+        extract = pieces.columns[0]
+        records = numbered.join(pieces.select("_id"), "_id", "anti").where(~is_blank_line())
+        refused = pieces.where(F.col(VERDICT) != OK).select("_path", "header", VERDICT)
+        admitted = records.join(refused, "_path", "anti") if headers else records
+        parsed = parse_lines(admitted.select(identity, LOAD_NO, LINE), schema)
         outputs = {
             RAW: parsed.where(F.isnull(REASON)).select(*schema.names, LOAD_NO, extract),
             QUARANTINE: parsed.where(F.isnotnull(REASON)).select(extract, LOAD_NO, LINE, REASON),
@@ -85,8 +85,8 @@ def ingest_csv(
             ),
         }
         if headers:
-            held = records.where(is_held)
-            outputs[HELD_LINES] = held.select(extract, LOAD_NO, "header", VERDICT, LINE)
+            held = records.join(refused, "_path")
+            outputs[HELD_LINES] = held.select(identity, LOAD_NO, "header", VERDICT, LINE)
         appends = {name: partial(store.append, name, rows) for name, rows in outputs.items()}
         tables = in_parallel(store.spark, appends)
         if headers:
@@ -97,24 +97,22 @@ def ingest_csv(
     run_into(lines, store, step)
 
 
-def _describe_pieces(
-    lines: DataFrame, extract: str, headers: HeaderCheck | None, schema: StructType
-) -> DataFrame:
+def _describe_pieces(lines: DataFrame, check: HeaderCheck | None, schema: StructType) -> DataFrame:
     """For each file, its line counts, the ``_id`` of its header and, if checked, the findings."""
     opening, is_filled = F.when(F.col("_in_first_block"), F.col("_id")), ~is_blank_line()
     has_header = F.min(F.when(is_filled, opening)).eqNullSafe(F.min(opening))
     pieces = materialize(
-        lines.groupBy(extract, LOAD_NO, "_path").agg(
+        lines.groupBy("_path", LOAD_NO).agg(
             F.min(opening).alias("_id"),
             row_count("line_count"),
             (F.count_if(is_filled) - has_header.cast("int")).alias("data_lines"),
         )
     )
-    if headers is None:
+    if check is None:
         kinds = {"header": "string", VERDICT: "string", FIRST_MISMATCH: "int"}
         return pieces.withColumns({name: F.lit(None).cast(kind) for name, kind in kinds.items()})
     headed = pieces.join(lines.select("_id", F.col(LINE).alias("header")), "_id")
-    return materialize(headed.withColumns(headers.findings(F.col("header"), schema.names)))
+    return materialize(headed.withColumns(check.findings(F.col("header"), schema.names)))
 
 
 def _require_every_line(added: dict[str, DataFrame], extract: str) -> None:
