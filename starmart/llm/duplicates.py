@@ -68,16 +68,16 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.select("doc_id", sketch("text").alias("sketch")).select("doc_id", "sketch.*")
 
 
-def _shared_buckets(distinct: DataFrame) -> DataFrame:
-    """The members of every ``bucket`` that has several, with the bucket's ``first`` one."""
-    members = distinct.select("doc_id", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), row_count("n"))
-    return members.join(buckets.where("n > 1").drop("n"), "bucket")
+def _with_first(rows: DataFrame, group: str) -> DataFrame:
+    """The rows of every ``group`` that has several, with the smallest id in it as ``first``."""
+    firsts = rows.groupBy(group).agg(F.min("doc_id").alias("first"), row_count("n"))
+    # Spark can split a hot group in the join only if the aggregate is stored before it.
+    return materialize(rows.join(materialize(firsts.where("n > 1").drop("n")), group))
 
 
 def _divided(rows: DataFrame, group: str, part: str, limit: int) -> DataFrame:
     """Add a key ``part`` that divides each ``group`` into parts of about ``limit`` bytes."""
-    totals = rows.groupBy(group).agg(F.ceil(F.sum("size") / limit).alias("parts"))
+    totals = materialize(rows.groupBy(group).agg(F.ceil(F.sum("size") / limit).alias("parts")))
     number = F.pmod(F.xxhash64(group, "doc_id"), "parts")
     return rows.join(totals, group).withColumn(part, F.xxhash64(group, number)).drop("parts")
 
@@ -139,7 +139,7 @@ def _visits(members: DataFrame) -> DataFrame:
     sizes = members.groupBy("bucket", "class_id").count()
     main = F.max(F.struct("count", "class_id"))["class_id"].alias("main")
     mixed = sizes.groupBy("bucket").agg(main, row_count("n")).where("n > 1")
-    members = materialize(members.join(mixed, "bucket"))
+    members = materialize(members.join(materialize(mixed), "bucket"))
     hosts = members.groupBy("bucket", F.col("block").alias("host")).agg(
         F.bool_or(F.col("class_id") == F.col("main")).alias("has_main"),
         F.min("class_id").alias("lowest"),
@@ -171,10 +171,9 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """
     texts = one_text_per_id(docs)
     sketches = materialize(_sketches(texts, similarity))
-    firsts = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"), row_count("n"))
-    copies = sketches.join(firsts.where("n > 1"), "digest").where("doc_id != original")
-    copies = materialize(copies.select("doc_id", "original"))
-    members = materialize(_shared_buckets(sketches.join(copies, "doc_id", "left_anti")))
+    copies = _with_first(sketches.select("doc_id", "digest"), "digest").where("doc_id != first")
+    distinct = sketches.join(copies, "doc_id", "left_anti")
+    members = _with_first(distinct.select("doc_id", F.explode("buckets").alias("bucket")), "bucket")
 
     hubs = members.groupBy("doc_id").agg(F.min("first").alias("hub"))
     size = F.octet_length("text").cast("long") + _ROW_BYTES
@@ -190,7 +189,7 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     return (
         sketches.join(copies, "doc_id", "left")
-        .select("doc_id", F.coalesce("original", "doc_id").alias("original"))
+        .select("doc_id", F.coalesce("first", "doc_id").alias("original"))
         .join(classes.toDF("original", "class_id"), "original", "left")
         .select("doc_id", F.coalesce("class_id", "original").alias("class_id"))
     )
