@@ -22,7 +22,8 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_are_those_of_the_tokenizer(name):
     pick = random.Random(0)
-    scraps = [*"    \n\t\r'.1aé漢🚗  　\x85\x1c\x00", "'s", "the", "ll", "<|endoftext|>"]
+    scraps = [*"    \n\t\r'.1aé漢🚗\xa0\u2003\u3000\x85\x1c\x00"]
+    scraps += ["'s", "the", "ll", "<|endoftext|>"]
     texts = ["".join(pick.choices(scraps, k=pick.randrange(20))) for _ in range(3000)]
     plain, ours = Tokenizer.from_file(tokenizer_file(name)), load_tokenizer(tokenizer_file(name))
     for some in (texts, ["", ""], [" "]):
