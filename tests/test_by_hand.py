@@ -100,7 +100,7 @@ def test_accounts_of_three_loads(spark, folder):
 def test_normalized_spellings_and_filled_names(either, folder, tmp_path):
     given = [
         ("b1", "DT1", None),
-        ("B1", "DT2", "Café \t Nord"),
+        ("B1", "DT2", "Cafe\u0301\xa0\t Nord"),
         (" B1", "dt2", "Alt"),
         ("B1", "DT3", " "),
         ("B1", None, None),
