@@ -12,7 +12,7 @@ from starmart.operators.merge import latest_rows
 from starmart.operators.schema import derive_columns
 from starmart.operators.skew import lookup, lookup_each
 from starmart.specs import LOAD_NO, Batch, Dimension, Fact, StarSchema, Summary
-from starmart.workspace import reusable
+from starmart.workspace import is_small, materialize, reusable
 
 FACT_ROWS, LAST_LOAD = "fact_rows", "last_load"
 # A prime, so that keys which were handed out in strides do not wrap around to one partition.
@@ -52,12 +52,15 @@ class StarTables:
         return lookup_each(self.fact if facts is None else facts, described)
 
     def totals(self, *dimensions: Dimension) -> DataFrame:
-        """``fact_rows`` and summed measures for each combination of keys, ready for ``widen``.
+        """``fact_rows`` and measures by the keys of some dimensions, to be widened and summed.
 
-        A report that starts here joins and expands these totals instead of the facts.
+        A report that starts here joins and expands totals instead of facts. A fact that is small
+        enough to broadcast is not worth that shuffle, and each of its rows is a total of its own.
         """
-        cells = self.fact.groupBy(*(dimension.surrogate_key for dimension in dimensions))
-        return reusable(cells.agg(row_count(FACT_ROWS), *sums(*self.schema.fact.measures)))
+        keys, measures = [d.surrogate_key for d in dimensions], self.schema.fact.measures
+        if is_small(self.fact):
+            return self.fact.select(*keys, F.lit(1).cast("long").alias(FACT_ROWS), *measures)
+        return materialize(self.fact.groupBy(*keys).agg(row_count(FACT_ROWS), *sums(*measures)))
 
     def with_grain(self, facts: DataFrame) -> DataFrame:
         """Facts with all the columns that identify them."""

@@ -20,7 +20,7 @@ from starmart.operators.skew import join_on
 from starmart.sources.catalog import curated
 from starmart.sources.store import Snapshot, Store, Table
 from starmart.specs import Fact, Summary
-from starmart.workspace import in_parallel, materialize
+from starmart.workspace import distinct_values, in_parallel, materialize
 
 MOST_FOLDERS_PER_RANGE = 8
 # A range's folders are numbered range, range + _STEP, and so on. Null keys have the range -1.
@@ -52,7 +52,7 @@ def merge_facts(
         stored = _write_ranges(store, fact, store.scan(stored))
 
     facts = materialize(in_layout(facts, stored.schema))
-    ranges = {number for (number,) in facts.selectExpr(fact_range(fact)).distinct().collect()}
+    ranges = distinct_values(facts, fact_range(fact))
     touched = stored.only(number for number in stored.folders if _range_of(number) in ranges)
     replaced, stale = _replaced_facts(store, star, touched, facts)
     crowding = Counter(map(_range_of, touched.folders))
@@ -107,7 +107,7 @@ def _replaced_facts(
     restated = join_on(located, incoming, grain, "left_semi", nulls_match=True)
     replaced = materialize(restated.withColumn("_folder", folder).drop("file_path"))
     numbers = {"/".join(path.split("/")[-2:]): number for number, path in touched.folders.items()}
-    return replaced, {numbers[path] for (path,) in replaced.select("_folder").distinct().collect()}
+    return replaced, {numbers[path] for path in distinct_values(replaced, "_folder")}
 
 
 def _new_summaries(

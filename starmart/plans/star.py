@@ -25,7 +25,7 @@ from starmart.plans.load_log import LoadLog, Run
 from starmart.sources.catalog import CONFORMED, Layers, curated
 from starmart.sources.store import Snapshot, Store, Table
 from starmart.specs import LOAD_NO, Batch, Dimension, StarSchema
-from starmart.workspace import in_parallel, scratch
+from starmart.workspace import distinct_values, in_parallel, scratch
 
 logger = logging.getLogger(__name__)
 
@@ -265,8 +265,7 @@ class Star:
         table = self.store.write(self._conformed_name, self._conform(raw))
         stored, loads, records = self.store.scan(table), [(log.mark or 0) + 1], {}
         if has_numbers:
-            numbers = (raw if self.gate else stored).select(LOAD_NO).dropna().distinct().collect()
-            held = {number for (number,) in numbers} or {0}
+            held = distinct_values(raw if self.gate else stored, LOAD_NO) - {None} or {0}
             loads = sorted({*held, max(held.union(log.finished))})
         if self.gate:
             numbered = (_numbered(rows, loads[-1]) for rows in (raw, stored))

@@ -109,6 +109,12 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def distinct_values(rows: DataFrame, expression: str) -> set:
+    """The values of a SQL expression that is known to have few; small input needs no shuffle."""
+    values = rows.selectExpr(expression)
+    return {x for (x,) in (values.coalesce(1) if is_small(rows) else values).distinct().collect()}
+
+
 def in_parallel(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent Spark actions side by side and return their results by name."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

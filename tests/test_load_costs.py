@@ -1,14 +1,12 @@
 """A load reads, writes and keeps no more than it must."""
 
-from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 
-from starmart import Star
+from starmart import Star, workspace
 from starmart.operators import dimensions, skew
 from starmart.plans import fact_table
-from starmart.workspace import shared_folder
 from tests.support import bag
 from tests.till_star import TILL_STAR, receipts, takings
 
@@ -41,7 +39,9 @@ def test_a_range_with_many_folders_is_merged(spark, monkeypatch):
     assert takings(star.registered()) == bag((shop, "T", None, 1) for shop in "abc")
 
 
-def test_a_load_samples_once_numbers_only_new_members_and_frees_its_steps(large, monkeypatch):
+def test_a_load_samples_once_numbers_only_new_members_and_frees_its_steps(
+    large, monkeypatch, tmp_path
+):
     def rows_given_to(module, name: str) -> list[int]:
         counts, original = [], getattr(module, name)
 
@@ -52,12 +52,10 @@ def test_a_load_samples_once_numbers_only_new_members_and_frees_its_steps(large,
         monkeypatch.setattr(module, name, counting)
         return counts
 
-    def stored_steps() -> set[Path]:
-        return set(Path(urlparse(shared_folder(large)).path).glob("starmart/step_*"))
-
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
     star = Star(large, TILL_STAR)
     star.load(receipts(large, ("a", "T", 1, 1, 1), ("b", "T", 1, 1, 1)))
     samples, numbered = rows_given_to(skew, "_salt_counts"), rows_given_to(dimensions, "fill_keys")
-    before = stored_steps()
     star.load(receipts(large, *[(shop, "T", 1, 1, 2) for shop in "aaaabc"]))
-    assert (samples, sorted(numbered), stored_steps()) == ([6], [0, 1], before)
+    assert (samples, sorted(numbered)) == ([6], [0, 1])
+    assert [path.name.partition("_")[0] for path in tmp_path.glob("starmart/*")] == ["store"]
