@@ -19,8 +19,9 @@ from starmart.llm.arrays import GOLDEN, bounds_of, flat_bytes, owners_of, ranges
 from starmart.llm.logistic import sigmoid
 from starmart.llm.words import SliceHasher
 
-# Bytes of context for each predictor; the last one sees the whole word.
-ORDERS = (1, 2, 3, 5, 1 << 31)
+# Bytes of context for the predictors that share a table. One more predictor sees the whole word.
+ORDERS = (1, 2, 3, 5)
+_PREDICTORS = len(ORDERS) + 1
 _PLACES = 8
 _CONFIDENCES = 16
 _LARGEST_LOGIT = 12
@@ -31,67 +32,88 @@ _LEVELS_PER_NAT = 8
 BITS = np.unpackbits(np.arange(256, dtype=np.uint8)).reshape(256, 8)
 NODES = (np.arange(256, 512)[:, None] >> np.arange(8, 0, -1)).astype(np.int32)
 
+# A byte to predict: its short contexts' slots, and what its whole-word context says of each bit.
+EVENT = np.dtype(
+    [("slots", "<i4", len(ORDERS)), ("word_states", "<u2", 8), ("place", "<i2"), ("value", "<i2")]
+)
+
 
 def states_of(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Both counts of a context in two bytes, on a logarithmic scale."""
-    high, low = (np.minimum(np.rint(_LEVELS_PER_NAT * np.log1p(n)), 255) for n in (zeros, ones))
-    return (high * 256 + low).astype(np.uint16)
+    levels = np.rint(_LEVELS_PER_NAT * np.log(np.float32([zeros, ones]) + 1))
+    high, low = np.minimum(levels, 255).astype(np.uint16)
+    return high << 8 | low
 
 
 def _counts_of_all_states() -> list[np.ndarray]:
     return [np.rint(np.expm1(level / _LEVELS_PER_NAT)) for level in divmod(np.arange(1 << 16), 256)]
 
 
-class Events(NamedTuple):
-    """Bytes to predict: a row of table ``slots`` for each predictor, and their places in a word."""
+def slots_of(hashes: np.ndarray, table_size: int) -> np.ndarray:
+    """Where hashed contexts lie in a table whose size is a power of two."""
+    return (hashes >> np.uint64(65 - table_size.bit_length())).astype(np.int32)
 
-    slots: np.ndarray
-    places: np.ndarray
-    values: np.ndarray
 
-    def take(self, chosen: slice | np.ndarray) -> "Events":
-        """Some of the events."""
-        return Events(self.slots[:, chosen], self.places[chosen], self.values[chosen])
+def states_in(table: np.ndarray, slots: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """What the table holds, under each of ``slots``, for the eight bits of a byte."""
+    return table.take(slots[..., None] ^ NODES[values])
+
 
-    def states(self, table: np.ndarray) -> np.ndarray:
-        """What the table holds for each predictor, event and bit."""
-        return table.take(self.slots[:, :, None] ^ NODES[self.values])
+def _all_states(table: np.ndarray, events: np.ndarray) -> np.ndarray:
+    short = states_in(table, np.ascontiguousarray(events["slots"].T), events["value"])
+    return np.concatenate([short, events["word_states"][None]])
+
+
+class Cuts(NamedTuple):
+    """Bytes to predict, each with the word that its context lies in and where the context ends."""
+
+    words: np.ndarray
+    ends: np.ndarray
+    values: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "Cuts":
+        """Some of the cuts."""
+        return Cuts(*(column[chosen] for column in self))
 
 
 class Spellings:
-    """Words, each between two spaces. A cut is a place in them after which a byte is predicted."""
+    """Words, each between two spaces."""
 
-    def __init__(self, words: pa.Array, table_bits: int):
+    def __init__(self, words: pa.Array | pa.ChunkedArray):
         self._bytes, self._bounds = flat_bytes(pc.binary_join_element_wise("", words, "", " "))
         self._hash = SliceHasher(self._bytes + np.uint64(1))
-        self._shift = np.uint64(64 - table_bits)
 
-    def inner_cuts(self) -> tuple[np.ndarray, np.ndarray]:
-        """The word and the cut for every byte but a word's first, and for the closing space."""
-        sizes = np.diff(self._bounds) - 2
-        return owners_of(bounds_of(sizes)), ranges(self._bounds[:-1] + 2, sizes)
+    def __len__(self) -> int:
+        return len(self._bounds) - 1
 
-    def identities(self, words: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-        """Hashes that are equal for inner cuts with the same context and byte."""
-        return self._hash(self._bounds[words], cuts + 1)
+    def inner_cuts(self) -> Cuts:
+        """Every byte but a word's first, and the closing space."""
+        sizes = np.diff(self._bounds) - 2
+        ends = ranges(self._bounds[:-1] + 2, sizes)
+        return Cuts(owners_of(bounds_of(sizes)), ends, self._bytes[ends])
 
-    def inner_events(self, words: np.ndarray, cuts: np.ndarray) -> Events:
-        """The events at these inner cuts."""
-        places = np.minimum(cuts - self._bounds[words] - 1, _PLACES - 1)
-        return Events(self._slots(words, cuts), places.astype(np.int16), self._bytes[cuts])
+    def link_cuts(self, words: np.ndarray, followers: np.ndarray) -> Cuts:
+        """The first bytes of the tokens that follow these words."""
+        return Cuts(words, self._bounds[words + 1], followers.astype(np.uint8))
 
-    def link_events(self, words: np.ndarray, followers: np.ndarray) -> Events:
-        """The events of each word being followed by a token that begins with the given byte."""
-        slots = self._slots(words, self._bounds[words + 1])
-        return Events(slots, np.zeros(len(words), np.int16), followers.astype(np.uint8))
+    def keys(self, cuts: Cuts) -> np.ndarray:
+        """A 56-bit hash of each whole-word context, above the byte to predict."""
+        return self._hash(self._bounds[cuts.words], cuts.ends) << 8 | cuts.values
 
-    def _slots(self, words: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-        starts, slots = self._bounds[words], np.empty((len(ORDERS), len(cuts)), np.int32)
+    def slots(self, cuts: Cuts, table_size: int) -> np.ndarray:
+        """The slots of the short contexts, in a row for each order."""
+        starts, slots = self._bounds[cuts.words], np.empty((len(ORDERS), len(cuts.ends)), np.int32)
         salts = np.cumprod(np.full(len(ORDERS), GOLDEN))
         for row, order, salt in zip(slots, ORDERS, salts):
-            row[:] = self._hash(np.maximum(starts, cuts - order), cuts) * salt >> self._shift
+            hashes = self._hash(np.maximum(starts, cuts.ends - order), cuts.ends)
+            row[:] = slots_of(hashes * salt, table_size)
         return slots
 
+    def places(self, cuts: Cuts) -> np.ndarray:
+        """How far into its word each byte lies, as the gate tells places apart."""
+        depths = np.minimum(cuts.ends - self._bounds[cuts.words] - 1, _PLACES - 1)
+        return np.where(cuts.ends == self._bounds[cuts.words + 1], 0, depths)
+
 
 class _Prediction(NamedTuple):
     inputs: np.ndarray
@@ -109,36 +131,38 @@ class Mixer:
         zeros, ones = _counts_of_all_states()
         self._log_odds = np.log((ones + 0.3) / (zeros + 0.3)).astype(np.float32)
         self._confidence = np.minimum(np.log2(1 + zeros + ones), _CONFIDENCES - 1).astype(np.int16)
-        self.weights = np.full(_PLACES * _CONFIDENCES**2 * len(ORDERS), 1 / len(ORDERS), np.float32)
+        self.weights = np.full(_PLACES * _CONFIDENCES**2 * _PREDICTORS, 1 / _PREDICTORS, np.float32)
         self.corrections = np.zeros(256 * _KNOTS, np.float32)
 
-    def _predict(self, states: np.ndarray, events: Events) -> _Prediction:
+    def _predict(self, states: np.ndarray, events: np.ndarray) -> _Prediction:
         inputs, confidence = self._log_odds.take(states), self._confidence.take(states)
-        gate = events.places[:, None] * _CONFIDENCES + confidence[-1]
-        predictors = np.arange(len(ORDERS), dtype=np.int16)[:, None, None]
-        chosen = (gate * len(ORDERS) + predictors) * _CONFIDENCES + confidence
+        gate = events["place"][:, None] * _CONFIDENCES + confidence[-1]
+        predictors = np.arange(_PREDICTORS, dtype=np.int16)[:, None, None]
+        chosen = (gate * _PREDICTORS + predictors) * _CONFIDENCES + confidence
         mixed = (self.weights.take(chosen) * inputs).sum(axis=0)
         position = np.clip(mixed, -_LARGEST_LOGIT, _LARGEST_LOGIT) + _LARGEST_LOGIT
         share = position - np.floor(position)
-        knot = NODES[events.values] * _KNOTS + position.astype(np.int32)
+        knot = NODES[events["value"]] * _KNOTS + position.astype(np.int32)
         lower, upper = self.corrections.take(knot), self.corrections.take(knot + 1)
         refined = mixed + lower + share * (upper - lower)
         return _Prediction(inputs, chosen, mixed, knot, share, refined)
 
-    def costs(self, table: np.ndarray, events: Events) -> np.ndarray:
+    def costs(self, table: np.ndarray, events: np.ndarray) -> np.ndarray:
         """The bits that it takes to code each event's byte."""
-        nats = np.empty(len(events.values))
+        nats = np.empty(len(events))
         for first in range(0, len(nats), 1024):
-            some = events.take(rows := slice(first, first + 1024))
-            guess = self._predict(some.states(table), some)
-            against = guess.refined * np.float32([1, -1])[BITS[some.values]]
+            some = events[rows := slice(first, first + 1024)]
+            guess = self._predict(_all_states(table, some), some)
+            against = guess.refined * np.float32([1, -1])[BITS[some["value"]]]
             nats[rows] = np.log1p(np.exp(np.minimum(against, 80))).sum(axis=1)
         return nats / np.log(2)
 
-    def learn(self, table: np.ndarray, events: Events, rate: float = 0.1, step: int = 512) -> None:
+    def learn(
+        self, table: np.ndarray, events: np.ndarray, rate: float = 0.1, step: int = 512
+    ) -> None:
         """Predict ``step`` events, adapt to the errors with AdaGrad, and go on with the next.
 
-        The table has counted these very events, so each is taken out of its own counts first.
+        These very events have been counted, so each is taken out of its own counts first.
         Otherwise the mixer would learn to trust contexts that it has seen only once.
         """
         zeros, ones = _counts_of_all_states()
@@ -151,10 +175,10 @@ class Mixer:
             squares += slope**2
             values += rate * slope / np.sqrt(squares)
 
-        for first in range(0, len(events.values), step):
-            some = events.take(slice(first, first + step))
-            bits = BITS[some.values]
-            guess = self._predict(without_own[bits, some.states(table)], some)
+        for first in range(0, len(events), step):
+            some = events[first : first + step]
+            bits = BITS[some["value"]]
+            guess = self._predict(without_own[bits, _all_states(table, some)], some)
             pulls = guess.inputs * (bits - sigmoid(guess.mixed))
             adapt(self.weights, weight_squares, guess.chosen_weights, pulls)
             knots, share = guess.lower_knots, guess.upper_shares
