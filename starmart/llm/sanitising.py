@@ -95,14 +95,28 @@ def _disclosures(scanned: DataFrame, marked: DataFrame, policy: Policy) -> DataF
     terms = scanned.select(_each_term()).groupBy("term").agg(F.count("*").alias("users"))
     information = F.log(scanned.count() / F.col("holders"))
     disclosure = 1 + F.try_divide(F.log(F.col("together") / F.col("users")), information)
+    # Spark can split a hot entity or term in a join only if the aggregates are stored before it.
     return (
-        pairs.join(entities, "entity")
-        .join(terms, "term")
+        pairs.join(materialize(entities), "entity")
+        .join(materialize(terms), "term")
         .select("entity", "term", disclosure.alias("disclosure"))
         .where(F.col("disclosure") >= min(policy.generalise_from, policy.remove_from))
     )
 
 
+def _own_risks(marked: DataFrame, revealing: DataFrame) -> DataFrame:
+    """The terms of each row that reveal one of its own entities.
+
+    Rows meet the pairs by term. By entity, each of the many rows with a common address would get
+    all the terms that reveal it anywhere, and that grows with the square of the corpus.
+    """
+    revealed = materialize(revealing.select("entity").distinct())
+    held = marked.select("row_key", _each_entity()).join(revealed, "entity")
+    held = materialize(held.distinct())
+    terms = marked.join(held, "row_key", "left_semi").select("row_key", _each_term())
+    return terms.join(revealing, "term").join(held, ["row_key", "entity"], "left_semi")
+
+
 def _with_term_spans(rows: DataFrame, risks: DataFrame, policy: Policy) -> DataFrame:
     """Add to ``spans`` every occurrence of the terms that ``risks`` lists for the row."""
     is_removed = F.col("disclosure") >= policy.remove_from
@@ -137,9 +151,8 @@ def _with_spans(docs: DataFrame, policy: Policy) -> DataFrame:
         worst = revealing.groupBy("term").agg(F.max("disclosure").alias("disclosure"))
         risks = scanned.select("row_key", _each_term()).join(worst, "term")
         return _with_term_spans(scanned, risks, policy)
-    risks = marked.select("row_key", _each_entity()).join(revealing, "entity")
     clean = scanned.where(F.size("spans") == 0).select("row", F.array().alias("spans"))
-    return _with_term_spans(marked, risks, policy).unionByName(clean)
+    return _with_term_spans(marked, _own_risks(marked, revealing), policy).unionByName(clean)
 
 
 def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:

@@ -6,6 +6,7 @@ All addresses and numbers here are made up for the tests.
 import random
 import re
 
+from starmart.llm import sanitising
 from starmart.llm.sanitising import Policy, find_personal_data, sanitise
 from tests.llm.support import PYTHON_IN_PLANS, documents, with_ids
 from tests.support import bag, plan_of
@@ -85,6 +86,23 @@ def test_revealing_terms_can_be_sought_in_all_documents(spark):
     assert (found[2], found[5]) == ([("generalised", 4, 8, "Oslo")], [])
 
 
+def test_a_common_address_brings_each_row_only_its_own_terms(large, monkeypatch):
+    listed, add_spans = [], sanitising._with_term_spans
+
+    def counting(rows, risks, policy):
+        listed.append(risks.count())
+        return add_spans(rows, risks, policy)
+
+    monkeypatch.setattr(sanitising, "_with_term_spans", counting)
+    signed = [f"{opening} clerk{n} desk@b.no" for n in range(100) for opening in ("the", "our")]
+    rare = ["the harpist a@b.no", "our harpist a@b.no", f"harpist {'the ' * 99}desk@b.no"]
+    texts = [*signed, *rare, *["the rest of our texts"] * 400]
+    found = dict(find_personal_data(documents(large, texts)).collect())
+    terms = [[span.value for span in found[n][1:]] for n in range(203)]
+    assert terms == [*([f"clerk{n // 2}"] for n in range(200)), ["harpist"], ["harpist"], []]
+    assert listed == [202]
+
+
 def test_odd_rows_and_overlapping_spans(spark):
     long = "é" * 5000
     changes = [
