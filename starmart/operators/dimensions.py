@@ -17,7 +17,7 @@ from starmart.operators.keys import fill_keys, highest_key
 from starmart.operators.merge import latest_rows
 from starmart.operators.schema import derive_columns
 from starmart.specs import LOAD_NO, Batch, Dimension
-from starmart.workspace import materialize
+from starmart.workspace import is_tiny, materialize
 
 CHANGE_TYPE = "change_type"
 INSERT, UPDATE, UNCHANGED = "insert", "update", "unchanged"
@@ -41,6 +41,9 @@ def batch_members(batch: DataFrame, dimension: Dimension, *per: str) -> DataFram
 def key_map(stored: DataFrame, dimension: Dimension) -> DataFrame:
     """The surrogate key that each natural key now stands for; the smallest if it has several."""
     current = stored.where(IS_CURRENT) if dimension.keep_history else stored
+    if is_tiny(current):
+        # One partition can be grouped without a shuffle.
+        current = current.coalesce(1)
     return (
         current.where(F.isnotnull(dimension.natural_key))
         .groupBy(dimension.natural_key)

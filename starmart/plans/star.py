@@ -4,12 +4,16 @@ A load has three steps, each published when it is complete: the conformed layer,
 then the fact. Dimensions only gain members, so the fact that readers see resolves at every
 moment. The load counts as finished only with the fact, and every step can be repeated, so after
 a failure the same call is simply made again.
+
+Dimensions do not depend on the fact. When several loads are pending, the next one's dimensions are
+therefore written while this one's fact is merged, and published when their turn comes.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -182,9 +186,7 @@ class Star:
     def load_dimensions(self, *dimensions: Dimension) -> None:
         """Second step: merge the conformed batch into the given dimensions, or into all."""
         dimensions = dimensions or self.schema.dimensions
-        tables = self._merge_dimensions(dimensions, self._latest_batch(), self.store.current)
-        self.store.publish(tables)
-        self.layers.register(*tables)
+        self._publish(self._merge_dimensions(dimensions, self._latest_batch(), self.store.current))
 
     def load_fact(self) -> None:
         """Last step: merge the conformed batch into the fact, which finishes the load."""
@@ -192,8 +194,7 @@ class Star:
         members = {d.table: self.layers.table(curated(d.table)) for d in self.schema.dimensions}
         star = StarTables(self.schema, members)
         tables = self._merge_facts(star, batch, self.store.current)
-        self.store.publish(tables, log=asdict(self.log.finish(self.store.next_number)))
-        self.layers.register(*tables)
+        self._publish(tables, log=asdict(self.log.finish(self.store.next_number)))
         logger.info("finished load %d at %s", batch.load_no, self.store.location)
 
     def adopt(self, tables: Mapping[str, DataFrame]) -> None:
@@ -206,17 +207,17 @@ class Star:
         if not new:
             return
         dimensions = [dimension for dimension in self.schema.dimensions if dimension.table in new]
-        written = self.store.write_all(
-            {curated(d.table): derive_columns(tables[d.table], d.derived) for d in dimensions}
-        )
-        notes = {}
+        members = {curated(d.table): derive_columns(tables[d.table], d.derived) for d in dimensions}
+        steps = {"members": partial(self.store.write_all, members)}
         if self.schema.fact.table in new:
             star, keys = StarTables(self.schema, tables), self.schema.surrogate_keys
-            written |= write_facts(self.store, star, fact_layout(star.fact, self.schema))
+            facts = fact_layout(star.fact, self.schema)
+            steps["facts"] = partial(write_facts, self.store, star, facts)
             # Facts may hold keys that no member has. A new member must not take them over.
-            highest = star.fact.selectExpr(*(f"greatest(max({k}), 0) AS {k}" for k in keys))
-            notes["reserved_keys"] = highest.first().asDict()
-        self._switch_to(written, **notes)
+            highest = facts.selectExpr(*(f"greatest(max({k}), 0) AS {k}" for k in keys))
+            steps["notes"] = lambda: {"reserved_keys": highest.first().asDict()}
+        done = in_parallel(self.spark, steps)
+        self._switch_to(done["members"] | done.get("facts", {}), **done.get("notes", {}))
 
     def rebuild(self, raw: DataFrame) -> None:
         """Replace the whole star with one built from ``raw`` as one load. Keys restart at 1.
@@ -274,23 +275,41 @@ class Star:
 
     def _record(self, staged: _Staged) -> None:
         if staged.records or staged.notes:
-            self.store.publish(staged.records, **staged.notes)
-            self.layers.register(*staged.records)
+            self._publish(staged.records, **staged.notes)
+
+    def _publish(self, tables: Mapping[str, Table], **notes: object) -> None:
+        self.store.publish(tables, **notes)
+        self.layers.register(*tables)
 
     def _run_each(self, conformed: Table, loads: Sequence[int], together: bool) -> None:
-        at_once = together and loads and not self.schema.versioned
-        for some in [loads] if at_once else ([load_no] for load_no in loads):
-            self._run(some, conformed.only(some))
+        if together and loads and not self.schema.versioned:
+            self._run(loads, conformed.only(loads))
+        else:
+            self._run_in_turn(conformed, loads)
         if curated(self.schema.fact.table) not in self.store.current.tables:
             self._build_afresh(conformed, loads=())
 
     def _run(self, loads: Sequence[int], conformed: Table) -> None:
-        if len(loads) == len(conformed.folders) == 1:
-            conformed = conformed.newest_part()
-        self._start(loads, conformed)
+        self._start(loads, _layer_of(loads, conformed))
         self.load_dimensions()
         self.load_fact()
 
+    def _run_in_turn(self, conformed: Table, loads: Sequence[int]) -> None:
+        """Run one load after another, writing the next one's dimensions beside each fact."""
+        layers = {number: _layer_of([number], conformed.only([number])) for number in loads}
+        merge_members, members = partial(self._merge_dimensions, self.schema.dimensions), None
+        for load_no, following in zip_longest(loads, loads[1:]):
+            self._start([load_no], layers[load_no])
+            if members is None:
+                self.load_dimensions()
+            else:
+                self._publish(members)
+            steps = {"fact": self.load_fact}
+            if following is not None:
+                batch = self._batch(layers[following], following)
+                steps["members"] = partial(merge_members, batch, self.store.current)
+            members = in_parallel(self.spark, steps).get("members")
+
     def _apply_waiting(self) -> None:
         late = self.store.current.notes.get("late_rows")
         for run in self.log.waiting:
@@ -310,8 +329,7 @@ class Star:
 
     def _start(self, loads: Sequence[int], conformed: Table) -> None:
         log = self.log.start(loads, self.store.current.number)
-        self.store.publish({self._conformed_name: conformed}, log=asdict(log))
-        self.layers.register(self._conformed_name)
+        self._publish({self._conformed_name: conformed}, log=asdict(log))
 
     def _batch(self, conformed: Table, load_no: int) -> Batch:
         return Batch(self.store.scan(conformed), load_no, conformed.partitioned_by == LOAD_NO)
@@ -375,6 +393,11 @@ def _log_in(snapshot: Snapshot) -> LoadLog:
     return LoadLog.from_dict(stored) if stored else LoadLog()
 
 
+def _layer_of(loads: Sequence[int], conformed: Table) -> Table:
+    """The conformed layer while ``loads`` run; a single load needs no partitions."""
+    return conformed.newest_part() if len(loads) == len(conformed.folders) == 1 else conformed
+
+
 def _numbered(rows: DataFrame, load_no: int) -> DataFrame:
     """``rows`` with ``load_no`` wherever they name no load."""
     own = [LOAD_NO] if LOAD_NO in rows.columns else []

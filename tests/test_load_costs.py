@@ -1,14 +1,17 @@
 """A load reads, writes and keeps no more than it must."""
 
+from threading import Event
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+import pytest
 
 from starmart import Star, workspace
 from starmart.operators import dimensions, skew
 from starmart.plans import fact_table
+from starmart.plans import star as loading
 from tests.support import bag
-from tests.till_star import TILL_STAR, receipts, takings
+from tests.till_star import SHOP, TILL_STAR, receipts, takings
 
 
 def day_keys_by_file(star: Star) -> dict[str, list[int]]:
@@ -59,3 +62,28 @@ def test_a_load_samples_once_numbers_only_new_members_and_frees_its_steps(
     star.load(receipts(large, *[(shop, "T", 1, 1, 2) for shop in "aaaabc"]))
     assert (samples, sorted(numbered)) == ([6], [0, 1])
     assert [path.name.partition("_")[0] for path in tmp_path.glob("starmart/*")] == ["store"]
+
+
+def test_dimensions_written_ahead_stay_unseen_when_the_fact_before_them_fails(spark, monkeypatch):
+    second_load_began = Event()
+
+    def merge_dimension(stored, batch, *others):
+        if batch.load_no == 2:
+            second_load_began.set()
+        return dimensions.merge_dimension(stored, batch, *others)
+
+    def merge_facts(*_):
+        assert second_load_began.wait(60)
+        raise OSError("storage is away")
+
+    star, raw = Star(spark, TILL_STAR), receipts(spark, ("a", "T", 1, 1, 1), ("b", "T", 2, 20, 2))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="storage is away"):
+        patch.setattr(loading, "merge_dimension", merge_dimension)
+        patch.setattr(loading, "merge_facts", merge_facts)
+        star.load(raw)
+    assert bag(star.registered().members(SHOP).select("shop", "shop_key")) == bag([("a", 1)])
+
+    assert star.load(raw) == [1, 2]
+    assert takings(star.as_of(1)) == bag([("a", "T", 1, 1)])
+    assert star.as_of(1).members(SHOP).count() == 1
+    assert takings(star.registered()) == bag([("a", "T", 1, 1), ("b", "T", 2, 20)])
