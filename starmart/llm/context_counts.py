@@ -43,6 +43,14 @@ def cuts_of_word() -> Column:
     return F.octet_length("word").cast("long") + F.size("next")
 
 
+def _sorted_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, the order that sorts all of them, and each one's bounds in that order."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    bounds = run_bounds(keys)
+    return keys[bounds[:-1]], order, bounds
+
+
 class Lexicon:
     """Some rows of a vocabulary."""
 
@@ -63,10 +71,12 @@ class Lexicon:
 
     def counted(self, cuts: Cuts, counts: np.ndarray) -> "ExactCounts":
         """The whole-word contexts of these cuts."""
-        keys = self.spellings.keys(cuts)
-        order = np.argsort(keys)
-        bounds = run_bounds(keys[order])
-        return ExactCounts(keys[order[bounds[:-1]]], bounds_of(counts[order])[bounds])
+        kinds, order, bounds = _sorted_runs(self.spellings.keys(cuts))
+        return ExactCounts(kinds, bounds_of(np.add.reduceat(counts[order], bounds[:-1])))
+
+    def all_counted(self) -> "ExactCounts":
+        """The whole-word contexts within and after the words."""
+        return self.counted(*self.cuts())
 
 
 class ExactCounts(NamedTuple):
@@ -118,7 +128,8 @@ class WordRanges:
         def range_of(words: pa.Array) -> pa.Array:
             return pa.array(self.of(words))
 
-        return vocabulary.withColumn("range", range_of("word"))
+        # A join tests a nullable key for null first, which would take a second Python worker.
+        return vocabulary.withColumn("range", F.coalesce(range_of("word"), F.lit(0)))
 
     def spanning_among(self, keys: np.ndarray) -> np.ndarray:
         """The positions of the keys whose context no single range can count."""
@@ -161,12 +172,13 @@ class Predictors:
 
     def _costs(self, mixer: Mixer, spellings: Spellings, cuts: Cuts) -> np.ndarray:
         """Equal cuts are put to the mixer once, and in the order in which they are searched."""
-        kinds, kind_of = np.unique(spellings.keys(cuts), return_inverse=True)
-        examples = np.empty(len(kinds), np.int64)
-        examples[kind_of] = np.arange(len(kind_of))
-        parts = np.array_split(examples, 1 + len(examples) // _EVENTS_AT_ONCE)
-        costs = [mixer.costs(self.table, self.events(spellings, cuts.take(x))) for x in parts]
-        return np.concatenate(costs)[kind_of]
+        order, bounds = _sorted_runs(spellings.keys(cuts))[1:]
+        costs = np.empty(len(order))
+        for first in range(0, len(bounds) - 1, _EVENTS_AT_ONCE):
+            runs = bounds[first : first + _EVENTS_AT_ONCE + 1]
+            events = self.events(spellings, cuts.take(order[runs[:-1]]))
+            costs[order[runs[0] : runs[-1]]] = mixer.costs(self.table, events).repeat(np.diff(runs))
+        return costs
 
 
 def _summed(entries: list[np.ndarray]) -> np.ndarray:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starmart.llm.arrays import GOLDEN, bounds_of, flat_bytes, owners_of, ranges
+from starmart.llm.arrays import GOLDEN, flat_bytes, ranges
 from starmart.llm.logistic import sigmoid
 from starmart.llm.words import SliceHasher
 
@@ -27,6 +27,7 @@ _CONFIDENCES = 16
 _LARGEST_LOGIT = 12
 _KNOTS = 2 * _LARGEST_LOGIT + 2
 _LEVELS_PER_NAT = 8
+_KEYS_AT_ONCE = 1 << 15
 
 # For each byte, its bits from the highest, and before each bit the earlier ones behind a leading 1.
 BITS = np.unpackbits(np.arange(256, dtype=np.uint8)).reshape(256, 8)
@@ -71,7 +72,7 @@ class Cuts(NamedTuple):
     ends: np.ndarray
     values: np.ndarray
 
-    def take(self, chosen: np.ndarray) -> "Cuts":
+    def take(self, chosen: np.ndarray | slice) -> "Cuts":
         """Some of the cuts."""
         return Cuts(*(column[chosen] for column in self))
 
@@ -80,8 +81,9 @@ class Spellings:
     """Words, each between two spaces."""
 
     def __init__(self, words: pa.Array | pa.ChunkedArray):
-        self._bytes, self._bounds = flat_bytes(pc.binary_join_element_wise("", words, "", " "))
-        self._hash = SliceHasher(self._bytes + np.uint64(1))
+        self._bytes, bounds = flat_bytes(pc.binary_join_element_wise("", words, "", " "))
+        self._bounds = pa.array(bounds, pa.int32()).to_numpy()
+        self._hash = SliceHasher(self._bytes + np.uint16(1))
 
     def __len__(self) -> int:
         return len(self._bounds) - 1
@@ -89,16 +91,20 @@ class Spellings:
     def inner_cuts(self) -> Cuts:
         """Every byte but a word's first, and the closing space."""
         sizes = np.diff(self._bounds) - 2
-        ends = ranges(self._bounds[:-1] + 2, sizes)
-        return Cuts(owners_of(bounds_of(sizes)), ends, self._bytes[ends])
+        ends = ranges(self._bounds[:-1] + 2, sizes).astype(np.int32)
+        return Cuts(np.arange(len(self), dtype=np.int32).repeat(sizes), ends, self._bytes[ends])
 
     def link_cuts(self, words: np.ndarray, followers: np.ndarray) -> Cuts:
         """The first bytes of the tokens that follow these words."""
-        return Cuts(words, self._bounds[words + 1], followers.astype(np.uint8))
+        return Cuts(words.astype(np.int32), self._bounds[words + 1], followers.astype(np.uint8))
 
     def keys(self, cuts: Cuts) -> np.ndarray:
         """A 56-bit hash of each whole-word context, above the byte to predict."""
-        return self._hash(self._bounds[cuts.words], cuts.ends) << 8 | cuts.values
+        keys = np.empty(len(cuts.ends), np.uint64)
+        for first in range(0, len(keys), _KEYS_AT_ONCE):
+            some = cuts.take(rows := slice(first, first + _KEYS_AT_ONCE))
+            keys[rows] = self._hash(self._bounds[some.words], some.ends) << 8 | some.values
+        return keys
 
     def slots(self, cuts: Cuts, table_size: int) -> np.ndarray:
         """The slots of the short contexts, in a row for each order."""
