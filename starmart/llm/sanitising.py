@@ -5,8 +5,9 @@ in the corpus is a protected entity ``e`` that carries ``-log P(e)`` of informat
 ``t`` discloses the share ``PMI(e; t) / -log P(e)`` of it: 0 if the two are unrelated, 1 if the term
 never occurs away from the entity. The probabilities are shares of all documents.
 
-Only documents that hold an identifier are stored and joined; no other text is shuffled. Terms are
-paired with an entity within a window around it, so the pairs grow in line with the mentions.
+Only documents that hold an identifier are stored and joined; no other text is shuffled. A term occurs
+with an entity if one document holds both, however far apart. It cannot do so more often than the
+entity occurs, so a term too common to reach a threshold even then is never paired with it.
 """
 
 from collections.abc import Sequence
@@ -20,7 +21,6 @@ from starmart.llm.expressions import (
     WORD_CHARACTERS,
     matches_in,
     replace_spans,
-    with_excerpts,
     words_in,
 )
 from starmart.llm.identifiers import CONTACT_AND_PAYMENT, Identifier, identifiers_in
@@ -37,7 +37,6 @@ class Policy:
         identifiers: The kinds of protected entities.
         generalise_from: From this disclosure, a term is replaced by its class, such as ``[NAME]``.
         remove_from: From this disclosure, a term is removed without trace.
-        window: A term occurs with an entity if it lies within so many characters of it.
         least_texts: Different texts in which the two must meet; copies are no further evidence.
         everywhere: Also treat a revealing term in documents that do not hold its entity. Those
             documents are otherwise left as they are.
@@ -46,7 +45,6 @@ class Policy:
     identifiers: Sequence[Identifier] = CONTACT_AND_PAYMENT
     generalise_from: float = 0.8
     remove_from: float = 0.95
-    window: int = 200
     least_texts: int = 2
     everywhere: bool = False
 
@@ -63,44 +61,55 @@ def _each_term() -> Column:
     return F.explode(F.array_distinct(words_in(F.col("row.text")))).alias("term")
 
 
-def _mentions(window: int) -> Column:
-    """For each identifier of a row, its ``entity`` and the whole words in the window around it."""
-    whole_word = F.lit(f"(?<=[^{WORD_CHARACTERS}])[{WORD_CHARACTERS}]++(?=[^{WORD_CHARACTERS}])")
-
-    def mentions(excerpt) -> Column:
-        def mention(span: Column) -> Column:
-            before = excerpt(F.greatest(span["start"] - window, F.lit(0)), span["start"] + 1)
-            after = excerpt(span["end"] + 1, span["end"] + window + 2)
-            terms = F.regexp_extract_all(F.lower(F.concat_ws(" ", before, after)), whole_word, 0)
-            return F.struct(_entity(span).alias("entity"), F.array_distinct(terms).alias("terms"))
-
-        return F.transform("spans", mention)
-
-    return with_excerpts(F.concat(F.lit(" "), "row.text", F.lit(" ")), mentions)
+def _each_exposed_term() -> Column:
+    """The terms that are left to read once a row's identifiers are masked."""
+    text = F.col("row.text")
+    masked = F.when(F.size("spans") > 0, replace_spans(text, F.col("spans"), lambda _: F.lit(" ")))
+    return F.explode(F.array_distinct(words_in(masked.otherwise(text)))).alias("term")
 
 
 def _disclosures(scanned: DataFrame, marked: DataFrame, policy: Policy) -> DataFrame:
     """Rows (``entity``, ``term``, ``disclosure``) that reach a threshold of the policy."""
-    entities = marked.select(_each_entity()).groupBy("entity").agg(F.count("*").alias("holders"))
-    pairs = (
-        marked.select("row_key", F.xxhash64("row.text").alias("text_key"), "row", "spans")
-        .select("row_key", "text_key", F.inline(_mentions(policy.window)))
-        .select("row_key", "text_key", "entity", F.explode("terms").alias("term"))
-        .distinct()
-        .join(marked.groupBy("row_key").count(), "row_key")
-        .groupBy("entity", "term")
-        .agg(F.sum("count").alias("together"), F.count_distinct("text_key").alias("texts"))
-        .where(F.col("texts") >= policy.least_texts)
-    )
-    terms = scanned.select(_each_term()).groupBy("term").agg(F.count("*").alias("users"))
+    threshold = min(policy.generalise_from, policy.remove_from)
     information = F.log(scanned.count() / F.col("holders"))
     disclosure = 1 + F.try_divide(F.log(F.col("together") / F.col("users")), information)
+    most_users = F.ceil(F.col("holders") * F.exp((1 - threshold) * information))
+
     # Spark can split a hot entity or term in a join only if the aggregates are stored before it.
+    keyed = marked.withColumn("text_key", F.xxhash64("row.text"))
+    held = materialize(
+        keyed.select("text_key", _each_entity())
+        .groupBy("text_key", "entity")
+        .agg(F.count("*").alias("copies"))
+    )
+    entities = materialize(
+        held.groupBy("entity")
+        .agg(F.sum("copies").alias("holders"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= policy.least_texts)
+        .select("entity", "holders", most_users.alias("most_users"))
+    )
+    held = materialize(held.join(entities, "entity"))
+    terms = materialize(
+        scanned.select(_each_term())
+        .groupBy("term")
+        .agg(F.count("*").alias("users"))
+        .where(F.col("users") >= policy.least_texts)
+    )
+    used = (
+        keyed.join(held.groupBy("text_key").agg(F.max("most_users").alias("limit")), "text_key")
+        .dropDuplicates(["text_key"])
+        .select("text_key", "limit", _each_term())
+        .join(terms, "term")
+        .where(F.col("users") <= F.col("limit"))
+    )
     return (
-        pairs.join(materialize(entities), "entity")
-        .join(materialize(terms), "term")
+        used.join(held, "text_key")
+        .where(F.col("users") <= F.col("most_users"))
+        .groupBy("entity", "term", "holders", "users")
+        .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= policy.least_texts)
         .select("entity", "term", disclosure.alias("disclosure"))
-        .where(F.col("disclosure") >= min(policy.generalise_from, policy.remove_from))
+        .where(F.col("disclosure") >= threshold)
     )
 
 
@@ -113,7 +122,7 @@ def _own_risks(marked: DataFrame, revealing: DataFrame) -> DataFrame:
     revealed = materialize(revealing.select("entity").distinct())
     held = marked.select("row_key", _each_entity()).join(revealed, "entity")
     held = materialize(held.distinct())
-    terms = marked.join(held, "row_key", "left_semi").select("row_key", _each_term())
+    terms = marked.join(held, "row_key", "left_semi").select("row_key", _each_exposed_term())
     return terms.join(revealing, "term").join(held, ["row_key", "entity"], "left_semi")
 
 
@@ -149,7 +158,7 @@ def _with_spans(docs: DataFrame, policy: Policy) -> DataFrame:
     revealing = materialize(_disclosures(scanned, marked, policy))
     if policy.everywhere:
         worst = revealing.groupBy("term").agg(F.max("disclosure").alias("disclosure"))
-        risks = scanned.select("row_key", _each_term()).join(worst, "term")
+        risks = scanned.select("row_key", _each_exposed_term()).join(worst, "term")
         return _with_term_spans(scanned, risks, policy)
     clean = scanned.where(F.size("spans") == 0).select("row", F.array().alias("spans"))
     return _with_term_spans(marked, _own_risks(marked, revealing), policy).unionByName(clean)

@@ -118,3 +118,12 @@ def test_odd_rows_and_overlapping_spans(spark):
     assert masked.dtypes == docs.dtypes
     assert bag(masked.select("doc_id", "text")) == bag(change[::2] for change in changes)
     assert sanitise(documents(spark, [])).count() == 0
+
+
+def test_a_term_reveals_an_address_from_anywhere_in_its_documents(either):
+    filler = "the rest of us " * 400
+    letters = [f"Ingrid {filler}{'us ' * n}solveig@b.no" for n in range(3)]
+    texts = [*letters, f"Solveig {filler}solveig@b.no", *["the rest of us"] * 96]
+    found = dict(find_personal_data(documents(either, texts)).collect())
+    assert [found[n][1:] for n in range(3)] == [[("removed", 0, 6, "Ingrid")]] * 3
+    assert found[3][1:] == [("removed", 0, 7, "Solveig"), ("removed", 6008, 6015, "solveig")]
