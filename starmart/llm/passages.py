@@ -1,39 +1,58 @@
 """Passages that repeat across documents, exactly or with edits, found by collinear chaining.
 
-1. Seeds are runs of words picked by their content, so that equal text yields equal seeds. Short
-   ones survive edits. Long ones pin down exact repeats that consist of common phrases.
-2. Each seed is joined to its first occurrence in the corpus, and to no other. A passage in ``n``
-   documents thus makes ``n - 1`` pairs, and no seed needs to be capped or masked.
+1. A first pass joins a few seeds of each text, picked by their content, to their first occurrence in
+   the corpus. That finds most copies, with ``n - 1`` pairs for a passage in ``n`` documents.
+2. Then every run of ``run_words`` words is a seed. Those that lie in no passage found so far meet
+   all earlier documents that hold them, in ever larger batches, so that a common passage is found
+   before most of its holders are tried. No seed is capped or masked.
 3. The matches between a document and each of its sources are chained (see ``chaining``).
 4. Only the pages of text around promising chains are fetched, and aligned word by word.
 
-Every exact repeat of ``least_words`` shares a long seed with its original. It can go unreported
-only if each of its seeds, the long ones too, first occurs in a document with no such passage. A
-passage ends where it parts from its source, even if another copy happens to agree for a word more.
+Every word of an exact repeat of ``least_words`` is reported. A phrase that is too short to be a
+passage is compared between all of its holders, so its cost grows with the square of their number.
 """
 
 import itertools
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starmart.functions.numbers import row_count
-from starmart.llm.arrays import bounds_of, owners_of, ranges, run_bounds, text_portions
+from starmart.llm.arrays import (
+    binary_column,
+    bounds_of,
+    flat_bytes,
+    matrix_column,
+    owners_of,
+    ranges,
+    run_bounds,
+    text_portions,
+)
 from starmart.llm.chaining import Match, align, chains, stretches
 from starmart.llm.corpus import SHARD_BYTES, Shards, one_text_per_id, settle
 from starmart.llm.expressions import replace_spans
 from starmart.llm.words import SliceHasher, Words
 
 _PAGE_WORDS = 128
+_BATCH_GROWTH = 16
+_SHARD_ANCHORS = 1 << 20
+_RUN = np.dtype([("seed", np.int64), ("doc_id", np.int64), ("here", np.int32)])
 _CHAIN = pa.schema(
-    [("doc_id", pa.int64()), ("source_doc_id", pa.int64()), ("matches", pa.list_(pa.int32()))]
+    {
+        "doc_id": pa.int64(),
+        "source_doc_id": pa.int64(),
+        "margin": pa.int32(),
+        "matches": pa.list_(pa.int32()),
+    }
 )
 _PLACES = ("doc_id", "start", "end", "n_words", "source_doc_id", "source_start", "source_end")
-_PASSAGE = pa.schema([*((name, pa.int64()) for name in _PLACES), ("identity", pa.float64())])
+_PASSAGE = pa.schema({**dict.fromkeys(_PLACES, "int64"), "identity": "float64", "word": "int64"})
 
 
 @dataclass(frozen=True)
@@ -45,7 +64,7 @@ class PassageSearch:
         least_identity: Its least share of equal words among equal words and edits.
         widest_gap: The most words in a row that may differ within it.
         seed_words, seed_window: Of every ``seed_window`` neighbouring runs of ``seed_words``
-            words, the one with the smallest hash is a short seed.
+            words, the one with the smallest hash is a short seed of the first pass.
         gap_cost: What a chain pays for each word that it skips; a matched word earns 1.
     """
 
@@ -62,9 +81,24 @@ class PassageSearch:
 
     @property
     def least_chain(self) -> int:
-        """The words that a chain must span to be worth aligning."""
+        """The words that a chain must span to be aligned in the first pass."""
         return self.least_words // 3
 
+    @property
+    def run_words(self) -> int:
+        """The length of the seeds after the first pass."""
+        return self.seed_words
+
+    @property
+    def least_runs(self) -> int:
+        """How many such seeds two texts must share to be aligned."""
+        return max(self.least_chain - self.run_words + 1, 1)
+
+    @property
+    def run_gap(self) -> int:
+        """The most words between neighbours among those seeds."""
+        return self.least_words
+
 
 def _window_minima(hashes: np.ndarray, words: Words, width: int, window: int):
     """Where each ``window`` of runs of ``width`` words starts, and where its smallest hash lies."""
@@ -133,33 +167,129 @@ def _anchors(texts: DataFrame, search: PassageSearch) -> DataFrame:
         .where("holders > 1")
     )
     anchors = _seeds(texts, search, once_per_text=False).join(firsts, "seed")
-    return anchors.where("doc_id != source_doc_id").drop("seed", "holders")
+    anchors = anchors.where("doc_id != source_doc_id").drop("seed", "holders")
+    return anchors.withColumn("margin", F.lit(search.least_words))
 
 
-def _chain_shard(anchors: pa.Table, search: PassageSearch) -> pa.Table:
-    """Merge anchors that touch on a diagonal into matches, and chain those of each pair."""
-    names = ("doc_id", "source_doc_id", "here", "there", "length")
-    doc, source, here, there, length = (anchors[name].to_numpy().astype(np.int64) for name in names)
+def _shared_runs(texts: DataFrame, shards: Shards, width: int) -> DataFrame:
+    """Each occurrence of the runs of ``width`` words that several documents hold.
+
+    There is a run for every word of the corpus, so they travel packed rather than as rows.
+    """
+
+    def runs_of(ids: np.ndarray, words: Words) -> np.ndarray:
+        firsts = ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - width + 1, 0))
+        owners, runs = words.owners[firsts], np.empty(len(firsts), _RUN)
+        runs["seed"] = SliceHasher(words.hashes)(firsts, firsts + width).view(np.int64)
+        runs["doc_id"], runs["here"] = ids[owners], firsts - words.bounds[owners]
+        return runs
+
+    def packed(batches):
+        for batch in filter(len, batches):
+            runs = np.concatenate([runs_of(ids, words) for ids, _, words in _each_portion([batch])])
+            runs = runs.take(np.argsort(runs["seed"] % shards.count))
+            bounds = run_bounds(places := runs["seed"] % shards.count)
+            parcels = binary_column(runs.view(np.uint8), bounds * _RUN.itemsize)
+            yield pa.record_batch([places[bounds[:-1]], parcels], ["shard", "runs"])
+
+    def shared(parcels: pa.Table) -> pa.Table:
+        runs = flat_bytes(parcels["runs"])[0].view(_RUN)
+        runs = runs.take(np.argsort(runs["seed"]))
+        bounds = run_bounds(runs["seed"])
+        first, last = (
+            extreme.reduceat(runs["doc_id"], bounds[:-1]).repeat(np.diff(bounds))
+            for extreme in (np.minimum, np.maximum)
+        )
+        columns = {name: runs[name] for name in _RUN.names} | {"is_first": runs["doc_id"] == first}
+        return pa.table(columns).filter(first < last)
+
+    parcels = texts.mapInArrow(packed, "shard long, runs binary").groupBy("shard")
+    return parcels.applyInArrow(shared, "seed long, doc_id long, here int, is_first boolean")
+
+
+def _open_runs(runs: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
+    """The ``runs`` that lie in no passage ``found``.
+
+    One that crosses the edge of a passage has a ``margin`` wide enough to take all of that in.
+    """
+    start, end = F.col("here"), F.col("here") + search.run_words
+    spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("word", "n_words")).alias("spans"))
+    touched = F.filter("spans", lambda x: (x.word < end) & (start < x.word + x.n_words))
+    is_inside = F.exists("spans", lambda x: (x.word <= start) & (end <= x.word + x.n_words))
+    margin = search.least_words + F.zeroifnull(F.array_max(touched["n_words"]))
+    return (
+        runs.join(spans, "doc_id", "left")
+        .where(F.col("spans").isNull() | ~is_inside)
+        .select("seed", "doc_id", "here", margin.cast("int").alias("margin"))
+        .withColumn("length", F.lit(search.run_words))
+    )
+
+
+def _source_batches(texts: DataFrame) -> Iterator[DataFrame]:
+    """The first id of each distinct text, dealt by hash into ever larger batches."""
+    originals = texts.groupBy(F.sha2("text", 256)).agg(F.min("doc_id").alias("source_doc_id"))
+    originals = settle(originals.select("source_doc_id"))
+    count = originals.count()
+    turn, start, end = F.pmod(F.xxhash64("source_doc_id"), F.lit(count)), 0, _BATCH_GROWTH**2
+    while start < count:
+        yield originals.where(turn.between(start, end - 1))
+        start, end = end, end * _BATCH_GROWTH
+
+
+def _matches(anchors: pa.Table) -> list[np.ndarray]:
+    """Merge anchors that touch on a diagonal: doc, source, here, there, length and margin."""
+    names = ("doc_id", "source_doc_id", "here", "there", "length", "margin")
+    doc, source, here, there, *rest = (anchors[name].to_numpy().astype(np.int64) for name in names)
     order = np.lexsort((here, there - here, source, doc))
-    doc, source, here, there, length = (x[order] for x in (doc, source, here, there, length))
+    doc, source, here, there, length, margin = (x[order] for x in (doc, source, here, there, *rest))
     along = (owners_of(run_bounds(doc, source, there - here)) << 32) + here
     reach = np.maximum.accumulate(along + length)
     firsts = np.flatnonzero(along > np.append(-1, reach[:-1]))
     length = np.maximum.reduceat(reach, firsts) - along[firsts]
-    doc, source, here, there = (x[firsts] for x in (doc, source, here, there))
+    margin = np.maximum.reduceat(margin, firsts)
+    return [*(x[firsts] for x in (doc, source, here, there)), length, margin]
+
 
+def _chain_shard(anchors: pa.Table, search: PassageSearch) -> pa.Table:
+    """Chain the matches of each pair, and keep the chains that span ``least_chain`` words."""
+    doc, source, here, there, length, margin = _matches(anchors)
     pairs, matches, found = run_bounds(doc, source), np.column_stack([here, there, length]), []
     extents = np.maximum.reduceat(here + length, pairs[:-1]) - np.minimum.reduceat(here, pairs[:-1])
     for pair in np.flatnonzero(extents >= search.least_chain):
         first, last = pairs[pair : pair + 2]
         found += [
-            (doc[first], source[first], list(itertools.chain(*chain)))
+            (doc[first], source[first], margin[first], list(itertools.chain(*chain)))
             for chain in chains([Match(*x) for x in matches[first:last].tolist()], search.gap_cost)
             if chain[-1].here_end - chain[0].here >= search.least_chain
         ]
     return pa.Table.from_struct_array(pa.array(found, pa.struct(_CHAIN)))
 
 
+def _chain_runs(anchors: pa.Table, search: PassageSearch) -> pa.Table:
+    """Chain each cluster of matches that has ``least_runs`` runs or continues a passage."""
+    columns = _matches(anchors)
+    order = np.lexsort(columns[2::-1])
+    doc, source, here, there, length, margin = (x[order] for x in columns)
+    along = (owners_of(run_bounds(doc, source)) << 32) + here
+    reach = np.maximum.accumulate(along + length) + search.run_gap
+    firsts = np.flatnonzero(along > np.append(-1, reach[:-1]))
+    sizes, margins = np.diff(firsts, append=len(doc)), np.maximum.reduceat(margin, firsts)
+    runs = np.add.reduceat(length - search.run_words + 1, firsts)
+    is_wanted = (runs >= search.least_runs) | (margins > search.least_words)
+
+    matches, found = np.column_stack([here, there, length]), []
+    for first, size, widest in zip(*(x[is_wanted & (sizes > 1)] for x in (firsts, sizes, margins))):
+        cluster = [Match(*x) for x in matches[first : first + size].tolist()]
+        found += [
+            (doc[first], source[first], widest, list(itertools.chain(*chain)))
+            for chain in chains(cluster, search.gap_cost)
+        ]
+    lone = firsts[is_wanted & (sizes == 1)]
+    columns = [doc[lone], source[lone], margin[lone], matrix_column(matches[lone])]
+    longer = pa.Table.from_struct_array(pa.array(found, pa.struct(_CHAIN)))
+    return pa.concat_tables([pa.table(columns, _CHAIN.names).cast(_CHAIN), longer])
+
+
 def _pages(texts: DataFrame) -> DataFrame:
     """The texts in pages of equally many words, each with the ``offset`` of its first character."""
 
@@ -178,8 +308,9 @@ def _pages(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(page_rows, "holder long, page long, offset long, text string")
 
 
-def _wanted_pages(chained: DataFrame, shards: Shards, margin: int) -> DataFrame:
+def _wanted_pages(chained: DataFrame, shards: Shards) -> DataFrame:
     """The pages that each shard needs, once each, to align its chains and their margins."""
+    margin = F.col("margin")
 
     def around(holder: str, side: int) -> Column:
         start = F.greatest(F.col("matches")[side] - margin, F.lit(0))
@@ -196,25 +327,45 @@ class _FetchedWords:
     """The words of a shard's pages: their hashes, and the characters where they start and end."""
 
     def __init__(self, pages: pa.Table):
-        places = zip(*(pages[name].to_pylist() for name in ("holder", "page", "offset")))
-        self._pages = {}
+        pages = pages.sort_by([("holder", "ascending"), ("page", "ascending")])
+        tables, sizes = [], []
         for portion in text_portions(pages["text"]):
             words = Words(portion)
-            table = np.stack([words.hashes.view(np.int64), words.starts, words.ends])
-            table[1:] -= words.text_bounds[words.owners]
-            for page, (holder, number, offset) in zip(np.hsplit(table, words.bounds[1:-1]), places):
-                page[1:] += offset
-                self._pages[holder, number] = page
+            tables.append(np.stack([words.hashes.view(np.int64), words.starts, words.ends]))
+            tables[-1][1:] -= words.text_bounds[words.owners]
+            sizes.append(np.diff(words.bounds))
+        self._table, sizes = np.hstack(tables), np.concatenate(sizes)
+        self._table[1:] += pages["offset"].to_numpy().repeat(sizes)
+        self._holders, ranks = np.unique(pages["holder"].to_numpy(), return_inverse=True)
+        self._keys = ranges((ranks << 32) + pages["page"].to_numpy() * _PAGE_WORDS, sizes)
+
+    def _places(self, holders, numbers) -> np.ndarray:
+        return self._keys.searchsorted((self._holders.searchsorted(holders) << 32) + numbers)
 
     def between(self, holder: int, start: int, end: int) -> np.ndarray:
-        numbers = range(start // _PAGE_WORDS, (end - 1) // _PAGE_WORDS + 1)
-        table = np.hstack([self._pages[holder, n] for n in numbers if (holder, n) in self._pages])
-        return table[:, start % _PAGE_WORDS :][:, : end - start]
+        return self._table[:, slice(*self._places(holder, np.array([start, end])))]
+
+    def around(self, holders: np.ndarray, numbers: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        """The hashes so many ``steps`` from each word; they are arbitrary outside its text."""
+        return self._table[0].take(self._places(holders, numbers)[:, None] + steps, mode="clip")
+
+
+def _can_grow(chained: pa.RecordBatch, fetched: _FetchedWords, search: PassageSearch) -> np.ndarray:
+    """False for each chain of one short match to which ``align`` would add nothing."""
+    lists, ids = chained["matches"], [chained[x].to_numpy() for x in ("doc_id", "source_doc_id")]
+    sizes = lists.value_lengths().to_numpy() // 3
+    *starts, length = lists.flatten().to_numpy().reshape(-1, 3)[bounds_of(sizes)[:-1]].T
+    can_grow, steps = (sizes > 1) | (length >= search.least_words), np.arange(search.widest_gap + 2)
+    for edge, outward in ((0, -1 - steps), (length, steps)):
+        own, other = (fetched.around(x, start + edge, outward) for x, start in zip(ids, starts))
+        equal = own[:, :, None] == other[:, None, :]
+        can_grow |= equal[:, 0, 0] | (equal[:, 1:, 1:] & equal[:, :-1, :-1]).any(axis=(1, 2))
+    return can_grow
 
 
 def _aligned_passages(row: dict, fetched: _FetchedWords, search: PassageSearch) -> Iterator[dict]:
     """The passages along one chain."""
-    chain, margin = np.reshape(row["matches"], (-1, 3)), search.least_words
+    chain, margin = np.reshape(row["matches"], (-1, 3)), row["margin"]
     starts, ends = np.maximum(chain[0, :2] - margin, 0), chain[-1, :2] + chain[-1, 2] + margin
     own, other = map(fetched.between, (row["doc_id"], row["source_doc_id"]), starts, ends)
     words, source = own[0].tolist(), other[0].tolist()
@@ -231,41 +382,74 @@ def _aligned_passages(row: dict, fetched: _FetchedWords, search: PassageSearch)
             "source_start": other[1, first.there],
             "source_end": other[2, last.there_end - 1],
             "identity": identity,
+            "word": starts[0] + first.here,
         }
 
 
-def _align_shard(chained: pa.Table, pages: pa.Table, search: PassageSearch) -> pa.Table:
-    """Align a shard's chains, and leave out passages that lie within another one."""
-    fetched = _FetchedWords(pages)
-    found = [one for row in chained.to_pylist() for one in _aligned_passages(row, fetched, search)]
+def _outermost(passages: pa.Table) -> pa.Table:
+    """Leave out passages that lie within another one."""
     order = ["doc_id", "start", "-end", "-identity", "source_doc_id", "source_start", "source_end"]
-    passages = pa.Table.from_pylist(found, _PASSAGE).sort_by(
+    passages = passages.sort_by(
         [(key.lstrip("-"), "descending" if "-" in key else "ascending") for key in order]
     )
     ends = (owners_of(run_bounds(passages["doc_id"].to_numpy())) << 32) + passages["end"].to_numpy()
     return passages.take(run_bounds(np.maximum.accumulate(ends))[:-1])
 
 
-def _passages_of(texts: DataFrame, search: PassageSearch, shard_bytes: int) -> DataFrame:
-    shards = Shards.sized_for(texts, shard_bytes)
+def _align_shard(chained: pa.Table, pages: pa.Table, search: PassageSearch) -> pa.Table:
+    fetched, found = _FetchedWords(pages), []
+    for batch in chained.to_batches(1 << 13):
+        rows = batch.filter(_can_grow(batch, fetched, search)).to_pylist()
+        found += [one for row in rows for one in _aligned_passages(row, fetched, search)]
+    return _outermost(pa.Table.from_pylist(found, _PASSAGE))
+
+
+def _passages_along(
+    anchors: DataFrame, chain: Callable, texts: DataFrame, shards: Shards, search: PassageSearch
+) -> DataFrame:
+    """The passages along what ``chain`` makes of each shard's ``anchors``."""
     chained = settle(
-        shards.group(_anchors(texts, search), "doc_id").applyInArrow(
-            lambda anchors: _chain_shard(anchors, search),
-            "doc_id long, source_doc_id long, matches array<int>",
+        shards.group(anchors, "doc_id").applyInArrow(
+            lambda some_anchors: chain(some_anchors, search), from_arrow_schema(_CHAIN)
         )
     )
-    wanted = _wanted_pages(chained, shards, search.least_words)
-    pages = wanted.join(_pages(texts), ["holder", "page"])
-    return (
+    pages = _wanted_pages(chained, shards).join(_pages(texts), ["holder", "page"])
+    return settle(
         shards.group(chained, "doc_id")
         .cogroup(pages.groupBy("shard"))
         .applyInArrow(
             lambda some_chains, their_pages: _align_shard(some_chains, their_pages, search),
-            "".join(f"{name} long, " for name in _PLACES) + "identity double",
+            from_arrow_schema(_PASSAGE),
         )
     )
 
 
+def _pair_count(asked: DataFrame, held: DataFrame) -> int:
+    """The rows of the join of the two by ``seed``."""
+    counts = asked.groupBy("seed").agg(row_count("askers"))
+    counts = counts.join(held.groupBy("seed").agg(row_count("holders")), "seed")
+    return counts.agg(F.sum(F.col("askers") * F.col("holders"))).first()[0] or 0
+
+
+def _passages_of(texts: DataFrame, search: PassageSearch, shard_bytes: int) -> DataFrame:
+    shards = Shards.sized_for(texts, shard_bytes)
+    found = _passages_along(_anchors(texts, search), _chain_shard, texts, shards, search)
+    runs = settle(_shared_runs(texts, shards, search.run_words))
+    sources = runs.selectExpr("seed", "doc_id AS source_doc_id", "here AS there")
+    asked = runs.where(~F.col("is_first"))
+    for batch in _source_batches(texts):
+        asked = settle(_open_runs(asked, found, search))
+        held = settle(sources.join(batch, "source_doc_id"))
+        if pairs := _pair_count(asked, held):
+            anchors = asked.join(held, "seed").where("source_doc_id < doc_id").drop("seed")
+            finer = Shards(max(shards.count, math.ceil(pairs / _SHARD_ANCHORS)))
+            found = found.union(_passages_along(anchors, _chain_runs, texts, finer, search))
+    grouped = shards.group(found, "doc_id")
+    return grouped.applyInArrow(
+        lambda passages: _outermost(passages.drop_columns("shard")), found.schema
+    ).drop("word")
+
+
 def find_repeated_passages(
     docs: DataFrame, search: PassageSearch = PassageSearch(), shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:

@@ -80,3 +80,21 @@ def test_cutting_keeps_the_first_occurrence_among_odd_rows(spark):
     expected = [(1, long), (2, "<>"), (3, ""), (4, "a b")]
     assert bag(cut_repeated_passages(with_ids(spark, rows))) == bag(expected)
     assert find_repeated_passages(documents(spark, [])).count() == 0
+
+
+def hosted(middles: list[list[str]]) -> list[str]:
+    """Each run of words between words that no other text has."""
+    return [" ".join([f"before{n}", *middle, f"after{n}"]) for n, middle in enumerate(middles)]
+
+
+def test_earlier_excerpts_do_not_hide_a_passage(spark):
+    middles, expected = [], []
+    for case in range(12):
+        exact, lines = [f"a{case}x{n}" for n in range(51)], [f"b{case}x{n}" for n in range(60)]
+        edited = ["changed" if n in (29, 31) else word for n, word in enumerate(lines)]
+        middles += [exact[:45], exact[6:], exact, exact]
+        expected.append((len(middles) - 1, len(middles) - 2, 51))
+        middles += [lines[:30], lines[30:], lines, edited]
+        expected.append((len(middles) - 1, len(middles) - 2, 60))
+    found = find_repeated_passages(documents(spark, hosted(middles)))
+    assert bag(found.select("doc_id", "source_doc_id", "n_words")) == bag(expected)
