@@ -160,21 +160,23 @@ def stretches(
     for part in _unbroken(aligned, widest_gap):
         if part[-1].here_end - part[0].here < least_words:
             continue
-        gaps = (
-            edit_distance(words[one.here_end : after.here], source[one.there_end : after.there])
-            for one, after in itertools.pairwise(part)
-        )
-        edits = list(itertools.accumulate(gaps, initial=0))
-        equal = list(itertools.accumulate((match.length for match in part), initial=0))
+        # The edits and the equal words before each match; a gap can hold lone equal words too.
+        edits, equal = [0], [0]
+        for one, after in itertools.pairwise(part):
+            gap = words[one.here_end : after.here], source[one.there_end : after.there]
+            distance = edit_distance(*gap)
+            edits.append(edits[-1] + distance)
+            equal.append(equal[-1] + one.length + max(map(len, gap)) - distance)
+        through = [n + match.length for n, match in zip(equal, part)]
         # A part is alike enough if its balance at its end is at least that at its start.
-        balances = [n - least_identity * (n + cost) for n, cost in zip(equal[1:], edits)]
+        balances = [n - least_identity * (n + cost) for n, cost in zip(through, edits)]
         best_ahead = list(itertools.accumulate(reversed(balances), max))
         first = 0
         while first < len(part):
             opening = equal[first] - least_identity * (equal[first] + edits[first])
             last = len(part) - 1 - bisect.bisect_left(best_ahead, opening - 1e-9)
             if part[last].here_end - part[first].here >= least_words:
-                matched, changed = equal[last + 1] - equal[first], edits[last] - edits[first]
+                matched, changed = through[last] - equal[first], edits[last] - edits[first]
                 yield Stretch(part[first], part[last], matched / (matched + changed))
                 first = last
             first += 1

@@ -52,7 +52,9 @@ _CHAIN = pa.schema(
     }
 )
 _PLACES = ("doc_id", "start", "end", "n_words", "source_doc_id", "source_start", "source_end")
-_PASSAGE = pa.schema({**dict.fromkeys(_PLACES, "int64"), "identity": "float64", "word": "int64"})
+_PASSAGE = pa.schema(
+    {**dict.fromkeys(_PLACES, "int64"), "identity": "float64", "word": "int64", "is_whole": "bool"}
+)
 
 
 @dataclass(frozen=True)
@@ -84,20 +86,30 @@ class PassageSearch:
         """The words that a chain must span to be aligned in the first pass."""
         return self.least_words // 3
 
+    def _most_edited(self) -> Iterator[tuple[int, int]]:
+        """For passages of growing length, the fewest equal words and the most pieces they form."""
+        for length in range(self.least_words, 3 * self.least_words):
+            equal = math.ceil(length * self.least_identity - 1e-9)
+            yield equal, length - equal + 1
+
     @property
     def run_words(self) -> int:
-        """The length of the seeds after the first pass."""
-        return self.seed_words
+        """The equal words in a row that every passage has, wherever its edits fall."""
+        return min(math.ceil(equal / pieces) for equal, pieces in self._most_edited())
 
     @property
     def least_runs(self) -> int:
-        """How many such seeds two texts must share to be aligned."""
-        return max(self.least_chain - self.run_words + 1, 1)
+        """How many runs of ``run_words`` every passage shares with its source."""
+        lost = self.run_words - 1
+        return min(equal - lost * pieces for equal, pieces in self._most_edited())
 
     @property
     def run_gap(self) -> int:
-        """The most words between neighbours among those seeds."""
-        return self.least_words
+        """The most words without a run that two clusters of under ``least_runs`` make up for."""
+        edited = 1 - self.least_identity
+        surplus = 2 * (self.least_runs + self.run_words - 2) * edited
+        loss_per_word = (self.least_identity - (self.run_words - 1) * edited) / self.run_words
+        return math.ceil(surplus / loss_per_word)
 
 
 def _window_minima(hashes: np.ndarray, words: Words, width: int, window: int):
@@ -208,12 +220,13 @@ def _shared_runs(texts: DataFrame, shards: Shards, width: int) -> DataFrame:
 
 
 def _open_runs(runs: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
-    """The ``runs`` that lie in no passage ``found``.
+    """The ``runs`` that lie in no whole passage ``found``.
 
     One that crosses the edge of a passage has a ``margin`` wide enough to take all of that in.
     """
     start, end = F.col("here"), F.col("here") + search.run_words
-    spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("word", "n_words")).alias("spans"))
+    spans = F.collect_list(F.struct("word", "n_words")).alias("spans")
+    spans = found.where("is_whole").groupBy("doc_id").agg(spans)
     touched = F.filter("spans", lambda x: (x.word < end) & (start < x.word + x.n_words))
     is_inside = F.exists("spans", lambda x: (x.word <= start) & (end <= x.word + x.n_words))
     margin = search.least_words + F.zeroifnull(F.array_max(touched["n_words"]))
@@ -239,9 +252,10 @@ def _source_batches(texts: DataFrame) -> Iterator[DataFrame]:
 def _matches(anchors: pa.Table) -> list[np.ndarray]:
     """Merge anchors that touch on a diagonal: doc, source, here, there, length and margin."""
     names = ("doc_id", "source_doc_id", "here", "there", "length", "margin")
-    doc, source, here, there, *rest = (anchors[name].to_numpy().astype(np.int64) for name in names)
+    columns = [anchors[name].to_numpy().astype(np.int64) for name in names]
+    doc, source, here, there = columns[:4]
     order = np.lexsort((here, there - here, source, doc))
-    doc, source, here, there, length, margin = (x[order] for x in (doc, source, here, there, *rest))
+    doc, source, here, there, length, margin = (x[order] for x in columns)
     along = (owners_of(run_bounds(doc, source, there - here)) << 32) + here
     reach = np.maximum.accumulate(along + length)
     firsts = np.flatnonzero(along > np.append(-1, reach[:-1]))
@@ -364,7 +378,7 @@ def _can_grow(chained: pa.RecordBatch, fetched: _FetchedWords, search: PassageSe
 
 
 def _aligned_passages(row: dict, fetched: _FetchedWords, search: PassageSearch) -> Iterator[dict]:
-    """The passages along one chain."""
+    """The passages along one chain. One that nears the end of its margin may not be whole."""
     chain, margin = np.reshape(row["matches"], (-1, 3)), row["margin"]
     starts, ends = np.maximum(chain[0, :2] - margin, 0), chain[-1, :2] + chain[-1, 2] + margin
     own, other = map(fetched.between, (row["doc_id"], row["source_doc_id"]), starts, ends)
@@ -373,6 +387,8 @@ def _aligned_passages(row: dict, fetched: _FetchedWords, search: PassageSearch)
     aligned = align([Match(*match) for match in chain.tolist()], words, source, search.widest_gap)
     limits = search.least_words, search.least_identity, search.widest_gap
     for first, last, identity in stretches(aligned, words, source, *limits):
+        before = np.array([first.here, first.there])[starts > 0]
+        after = ends - starts - [last.here_end, last.there_end]
         yield {
             "doc_id": row["doc_id"],
             "start": own[1, first.here],
@@ -383,6 +399,7 @@ def _aligned_passages(row: dict, fetched: _FetchedWords, search: PassageSearch)
             "source_end": other[2, last.there_end - 1],
             "identity": identity,
             "word": starts[0] + first.here,
+            "is_whole": min(*before, *after) >= search.widest_gap + 2,
         }
 
 
@@ -447,7 +464,7 @@ def _passages_of(texts: DataFrame, search: PassageSearch, shard_bytes: int) -> D
     grouped = shards.group(found, "doc_id")
     return grouped.applyInArrow(
         lambda passages: _outermost(passages.drop_columns("shard")), found.schema
-    ).drop("word")
+    ).drop("word", "is_whole")
 
 
 def find_repeated_passages(

@@ -98,3 +98,20 @@ def test_earlier_excerpts_do_not_hide_a_passage(spark):
         expected.append((len(middles) - 1, len(middles) - 2, 60))
     found = find_repeated_passages(documents(spark, hosted(middles)))
     assert bag(found.select("doc_id", "source_doc_id", "n_words")) == bag(expected)
+
+
+def test_evenly_edited_copies_are_found_down_to_the_least_identity(spark):
+    middles, expected = [], []
+    for case, (size, period) in enumerate(itertools.product((53, 63, 103), (5, 6, 8, 10) * 3)):
+        passage, edits = [f"a{case}x{n}" for n in range(size)], range(4, size - 2, period)
+        middles += [passage, ["changed" if n in edits else x for n, x in enumerate(passage)]]
+        expected.append((2 * case + 1, 2 * case, size, (size - len(edits)) / size))
+    found = find_repeated_passages(documents(spark, hosted(middles)))
+    assert bag(found.select("doc_id", "source_doc_id", "n_words", "identity")) == bag(expected)
+
+
+def test_a_lone_word_between_two_edits_counts_as_equal():
+    source = list(range(50))
+    words = [-1 if n % 10 in (4, 6) else n for n in source]
+    aligned = align([Match(0, 0, 4)], words, source, widest_gap=10)
+    assert [x.identity for x in stretches(aligned, words, source, 50, 0.8, 10)] == [0.8]
