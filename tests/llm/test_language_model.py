@@ -11,7 +11,7 @@ import pytest
 
 from starmart.llm.context_counts import Lexicon, Predictors
 from starmart.llm.context_mixing import Mixer, Spellings, states_of
-from starmart.llm.language_model import Tokens, fit_language_model
+from starmart.llm.language_model import _EXERCISE, Counts, Tokens, fit_language_model
 from tests.llm.support import Writer, documents, with_ids
 
 WRITER = Writer(8, size=400)
@@ -130,3 +130,21 @@ def test_scoring_labels_the_vocabulary_once(spark):
     docs = documents(spark, ["one two", "two three"])
     plan = fit_language_model(docs).score(docs)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_every_training_byte_teaches_the_mixer_however_small_the_lessons(
+    spark, monkeypatch, undivided
+):
+    taught, original = Counter(), Counts.taught
+
+    def recording(counts, lessons):
+        for row in lessons.collect():
+            taught[row.lesson] += np.frombuffer(row.exercises, _EXERCISE)["count"].sum(dtype=float)
+        return original(counts, lessons)
+
+    monkeypatch.setattr(Counts, "taught", recording)
+    model = fit_language_model(documents(spark, TRAINING), mixer_bytes=4000, range_cuts=RANGE_CUTS)
+    all_bytes = sum(len(token or b"") + 1 for text in TRAINING for token in tokens_of(text))
+    assert len(taught) > 1 and taught.total() == pytest.approx(all_bytes)
+    text = Writer(8, size=400).text(2000)
+    assert bits(undivided, model.mixer, text) < bits(undivided, Mixer(), text)
