@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import sums, sums_or_zero
 from starmart.operators.merge import union_all
-from starmart.operators.skew import lookup
-from starmart.workspace import reusable
+from starmart.operators.skew import lookup, task_count
+from starmart.workspace import UNKNOWN_BYTES, input_bytes, reusable
+
+# Stored bytes, counted once for each subset; in a hash table they take over ten times as much.
+COPIED_BYTES_PER_TASK = 8 << 20
 
 
 def subtotals(
@@ -57,9 +60,14 @@ def cube_with_distinct_counts(
     A plain cube copies every input row for each subset and again for each distinct count before
     it shuffles. Here sums are rolled up from the finest cells, and members are copied into the
     subsets only after they are spread by member, where their copies collapse without a shuffle.
+    The number of those tasks grows with the input, so that each holds equally many copies.
     ``rows`` is read once for the sums and once for each distinct count.
     """
     attributes, cell = list(flags), [*flags.values(), *flags]
+    tasks = task_count(rows)
+    if (size := input_bytes(rows)) < UNKNOWN_BYTES:
+        needed = 1 + size * 2 ** len(attributes) // COPIED_BYTES_PER_TASK
+        tasks = max(needed, min(tasks, rows.sparkSession.sparkContext.defaultParallelism))
 
     def into_subsets(finest: DataFrame, *carried: str) -> DataFrame:
         subsets = []
@@ -71,7 +79,7 @@ def cube_with_distinct_counts(
 
     def count_members(name: str, member: str) -> DataFrame:
         present = rows.where(F.isnotnull(member)).select(*attributes, member).distinct()
-        copies = into_subsets(present.repartition(member), member)
+        copies = into_subsets(present.repartition(tasks, member), member)
         return copies.distinct().selectExpr(*cell, f"1L AS `{name}`")
 
     totals = rows.groupBy(*attributes).agg(*sums(*measures))
