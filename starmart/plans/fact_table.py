@@ -15,14 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.facts import MOST_FACT_RANGES, StarTables, fact_range, refresh_summary
+from starmart.operators.key_filters import split_by_keys
 from starmart.operators.schema import in_layout, widest_layout
 from starmart.operators.skew import join_on
 from starmart.sources.catalog import curated
 from starmart.sources.store import Snapshot, Store, Table
 from starmart.specs import Fact, Summary
-from starmart.workspace import distinct_values, in_parallel, materialize
+from starmart.workspace import distinct_values, in_parallel, is_small, materialize
 
 MOST_FOLDERS_PER_RANGE = 8
+MOST_FILES_PER_RANGE = 16
 # A range's folders are numbered range, range + _STEP, and so on. Null keys have the range -1.
 _STEP = MOST_FACT_RANGES + 1
 
@@ -41,8 +43,9 @@ def merge_facts(
 
     Only the ranges that hold one of these facts are read, a load of new facts rewrites no file, and
     summaries are updated from the facts that changed. New and wider columns need no rewrite either.
+    Stored facts that stay are copied without a shuffle, until their files are many.
     """
-    fact, grain = star.schema.fact, star.schema.grain
+    fact, keys = star.schema.fact, star.schema.surrogate_keys
     name = curated(fact.table)
     stored = base.tables.get(name)
     if stored is None or not stored.folders:
@@ -56,12 +59,21 @@ def merge_facts(
     touched = stored.only(number for number in stored.folders if _range_of(number) in ranges)
     replaced, stale = _replaced_facts(store, star, touched, facts)
     crowding = Counter(map(_range_of, touched.folders))
-    stale |= {n for n in touched.folders if crowding[_range_of(n)] >= MOST_FOLDERS_PER_RANGE}
+    crowded = {n for n in touched.folders if crowding[_range_of(n)] >= MOST_FOLDERS_PER_RANGE}
+    stale |= crowded
+    stale_ranges = set(map(_range_of, stale))
 
     def merge_fact() -> Table:
-        rewritten = star.with_grain(store.scan(stored.only(stale)))
-        kept = join_on(rewritten, replaced.select(*grain), grain, "left_anti", nulls_match=True)
-        written = _write_ranges(store, fact, kept.select(*facts.columns).unionByName(facts))
+        rewritten = store.scan(stored.only(stale))
+        doubtful, untouched = split_by_keys(rewritten, replaced, keys)
+        kept = join_on(doubtful, replaced.select(*keys), keys, "left_anti", nulls_match=True)
+        moved, most_files = kept.unionByName(facts), MOST_FILES_PER_RANGE * len(stale_ranges)
+        if crowded or is_small(rewritten) or len(rewritten.inputFiles()) > most_files:
+            written = _write_ranges(store, fact, moved.unionByName(untouched))
+        elif is_small(replaced):
+            written = _write_ranges(store, fact, facts, kept.unionByName(untouched))
+        else:
+            written = _write_ranges(store, fact, moved, untouched)
         return _beside(stored.only(stored.folders.keys() - stale), written)
 
     def update(summary: Summary) -> Table:
@@ -76,9 +88,11 @@ def merge_facts(
     return {**tables, **_new_summaries(store, star, tables[name], added)}
 
 
-def _write_ranges(store: Store, fact: Fact, facts: DataFrame) -> Table:
+def _write_ranges(
+    store: Store, fact: Fact, facts: DataFrame, gathered: DataFrame | None = None
+) -> Table:
     name, order = curated(fact.table), [fact.partition_key]
-    return store.write_partitions(name, facts, fact_range(fact), sort_by=order)
+    return store.write_partitions(name, facts, fact_range(fact), sort_by=order, gathered=gathered)
 
 
 def _range_of(number: int) -> int:
@@ -102,7 +116,9 @@ def _replaced_facts(
     if not touched.folders:
         return star.with_grain(stored), set()
     folder = F.regexp_extract("file_path", "([^/]+/[^/]+)/[^/]+$", 1)
-    located = star.with_grain(stored.select("*", "_metadata.file_path"))
+    lasting = [key for key in star.schema.surrogate_keys if key in grain]
+    doubtful, _ = split_by_keys(stored.select("*", "_metadata.file_path"), facts, lasting)
+    located = star.with_grain(doubtful)
     incoming = star.with_grain(facts).select(*grain)
     restated = join_on(located, incoming, grain, "left_semi", nulls_match=True)
     replaced = materialize(restated.withColumn("_folder", folder).drop("file_path"))

@@ -35,7 +35,8 @@ def star_gated_load(
     ones = union_all(rows.select(*IDS, F.lit(1).alias(name)) for name, rows in layers.items())
     fact_load = F.col("load_no").alias("fact_load")
     facts = star.current().widen().select(*IDS, fact_load, *MEASURES, *NAMES)
-    return join_on(ones.groupBy(*IDS).agg(*sums_or_zero(*layers)), facts, IDS, nulls_match=True)
+    # No null ID passes the gate, and a plain join finds the counts where they were summed.
+    return join_on(ones.groupBy(*IDS).agg(*sums_or_zero(*layers)), facts, IDS)
 
 
 def star_evolving_load(

@@ -131,12 +131,14 @@ class Store:
         partition: str,
         cluster: bool = True,
         sort_by: Sequence[str] = (),
+        gathered: DataFrame | None = None,
     ) -> Table:
         """Write one folder for each value of ``partition``, which is SQL for an integer.
 
         ``cluster`` first gathers each partition in as many tasks as the size of the input calls
         for, which keeps files large. Rows that arrive in order do not need it. Files that are in
-        the order of ``sort_by`` let a filter on those columns skip row groups.
+        the order of ``sort_by`` let a filter on those columns skip row groups. ``gathered`` are
+        further rows, read from such partitions, which are written without being shuffled.
         """
         folder = self._new_folder(name)
         labelled = rows.withColumn(PARTITION, F.expr(partition))
@@ -145,6 +147,8 @@ class Store:
             lane = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(lanes))
             labelled = labelled.withColumn("_lane", lane)
             labelled = labelled.repartition(task_count(rows), PARTITION, "_lane").drop("_lane")
+        if gathered is not None:
+            labelled = labelled.unionByName(gathered.withColumn(PARTITION, F.expr(partition)))
         if sort_by:
             labelled = labelled.sortWithinPartitions(PARTITION, *sort_by)
         labelled.write.partitionBy(PARTITION).parquet(folder)

@@ -1,6 +1,7 @@
 """A load reads, writes and keeps no more than it must."""
 
 from threading import Event
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -87,3 +88,21 @@ def test_dimensions_written_ahead_stay_unseen_when_the_fact_before_them_fails(sp
     assert takings(star.as_of(1)) == bag([("a", "T", 1, 1)])
     assert star.as_of(1).members(SHOP).count() == 1
     assert takings(star.registered()) == bag([("a", "T", 1, 1), ("b", "T", 2, 20)])
+
+
+def many_receipts(spark, *more):
+    return receipts(spark, *[(f"s{n}", "T", n % 20, 1, 1) for n in range(200)], *more)
+
+
+def test_stored_facts_that_stay_are_neither_joined_nor_gathered_again(large):
+    star = Star(large, TILL_STAR)
+    star.load(many_receipts(large))
+    with (
+        patch.object(fact_table, "join_on", wraps=fact_table.join_on) as join,
+        patch.object(fact_table, "_write_ranges", wraps=fact_table._write_ranges) as write,
+        patch.object(workspace, "_RELEASES", **{"get.return_value": None}),
+    ):
+        star.load(receipts(large, ("s3", "T", 3, 50, 2)))
+    assert max(call.args[0].count() for call in join.call_args_list) < 5
+    assert write.call_args.args[2].count() < 5
+    assert bag(star.registered().fact.select("amount")) == {(1,): 199, (50,): 1}
