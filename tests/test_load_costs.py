@@ -1,5 +1,6 @@
 """A load reads, writes and keeps no more than it must."""
 
+from dataclasses import replace
 from threading import Event
 from unittest.mock import patch
 from urllib.parse import urlparse
@@ -9,6 +10,7 @@ import pytest
 
 from starmart import Star, workspace
 from starmart.operators import dimensions, skew
+from starmart.operators.facts import StarTables
 from starmart.plans import fact_table
 from starmart.plans import star as loading
 from tests.support import bag
@@ -106,3 +108,15 @@ def test_stored_facts_that_stay_are_neither_joined_nor_gathered_again(large):
     assert max(call.args[0].count() for call in join.call_args_list) < 5
     assert write.call_args.args[2].count() < 5
     assert bag(star.registered().fact.select("amount")) == {(1,): 199, (50,): 1}
+
+
+def test_only_facts_that_may_be_restated_look_up_their_type_2_member(large):
+    star = Star(large, TILL_STAR.with_dimension(replace(SHOP, keep_history=True)))
+    star.load(many_receipts(large))
+    with (
+        patch.object(StarTables, "widen", autospec=True, side_effect=StarTables.widen) as widen,
+        patch.object(workspace, "_RELEASES", **{"get.return_value": None}),
+    ):
+        star.load(receipts(large, ("s3", "New", 3, 50, 2)))
+    assert max(call.kwargs["facts"].count() for call in widen.call_args_list) < 50
+    assert bag(star.current().widen().select("town", "amount")) == {("T", 1): 199, ("New", 50): 1}
