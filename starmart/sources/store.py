@@ -20,10 +20,19 @@ from starmart.operators.schema import widest_layout
 from starmart.operators.skew import task_count
 from starmart.sources.files import Files
 from starmart.sources.parquet import empty_table, read_parquet
-from starmart.workspace import in_parallel, input_bytes, unique_name, work_folder
+from starmart.workspace import (
+    distinct_values,
+    has_fixed_order,
+    in_parallel,
+    input_bytes,
+    is_small,
+    unique_name,
+    work_folder,
+)
 
 PARTITION = "part"
 BYTES_PER_LANE = 512 << 20
+MOST_SEPARATE_WRITES = 8
 _APPENDS, _TAIL = "snapshot", -1
 
 
@@ -160,6 +169,22 @@ class Store:
             folders[int(value)] = f"{folder}/{child}"
         return Table(_columns(rows.drop(PARTITION)), folders, partition)
 
+    def write_apart(self, name: str, rows: DataFrame, partition: str) -> Table:
+        """``write_partitions`` for rows that stay in the task that reads them.
+
+        Spark sorts all rows of a task before it writes to several folders. So large input that
+        comes straight from files, and has few partitions, is streamed once for each instead.
+        """
+        is_streamed = has_fixed_order(rows) and not is_small(rows)
+        values = distinct_values(rows, partition) if is_streamed else set()
+        if not 0 < len(values) <= MOST_SEPARATE_WRITES or {type(x) for x in values} != {int}:
+            return self.write_partitions(name, rows, partition, cluster=False)
+        home = self._new_folder(name)
+        folders = {value: f"{home}/{PARTITION}={value}" for value in sorted(values)}
+        for value, folder in folders.items():
+            rows.where(F.expr(partition) == value).drop(PARTITION).write.parquet(folder)
+        return Table(_columns(rows.drop(PARTITION)), folders, partition)
+
     def append(self, name: str, rows: DataFrame) -> Table:
         """Write a version with ``rows`` added; the files of the current one are shared.
 
@@ -178,7 +203,7 @@ class Store:
         appended for good and never written again; the others are the new tail.
         """
         placed = rows.withColumn(PARTITION, F.when(settled, self.next_number).otherwise(_TAIL))
-        written = self.write_partitions(name, placed, PARTITION, cluster=False)
+        written = self.write_apart(name, placed, PARTITION)
         older = self.current.tables.get(name)
         return written.over(older and older.only(older.folders.keys() - {_TAIL}))
 
