@@ -251,7 +251,7 @@ class Star:
         """Conform all loads of ``raw`` in one pass, each into its own folder."""
         name = self._conformed_name
         raw, notes = admit(self.store, name, raw, evolve)
-        table = self.store.write_partitions(name, self._conform(raw), LOAD_NO, cluster=False)
+        table = self.store.write_apart(name, self._conform(raw), LOAD_NO)
         if self.gate is None:
             return _Staged(table, sorted(table.folders), {}, notes)
         loads, records = self.gate.account(self.store, raw, self.store.scan(table), adding)

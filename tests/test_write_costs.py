@@ -1,11 +1,15 @@
 """Large input is written to a few partitions without being sorted."""
 
+from unittest.mock import patch
+
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from starmart import Star
 from starmart.sources.store import Store
 from starmart.workspace import materialize
 from tests.support import bag
+from tests.till_star import TILL_STAR, receipts, takings
 
 
 def test_a_large_tail_is_replaced_without_the_sorting_writer(large, monkeypatch):
@@ -16,3 +20,11 @@ def test_a_large_tail_is_replaced_without_the_sorting_writer(large, monkeypatch)
     assert len(store.current.tables["t"].folders) == 2
     assert bag(store.read("t")) == bag((n,) for n in (0, 1, 2, 8, 9))
     assert store.unused_folders(oldest_kept=2) == []
+
+
+def test_a_large_batch_is_conformed_without_the_sorting_writer(large):
+    star = Star(large, TILL_STAR)
+    with patch.object(star.store, "write_partitions", wraps=star.store.write_partitions) as write:
+        star.load(materialize(receipts(large, ("a", "T", 1, 10, 1))))
+    assert "load_no" not in [call.args[2] for call in write.call_args_list]
+    assert takings(star.registered()) == bag([("a", "T", 1, 10)])
