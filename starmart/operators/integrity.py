@@ -53,16 +53,21 @@ def _findings(subject: str, counts: DataFrame) -> DataFrame:
 
 
 def flag_broken_links(star: StarTables) -> DataFrame:
-    """The facts with ``broken_link``, which is true if a non-null key belongs to no member."""
-    held = {
-        d.surrogate_key: star.members(d).selectExpr(d.surrogate_key, f"true AS _held_{d.name}")
-        for d in star.schema.dimensions
-    }
-    broken = " OR ".join(
-        f"({d.surrogate_key} IS NOT NULL AND _held_{d.name} IS NULL)"
-        for d in star.schema.dimensions
-    )
-    return lookup_each(star.fact, held).selectExpr(*star.fact.columns, f"{broken} AS broken_link")
+    """The facts with ``broken_link``, which is true if a non-null key belongs to no member.
+
+    Such keys are found first. They are usually few, so that the facts need no shuffle.
+    """
+
+    def orphans(dimension: Dimension) -> DataFrame:
+        key = dimension.surrogate_key
+        used = star.fact.select(key).dropna().distinct()
+        unknown = used.join(star.members(dimension).select(key), key, "left_anti")
+        return reusable(unknown.withColumn(f"_orphan_{dimension.name}", F.lit(True)))
+
+    dimensions = star.schema.dimensions
+    flagged = lookup_each(star.fact, {d.surrogate_key: orphans(d) for d in dimensions})
+    broken = " OR ".join(f"_orphan_{d.name} IS NOT NULL" for d in dimensions)
+    return flagged.selectExpr(*star.fact.columns, f"{broken} AS broken_link")
 
 
 def repair_star(star: StarTables) -> dict[str, DataFrame]:

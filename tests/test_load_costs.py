@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starmart import Star, workspace
-from starmart.operators import dimensions, skew
+from starmart.operators import dimensions, integrity, skew
 from starmart.operators.facts import StarTables
 from starmart.plans import fact_table
 from starmart.plans import star as loading
@@ -120,3 +120,13 @@ def test_only_facts_that_may_be_restated_look_up_their_type_2_member(large):
         star.load(receipts(large, ("s3", "New", 3, 50, 2)))
     assert max(call.kwargs["facts"].count() for call in widen.call_args_list) < 50
     assert bag(star.current().widen().select("town", "amount")) == {("T", 1): 199, ("New", 50): 1}
+
+
+def test_facts_meet_only_the_keys_that_lead_nowhere(large):
+    facts = large.range(12).selectExpr("nullif(id, 11) AS shop_key", "id % 3 AS day_key")
+    members = {d.table: large.range(10).toDF(d.surrogate_key) for d in TILL_STAR.dimensions}
+    with patch.object(integrity, "lookup_each", wraps=integrity.lookup_each) as lookup:
+        flagged = integrity.flag_broken_links(StarTables(TILL_STAR, {"takings": facts, **members}))
+    assert [keys.count() for keys in lookup.call_args.args[1].values()] == [1, 0]
+    expected = [(key, key == 10) for key in (*range(11), None)]
+    assert bag(flagged.select("shop_key", "broken_link")) == bag(expected)
