@@ -9,12 +9,14 @@ from starmart.functions.numbers import row_count, sums
 from starmart.operators.dimensions import new_members
 from starmart.operators.facts import StarTables
 from starmart.operators.integrity import flag_broken_links
+from starmart.operators.key_filters import split_by_keys
 from starmart.operators.merge import union_all
 from starmart.operators.skew import join_on
 from starmart.plans.star import Star
 from starmart.sales.data import raw_sales, stored_star
 from starmart.sales.model import FACT, IDS, SALES_STAR
 from starmart.specs import Dimension
+from starmart.workspace import is_small, materialize
 
 
 class LoadStopped(RuntimeError):
@@ -105,10 +107,10 @@ def withdraw_bad_load(
         before = star.at_snapshot(snapshot)
         held = star.conformed_history(snapshot).where(F.col("load_no") == load_no)
 
-    earlier = before.widen().selectExpr(*IDS, "revenue AS revenue_before")
+    earlier = _facts_for(held, before).selectExpr(*IDS, "revenue AS revenue_before")
     earlier = join_on(earlier, held.select(*IDS).distinct(), IDS, "left_semi", nulls_match=True)
     # Members that came with the withdrawn or later loads have new keys, so IDs are compared.
-    now = star.current().widen().select(*IDS, "load_no", *FACT.measures)
+    now = _facts_for(held, star.current()).select(*IDS, "load_no", *FACT.measures)
     outcome = (
         F.when(F.isnull("load_no"), "removed")
         .when(F.col("load_no") > F.lit(load_no), "superseded")
@@ -123,6 +125,16 @@ def withdraw_bad_load(
     )
 
 
+def _facts_for(sales: DataFrame, star: StarTables) -> DataFrame:
+    """Widened facts, among them those of ``sales``. A large fact is cut down to these first."""
+    if is_small(star.fact):
+        return star.widen()
+    keys = star.schema.surrogate_keys
+    wanted = materialize(star.resolve_keys(sales.select(*IDS)).select(*keys).distinct())
+    doubtful, _ = split_by_keys(star.fact, wanted, keys)
+    return star.widen(facts=join_on(doubtful, wanted, keys, "left_semi", nulls_match=True))
+
+
 def star_full_refresh(
     spark: SparkSession, data_dir: str, location: str | None = None, prefix: str | None = None
 ) -> DataFrame:
