@@ -3,8 +3,13 @@
 import itertools
 import random
 
+import numpy as np
+import pytest
+
+from starmart.llm import passages
 from starmart.llm.chaining import Match, align, chains, edit_distance, stretches
-from starmart.llm.passages import cut_repeated_passages, find_repeated_passages
+from starmart.llm.passages import PassageSearch, cut_repeated_passages, find_repeated_passages
+from starmart.llm.surroundings import MARK
 from tests.llm.support import Writer, documents, plain_words, with_ids
 from tests.support import bag
 
@@ -115,3 +120,67 @@ def test_a_lone_word_between_two_edits_counts_as_equal():
     words = [-1 if n % 10 in (4, 6) else n for n in source]
     aligned = align([Match(0, 0, 4)], words, source, widest_gap=10)
     assert [x.identity for x in stretches(aligned, words, source, 50, 0.8, 10)] == [0.8]
+
+
+def test_the_holders_of_a_common_line_are_not_paired_unless_they_share_more(spark, monkeypatch):
+    line, tail = ([f"{name}{n}" for n in range(30)] for name in ("line", "tail"))
+    middles = [[*line, *(f"a{case}x{n}" for n in range(30))] for case in range(250)]
+    # No four words in a row are left of the tail, so only the common line leads to this passage.
+    middles[100] = line + tail
+    middles[200] = line + ["changed" if n % 4 == 3 else word for n, word in enumerate(tail)]
+    pairs, original = set(), passages._passages_along
+
+    def recording(anchors, chain, *others):
+        if chain is passages._chain_runs:
+            pairs.update(anchors.select("doc_id", "source_doc_id").distinct().collect())
+        return original(anchors, chain, *others)
+
+    monkeypatch.setattr(passages, "_passages_along", recording)
+    monkeypatch.setattr(passages, "_TILE_ROWS", 128, raising=False)
+    monkeypatch.setattr(passages, "_LEAST_PASS_BYTES", 100_000, raising=False)
+    found = find_repeated_passages(documents(spark, hosted(middles)), shard_bytes=50_000)
+    assert bag(found.select("doc_id", "source_doc_id", "n_words")) == bag([(200, 100, 60)])
+    assert pairs == {(200, 100)}
+
+
+@pytest.mark.parametrize("search", [PassageSearch(), PassageSearch(20, 0.9, 4), PassageSearch(90)])
+@pytest.mark.parametrize("seed_count", [1, 100])
+def test_surroundings_keep_every_pair_that_aligns_to_a_passage(search, seed_count):
+    pick, paths, rows, expected = random.Random(1), search.paths, [], set()
+    limits = search.least_words, search.least_identity, search.widest_gap
+
+    def words(count: int) -> list[int]:
+        return pick.choices(range(5, 60_000), k=count)
+
+    def edited(source: list[int]) -> list[int]:
+        copy = source[: pick.randrange(1, search.least_words)]
+        for _ in range(len(copy) // 10):
+            place = pick.randrange(len(copy))
+            copy[place : place + pick.randrange(4)] = words(pick.randrange(4))
+        return (copy + words(len(source)))[: len(source)]
+
+    for case in range(300):
+        before, after = words(paths.radius), words(paths.radius - 2)
+        source = [*before[::-1], 1, 2, 3, 4, *after]
+        copy = [*edited(before)[::-1], 1, 2, 3, 4, *edited(after)]
+        aligned = align([Match(paths.radius, paths.radius, 4)], copy, source, search.widest_gap)
+        for first, last, _ in stretches(aligned, copy, source, *limits):
+            if first.here <= paths.radius < last.here_end:
+                expected.add((2 * case + 1, 2 * case))
+        rows += [source, copy]
+    ids = np.arange(len(rows))
+    found = paths.between(ids // 2 % seed_count, ids, 0 * ids, ids % 2 == 1, np.array(rows, MARK))
+    found = set(zip(*np.hstack(list(found)).tolist()))
+    assert len(expected) > 30 and expected <= found <= set(zip(ids[1::2], ids[::2]))
+
+
+def test_a_repeated_word_is_covered_from_a_shorter_streak_without_a_row_for_each_shift(spark):
+    middles = [["tally"] * size for size in (40, 300, 303, 200)]
+    found = find_repeated_passages(documents(spark, hosted(middles)))
+    expected = {(2, 1, 300): 4, (3, 1, 200): 1}
+    assert bag(found.select("doc_id", "source_doc_id", "n_words")) == expected
+
+    runs = spark.range(300).selectExpr("7L AS seed", "int(id) AS here", "50 AS margin")
+    asked, held = (runs.selectExpr("*", f"{doc_id}L AS doc_id") for doc_id in (2, 1))
+    partners = spark.sql("SELECT 2L AS doc_id, 1L AS source_doc_id")
+    assert passages._anchors_between(partners, asked, held).count() == 1
