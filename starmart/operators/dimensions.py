@@ -9,6 +9,7 @@ from starmart.operators.history import (
     DELETED,
     IS_CURRENT,
     VALID_FROM,
+    VALID_TO,
     empty_history,
     extend_history,
     split_late,
@@ -16,6 +17,7 @@ from starmart.operators.history import (
 from starmart.operators.keys import fill_keys, highest_key
 from starmart.operators.merge import latest_rows
 from starmart.operators.schema import derive_columns
+from starmart.operators.skew import join_on
 from starmart.specs import LOAD_NO, Batch, Dimension
 from starmart.workspace import is_tiny, materialize
 
@@ -135,8 +137,31 @@ def _add_versions(
     stored: DataFrame | None, members: DataFrame, dimension: Dimension, last_key: int, load_no: int
 ) -> DataFrame:
     key, surrogate = dimension.natural_key, dimension.surrogate_key
+    members = materialize(members)
     events = members.withColumns({VALID_FROM: F.lit(load_no), DELETED: F.lit(False)})
     if stored is None:
-        stored = empty_history(events, surrogate)
-    in_time, _ = split_late(events, stored, key, VALID_FROM)
-    return extend_history(stored, in_time, key, dimension.attributes, surrogate, last_key)
+        keyed = fill_keys(events.drop(DELETED), surrogate, [key], after=last_key)
+        opened = keyed.withColumns({VALID_TO: F.lit(None), IS_CURRENT: F.lit(True)})
+        return empty_history(events, surrogate).unionByName(opened)
+
+    changing = materialize(_changing_members(stored, members, dimension))
+    affected, settled = (
+        join_on(stored, changing, [key], how, nulls_match=True) for how in ("semi", "anti")
+    )
+    in_time, _ = split_late(join_on(events, changing, [key], "semi"), affected, key, VALID_FROM)
+    extended = extend_history(affected, in_time, key, dimension.attributes, surrogate, last_key)
+    return settled.unionByName(extended)
+
+
+def _changing_members(stored: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
+    """The natural keys of all members but those whose one open version simply goes on."""
+    key, state = dimension.natural_key, F.struct(*dimension.attributes).alias("_state")
+    opened = stored.where(IS_CURRENT).select(key, state, F.lit(1).alias("_open"))
+    goes_on = (F.sum("_open") == 1) & (F.min("_state") == F.max("_state"))
+    return (
+        opened.unionByName(members.select(key, state, F.lit(0).alias("_open")))
+        .groupBy(key)
+        .agg(goes_on.alias("_goes_on"))
+        .where("NOT _goes_on")
+        .select(key)
+    )

@@ -10,13 +10,16 @@ from starmart.functions.numbers import row_count, sums, sums_or_zero
 from starmart.operators.dimensions import key_map
 from starmart.operators.merge import latest_rows
 from starmart.operators.schema import derive_columns
-from starmart.operators.skew import lookup, lookup_each
+from starmart.operators.skew import lookup, lookup_each, needs_shuffle
 from starmart.specs import LOAD_NO, Batch, Dimension, Fact, StarSchema, Summary
-from starmart.workspace import is_small, materialize, reusable
+from starmart.workspace import broadcast_threshold, input_bytes, is_small, materialize, reusable
 
 FACT_ROWS, LAST_LOAD = "fact_rows", "last_load"
 # A prime, so that keys which were handed out in strides do not wrap around to one partition.
 MOST_FACT_RANGES = 4093
+MOST_BROADCAST_KEY_BYTES = 128 << 20
+# What Spark's hash table takes for a member besides two copies of its natural key.
+_BYTES_PER_KEY = 72
 
 
 @dataclass(frozen=True)
@@ -35,8 +38,20 @@ class StarTables:
 
     def resolve_keys(self, rows: DataFrame) -> DataFrame:
         """Add each dimension's surrogate key to flat rows; null for a null or unknown member."""
-        keys = {d.natural_key: key_map(self.members(d), d) for d in self.schema.dimensions}
-        return lookup_each(rows, keys)
+        dimensions = self.schema.dimensions
+        keys = {d.natural_key: key_map(self.members(d), d) for d in dimensions}
+        light = [d.natural_key for d in dimensions if self._has_light_keys(d, rows)]
+        return lookup_each(rows, keys, broadcast=light)
+
+    def _has_light_keys(self, dimension: Dimension, rows: DataFrame) -> bool:
+        """Whether a large dimension's keys alone fit a broadcast that spares ``rows`` a shuffle."""
+        members = self.members(dimension)
+        if broadcast_threshold(rows.sparkSession) <= 0 or not needs_shuffle(rows, members):
+            return False
+        if input_bytes(members) > input_bytes(rows):
+            return False
+        size = 2 * F.octet_length(F.col(dimension.natural_key).cast("string")) + _BYTES_PER_KEY
+        return (members.agg(F.sum(size)).first()[0] or 0) <= MOST_BROADCAST_KEY_BYTES
 
     def widen(self, *dimensions: Dimension, facts: DataFrame | None = None) -> DataFrame:
         """The facts with the columns of the given dimensions, or of all of them.

@@ -108,6 +108,13 @@ def _beside(stored: Table, written: Table) -> Table:
     return replace(written, folders=folders).over(stored)
 
 
+def _sharing_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` that may have the keys of one of the ``others``, found without a shuffle."""
+    if is_small(others):
+        return join_on(rows, F.broadcast(others.select(*keys)), keys, "semi", nulls_match=True)
+    return split_by_keys(rows, others, keys)[0]
+
+
 def _replaced_facts(
     store: Store, star: StarTables, touched: Table, facts: DataFrame
 ) -> tuple[DataFrame, set[int]]:
@@ -117,7 +124,10 @@ def _replaced_facts(
         return star.with_grain(stored), set()
     folder = F.regexp_extract("file_path", "([^/]+/[^/]+)/[^/]+$", 1)
     lasting = [key for key in star.schema.surrogate_keys if key in grain]
-    doubtful, _ = split_by_keys(stored.select("*", "_metadata.file_path"), facts, lasting)
+    doubtful = stored.select("*", "_metadata.file_path")
+    if lasting and not is_small(stored):
+        doubtful = materialize(_sharing_keys(doubtful, facts, lasting))
+        facts = _sharing_keys(facts, doubtful, lasting)
     located = star.with_grain(doubtful)
     incoming = star.with_grain(facts).select(*grain)
     restated = join_on(located, incoming, grain, "left_semi", nulls_match=True)

@@ -122,6 +122,44 @@ def test_only_facts_that_may_be_restated_look_up_their_type_2_member(large):
     assert bag(star.current().widen().select("town", "amount")) == {("T", 1): 199, ("New", 50): 1}
 
 
+def test_only_new_and_changed_members_have_their_versions_built(large):
+    shop = replace(SHOP, keep_history=True)
+    star = Star(large, TILL_STAR.with_dimension(shop))
+    star.load(many_receipts(large))
+    again = [(f"s{n}", "T", 30, 1, 2) for n in range(4, 201)]
+    with (
+        patch.object(dimensions, "extend_history", wraps=dimensions.extend_history) as extend,
+        patch.object(StarTables, "widen", autospec=True, side_effect=StarTables.widen) as widen,
+        patch.object(workspace, "_RELEASES", **{"get.return_value": None}),
+    ):
+        star.load(receipts(large, *again, ("s3", None, 3, 50, 2)))
+    assert [rows.count() for rows in extend.call_args.args[:2]] == [1, 2]
+    assert max(call.kwargs["facts"].count() for call in widen.call_args_list) < 50
+    versions = star.current().members(shop).select("town", "valid_from", "valid_to")
+    changes = [("T", 1, 2), (None, 2, None), ("T", 2, None)]
+    assert bag(versions) == bag([("T", 1, None)] * 199 + changes)
+    assert bag(star.current().widen().select("town", "amount")) == {("T", 1): 396, (None, 50): 1}
+
+
+def test_a_dimension_with_long_attributes_does_not_have_the_batch_shuffled(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 100)
+    shops = session.range(500).selectExpr("string(id) shop", "id shop_key", "sha(string(id)) town")
+    fact = replace(TILL_STAR.fact, partition_key="shop_key")
+    schema = replace(TILL_STAR, dimensions=(SHOP,), fact=fact, summaries=())
+    star = StarTables(schema, {SHOP.table: workspace.materialize(shops)})
+    rows = workspace.materialize(session.range(50_000).selectExpr("id", "string(id % 600) shop"))
+
+    def is_shuffled() -> bool:
+        resolved = star.resolve_keys(rows)
+        assert resolved.where("shop_key <=> if(id % 600 < 500, id % 600, NULL)").count() == 50_000
+        return "SortMergeJoin" in resolved._jdf.queryExecution().executedPlan().toString()
+
+    assert not is_shuffled()
+    monkeypatch.setattr("starmart.operators.facts.MOST_BROADCAST_KEY_BYTES", 1000)
+    assert is_shuffled()
+
+
 def test_facts_meet_only_the_keys_that_lead_nowhere(large):
     facts = large.range(12).selectExpr("nullif(id, 11) AS shop_key", "id % 3 AS day_key")
     members = {d.table: large.range(10).toDF(d.surrogate_key) for d in TILL_STAR.dimensions}
