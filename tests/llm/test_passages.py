@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starmart.llm import passages
@@ -184,3 +185,55 @@ def test_a_repeated_word_is_covered_from_a_shorter_streak_without_a_row_for_each
     asked, held = (runs.selectExpr("*", f"{doc_id}L AS doc_id") for doc_id in (2, 1))
     partners = spark.sql("SELECT 2L AS doc_id, 1L AS source_doc_id")
     assert passages._anchors_between(partners, asked, held).count() == 1
+
+
+def test_a_repeated_sentence_has_anchors_only_at_the_ends_of_its_matches(spark):
+    runs = spark.range(300).selectExpr("id % 10 AS seed", "int(id) AS here")
+    runs = runs.selectExpr("*", "if(here = 155, 90, 50) AS margin")
+    asked, held = (runs.selectExpr("*", f"{doc_id}L AS doc_id") for doc_id in (2, 1))
+    partners = spark.sql("SELECT 2L AS doc_id, 1L AS source_doc_id")
+    anchors = passages._anchors_between(partners, asked, held).toArrow()
+    assert len(anchors) == 2 * 59 + 30
+
+    matches = passages._matches(passages._along_diagonals(anchors, PassageSearch()))
+    assert np.transpose(matches).tolist() == [
+        [2, 1, max(-shift, 0), max(shift, 0), 303 - abs(shift), 90 if -155 <= shift < 145 else 50]
+        for shift in range(-290, 300, 10)
+    ]
+
+
+def test_the_runs_of_passages_that_are_found_already_are_not_stored(spark, monkeypatch):
+    sizes, original = [], passages.settle
+
+    def recording(rows):
+        stored = original(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(passages, "settle", recording)
+    texts = hosted([[f"w{n}" for n in range(1000)]] * 10)
+    found = find_repeated_passages(documents(spark, texts))
+    assert bag(found.select("source_doc_id", "n_words")) == {(0, 1000): 9}
+    assert max(sizes) <= len(texts)
+
+
+def test_single_matches_extended_together_give_the_passages_that_alignment_gives():
+    pick, search, texts, rows = random.Random(2), PassageSearch(20, 0.8, 3), [], []
+    for case in range(400):
+        source = [f"w{n % pick.choice((1, 200, 200, 200))}" for n in range(120)]
+        edits = {pick.choice([*range(58), *range(62, 120)]) for _ in range(pick.randrange(3))}
+        copy = ["changed" if n in edits else word for n, word in enumerate(source)]
+        starts = pick.randrange(59), pick.randrange(59)
+        texts += [" ".join(x[n : pick.randint(62, 120)]) for x, n in zip((copy, source), starts)]
+        chain = 2 * case, 2 * case + 1, pick.randint(20, 50), [58 - starts[0], 58 - starts[1], 4]
+        rows.append(dict(zip(passages._CHAIN.names, chain)))
+    pages = [{"holder": n, "page": 0, "offset": 0, "text": text} for n, text in enumerate(texts)]
+    fetched = passages._FetchedWords(pa.Table.from_pylist(pages))
+
+    def aligned(chained: list[dict]) -> list[dict]:
+        return [one for row in chained for one in passages._aligned_passages(row, fetched, search)]
+
+    lone = pa.RecordBatch.from_pylist(rows, passages._CHAIN)
+    exact, edited = passages._exact_passages(lone, fetched, search)
+    found = exact.to_pylist() + aligned(edited.to_pylist())
+    assert len(exact) > 100 and sorted(found, key=lambda x: x["doc_id"]) == aligned(rows)
