@@ -2,17 +2,19 @@
 
 import itertools
 import random
+from dataclasses import astuple
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from starmart.llm import passages
+from starmart.llm import parcels, passages
 from starmart.llm.chaining import Match, align, chains, edit_distance, stretches
+from starmart.llm.corpus import Shards, texts_of
 from starmart.llm.passages import PassageSearch, cut_repeated_passages, find_repeated_passages
-from starmart.llm.surroundings import MARK
+from starmart.llm.surroundings import MARK, Paths
 from tests.llm.support import Writer, documents, plain_words, with_ids
-from tests.support import bag
+from tests.support import bag, table
 
 
 def test_the_first_chain_is_the_best_and_every_match_is_in_one():
@@ -237,3 +239,63 @@ def test_single_matches_extended_together_give_the_passages_that_alignment_gives
     exact, edited = passages._exact_passages(lone, fetched, search)
     found = exact.to_pylist() + aligned(edited.to_pylist())
     assert len(exact) > 100 and sorted(found, key=lambda x: x["doc_id"]) == aligned(rows)
+
+
+@pytest.mark.parametrize("batch_rows", [1, 7])
+def test_a_task_holds_few_tiles_at_a_time_and_finds_every_pair_in_them(spark, batch_rows):
+    sizes = [2, 3, 30, 2, 7, 14, 5] * 6
+
+    class Watched(Paths):
+        def between(self, seeds, *others):
+            assert len(seeds) <= max(sizes) + 2 * batch_rows
+            return super().between(seeds, *others)
+
+    session, paths = spark.newSession(), Watched(*astuple(PassageSearch().paths))
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    tiles = np.repeat(np.arange(len(sizes)) - 20, sizes).tolist()
+    rows = [(tile, doc_id, 5, doc_id % 2 == 1) for doc_id, tile in enumerate(tiles)]
+    meetings = table(session, "tile BIGINT, doc_id BIGINT, here INT, asks BOOLEAN", rows)
+    texts = hosted([[f"w{n}" for n in range(60)]] * len(tiles))
+    sheets = passages._sheets(texts_of(documents(session, texts)), paths)
+    pairs = itertools.product(range(1, len(tiles), 2), range(0, len(tiles), 2))
+    expected = [(own, other) for own, other in pairs if other < own and tiles[own] == tiles[other]]
+    assert bag(passages._partners(meetings, sheets, paths, 1 << 20)) == bag(expected)
+
+
+def test_the_runs_that_meet_in_a_task_weigh_about_as_much_as_a_shard_of_text(spark, monkeypatch):
+    def weighing(rows, pick, layout, shard_count, *_):
+        def weigh(runs):
+            return pa.table({"size": [sum(runs[name].nbytes for name in layout)]})
+
+        return parcels.gather_repeats(rows, pick, layout, shard_count, weigh, "size long")
+
+    monkeypatch.setattr(passages, "gather_repeats", weighing)
+    texts = texts_of(documents(spark, [" ".join(map(str, range(10_000, 20_000)))] * 2))
+    found = table(spark, "doc_id BIGINT, word BIGINT, n_words BIGINT, is_whole BOOLEAN", [])
+    annotated = passages._annotated(texts, passages._originals(texts), found)
+    groups = passages._shared_runs(annotated, Shards.sized_for(texts, 20_000), 4, 0).collect()
+    assert 20_000 < max(group.size for group in groups) < 40_000
+
+
+def test_occurrences_are_packed_a_few_megabytes_at_a_time():
+    part = {name: np.zeros(10_000, kind) for name, kind in passages._RUN.items()}
+    counts = [len(heap) for heap in parcels._heaps(iter([part] * 150))]
+    assert sum(counts) == 150
+    assert max(counts) * sum(values.nbytes for values in part.values()) < 8 << 20
+
+
+def test_many_anchors_from_little_text_are_chained_in_small_shards(spark, monkeypatch):
+    shares, original = [], passages._passages_along
+    between, copies = passages._anchors_between, spark.range(20_000).drop("id")
+
+    def recording(anchors, chain, texts, shards, search):
+        shares.append(anchors.count() / shards.count)
+        return original(anchors.distinct(), chain, texts, shards, search)
+
+    monkeypatch.setattr(passages, "_passages_along", recording)
+    monkeypatch.setattr(passages, "_anchors_between", lambda *x: between(*x).crossJoin(copies))
+    passage = [f"w{n}" for n in range(63)]
+    edited = ["changed" if n % 5 == 4 else word for n, word in enumerate(passage)]
+    found = find_repeated_passages(documents(spark, hosted([passage, edited])))
+    assert bag(found.select("doc_id", "source_doc_id", "n_words")) == bag([(1, 0, 63)])
+    assert 20_000 < max(shares) < 100_000
