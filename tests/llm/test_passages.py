@@ -299,3 +299,76 @@ def test_many_anchors_from_little_text_are_chained_in_small_shards(spark, monkey
     found = find_repeated_passages(documents(spark, hosted([passage, edited])))
     assert bag(found.select("doc_id", "source_doc_id", "n_words")) == bag([(1, 0, 63)])
     assert 20_000 < max(shares) < 100_000
+
+
+def test_a_repeated_word_pair_is_covered_without_a_stored_row_for_each_shift(spark, monkeypatch):
+    sizes, original = [], passages.settle
+
+    def recording(rows):
+        stored = original(rows)
+        if "source_doc_id" in rows.columns:
+            sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(passages, "settle", recording)
+    texts = hosted([["tick", "tock"] * count for count in (200, 203)])
+    found = find_repeated_passages(documents(spark, texts))
+    expected = [(1, 0, 400, len("before1 " + "tick tock " * shift)) for shift in range(4)]
+    assert bag(found.select("doc_id", "source_doc_id", "n_words", "start")) == bag(expected)
+    assert max(sizes) < 50
+
+
+def test_the_sheets_are_not_shuffled_again_for_each_pass(large, monkeypatch):
+    shuffles, original = [], passages._partners
+
+    def recording(meetings, sheets, *others):
+        joined = sheets.join(meetings.selectExpr("doc_id", "tile AS sheet"), ["doc_id", "sheet"])
+        shuffles.append(joined._jdf.queryExecution().executedPlan().toString().count("Exchange"))
+        return original(meetings, sheets, *others)
+
+    monkeypatch.setattr(passages, "_partners", recording)
+    passage, tables = [f"w{n}" for n in range(63)], large.catalog.listTables()
+    edited = ["changed" if n % 5 == 4 else word for n, word in enumerate(passage)]
+    texts = hosted([passage, edited])
+    found = find_repeated_passages(documents(large, texts), shard_bytes=150)
+    assert bag(found.select("doc_id", "source_doc_id", "n_words")) == bag([(1, 0, 63)])
+    assert shuffles == [1] and large.catalog.listTables() == tables
+
+
+def test_a_batch_takes_only_the_runs_that_have_an_earlier_holder_in_it(spark):
+    texts = texts_of(documents(spark, [f"a{n % 300} b c d" + "." * (n // 300) for n in range(900)]))
+    found = table(spark, "doc_id BIGINT, word BIGINT, n_words BIGINT, is_whole BOOLEAN", [])
+    annotated = passages._annotated(texts, passages._originals(texts), found)
+    turns = (passages._shared_runs(annotated, Shards(2), 4, n) for n in range(passages._RUN_PASSES))
+    runs = passages.settle(passages.union_all(turns))
+    batch_of = dict(annotated.select("doc_id", "batch").collect())
+    assert set(batch_of.values()) == {1, 2}
+    for batch in (1, 2):
+        expected = [(n,) for n in range(900) if batch in map(batch_of.get, (n - 300, n - 600))]
+        asked = passages._asked_of(runs, batch, PassageSearch())
+        assert bag(asked.select("doc_id")) == bag(expected)
+
+
+@pytest.mark.parametrize("search", [PassageSearch(), PassageSearch(20, 0.9, 4), PassageSearch(90)])
+def test_the_quick_look_at_surroundings_drops_pairs_but_none_that_has_a_path(search):
+    paths, pick = search.paths, np.random.default_rng(3)
+    kinds = pick.integers(10, 4000, 2000).repeat(2)[:, None]
+    codes = pick.integers(0, kinds, (4000, paths.width - 1)).astype(MARK)
+    pairs = np.arange(4000).reshape(-1, 2).T
+    has_path = paths._reach(codes, *pairs) + paths._reach(codes[:, ::-1], *pairs) >= paths.span
+    may_span = paths._may_span(codes, *pairs)
+    assert has_path.sum() > 20 and may_span[has_path].all() and may_span.mean() < 0.7
+
+
+def test_passages_are_the_same_when_their_ids_are_too_many_to_broadcast(large, monkeypatch):
+    middles, expected = [[f"filler{n}"] for n in range(500)], []
+    for case in range(8):
+        passage = [f"a{case}x{n}" for n in range(63)]
+        middles += [passage, passage, ["changed" if n % 5 == 4 else passage[n] for n in range(63)]]
+        expected += [(501 + 3 * case, 500 + 3 * case, 65), (502 + 3 * case, 500 + 3 * case, 63)]
+    monkeypatch.setattr(passages, "_BROADCAST_BYTES", 0)
+    texts, settings = hosted(middles), large.conf.getAll
+    texts[501::3] = texts[500::3]
+    found = find_repeated_passages(documents(large, texts))
+    assert bag(found.select("doc_id", "source_doc_id", "n_words")) == bag(expected)
+    assert large.conf.getAll.items() >= settings.items()
